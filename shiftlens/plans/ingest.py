@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.text import blank_to_null
 from shiftlens.layout import DEFAULT_LAYOUT, WorkbookLayout
-from shiftlens.operators.reshape import map_columns, text_columns
+from shiftlens.operators.reshape import cast_to_text, map_columns, text_columns
 from shiftlens.plans.coverage import coverage_by_segment
 from shiftlens.plans.enrich import enrich_shifts
 from shiftlens.plans.export import EXPORT_NAME
@@ -148,10 +148,10 @@ def run_sink_staging_csv(
 ) -> DataFrame:
     """Write the three stored tables out as staged CSV, and measure them as read back."""
     folder = output_folder(spark, output_dir, "sink_staging_csv")
-    tables = {
-        name: read_table(spark, data_dir, name).select(*columns)
-        for name, columns in staged_columns().items()
-    }
+    tables = {}
+    for name, columns in staged_columns().items():
+        texts = [column for column, kind in columns.items() if kind == "string"]
+        tables[name] = cast_to_text(read_table(spark, data_dir, name).select(*columns), texts)
     write_staging(spark, tables, folder)
     return staging_summary(read_staging(spark, folder))
 

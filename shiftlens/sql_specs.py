@@ -1,11 +1,13 @@
 """DuckDB statements that say, independently of the Spark code, what each exact query returns.
 
 They lie in the `sql` folder beside each query's module and expect one view per stored table.
+A file whose name starts with `_` holds common table expressions for the other files to use.
 The tests compare every query with its statement.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -13,12 +15,21 @@ _PACKAGE = Path(__file__).parent
 
 def load_sql_specs() -> dict[str, str]:
     """The complete statement of each query that has one, by query name."""
-    # Files that start with `_` hold common table expressions which any statement may use.
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
-    common = ",\n".join(text for name, text in texts.items() if name.startswith("_"))
+    shared = [text for name, text in texts.items() if name.startswith("_")]
     return {
-        name: f"WITH\n{common}SELECT * FROM (\n{text})"
-        for name, text in texts.items()
-        if not name.startswith("_")
+        name: _with_shared(text, shared) for name, text in texts.items() if not name.startswith("_")
     }
+
+
+def _with_shared(statement: str, shared: list[str]) -> str:
+    """Put in front of `statement` the shared files it needs. A file may build on earlier ones."""
+    needed: list[str] = []
+    for text in reversed(shared):
+        defined = re.findall(r"^(\w+) AS \(", text, re.MULTILINE)
+        if any(name in user for name in defined for user in (statement, *needed)):
+            needed.insert(0, text.rstrip())
+    if not needed:
+        return statement
+    return "WITH\n" + ",\n".join(needed) + f"\nSELECT * FROM (\n{statement})"
