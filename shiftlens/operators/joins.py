@@ -7,11 +7,12 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-_FIELD_OVERHEAD_BYTES = 8
+_FIELD_BYTES = 8
 
 # A hot key is cut into pieces of this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
@@ -38,8 +39,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
+    row_bytes = sum(_size(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -113,6 +113,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
+def _size(value: Column, data_type: DataType) -> Column:
+    """About the bytes that a value takes in a row: a fixed field, and any content beyond it."""
+    if isinstance(data_type, StructType):
+        return _FIELD_BYTES + sum(_size(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, StringType | BinaryType | ArrayType | MapType):
+        return _FIELD_BYTES + F.zeroifnull(F.octet_length(value.try_cast("string")))
+    return F.lit(_FIELD_BYTES)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys too large for one piece, with the number of `_pieces` that each needs.
 

@@ -42,6 +42,15 @@ def cast_to_text(df: DataFrame, columns: Iterable[str], missing: str | None = No
     return df.withColumns(texts)
 
 
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Keep the rows without a null, working out each column only once.
+
+    Spark moves a plain filter below the projection that feeds it, and so evaluates costly columns
+    twice. It moves none below a generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns)))).dropna()
+
+
 def select_by_position(df: DataFrame, start: int, stop: int | None = None) -> DataFrame:
     """Select the columns from `start` up to `stop`; a range past the last column is clipped."""
     return df.select(*df.columns[start:stop])

@@ -43,7 +43,7 @@ class IncrementalIngest:
         with cached(decode_for_staging(read_files(unseen, input_dir), self._layout)) as pages:
             for name, rows in tables_to_stage(pages, self._layout).items():
                 self._tables[name].write(rows, run_no)
-            statuses = workbooks.file_statuses(pages, self._layout)
+            statuses = workbooks.file_statuses(pages)
             self._log.write(statuses.withColumn("run_no", F.lit(run_no)), run_no)
         return run_no
 

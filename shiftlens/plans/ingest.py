@@ -45,11 +45,11 @@ def tables_to_stage(
     pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT
 ) -> dict[str, DataFrame]:
     """The rows of the accepted workbooks, by table. Blank text becomes null in shifts alone."""
-    shifts = workbooks.shift_rows(pages, layout)
+    shifts = workbooks.shift_rows(pages, layout.roster)
     return {
         "shifts": map_columns(shifts, _value_columns(shifts), blank_to_null),
-        "assignments": workbooks.labelled_rows(pages, layout.assignments, layout),
-        "sellers": workbooks.labelled_rows(pages, layout.sellers, layout),
+        "assignments": workbooks.labelled_rows(pages, layout.assignments),
+        "sellers": workbooks.labelled_rows(pages, layout.sellers),
     }
 
 
@@ -85,11 +85,10 @@ def stage_workbooks(
     """Stage a folder's workbooks, along with the lists `accepted_files` and `rejected_files`."""
     files = workbooks.read_drop_folder(spark, input_dir)
     with cached(decode_for_staging(files, layout)) as pages:
-        statuses = workbooks.file_statuses(pages, layout)
-        accepted = statuses.where(F.col("status") == workbooks.OK)
+        accepted = workbooks.file_statuses(pages).where(F.col("status") == workbooks.OK)
         lists = {
             "accepted_files": accepted.select(F.col("file_path").alias("source_file")),
-            "rejected_files": workbooks.rejected_files(statuses),
+            "rejected_files": workbooks.rejected_files(pages),
         }
         write_staging(spark, {**tables_to_stage(pages, layout), **lists}, output_dir)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions import dates, text
-from shiftlens.operators.reshape import Rule, cast_to_text, map_columns, stacked
+from shiftlens.operators.reshape import Rule, cast_to_text, map_columns
 from shiftlens.plans.enrich import load_enriched, load_shifts
 from shiftlens.schemas import OUTLET_MEASURES, SHIFT_TEXT_COLUMNS
 from shiftlens.sources.tables import read_table
@@ -23,7 +23,6 @@ def cleaning_audit(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cell = F.col("cell")
     kept = text.has_value(cell)
-    first_point_zero = F.instr(cell, ".0")
     classes = {
         "null_cells": cell.isNull(),
         "blank_cells": text.is_blank(cell),
@@ -31,15 +30,16 @@ def cleaning_audit(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         "kept_cells": kept,
         "contains_nan": cell.contains("nan") & kept,
         "float_suffix": cell.endswith(".0"),
-        "inner_point_zero": cell.contains(".0") & (first_point_zero < F.length(cell) - 1),
+        "inner_point_zero": cell.contains(".0") & (F.instr(cell, ".0") < F.length(cell) - 1),
     }
     counts = (
-        raw.unpivot([], list(columns), "column_name", "cell")
-        .groupBy("column_name")
+        raw.select(F.posexplode(F.array(*columns)).alias("column_no", "cell"))
+        .groupBy("column_no")
         .agg(*(F.count_if(test).alias(name) for name, test in classes.items()))
     )
-    names = raw.sparkSession.range(1).select(stacked("column_name", dict.fromkeys(columns, {})))
-    return names.join(counts, "column_name", "left").fillna(0)
+    names = F.posexplode(F.lit(list(columns))).alias("column_no", "column_name")
+    every_column = raw.sparkSession.range(1).select(names)
+    return every_column.join(counts, "column_no", "left").drop("column_no").fillna(0)
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

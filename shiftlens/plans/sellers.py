@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions import staffing, text
 from shiftlens.functions.dates import SECONDS_PER_DAY, clock_seconds, file_week, week_start
 from shiftlens.operators.grouping import keep_first, keep_latest
-from shiftlens.operators.reshape import map_columns
+from shiftlens.operators.reshape import complete_rows, map_columns
 from shiftlens.operators.timelines import trim_overlaps
 from shiftlens.plans.enrich import load_sellers, load_shifts
 from shiftlens.schemas import SELLER_COLUMNS, SHIFT_KEY
@@ -91,15 +91,22 @@ def seller_weekly_hours(shifts: DataFrame) -> DataFrame:
 
     A shift that ends before it starts runs past midnight, and counts for the week it began in.
     """
-    start, end = clock_seconds(F.col("start_time")), clock_seconds(F.col("end_time"))
-    midnight = F.weekday("shift_date") * SECONDS_PER_DAY
+    worked = complete_rows(
+        shifts.select(
+            staffing.worker().alias("seller_code"),
+            "shift_date",
+            clock_seconds(F.col("start_time")).alias("start"),
+            clock_seconds(F.col("end_time")).alias("end"),
+        )
+    )
+    begins = F.weekday("shift_date") * SECONDS_PER_DAY + F.col("start")
     keys = ["seller_code", "week_start"]
-    intervals = shifts.select(
-        staffing.worker().alias("seller_code"),
+    intervals = worked.select(
+        "seller_code",
         week_start(F.col("shift_date")).alias("week_start"),
-        (midnight + start).alias("begins"),
-        (midnight + start + F.pmod(end - start, SECONDS_PER_DAY)).alias("ends"),
-    ).dropna()
+        begins.alias("begins"),
+        (begins + F.pmod(F.col("end") - F.col("start"), SECONDS_PER_DAY)).alias("ends"),
+    )
     weekday_bit = F.expr(f"shiftleft(1, int(begins / {SECONDS_PER_DAY}))")
     return (
         trim_overlaps(intervals, keys, "begins", "ends")

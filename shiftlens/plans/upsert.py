@@ -9,11 +9,11 @@ from shiftlens.functions.dates import week_start
 from shiftlens.functions.staffing import has_shift_key
 from shiftlens.operators.grouping import keep_latest
 from shiftlens.plans.enrich import clean_shifts
-from shiftlens.plans.sheet_grids import unpivot_rosters
+from shiftlens.plans.sheet_grids import SHORT_SHIFT_COLUMNS, unpivot_rosters
 from shiftlens.schemas import LINEAGE, SHIFT_FIELDS, SHIFT_KEY
 from shiftlens.sources.batches import BatchTable
 from shiftlens.sources.tables import read_table
-from shiftlens.workspace import output_folder
+from shiftlens.workspace import materialize, output_folder
 
 _VERSION_COLUMNS = {
     "outlet_code": "bigint",
@@ -44,7 +44,10 @@ class LatestRoster:
         self._set_aside = BatchTable(spark, f"{output_dir}/set_aside", _VERSION_COLUMNS)
 
     def merge(self, raw: DataFrame, origin: str) -> None:
-        """Clean raw shifts and keep those newer than the stored ones, labelled with `origin`."""
+        """Clean raw shifts and keep those newer than the stored ones, labelled with `origin`.
+
+        `raw` is read three times, so materialize it first if it is costly to compute.
+        """
         rows = clean_shifts(raw).withColumn("origin", F.lit(origin)).select(*_VERSION_COLUMNS)
         self._set_aside.write(rows.where(~has_shift_key()), self._set_aside.next_batch())
 
@@ -73,5 +76,6 @@ def run_upsert_resent_rosters(
     folder = output_folder(spark, output_dir, "upsert_resent_rosters")
     roster = LatestRoster(spark, folder)
     roster.merge(read_table(spark, data_dir, "shifts"), origin="stored")
-    roster.merge(unpivot_rosters(read_table(spark, data_dir, "sheet_rows"), folder), origin="batch")
+    resent = unpivot_rosters(read_table(spark, data_dir, "sheet_rows"), folder)
+    roster.merge(materialize(resent.select(*SHORT_SHIFT_COLUMNS, "received_at")), origin="batch")
     return roster.shifts().drop("slot", "received_at")

@@ -16,10 +16,9 @@ def validate_workbooks(
     files: DataFrame, output_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Give every file its status, and publish the `rejected_files` with their reasons."""
-    pages = workbooks.decode(files, layout, sheets=())
-    statuses = materialize(workbooks.file_statuses(pages, layout))
-    publish(workbooks.rejected_files(statuses), output_dir, "rejected_files")
-    return statuses.drop("reason")
+    pages = materialize(workbooks.decode(files, layout, sheets=()).drop("headers"))
+    publish(workbooks.rejected_files(pages), output_dir, "rejected_files")
+    return workbooks.file_statuses(pages).drop("reason")
 
 
 def workbook_to_shifts(
@@ -27,9 +26,8 @@ def workbook_to_shifts(
 ) -> DataFrame:
     """Turn wide rosters into one row per line and shift, and publish the `rejected_files`."""
     pages = materialize(workbooks.decode(files, layout, sheets=[layout.roster.name]))
-    rejected = workbooks.rejected_files(workbooks.file_statuses(pages, layout))
-    publish(rejected, output_dir, "rejected_files")
-    return workbooks.shift_rows(pages, layout)
+    publish(workbooks.rejected_files(pages), output_dir, "rejected_files")
+    return workbooks.shift_rows(pages, layout.roster)
 
 
 def scan_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -63,13 +61,14 @@ def run_workbook_to_shifts(
 
 def run_scan_sheet_two_row_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every roster value under its two header rows, merged captions filled rightwards."""
-    return workbooks.roster_cells(_pages(spark, data_dir, DEFAULT_LAYOUT.roster.name))
+    roster = DEFAULT_LAYOUT.roster
+    return workbooks.roster_cells(_pages(spark, data_dir, roster.name), roster)
 
 
 def run_add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every roster line's outlet columns with the file and row that they came from."""
     roster = DEFAULT_LAYOUT.roster
-    lines = workbooks.roster_lines(_pages(spark, data_dir, roster.name))
+    lines = workbooks.roster_lines(_pages(spark, data_dir, roster.name), roster)
     return lines.select(*grids.lineage(roster), *grids.outlet_cells(roster))
 
 

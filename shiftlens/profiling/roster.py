@@ -27,6 +27,14 @@ CATEGORICAL_COLUMNS = (
     "weekday_letter",
     "is_assigned",
 )
+HIGH_CARDINALITY_COLUMNS = (
+    "outlet_code",
+    "outlet_name",
+    "town",
+    "notes",
+    "planned_seller",
+    "substitute_seller",
+)
 
 
 def roster_scopes() -> Scopes:
@@ -167,8 +175,7 @@ def run_approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dominant values of high-cardinality columns, such as placeholder codes."""
-    wide = ("outlet_code", "outlet_name", "town", "notes", "planned_seller", "substitute_seller")
-    return sketches.frequent_values(load_shifts(spark, data_dir), wide)
+    return sketches.frequent_values(load_shifts(spark, data_dir), HIGH_CARDINALITY_COLUMNS)
 
 
 def _frequencies(

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.operators.grouping import first_rows, sum_or_zero, with_total
-from shiftlens.operators.joins import join_on
 from shiftlens.operators.reshape import stacked
 from shiftlens.profiling.frequencies import Scopes, all_rows
 
@@ -64,15 +63,15 @@ def most_repeated_rows(
     Files are counted in a second scan, for the reported groups only. That is cheaper than the
     second shuffle of every wide row which a distinct count in the first pass would need.
     """
-    groups = (
-        df.groupBy(*columns)
-        .agg(F.min(row_key).alias("first_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    top = first_rows(groups, [F.desc("copies"), "first_row_id"], limit)
-    # `top` has at most `limit` rows.
-    return (
-        join_on(df.select(*columns, file), F.broadcast(top), columns, nulls_match=True)
-        .groupBy(*top.columns)
-        .agg(F.count_distinct(file).alias("files"))
-    )
+
+    def largest(rows: DataFrame, *more: Column) -> DataFrame:
+        groups = rows.groupBy(*columns).agg(
+            F.min(row_key).alias("first_row_id"), F.count("*").alias("copies"), *more
+        )
+        repeated = groups.where(F.col("copies") > 1)
+        return first_rows(repeated, [F.desc("copies"), "first_row_id"], limit)
+
+    # At most `limit` hashes. A collision only lets in a smaller group, which is ranked out again.
+    wanted = F.broadcast(largest(df).select(F.xxhash64(*columns).alias("_hash")))
+    candidates = df.withColumn("_hash", F.xxhash64(*columns)).join(wanted, "_hash")
+    return largest(candidates, F.count_distinct(file).alias("files"))

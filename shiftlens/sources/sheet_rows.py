@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftlens.layout import LabelledSheet, RosterSheet
 from shiftlens.operators.joins import lookup
 from shiftlens.sources import grids
-from shiftlens.sources.workbooks import OK
+from shiftlens.sources.workbooks import OK, TOO_NARROW
 
 HEADERLESS = "headerless"
 
@@ -39,7 +39,7 @@ def roster_headers(sheet_rows: DataFrame, sheet: RosterSheet) -> DataFrame:
 
     width = F.col("roster_width")
     status = (
-        F.when(width < sheet.width, "too_narrow")
+        F.when(width < sheet.width, TOO_NARROW)
         .when(width.isNull() | F.col("caption_row").isNull(), HEADERLESS)
         .otherwise(OK)
     )

@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 OK = "ok"
 IGNORED = "ignored"
 UNREADABLE = "unreadable"
+TOO_NARROW = "too_narrow"
 
 PAGE_ROWS = 500
 
@@ -68,7 +69,10 @@ def decode(
     layout: WorkbookLayout = DEFAULT_LAYOUT,
     sheets: Collection[str] | None = None,
 ) -> DataFrame:
-    """Decode a table of `file_path` and `file_bytes` into pages of `sheets`, by default all."""
+    """Decode a table of `file_path` and `file_bytes` into pages of `sheets`, by default all.
+
+    Every page says, as `status`, whether its file fits `layout`.
+    """
     header_rows = {
         layout.roster.name: {layout.roster.caption_row, layout.roster.label_row},
         layout.assignments.name: {layout.assignments.label_row},
@@ -81,28 +85,23 @@ def decode(
                 cover = {"file_path": path.as_py(), "size_bytes": size.as_py()}
                 yield from _pages(cover, content.as_py(), header_rows, sheets)
 
-    return files.select(
+    pages = files.select(
         "file_path",
         F.length("file_bytes").cast("bigint").alias("size_bytes"),
         F.when(is_workbook_name(F.col("file_path")), F.col("file_bytes")).alias("content"),
     ).mapInArrow(decode_files, from_arrow_schema(_PAGE))
+    return _with_status(pages, layout)
 
 
-def file_statuses(pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
+def file_statuses(pages: DataFrame) -> DataFrame:
     """One row per file: its `status`, the `reason` for any but `ok`, its roster's width and size."""
-    verdict = _verdict(layout)
-    return pages.where(F.col("sheet").isNull()).select(
-        "file_path",
-        verdict["status"].alias("status"),
-        verdict["reason"].alias("reason"),
-        F.when(_missing_sheets(layout) == "", _roster_width(layout)).alias("roster_width"),
-        "size_bytes",
-    )
+    covers = pages.where(F.col("sheet").isNull())
+    return covers.select("file_path", "status", "reason", "roster_width", "size_bytes")
 
 
-def rejected_files(statuses: DataFrame) -> DataFrame:
+def rejected_files(pages: DataFrame) -> DataFrame:
     """The name, status and reason of each file that was meant for ingest but cannot be used."""
-    rejected = statuses.where(~F.col("status").isin(OK, IGNORED))
+    rejected = file_statuses(pages).where(~F.col("status").isin(OK, IGNORED))
     return rejected.select("file_path", "status", "reason")
 
 
@@ -116,21 +115,19 @@ def sheet_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def roster_lines(pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
+def roster_lines(pages: DataFrame, roster: RosterSheet) -> DataFrame:
     """The wide roster lines of the accepted workbooks, ready for `grids.unpivot_blocks`."""
-    roster = layout.roster
     captions = grids.block_captions(roster, _header(roster, roster.caption_row))
-    return _lines(pages, layout, roster, captions=captions)
+    return _lines(pages, roster, captions=captions)
 
 
-def roster_cells(pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
+def roster_cells(pages: DataFrame, roster: RosterSheet) -> DataFrame:
     """One row per roster value of the accepted workbooks, under its `caption` and `label`."""
-    roster = layout.roster
     caption_row, labels = _header(roster, roster.caption_row), _header(roster, roster.label_row)
     captions = F.transform(labels, lambda _, at: grids.filled_from_left(caption_row, at))
     cell = F.posexplode("cells").alias("column_no", "cell_text")
     return (
-        _lines(pages, layout, roster, captions=captions, labels=labels)
+        _lines(pages, roster, captions=captions, labels=labels)
         .select("*", cell)
         .where(F.col("cell_text").isNotNull())
         .select(
@@ -143,17 +140,15 @@ def roster_cells(pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> D
     )
 
 
-def shift_rows(pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT) -> DataFrame:
+def shift_rows(pages: DataFrame, roster: RosterSheet) -> DataFrame:
     """One row of text per roster line and block of the accepted workbooks; markers are null."""
-    return _without_markers(grids.unpivot_blocks(roster_lines(pages, layout), layout.roster))
+    return _without_markers(grids.unpivot_blocks(roster_lines(pages, roster), roster))
 
 
-def labelled_rows(
-    pages: DataFrame, sheet: LabelledSheet, layout: WorkbookLayout = DEFAULT_LAYOUT
-) -> DataFrame:
+def labelled_rows(pages: DataFrame, sheet: LabelledSheet) -> DataFrame:
     """One row of text per line of `sheet` in the accepted workbooks; markers are null."""
     positions = grids.label_positions(_header(sheet, sheet.label_row), sheet.labels.values())
-    lines = _lines(pages, layout, sheet, positions=positions)
+    lines = _lines(pages, sheet, positions=positions)
     return _without_markers(
         lines.select(*grids.lineage(sheet), *grids.labelled_cells(sheet.labels))
     )
@@ -202,15 +197,6 @@ def _header(sheet: RosterSheet | LabelledSheet, row_no: int) -> Column:
     return F.col("headers")[sheet.name][row_no]
 
 
-def _roster_width(layout: WorkbookLayout) -> Column:
-    return F.zeroifnull(F.array_size(_header(layout.roster, layout.roster.label_row)))
-
-
-def _missing_sheets(layout: WorkbookLayout) -> Column:
-    expected = F.lit([layout.roster.name, layout.assignments.name, layout.sellers.name])
-    return F.array_join(F.array_except(expected, F.map_keys("headers")), ", ")
-
-
 def _missing_labels(layout: WorkbookLayout) -> Column:
     roster = layout.roster
     found = [
@@ -225,31 +211,37 @@ def _missing_labels(layout: WorkbookLayout) -> Column:
     return F.concat_ws(", ", *(F.when(~hit.eqNullSafe(True), label) for label, hit in found))
 
 
-def _verdict(layout: WorkbookLayout) -> Column:
-    """A struct of `status` and `reason`, from the first check that a page's file fails."""
-
-    def outcome(status: str, reason: Column) -> Column:
-        return F.struct(F.lit(status).alias("status"), reason.cast("string").alias("reason"))
-
-    sheets, labels, width = _missing_sheets(layout), _missing_labels(layout), _roster_width(layout)
-    needed = layout.roster.width
-    narrow = F.format_string(f"the roster has %d of {needed} columns", width)
-    return (
-        F.when(~is_workbook_name(F.col("file_path")), outcome(IGNORED, F.lit("not a workbook")))
-        .when(F.col("error").isNotNull(), outcome(UNREADABLE, F.col("error")))
-        .when(sheets != "", outcome("missing_sheet", F.format_string("no sheet %s", sheets)))
-        .when(width < needed, outcome("too_narrow", narrow))
-        .when(labels != "", outcome("bad_header", F.format_string("no label %s", labels)))
-        .otherwise(outcome(OK, F.lit(None)))
+def _with_status(pages: DataFrame, layout: WorkbookLayout) -> DataFrame:
+    """Add `roster_width`, and the `status` and `reason` of the first check that the file fails."""
+    roster = layout.roster
+    expected = F.lit([roster.name, layout.assignments.name, layout.sellers.name])
+    sheets = F.array_join(F.array_except(expected, F.map_keys("headers")), ", ")
+    width = F.zeroifnull(F.array_size(_header(roster, roster.label_row)))
+    labels = _missing_labels(layout)
+    reasons = {
+        IGNORED: F.when(~is_workbook_name(F.col("file_path")), "not a workbook of this folder"),
+        UNREADABLE: F.col("error"),
+        "missing_sheet": F.when(sheets != "", F.format_string("no sheet %s", sheets)),
+        TOO_NARROW: F.when(
+            width < roster.width,
+            F.format_string(f"the roster has %d of {roster.width} columns", width),
+        ),
+        "bad_header": F.when(labels != "", F.format_string("no label %s", labels)),
+    }
+    failed = (F.when(reason.isNotNull(), status) for status, reason in reasons.items())
+    return pages.withColumns(
+        {
+            "status": F.coalesce(*failed, F.lit(OK)),
+            "reason": F.coalesce(*reasons.values()),
+            "roster_width": F.when(sheets == "", width),
+        }
     )
 
 
-def _lines(
-    pages: DataFrame, layout: WorkbookLayout, sheet: RosterSheet | LabelledSheet, **per_file: Column
-) -> DataFrame:
+def _lines(pages: DataFrame, sheet: RosterSheet | LabelledSheet, **per_file: Column) -> DataFrame:
     """The rows below the header of `sheet` in accepted workbooks, with the `per_file` columns."""
     return (
-        pages.where((F.col("sheet") == sheet.name) & (_verdict(layout)["status"] == OK))
+        pages.where((F.col("sheet") == sheet.name) & (F.col("status") == OK))
         .withColumns(per_file)
         .select(F.col("file_path").alias("source_file"), *per_file, F.inline("rows"))
         .where(F.col("row_no") > sheet.label_row)

@@ -6,6 +6,7 @@ Layout checks, headers, reshaping and cleaning are all left to Spark; see `workb
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import zipfile
@@ -134,13 +135,13 @@ def number_text(stored: str) -> str:
 
 def serial_text(serial: float, from_1904: bool) -> str | None:
     """Write a day count as a time, a date or both, to the second; None if it is no date."""
-    if not 0 <= serial < 2_957_003:
-        return None
-    days, seconds = divmod(int(serial * 86400 + 0.5), 86400)
+    days, seconds = divmod(math.floor(serial * 86400 + 0.5), 86400)
     if days == 0:
         return f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
     # The 1900 calendar counts a 29 February that never was, which shifts all later days by one.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
+    if not 0 < days <= (datetime.max - epoch).days:
+        return None
     return (epoch + timedelta(days, seconds)).isoformat(" ").removesuffix(" 00:00:00")
 
 

@@ -32,12 +32,11 @@ class WorkbookIngest(StreamJob):
         self._rejected = self._table("rejected_files", rejection)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        layout = self._layout
-        decoded = workbooks.decode(spread_small_scan(rows), layout, [layout.roster.name])
+        roster = self._layout.roster
+        decoded = workbooks.decode(spread_small_scan(rows), self._layout, [roster.name])
         with cached(decoded) as pages:
-            statuses = workbooks.file_statuses(pages, layout)
-            self._rejected.write(workbooks.rejected_files(statuses), batch)
-            self._shifts.write(prepare_shifts(workbooks.shift_rows(pages, layout)), batch)
+            self._rejected.write(workbooks.rejected_files(pages), batch)
+            self._shifts.write(prepare_shifts(workbooks.shift_rows(pages, roster)), batch)
 
     def result(self) -> DataFrame:
         return self._shifts.read()

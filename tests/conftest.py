@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
@@ -26,8 +27,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # No result may depend on the time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/Santiago",
-            # Test queries are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -53,8 +52,8 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def no_broadcast(spark):
+@contextmanager
+def broadcasts_off(spark):
     """Make every join take the way that it takes when both sides are large."""
     before = spark.conf.get(BROADCAST_LIMIT)
     spark.conf.set(BROADCAST_LIMIT, "-1")
@@ -62,9 +61,14 @@ def no_broadcast(spark):
     spark.conf.set(BROADCAST_LIMIT, before)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
+@pytest.fixture
+def no_broadcast(spark):
+    with broadcasts_off(spark):
+        yield
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request, spark):
     """Each data folder in turn. The odd one runs without broadcasts."""
-    if request.param == "odd":
-        request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with broadcasts_off(spark) if request.param == "odd" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_dir")

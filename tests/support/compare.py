@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Mapping
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftlens.schemas import TABLES
@@ -33,15 +34,16 @@ def spec_rows(name: str, data_dir: str) -> list[dict]:
         return database.sql(SQL_SPECS[name]).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping]) -> None:
     """Same columns and rows, repeats included. Floats may differ by rounding noise."""
-    columns = actual.columns
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    columns = result.column_names
     expected = list(expected)
     if expected:
         assert sorted(columns) == sorted(expected[0])
     found, wanted = (
         sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)
-        for rows in (rows_of(actual), expected)
+        for rows in (result.to_pylist(), expected)
     )
     for got, want in zip(found, wanted):
         if got != want and not all(map(_is_close, got, want)):

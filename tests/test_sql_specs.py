@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shiftlens.catalog import find_queries
@@ -10,6 +12,20 @@ from tests.support.compare import SQL_SPECS, assert_same_rows, spec_rows
 QUERIES = find_queries()
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    """The selected queries' results. Small queries mostly wait for planning, so several overlap."""
+
+    def answer(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(answer, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL_SPECS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), spec_rows(name, data_dir))
+def test_query_matches_its_statement(answers, data_dir, name):
+    assert_same_rows(answers[name].result(), spec_rows(name, data_dir))

@@ -112,7 +112,8 @@ def test_a_layout_of_fourteen_blocks_reads_sunday_afternoon(spark, tmp_path):
 def test_a_long_roster_keeps_its_header_on_every_page(spark):
     count = 2 * workbooks.PAGE_ROWS + 1
     content = workbook(weekly_sheets(*([str(outlet)] for outlet in range(count))))
-    shifts = workbooks.shift_rows(workbooks.decode(file_table(spark, {"long.xlsx": content})))
+    pages = workbooks.decode(file_table(spark, {"long.xlsx": content}))
+    shifts = workbooks.shift_rows(pages, DEFAULT_LAYOUT.roster)
 
     sundays = tuples_of(shifts.where("slot = 12"), "source_row", "outlet_code", "shift_date")
     assert sundays == [(row, str(row), "2022-01-09") for row in range(count)]
