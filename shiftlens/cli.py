@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftlens.catalog import find_queries
-from shiftlens.plans import ingest, staged_files, workbook_scans
+from shiftlens.plans import data_folder, ingest, staged_files, workbook_scans
 from shiftlens.plans.incremental import IncrementalIngest
 from shiftlens.session import build_session, local_session
 from shiftlens.sources.workbooks import read_drop_folder
@@ -54,6 +54,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.ingest_directory(spark, args.input_dir, args.output_dir)
 
 
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn a folder's workbooks into a data folder that the queries can read."""
+    return data_folder.load_drop_folder(spark, args.input_dir, args.output_dir)
+
+
 def _ingest_new(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage only the workbooks that no earlier run has seen."""
     job = IncrementalIngest(spark, args.output_dir)
@@ -114,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = ("input_dir", "output_dir")
     add("validate", _validate, *folders)
     add("cells", _cells, *folders)
+    add("load", _load, *folders)
     add("ingest", _ingest, *folders)
     add("ingest-new", _ingest_new, *folders)
     add("enrich-csv", _enrich_csv, *folders)

@@ -76,6 +76,10 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+# The reader of each numeric type that roster columns have.
+NUMBER_READERS = {"bigint": whole_number, "double": decimal_number}
+
+
 def finite_or_null(number: Column) -> Column:
     """Null NaN and both infinities."""
     # Spark orders NaN above infinity, so one comparison catches all three.
@@ -84,10 +88,10 @@ def finite_or_null(number: Column) -> Column:
 
 def as_text(value: Column, data_type: DataType) -> Column:
     """Write a value as text. Doubles get a point and never an exponent; null stays null."""
-    text = value.cast("string")
     if not isinstance(data_type, DoubleType):
-        return text
+        return value.cast("string")
     size = F.abs(value)
     gets_exponent = ((size >= 1e7) & (size < float("inf"))) | ((size > 0) & (size < 1e-3))
     plain = F.call_function("format_number", value, F.lit(_PLAIN_NOTATION))
-    return F.when(gets_exponent, plain).otherwise(text)
+    # Adding zero turns -0.0 into 0.0, so that equal values have equal texts.
+    return F.when(gets_exponent, plain).otherwise((value + 0.0).cast("string"))

@@ -58,13 +58,13 @@ def fit_effects(
     expected = F.sum(F.col("estimate") * F.col("trials"))
     observed_odds = (hits + prior) / (trials - hits + prior)
     expected_odds = (expected + prior) / (trials - expected + prior)
-    effects = []
+    effects: list[Effect] = []
     for keys in groupings:
+        examples = apply_effects(examples, effects[-1:], row_key)
         factors = materialize(
             examples.groupBy(*keys).agg((observed_odds / expected_odds).alias("_factor"))
         )
         effects.append(Effect(keys, factors, fits_broadcast(factors)))
-        examples = effects[-1].apply(examples, row_key)
     return effects
 
 

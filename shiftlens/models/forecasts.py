@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.staffing import flag, is_required, is_unplanned, is_unstaffed
 from shiftlens.models.effects import apply_effects, fit_effects, overall_rate
-from shiftlens.plans.enrich import load_enriched, load_shifts
+from shiftlens.plans.enrich import flag_assigned, load_assignments, load_shifts
 from shiftlens.workspace import materialize
 
 HORIZON_DAYS = 14
@@ -31,26 +31,28 @@ def with_days_ahead(shifts: DataFrame) -> DataFrame:
     return shifts.withColumn("days_ahead", HORIZON_DAYS - days_to_last)
 
 
-def predict_unplanned(enriched: DataFrame) -> DataFrame:
+def predict_unplanned(shifts: DataFrame, assignments: DataFrame) -> DataFrame:
     """The `probability` that each required shift of the last two weeks is left unplanned."""
+    traits = ["segment", "shift", "weekday_letter", "outlet_type", "outlet_code"]
     groupings = (
         ("segment", "is_assigned"),
         ("shift", "weekday_letter", "outlet_type"),
         ("outlet_code",),
     )
-    features = [name for keys in groupings for name in keys]
-    required = with_days_ahead(enriched).where(is_required())
-    examples = materialize(
+    required = with_days_ahead(shifts).where(is_required())
+    counts = materialize(
         required.where(~_is_held_out())
-        .groupBy(*features)
+        .groupBy(*traits)
         .agg(F.count("*").alias("trials"), F.count_if(is_unplanned()).alias("hits"))
     )
-    start = F.lit(overall_rate(examples))
-    effects = fit_effects(examples.withColumn("estimate", start), groupings, features, _SHIFT_PRIOR)
-    held_out = required.where(_is_held_out()).withColumn("estimate", start)
-    return apply_effects(held_out, effects, ["row_id"]).select(
-        "row_id", flag(is_unplanned()).alias("is_unplanned"), F.col("estimate").alias("probability")
+    start = F.lit(overall_rate(counts))
+    examples = materialize(flag_assigned(counts, assignments, row_key=traits))
+    effects = fit_effects(examples.withColumn("estimate", start), groupings, traits, _SHIFT_PRIOR)
+    held_out = required.where(_is_held_out()).select(
+        "row_id", *traits, flag(is_unplanned()).alias("is_unplanned"), start.alias("estimate")
     )
+    scored = apply_effects(materialize(flag_assigned(held_out, assignments)), effects, ["row_id"])
+    return scored.select("row_id", "is_unplanned", F.col("estimate").alias("probability"))
 
 
 def predict_absence(shifts: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def forecast_unstaffed_share(shifts: DataFrame) -> DataFrame:
 
 def run_predict_unplanned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely a required shift is to be left unplanned."""
-    return predict_unplanned(load_enriched(spark, data_dir))
+    return predict_unplanned(load_shifts(spark, data_dir), load_assignments(spark, data_dir))
 
 
 def run_predict_absence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Keep the table's first `limit` rows in `order`, led by their `position` from 1."""
-    # The limit comes first, so the window that numbers the rows never sees more than that.
-    position = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(limit).select(position.alias("position"), "*")
+    """Keep the table's first `limit` rows in ascending `order`, led by their `position` from 1."""
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*df.columns).alias("row"))
+    return (
+        df.orderBy(*order)
+        .limit(limit)
+        .agg(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "entry"))
+        .select((F.col("index") + 1).alias("position"), "entry.row.*")
+    )

@@ -9,7 +9,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql import types as T
+
+from shiftlens.workspace import materialize
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _FIELD_BYTES = 8
@@ -65,7 +67,7 @@ def lookup(
     if table_fits:
         return join_on(rows, F.broadcast(table), on, how, nulls_match=nulls_match)
 
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(materialize(_hot_keys(rows, on)))
     pieces = F.coalesce("_pieces", F.lit(1))
     salted_rows = (
         join_on(rows, hot, on, "left", nulls_match=True)
@@ -85,20 +87,43 @@ def lookup(
 
 
 def mark_matches(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], name: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    name: str,
+    *,
+    spread_by: Sequence[str],
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Add column `name`: 1 if the row's key occurs in `other`, else 0. Null never matches."""
-    keys = other.select(*on).distinct().withColumn(name, F.lit(1))
-    marked = lookup(rows, keys, on, spread_by=spread_by)
-    return marked.withColumn(name, F.coalesce(name, F.lit(0)))
+    """Add column `name`: 1 if the row's key occurs in `other`, else 0.
+
+    If the last key column is an integer, 64 neighbouring values share one row as a bit mask. For
+    codes that are handed out in sequence, 64 times as many keys can then be broadcast, which
+    spares `rows` a shuffle.
+    """
+    *leading, last = on
+    if all(isinstance(side.schema[last].dataType, T.IntegralType) for side in (rows, other)):
+        word, bit = F.shiftright(last, 6), F.zeroifnull(F.col(last).bitwiseAND(63).cast("int"))
+    else:
+        word, bit = F.col(last), F.lit(0)
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    marked = lookup(
+        rows.withColumn("_word", word),
+        other.groupBy(*leading, word.alias("_word")).agg(mask.alias("_mask")),
+        [*leading, "_word"],
+        spread_by=[last, *spread_by],
+        nulls_match=nulls_match,
+    )
+    is_set = F.bit_get(F.zeroifnull("_mask"), bit).cast("int")
+    return marked.withColumn(name, is_set).drop("_word", "_mask")
 
 
 def matching_rows(
     rows: DataFrame, other: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Keep, once each, the rows whose key occurs in `other`. Null matches null."""
-    keys = other.select(*on).distinct()
-    return lookup(rows, keys, on, "left_semi", spread_by=spread_by, nulls_match=True)
+    marked = mark_matches(rows, other, on, "_matches", spread_by=spread_by, nulls_match=True)
+    return marked.where(F.col("_matches") == 1).drop("_matches")
 
 
 def orphan_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -113,11 +138,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-def _size(value: Column, data_type: DataType) -> Column:
+def _size(value: Column, data_type: T.DataType) -> Column:
     """About the bytes that a value takes in a row: a fixed field, and any content beyond it."""
-    if isinstance(data_type, StructType):
+    if isinstance(data_type, T.StructType):
         return _FIELD_BYTES + sum(_size(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, StringType | BinaryType | ArrayType | MapType):
+    if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType):
         return _FIELD_BYTES + F.zeroifnull(F.octet_length(value.try_cast("string")))
     return F.lit(_FIELD_BYTES)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -22,10 +22,8 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def rewrite_columns(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Rewrite each named column in place with its rule."""
-    values = {name: rule(F.col(name)) for name, rule in rules.items()}
-    # Spark gives an expression that occurs twice a method of its own. Without that, the rules of
-    # a wide table form one method too long for the JIT compiler and run several times slower.
-    return df.withColumns({name: F.least(value, value) for name, value in values.items()})
+    spark = df.sparkSession
+    return df.withColumns({name: _rewritten(spark, name, rule) for name, rule in rules.items()})
 
 
 def map_columns(df: DataFrame, columns: Iterable[str], rule: Rule) -> DataFrame:
@@ -81,3 +79,12 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
         for table in tables
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+
+
+@lru_cache(maxsize=512)
+def _rewritten(_session: SparkSession, name: str, rule: Rule) -> Column:
+    """A rule's expression, kept per session because building one takes many calls into the JVM."""
+    value = rule(F.col(name))
+    # Spark gives an expression that occurs twice a method of its own. Without that, the rules of
+    # a wide table form one method too long for the JIT compiler and run several times slower.
+    return F.least(value, value)

@@ -67,7 +67,7 @@ def coverage_totals(shifts: DataFrame) -> DataFrame:
 
 
 def coverage_weekly_trend(shifts: DataFrame) -> DataFrame:
-    """Each segment's weekly share of unplanned shifts, the week before's, and that of four weeks."""
+    """Each segment's share of unplanned shifts in a week, the week before, and the last four."""
     # The window reads one row per week, so the calendar bounds it.
     by_day = Window.partitionBy("segment").orderBy(F.unix_date("week_start"))
 

@@ -14,11 +14,7 @@ from shiftlens.schemas import ASSIGNMENT_COLUMNS, SELLER_COLUMNS, SHIFT_COLUMNS,
 from shiftlens.sources.tables import read_table
 
 _SELLER_CODES = ("planned_seller", "substitute_seller", "seller_code")
-_TEXT_RULE_BY_TYPE = {
-    "string": text.missing_to_null,
-    "bigint": text.whole_number,
-    "double": text.decimal_number,
-}
+_TEXT_RULE_BY_TYPE = {"string": text.missing_to_null, **text.NUMBER_READERS}
 
 
 class EnrichmentError(RuntimeError):
@@ -71,7 +67,7 @@ def flag_assigned(
 ) -> DataFrame:
     """Add `is_assigned`: 1 if the outlet is assigned in any week, else 0.
 
-    Add `source_file` to `on` to count only the shift's own workbook. `row_key` names columns
+    Put `source_file` first in `on` to count only the shift's own workbook. `row_key` names columns
     that tell one outlet's rows apart, by which a very busy outlet is spread over tasks.
     """
     return mark_matches(shifts, assignments, on, "is_assigned", spread_by=row_key)

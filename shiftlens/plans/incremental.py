@@ -29,9 +29,9 @@ class IncrementalIngest:
     ):
         self._spark = spark
         self._layout = layout
-        self._log = BatchTable(spark, f"{output_dir}/ingest_log", _LOG_COLUMNS)
+        self._log = BatchTable(spark, output_dir, "ingest_log", _LOG_COLUMNS)
         self._tables = {
-            name: BatchTable(spark, f"{output_dir}/{name}", columns)
+            name: BatchTable(spark, output_dir, name, columns)
             for name, columns in staged_columns(layout).items()
         }
 

@@ -41,18 +41,22 @@ def decode_for_staging(files: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT
     return workbooks.decode(files, layout, sheets)
 
 
-def tables_to_stage(
-    pages: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT
-) -> dict[str, DataFrame]:
-    """The rows of the accepted workbooks, by table. Blank text becomes null in shifts alone."""
-    shifts = workbooks.shift_rows(pages, layout.roster)
+def sheet_tables(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFrame]:
+    """The rows of the accepted workbooks, by table."""
     return {
-        "shifts": map_columns(shifts, _value_columns(shifts), blank_to_null),
+        "shifts": workbooks.shift_rows(pages, layout.roster),
         "assignments": workbooks.labelled_rows(pages, layout.assignments),
         "sellers": workbooks.labelled_rows(pages, layout.sellers),
     }
 
 
+def tables_to_stage(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFrame]:
+    """The `sheet_tables` as they are staged: blank text becomes null in shifts alone."""
+    tables = sheet_tables(pages, layout)
+    shifts = tables["shifts"]
+    return {**tables, "shifts": map_columns(shifts, _value_columns(shifts), blank_to_null)}
+
+
 def write_staging(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
     """Replace the staged CSV tables. They count as complete only once the last is written."""
     state = f"{output_dir}/{_STATE_FILE}"

@@ -9,7 +9,8 @@ WITH planned AS (
                 AND source_file = s.source_file
         ) AS is_backed,
         EXISTS (
-            FROM clean_assignments WHERE outlet_code = s.outlet_code AND seller_code = planned_seller
+            FROM clean_assignments
+            WHERE outlet_code = s.outlet_code AND seller_code = s.planned_seller
         ) AS is_paired
     FROM clean_shifts AS s
     WHERE outlet_code IS NOT NULL AND planned_seller IS NOT NULL

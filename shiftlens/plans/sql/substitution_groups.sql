@@ -11,6 +11,9 @@ reached (seller_code, origin) AS (
     UNION
     SELECT other, origin FROM reached JOIN links USING (seller_code)
 )
-SELECT seller_code, min(origin) AS group_code, count(*) OVER (PARTITION BY min(origin)) AS group_size
+SELECT
+    seller_code,
+    min(origin) AS group_code,
+    count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached
 GROUP BY seller_code

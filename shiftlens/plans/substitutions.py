@@ -64,19 +64,17 @@ def fill_open_shifts(shifts: DataFrame) -> DataFrame:
         .where("is_open")
         .drop("is_open")
     )
-    familiar = shifts.select("outlet_code", F.col("substitute_seller").alias("seller_code"))
+    stand_ins = shifts.select("outlet_code", F.col("substitute_seller").alias("seller_code"))
+    familiar = materialize(stand_ins.dropna().distinct())
     named = F.explode(F.array("planned_seller", "substitute_seller")).alias("seller_code")
     booked = shifts.select(named, "shift_date", "shift").dropna().distinct()
 
     # An outlet has one open shift per date and shift at most, so the calendar bounds the fan-out.
-    options = lookup(
-        familiar.dropna().distinct(),
-        open_shifts,
-        ["outlet_code"],
-        "inner",
-        spread_by=["seller_code"],
+    options = lookup(familiar, open_shifts, ["outlet_code"], "inner", spread_by=["seller_code"])
+    # There are about as many bookings as shifts, so they are not worth measuring for a broadcast.
+    free = materialize(
+        lookup(options, booked, booking, "left_anti", spread_by=["outlet_code"], table_fits=False)
     )
-    free = materialize(options.join(booked, booking, "left_anti"))
     return (
         open_shifts.join(group_sizes(free, opening, "candidates"), opening, "left")
         .join(maximal_matching(free, opening, booking), opening, "left")

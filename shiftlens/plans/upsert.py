@@ -40,8 +40,8 @@ class LatestRoster:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         columns = {**_VERSION_COLUMNS, "week": "date"}
-        self._shifts = BatchTable(spark, f"{output_dir}/latest_shifts", columns, "week")
-        self._set_aside = BatchTable(spark, f"{output_dir}/set_aside", _VERSION_COLUMNS)
+        self._shifts = BatchTable(spark, output_dir, "latest_shifts", columns, "week")
+        self._set_aside = BatchTable(spark, output_dir, "set_aside", _VERSION_COLUMNS)
 
     def merge(self, raw: DataFrame, origin: str) -> None:
         """Clean raw shifts and keep those newer than the stored ones, labelled with `origin`.

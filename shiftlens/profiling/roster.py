@@ -109,9 +109,12 @@ def run_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.numeric_profile(_frequencies(spark, data_dir, roster_scopes(), NUMERIC_COLUMNS))
 
 
-def run_profile_top_values(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def run_profile_top_values(
+    spark: SparkSession, data_dir: str, scope: str = "all", limit: int = 10
+) -> DataFrame:
     """List the most frequent values of every column."""
-    return columns.top_values(_frequencies(spark, data_dir, all_rows()), limit).drop("scope")
+    frequencies = _frequencies(spark, data_dir, {scope: roster_scopes()[scope]})
+    return columns.top_values(frequencies, limit).drop("scope")
 
 
 def run_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +122,18 @@ def run_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.alerts(_frequencies(spark, data_dir, roster_scopes()))
 
 
-def run_profile_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def run_profile_histogram(
+    spark: SparkSession, data_dir: str, scope: str = "all", bins: int = 50
+) -> DataFrame:
     """Build equal-width histograms of the numeric outlet columns."""
-    return numeric.histograms(load_shifts(spark, data_dir), OUTLET_MEASURES, bins)
+    return numeric.histograms(_shifts_in(spark, data_dir, scope), OUTLET_MEASURES, bins)
 
 
-def run_profile_interactions(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def run_profile_interactions(
+    spark: SparkSession, data_dir: str, scope: str = "all", bins: int = 20
+) -> DataFrame:
     """Build two-dimensional histograms for each pair of numeric outlet columns."""
-    return numeric.interactions(load_shifts(spark, data_dir), OUTLET_MEASURES, bins)
+    return numeric.interactions(_shifts_in(spark, data_dir, scope), OUTLET_MEASURES, bins)
 
 
 def run_profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,19 +141,24 @@ def run_profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.correlations(load_enriched(spark, data_dir), NUMERIC_COLUMNS, roster_scopes())
 
 
-def run_profile_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_profile_associations(spark: SparkSession, data_dir: str, scope: str = "all") -> DataFrame:
     """Measure the association between categorical columns with Cramér's V."""
-    return relations.associations(load_enriched(spark, data_dir), CATEGORICAL_COLUMNS)
+    enriched = load_enriched(spark, data_dir).where(roster_scopes()[scope])
+    return relations.associations(enriched, CATEGORICAL_COLUMNS)
 
 
-def run_profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_profile_missing_patterns(
+    spark: SparkSession, data_dir: str, scope: str = "all"
+) -> DataFrame:
     """Show which columns are missing together, and how often."""
-    return rows.missing_patterns(load_shifts(spark, data_dir), list(SHIFT_COLUMNS))
+    return rows.missing_patterns(_shifts_in(spark, data_dir, scope), list(SHIFT_COLUMNS))
 
 
-def run_profile_duplicate_rows(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def run_profile_duplicate_rows(
+    spark: SparkSession, data_dir: str, scope: str = "all", limit: int = 20
+) -> DataFrame:
     """List the most repeated whole shift rows, lineage aside."""
-    shifts = load_shifts(spark, data_dir)
+    shifts = _shifts_in(spark, data_dir, scope)
     repeated = rows.most_repeated_rows(shifts, list(SHIFT_COLUMNS), "row_id", "source_file", limit)
     shown = ("outlet_code", "outlet_name", "shift", "shift_date", "planned_seller")
     return repeated.select("position", "first_row_id", "copies", "files", *shown)
@@ -178,6 +190,12 @@ def run_approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(load_shifts(spark, data_dir), HIGH_CARDINALITY_COLUMNS)
 
 
+def _shifts_in(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
+    """The cleaned shifts of one scope; only `assigned` needs the join with the assignments."""
+    load = load_enriched if scope == "assigned" else load_shifts
+    return load(spark, data_dir).where(roster_scopes()[scope])
+
+
 def _frequencies(
     spark: SparkSession, data_dir: str, scopes: Scopes, names: Sequence[str] = ENRICHED_DATA_COLUMNS
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def most_repeated_rows(
             F.min(row_key).alias("first_row_id"), F.count("*").alias("copies"), *more
         )
         repeated = groups.where(F.col("copies") > 1)
-        return first_rows(repeated, [F.desc("copies"), "first_row_id"], limit)
+        return first_rows(repeated, [-F.col("copies"), "first_row_id"], limit)
 
     # At most `limit` hashes. A collision only lets in a smaller group, which is ranked out again.
     wanted = F.broadcast(largest(df).select(F.xxhash64(*columns).alias("_hash")))

@@ -6,7 +6,9 @@ scoped_shifts AS (
     SELECT * EXCLUDE (source_file, source_row, slot)
     FROM profile_scopes
     JOIN enriched_shifts
-        ON CASE scope WHEN 'assigned' THEN is_assigned WHEN 'required' THEN is_required ELSE 1 END = 1
+        ON scope = 'all'
+        OR (scope = 'assigned' AND is_assigned = 1)
+        OR (scope = 'required' AND is_required = 1)
 ),
 data_columns AS (
     SELECT

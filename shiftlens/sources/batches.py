@@ -22,15 +22,22 @@ class BatchTable:
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     columns: Columns
     partition_by: str | None = None
 
+    @property
+    def path(self) -> str:
+        """The folder that holds the batches."""
+        return f"{self.folder}/{self.name}"
+
     def write(self, df: DataFrame, batch: int) -> DataFrame:
         """Store `df` as `batch`, and return the stored rows."""
+        storage.claim_table(self.spark, self.folder, self.name, "batched")
         writer = df.select(*self.columns).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(batch), partitionBy=self.partition_by)
+        writer.parquet(self._batch_path(batch), partitionBy=self.partition_by)
         return self.read([batch])
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -41,7 +48,7 @@ class BatchTable:
             batch
             for batch in numbers
             if (before is None or batch < before)
-            and storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+            and storage.exists(self.spark, f"{self._batch_path(batch)}/_SUCCESS")
         )
 
     def next_batch(self) -> int:
@@ -51,7 +58,7 @@ class BatchTable:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         chosen = self.batches() if batches is None else batches
-        return self._read([self._folder(batch) for batch in chosen])
+        return self._read([self._batch_path(batch) for batch in chosen])
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The last batch, for a table in which each batch replaces the one before."""
@@ -60,18 +67,18 @@ class BatchTable:
     def read_last_partitions(self) -> DataFrame:
         """Each partition from the last batch that has it, for batches that replace partitions."""
         newest = {
-            name: f"{self._folder(batch)}/{name}"
+            name: f"{self._batch_path(batch)}/{name}"
             for batch in self.batches()
-            for name in storage.child_names(self.spark, self._folder(batch))
+            for name in storage.child_names(self.spark, self._batch_path(batch))
             if name.startswith(f"{self.partition_by}=")
         }
         return self._read(list(newest.values()))
 
-    def _folder(self, batch: int) -> str:
+    def _batch_path(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
     def _read(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.columns))
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.columns)
+            return self.spark.createDataFrame([], ddl(self.columns)).limit(0)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.columns)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shiftlens.sources.storage import claim_table
+
 # A file with quoted line breaks is read by one task, so no file may grow without bound.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -32,7 +34,7 @@ def write_csv(df: DataFrame, output_dir: str, name: str) -> None:
     The table is a folder of UTF-8 parts, each with a header and none with an index column.
     """
     writer = df.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(f"{output_dir}/{name}")
+    writer.mode("overwrite").csv(claim_table(df.sparkSession, output_dir, name, "CSV"))
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:

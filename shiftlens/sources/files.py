@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources import storage
 
@@ -24,18 +25,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LISTING = pa.schema(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "received_at": pa.timestamp("us")}
+)
+_LISTING_BATCH_ROWS = 10_000
+
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Inside a task, return the file system and path of a `storage.qualified` folder."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}")
     return file_system, root.rstrip("/") + path
 
 
 def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """List a folder's files as `file_path`, relative to it, and `size_bytes`, opening none.
+    """List a folder's files without opening them: the relative `file_path`, `size_bytes`, and as
+    `received_at` the time of the last change in UTC.
 
     The folder is listed anew whenever the result is computed. Materialize it before reading the
     files, so that a retried task cannot see files that arrived in the meantime.
@@ -48,14 +56,12 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
         file_system, root = open_folder(uri)
         entries = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
         files = [entry for entry in entries if entry.is_file]
-        paths = [entry.path.removeprefix(root).lstrip("/") for entry in files]
-        sizes = [entry.size for entry in files]
-        yield pa.record_batch(
-            {"file_path": pa.array(paths, pa.string()), "size_bytes": pa.array(sizes, pa.int64())}
-        )
-
-    start = spark.range(1, numPartitions=1)
-    return start.mapInArrow(list_files, "file_path string, size_bytes bigint")
+        paths = [file.path.removeprefix(root).lstrip("/") for file in files]
+        columns = [paths, [file.size for file in files], [file.mtime for file in files]]
+        yield from pa.table(columns, schema=_LISTING).to_batches(_LISTING_BATCH_ROWS)
+
+    schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    return spark.range(1, numPartitions=1).mapInArrow(list_files, schema)
 
 
 def spread_files(files: DataFrame, *by: str) -> DataFrame:

@@ -53,8 +53,7 @@ SELLERS = CsvKind("sellers.csv", SELLER_LABELS, SELLER_COLUMNS)
 
 _READERS = {
     "string": lambda field: text.marker_to_null(field, MISSING_FIELDS),
-    "bigint": text.whole_number,
-    "double": text.decimal_number,
+    **text.NUMBER_READERS,
 }
 
 
@@ -96,7 +95,6 @@ def infer_types(pages: DataFrame) -> DataFrame:
 
     `leading_zeros` counts codes such as `007`, which a numeric reading would damage.
     """
-    pages = materialize(pages)
     value = F.col("value")
     maybe_number = value.between("-", ":")
     fits = {
@@ -104,34 +102,24 @@ def infer_types(pages: DataFrame) -> DataFrame:
         "double": maybe_number & value.rlike(text.DECIMAL_PATTERN),
         "boolean": value.isin("TRUE", "FALSE"),
     }
-    found = (
-        _records(pages)
-        .where(_is_well_formed())
-        .select("file_path", F.posexplode("cells").alias("column_no", "value"))
-        .where(~text.is_marker(value, MISSING_FIELDS))
-        .groupBy("file_path", "column_no")
-        .agg(
-            F.count("*").alias("filled"),
-            F.count_if(value.startswith("0") & value.rlike(r"\A0[0-9]+\z")).alias("leading_zeros"),
-            *(F.bool_and(test).alias(name) for name, test in fits.items()),
-        )
-    )
     narrowest = F.coalesce(
-        F.when(F.col("filled").isNull(), "empty"),
-        *(F.when(F.col(name), name) for name in fits),
+        F.when(F.count(value) == 0, "empty"),
+        *(F.when(F.bool_and(test), name) for name, test in fits.items()),
         F.lit("string"),
     )
-    columns = pages.select("file_path", F.posexplode("header").alias("column_no", "label"))
+    # A record of nulls on every page keeps the columns of a file without records in the result.
+    no_values = F.array_repeat(F.lit(None).cast("string"), F.size("header"))
+    label = F.nullif(F.get("header", "column_no"), F.lit(""))
     return (
-        columns.distinct()
-        .join(found, ["file_path", "column_no"], "left")
-        .select(
-            "file_path",
-            "column_no",
-            F.nullif("label", F.lit("")).alias("label"),
+        _records(pages.withColumn("records", F.array_append("records", no_values)))
+        .where(_is_well_formed())
+        .select("file_path", "header", F.posexplode("cells").alias("column_no", "field"))
+        .withColumns({"label": label, "value": _READERS["string"](F.col("field"))})
+        .groupBy("file_path", "column_no", "label")
+        .agg(
             narrowest.alias("inferred_type"),
-            F.zeroifnull("filled").alias("filled"),
-            F.zeroifnull("leading_zeros").alias("leading_zeros"),
+            F.count(value).alias("filled"),
+            F.count_if(value.startswith("0") & value.rlike(r"\A0[0-9]+\z")).alias("leading_zeros"),
         )
     )
 

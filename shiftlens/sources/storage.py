@@ -50,3 +50,17 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def claim_table(spark: SparkSession, folder: str, name: str, kind: str) -> str:
+    """Reserve `name` in `folder` for a table of `kind`, and return its path.
+
+    Writing a table replaces what lies there, so anything but an earlier table of this library
+    and of the same kind is refused.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_{name}.shiftlens"
+    if read_marker(spark, marker) != kind:
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is no {kind} table that shiftlens wrote")
+        write_marker(spark, marker, kind)
+    return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftlens.schemas import TABLES, ddl
+from shiftlens.sources.storage import claim_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,11 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Replace one of the tables in `schemas.TABLES`, and return it as stored."""
+    return publish(df.select(*TABLES[name]), data_dir, f"{name}.parquet")
+
+
 def publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write `df` as Parquet table `name` of `output_dir`, replacing an earlier one.
 
     Returns the stored table, so that later steps do not compute `df` again.
     """
-    path = f"{output_dir}/{name}"
+    path = claim_table(df.sparkSession, output_dir, name, "Parquet")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -94,7 +94,7 @@ def decode(
 
 
 def file_statuses(pages: DataFrame) -> DataFrame:
-    """One row per file: its `status`, the `reason` for any but `ok`, its roster's width and size."""
+    """One row per file: its `status`, the `reason` unless `ok`, its roster width and its size."""
     covers = pages.where(F.col("sheet").isNull())
     return covers.select("file_path", "status", "reason", "roster_width", "size_bytes")
 
@@ -228,13 +228,13 @@ def _with_status(pages: DataFrame, layout: WorkbookLayout) -> DataFrame:
         ),
         "bad_header": F.when(labels != "", F.format_string("no label %s", labels)),
     }
-    failed = (F.when(reason.isNotNull(), status) for status, reason in reasons.items())
-    return pages.withColumns(
-        {
-            "status": F.coalesce(*failed, F.lit(OK)),
-            "reason": F.coalesce(*reasons.values()),
-            "roster_width": F.when(sheets == "", width),
-        }
+    checks = F.map_from_arrays(F.lit(list(reasons)), F.array(*reasons.values()))
+    failures = F.map_entries(F.map_filter(checks, lambda _, reason: reason.isNotNull()))
+    return pages.withColumn("failure", F.get(failures, 0)).select(
+        *pages.columns,
+        F.coalesce("failure.key", F.lit(OK)).alias("status"),
+        F.col("failure.value").alias("reason"),
+        F.when(sheets == "", width).alias("roster_width"),
     )
 
 

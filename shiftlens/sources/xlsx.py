@@ -13,6 +13,8 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -47,6 +49,9 @@ class Workbook:
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
         shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self._strings = [self._joined_text(item) for item in shared]
+        # A roster repeats the same few columns, times and dates in every row.
+        self._column_number = cache(_column_number)
+        self._serial_text = cache(serial_text)
 
     @property
     def sheet_names(self) -> list[str]:
@@ -62,7 +67,7 @@ class Workbook:
             column = -1
             for cell in row.findall(f"{self._ns}c"):
                 address = cell.get("r")
-                column = _column_number(address) if address else column + 1
+                column = self._column_number(address.rstrip(digits)) if address else column + 1
                 if text := self._cell_text(cell):
                     cells.extend([None] * (column + 1 - len(cells)))
                     cells[column] = text
@@ -86,7 +91,7 @@ class Workbook:
         if kind != "n":
             return _unescape(value)
         if cell.get("s", "0") in self._date_styles:
-            return serial_text(float(value), self._from_1904) or number_text(value)
+            return self._serial_text(float(value), self._from_1904) or number_text(value)
         return number_text(value)
 
     def _joined_text(self, item: Element) -> str:
@@ -145,12 +150,12 @@ def serial_text(serial: float, from_1904: bool) -> str | None:
     return (epoch + timedelta(days, seconds)).isoformat(" ").removesuffix(" 00:00:00")
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number - 1
 
 

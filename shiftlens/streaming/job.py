@@ -54,4 +54,4 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(self, name: str, columns: Columns, partition_by: str | None = None) -> BatchTable:
-        return BatchTable(self._spark, f"{self._output_dir}/{name}", columns, partition_by)
+        return BatchTable(self._spark, self._output_dir, name, columns, partition_by)

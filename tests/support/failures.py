@@ -20,7 +20,7 @@ def stop_while_writing(table_name: str):
 
     def interrupted(table: BatchTable, df, batch: int):
         stored = write(table, df, batch)
-        if Path(table.path).name == table_name:
+        if table.name == table_name:
             Path(table.path, f"batch={batch}", "_SUCCESS").unlink()
             raise RuntimeError(STOP)
         return stored

@@ -34,7 +34,10 @@ _DATES = [
     *["2021-12-31 23:59:59", "2022-02-30", "2022-1-3", "03/01/2022", "2022-01-03T00:00:00"],
     *[" 2022-01-03", "2022-01-03\n", "2022-01-03 24:00:00", "0000-01-03", "2022", "nan", None],
 ]
-_TIMES = [*["00:00:00", "08:00:00", "13:59:30", "14:00:00", "23:59:59"] * 3, "9:30", "24:00:00", None]
+_TIMES = [
+    *["00:00:00", "08:00:00", "13:59:30", "14:00:00", "23:59:59"] * 3,
+    *["9:30", "24:00:00", None],
+]
 _NUMBER_TEXTS = ["999", "999.0", "2768", "1", "2.0", "-3", "007", "1.5", "1e3", " 4", "9" * 20, "x"]
 _FILES = [
     *["a_2022_01_03.xlsx", "A_2022_01_03 (copia).xlsx", "é 2022_01_10_v2_2023_01_02.xlsx"],
@@ -118,7 +121,8 @@ def _labelled_grid(rng: random.Random, labels: dict[str, str], extra: list) -> l
 
 def _sheets(rng: random.Random, blocks: int = 13) -> dict[str, list[list]]:
     names = [*OUTLET_LABELS, *_BLOCK * blocks]
-    lines = [[_cell(rng, name) for name in names[: rng.choice([1, 30, 200, 200])]] for _ in range(6)]
+    widths = rng.choices([1, 30, 200, 200], k=6)
+    lines = [[_cell(rng, name) for name in names[:width]] for width in widths]
     captions, labels = roster_header(blocks, first_day=rng.choice([0, 7]))
     captions[rng.choice([22, 30, 36])] = rng.choice([None, "", "festivo", "NA"])
     return {
@@ -147,8 +151,9 @@ def _workbooks(rng: random.Random) -> list[dict]:
         "no sellers.xlsx": workbook({**sheets, SELLER_SHEET: []}),
         "no seller labels.xlsx": workbook({**sheets, SELLER_SHEET: [[], ["7"]]}),
     }
+    arrivals = [ARRIVAL, ARRIVAL + timedelta(200)]
     return [
-        {"file_path": name, "file_bytes": content, "received_at": ARRIVAL + timedelta(200 * (n % 2))}
+        {"file_path": name, "file_bytes": content, "received_at": arrivals[n % 2]}
         for n, (name, content) in enumerate(files.items())
     ]
 

@@ -117,15 +117,19 @@ def plain_csv_rows(data_dir: str, file_name: str, labels: dict[str, str]) -> lis
         for record in records if path.split("/")[-1] == file_name else ():
             fields = dict(zip(header, record, strict=True))
             row = _without_markers({name: fields.get(at) or None for name, at in labels.items()})
-            for name in {"outlet_code", "footfall"} & set(row):
-                row[name] = whole_number(row[name])
-            for name in {"area_m2", "balance"} & set(row):
-                is_number = re.fullmatch(r"-?\d+(\.\d+)?", row[name] or "")
-                row[name] = float(row[name]) if is_number else None
-            rows.append({"file_path": path, "row_index": int(record[0]), **row})
+            rows.append({"file_path": path, "row_index": int(record[0]), **with_numbers(row)})
     return rows
 
 
+def with_numbers(row: dict) -> dict:
+    """A row of text with its numeric columns parsed."""
+    numbers = {name: whole_number(row[name]) for name in {"outlet_code", "footfall"} & set(row)}
+    for name in {"area_m2", "balance"} & set(row):
+        is_number = re.fullmatch(r"-?\d+(\.\d+)?", row[name] or "")
+        numbers[name] = float(row[name]) if is_number else None
+    return row | numbers
+
+
 def whole_number(text: str | None) -> int | None:
     match = re.fullmatch(r"(-?\d+)(\.0)?", text or "")
     return int(match[1]) if match and abs(int(match[1])) < 2**63 else None
@@ -211,4 +215,5 @@ def _read_cells(content: bytes) -> dict[str, dict[int, dict[int, str]]]:
 
 
 def _text(element, tag: str) -> str:
-    return "".join(part.data for node in element.getElementsByTagName(tag) for part in node.childNodes)
+    nodes = element.getElementsByTagName(tag)
+    return "".join(part.data for node in nodes for part in node.childNodes)

@@ -25,6 +25,14 @@ def test_a_query_takes_options_and_saves_its_result(spark, odd_dir, tmp_path):
     assert {row.outlet_code for row in spark.read.parquet(saved).collect()} == {999}
 
 
+def test_loaded_workbooks_can_be_queried(tmp_path, capsys):
+    files = {"a.xlsx": workbook(weekly_sheets(roster_line("1"), roster_line("2.0")))}
+    main(["load", write_files(tmp_path / "in", files), str(tmp_path / "data")])
+    main(["query", "anti_join_unassigned_outlets", str(tmp_path / "data")])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|a.xlsx|26|1|1|2|2|0|true|" in shown and "\n|2|13|\n" in shown
+
+
 def test_an_unknown_option_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="outlet_code"):
         main(["query", "filter_by_outlet", odd_dir, "outlet=999"])

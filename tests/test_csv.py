@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import re
-from pathlib import Path
 
 import pytest
 
@@ -34,18 +33,25 @@ def csv_text(*records) -> str:
     return text.getvalue()
 
 
+def narrowest_type(values: list[str]) -> str:
+    return next(
+        name
+        for name, pattern in TYPE_PATTERNS.items()
+        if all(re.fullmatch(pattern, value) for value in values)
+    )
+
+
 def test_types_are_inferred_per_file_and_column(spark, data_dir):
     expected = []
     for path, (header, records) in plain_csv_files(data_dir).items():
         for number, label in enumerate(header):
             values = [r[number] for r in records if r[number] not in ("", *MARKERS)]
-            fitting = [t for t, p in TYPE_PATTERNS.items() if all(re.fullmatch(p, v) for v in values)]
             expected.append(
                 {
                     "file_path": path,
                     "column_no": number,
                     "label": label or None,
-                    "inferred_type": fitting[0],
+                    "inferred_type": narrowest_type(values),
                     "filled": len(values),
                     "leading_zeros": sum(bool(re.fullmatch("0[0-9]+", v)) for v in values),
                 }
@@ -82,7 +88,8 @@ def test_malformed_records_are_set_aside_with_their_file(spark, tmp_path):
 @pytest.mark.parametrize("range_bytes", [1, 7, 100, 10**6])
 def test_a_file_cut_into_ranges_gives_each_record_once(spark, tmp_path, range_bytes):
     header = ["", 'a "quoted"\nlabel']
-    records = [[str(n), text[:20]] for n, text in enumerate([*AWKWARD_TEXTS, '\n"\n', "1,x\n2,y\n"])]
+    texts = [*AWKWARD_TEXTS, '\n"\n', "1,x\n2,y\n"]
+    records = [[str(n), text[:20]] for n, text in enumerate(texts)]
     folder = write_files(tmp_path, {"shifts.csv": csv_text(header, *records)})
     pages = csv_records.split_files(list_folder(spark, folder), folder, range_bytes).collect()
 
@@ -117,7 +124,7 @@ def test_exporting_twice_leaves_one_copy_under_the_table_name(spark, tmp_path):
     assert tuples_of(spark.table("dashboard_shifts")) == [(0,), (1,), (2,)]
 
 
-def test_an_export_does_not_replace_a_managed_table(spark, tmp_path: Path):
+def test_an_export_does_not_replace_a_managed_table(spark, tmp_path):
     spark.range(2).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
         export_shifts(spark.range(5), str(tmp_path), "precious")

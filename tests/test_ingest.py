@@ -6,12 +6,14 @@ from unittest import mock
 
 import pytest
 
-from shiftlens.plans import ingest
+from shiftlens.plans import data_folder, ingest
 from shiftlens.plans.incremental import IncrementalIngest
 from shiftlens.sources.csv_tables import read_csv, write_csv
-from tests.support.compare import tuples_of
+from shiftlens.sources.tables import read_table
+from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.failures import STOP, stop_while_writing
-from tests.support.rows import write_files
+from tests.support.plain_readers import plain_workbooks, with_numbers
+from tests.support.rows import stored_rows, write_files
 from tests.support.workbook_files import SELLER_SHEET, roster_line, weekly_sheets, workbook
 
 ONE_OUTLET = workbook(weekly_sheets(roster_line("1")))
@@ -56,10 +58,22 @@ def test_blank_text_becomes_null_in_shifts_alone(spark, drop, output_dir):
 
 def test_a_new_run_replaces_the_earlier_output(spark, drop, output_dir):
     ingest.ingest_directory(spark, drop({"a.xlsx": ONE_UNPLANNED}), output_dir)
-    summary = ingest.ingest_directory(spark, drop({"a.xlsx": workbook(weekly_sheets())}), output_dir)
+    without_lines = workbook(weekly_sheets())
+    summary = ingest.ingest_directory(spark, drop({"a.xlsx": without_lines}), output_dir)
     assert tuples_of(summary.where("table_name = 'shifts'")) == [("a.xlsx", "shifts", 0, 0, 0)]
 
 
+def test_nothing_but_an_own_table_of_the_same_kind_is_replaced(spark, drop, tmp_path, output_dir):
+    folder = drop({"a.xlsx": ONE_OUTLET})
+    with pytest.raises(FileExistsError):
+        ingest.stage_workbooks(spark, folder, write_files(tmp_path, {"shifts/keep.txt": "mine"}))
+    assert (tmp_path / "shifts" / "keep.txt").exists()
+
+    ingest.stage_workbooks(spark, folder, output_dir)
+    with pytest.raises(FileExistsError):
+        IncrementalIngest(spark, output_dir).run(folder)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_directory(spark, str(tmp_path / "nowhere"), output_dir)
@@ -94,7 +108,8 @@ def test_staging_that_stopped_between_two_tables_is_redone(spark, drop, output_d
 
 
 def test_weekly_runs_open_only_new_names(spark, drop, output_dir):
-    assert IncrementalIngest(spark, output_dir).run(drop({"a.xlsx": ONE_OUTLET, "b.xlsx": b""})) == 1
+    folder = drop({"a.xlsx": ONE_OUTLET, "b.xlsx": b""})
+    assert IncrementalIngest(spark, output_dir).run(folder) == 1
     # Were the first two files opened again, their statuses would swap.
     folder = drop({"a.xlsx": b"", "b.xlsx": ONE_OUTLET, "copy.xlsx": ONE_OUTLET})
     job = IncrementalIngest(spark, output_dir)
@@ -121,3 +136,19 @@ def test_a_stop_between_data_and_log_loses_and_doubles_nothing(spark, drop, outp
         ("b.xlsx", 2, 13),
         ("c.xlsx", 2, 13),
     ]
+
+
+def test_workbooks_become_typed_tables_numbered_in_order_of_arrival(spark, data_dir, output_dir):
+    data_folder.run_build_data_folder(spark, data_dir, output_dir)
+    arrival = {row["file_path"]: row["received_at"] for row in stored_rows(data_dir, "workbooks")}
+    for name in ("shifts", "assignments", "sellers"):
+        table = read_table(spark, output_dir, name)
+        expected = [
+            {**with_numbers(row), "received_at": arrival[book.path]}
+            for book in plain_workbooks(data_dir)
+            for row in getattr(book, name)()
+        ]
+        assert_same_rows(table.drop("row_id"), expected)
+        order = ["received_at", "source_file", "source_row", *{"slot"} & set(table.columns)]
+        row_ids = [row[-1] for row in tuples_of(table, *order, "row_id")]
+        assert row_ids == sorted(set(row_ids))

@@ -61,6 +61,18 @@ def test_the_broadcast_check_measures_the_content(spark, limit, fits):
     assert joins.fits_broadcast(table) is fits
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_neighbouring_keys_are_told_apart(spark, key_type):
+    keys = [-(2**63), *range(-130, 130), 2**63 - 1]
+    rows = spark.createDataFrame([(key % 2, key) for key in keys], "week int, key bigint")
+    rows = rows.withColumn("key", F.col("key").cast(key_type))
+    other = rows.where(F.col("key").cast("bigint") % 3 != 0).withColumn("week", F.lit(1))
+
+    marked = joins.mark_matches(rows, other, ["week", "key"], "hit", spread_by=["week"])
+    hits = {int(row.key): row.hit for row in marked.collect()}
+    assert hits == {key: int(key % 3 != 0 and key % 2 == 1) for key in keys}
+
+
 def test_a_null_key_is_never_marked_but_does_match(spark, labels):
     rows = spark.createDataFrame([(1, 7), (2, None), (3, 9), (4, 9)], "id int, key bigint")
     marked = joins.mark_matches(rows, labels, ["key"], "hit", spread_by=["id"])

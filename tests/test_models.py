@@ -7,11 +7,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shiftlens.models import forecasts, outlet_types
 from tests.support.compare import spec_rows, tuples_of
-from tests.support.rows import day, prepared_shifts
+from tests.support.rows import day, prepared_shifts, write_tables
 
 SHARES = ["unplanned_share", "absent_share", "substituted_share"]
 
@@ -129,14 +128,14 @@ def test_an_empty_roster_gives_no_rows(spark, empty_dir, query):
 
 @pytest.mark.parametrize("history_days", [0, 35])
 @pytest.mark.parametrize(
-    ("model", "outcome", "columns"),
+    ("query", "outcome"),
     [
-        (forecasts.predict_unplanned, "planned_seller", ["row_id", "probability"]),
-        (forecasts.predict_absence, "absence_code", ["planned_seller", "shift_date", "probability"]),
-        (forecasts.forecast_unstaffed_share, "absence_code", ["shift_date", "forecast_share"]),
+        (forecasts.run_predict_unplanned, "planned_seller"),
+        (forecasts.run_predict_absence, "absence_code"),
+        (forecasts.run_forecast_unstaffed_share, "absence_code"),
     ],
 )
-def test_held_out_outcomes_do_not_move_a_forecast(spark, model, outcome, columns, history_days):
+def test_held_out_outcomes_do_not_move_a_forecast(spark, tmp_path, query, outcome, history_days):
     def forecast(held_out_value: str | None) -> list[float]:
         rng = random.Random(6)
         rows = [
@@ -150,8 +149,7 @@ def test_held_out_outcomes_do_not_move_a_forecast(spark, model, outcome, columns
             for outlet in range(3)
             for offset in range(-history_days, 14)
         ]
-        shifts = prepared_shifts(spark, rows).withColumn("is_assigned", F.lit(1))
-        return [row[-1] for row in tuples_of(model(shifts), *columns)]
+        return [row[-1] for row in tuples_of(query(spark, write_tables(tmp_path, shifts=rows)))]
 
     estimates = forecast("7")
     assert estimates and all(0 < estimate < 1 for estimate in estimates)

@@ -185,3 +185,10 @@ def test_seller_dedup_reports_its_counts_and_removes_nothing_twice(spark, odd_di
     before, after = spark.read.parquet(str(tmp_path / "row_counts")).first()
     assert before == len(stored_rows(odd_dir, "sellers")) > after
     assert after == versions.count() == sellers.first_seller_versions(versions).count()
+
+
+@pytest.mark.parametrize("scope", ["assigned", "required"])
+def test_a_single_profile_can_be_limited_to_a_scope(spark, odd_dir, scope):
+    patterns = roster.run_profile_missing_patterns(spark, odd_dir, scope).collect()
+    sizes = {row["scope"]: row["row_count"] for row in spec_rows("profile_overview", odd_dir)}
+    assert sum(row.row_count for row in patterns) == sizes[scope] < sizes["all"]

@@ -30,7 +30,8 @@ def test_every_file_gets_its_status(spark, data_dir, tmp_path):
         {"file_path": b.path, "status": b.status, "roster_width": b.width, "size_bytes": b.size}
         for b in books
     ]
-    assert_same_rows(workbook_scans.run_validate_workbooks(spark, data_dir, str(tmp_path)), expected)
+    statuses = workbook_scans.run_validate_workbooks(spark, data_dir, str(tmp_path))
+    assert_same_rows(statuses, expected)
     rejected = spark.read.parquet(str(tmp_path / "rejected_files"))
     assert tuples_of(rejected, "file_path", "status") == sorted(
         (book.path, book.status) for book in books if book.status not in ("ok", "ignored")
@@ -126,8 +127,8 @@ def test_a_file_damaged_near_its_end_gives_no_cells(spark, tmp_path):
         "damaged.xlsx": workbook_from_xml({"first": row, "second": row + "<row>"}),
         "sound.xlsx": workbook_from_xml({"first": row}),
     }
-    output = tmp_path / "out"
-    cells = workbook_scans.scan_workbook_cells(spark, write_files(tmp_path / "in", files), str(output))
+    folder, output = write_files(tmp_path / "in", files), tmp_path / "out"
+    cells = workbook_scans.scan_workbook_cells(spark, folder, str(output))
 
     assert tuples_of(cells) == [("sound.xlsx", "first", 0, 0, "x")]
     unreadable = spark.read.parquet(str(output / "unreadable_files"))
