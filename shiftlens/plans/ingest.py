@@ -20,7 +20,7 @@ from shiftlens.sources.csv_tables import read_csv, write_csv
 from shiftlens.sources.tables import publish, read_table
 from shiftlens.workspace import cached, output_folder
 
-_STATE_FILE = "_staging_state"
+_STATE_MARKER = "staging_state"
 _WRITING, _COMPLETE = "writing", "complete"
 
 
@@ -59,16 +59,15 @@ def tables_to_stage(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataF
 
 def write_staging(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
     """Replace the staged CSV tables. They count as complete only once the last is written."""
-    state = f"{output_dir}/{_STATE_FILE}"
-    storage.write_marker(spark, state, _WRITING)
+    storage.write_marker(spark, output_dir, _STATE_MARKER, _WRITING)
     for name, table in tables.items():
         write_csv(table, output_dir, name)
-    storage.write_marker(spark, state, _COMPLETE)
+    storage.write_marker(spark, output_dir, _STATE_MARKER, _COMPLETE)
 
 
 def staging_is_complete(spark: SparkSession, output_dir: str) -> bool:
     """Whether the last `write_staging` into `output_dir` ran to its end."""
-    return storage.read_marker(spark, f"{output_dir}/{_STATE_FILE}") == _COMPLETE
+    return storage.read_marker(spark, output_dir, _STATE_MARKER) == _COMPLETE
 
 
 def read_staging(

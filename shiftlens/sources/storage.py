@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_MARKERS = "_shiftlens"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,9 +28,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Make the file at `path` hold exactly `text`."""
-    file_system, location = _resolve(spark, path)
+def write_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make marker `name` of an output folder hold exactly `text`."""
+    file_system, location = _resolve(spark, f"{folder}/{_MARKERS}/{name}")
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -40,9 +38,9 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of the marker file at `path`, or None if there is none."""
-    file_system, location = _resolve(spark, path)
+def read_marker(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The text of marker `name` of an output folder, or None if there is none."""
+    file_system, location = _resolve(spark, f"{folder}/{_MARKERS}/{name}")
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -58,9 +56,15 @@ def claim_table(spark: SparkSession, folder: str, name: str, kind: str) -> str:
     Writing a table replaces what lies there, so anything but an earlier table of this library
     and of the same kind is refused.
     """
-    path, marker = f"{folder}/{name}", f"{folder}/_{name}.shiftlens"
-    if read_marker(spark, marker) != kind:
+    path, marker = f"{folder}/{name}", f"{name}.kind"
+    if read_marker(spark, folder, marker) != kind:
         if exists(spark, path):
             raise FileExistsError(f"{path} exists and is no {kind} table that shiftlens wrote")
-        write_marker(spark, marker, kind)
+        write_marker(spark, folder, marker, kind)
     return path
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no wrapper for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
