@@ -96,10 +96,10 @@ def maximal_matching(edges: DataFrame, left: Sequence[str], right: Sequence[str]
 
     In each pass every free left key makes one offer and every right key accepts one, both chosen
     by a hash of the edge. The same edges thus always give the same matching, in a logarithmic
-    number of passes.
+    number of passes. `edges` is read several times, so materialize it first.
     """
     columns = list(dict.fromkeys([*left, *right]))
-    free = materialize(edges.select(*columns))
+    free = edges.select(*columns)
     matched = [free.limit(0)]
     while not free.isEmpty():
         preference = [F.xxhash64(*columns, F.lit(len(matched))), *columns]

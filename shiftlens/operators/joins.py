@@ -109,7 +109,7 @@ def mark_matches(
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     marked = lookup(
         rows.withColumn("_word", word),
-        other.groupBy(*leading, word.alias("_word")).agg(mask.alias("_mask")),
+        materialize(other.groupBy(*leading, word.alias("_word")).agg(mask.alias("_mask"))),
         [*leading, "_word"],
         spread_by=[last, *spread_by],
         nulls_match=nulls_match,

@@ -20,7 +20,7 @@ class IncrementalIngest:
     """Three staged Parquet tables in `output_dir`, and a log of every file ever seen.
 
     A run writes one batch to each table and then one to the log. Only the log's batch makes the
-    run count: until then readers ignore its rows, and the next run takes the same number and
+    run count: until then readers ignore its rows, and the next run takes the same batch and
     replaces them. A stop at any point thus loses and doubles nothing. Runs must not overlap.
     """
 
@@ -35,17 +35,21 @@ class IncrementalIngest:
             for name, columns in staged_columns(layout).items()
         }
 
-    def run(self, input_dir: str) -> int:
-        """Ingest the workbooks of `input_dir` whose name the log lacks; return the run's number."""
-        run_no = self._log.next_batch()
+    def run(self, input_dir: str, run_no: int | None = None) -> None:
+        """Ingest the workbooks of `input_dir` whose name the log lacks, if there are any.
+
+        They are logged under `run_no`, which by default counts the runs that found something new.
+        """
         listing = workbooks.list_workbooks(self._spark, input_dir)
         unseen = materialize(listing.join(self._log.read(), "file_path", "left_anti"))
+        if unseen.isEmpty():
+            return
+        batch = self._log.next_batch()
         with cached(decode_for_staging(read_files(unseen, input_dir), self._layout)) as pages:
             for name, rows in tables_to_stage(pages, self._layout).items():
-                self._tables[name].write(rows, run_no)
-            statuses = workbooks.file_statuses(pages)
-            self._log.write(statuses.withColumn("run_no", F.lit(run_no)), run_no)
-        return run_no
+                self._tables[name].write(rows, batch)
+            logged_as = F.lit(batch if run_no is None else run_no)
+            self._log.write(workbooks.file_statuses(pages).withColumn("run_no", logged_as), batch)
 
     def table(self, name: str) -> DataFrame:
         """The staged `shifts`, `assignments` or `sellers` of all finished runs."""

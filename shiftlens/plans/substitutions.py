@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.staffing import has_substitute, is_absent, is_required, is_unstaffed
 from shiftlens.operators.graphs import connected_components, maximal_matching, page_rank
 from shiftlens.operators.grouping import first_rows, group_sizes
-from shiftlens.operators.joins import lookup
+from shiftlens.operators.joins import lookup, mark_matches
 from shiftlens.plans.enrich import load_shifts
 from shiftlens.workspace import materialize
 
@@ -64,17 +64,7 @@ def fill_open_shifts(shifts: DataFrame) -> DataFrame:
         .where("is_open")
         .drop("is_open")
     )
-    stand_ins = shifts.select("outlet_code", F.col("substitute_seller").alias("seller_code"))
-    familiar = materialize(stand_ins.dropna().distinct())
-    named = F.explode(F.array("planned_seller", "substitute_seller")).alias("seller_code")
-    booked = shifts.select(named, "shift_date", "shift").dropna().distinct()
-
-    # An outlet has one open shift per date and shift at most, so the calendar bounds the fan-out.
-    options = lookup(familiar, open_shifts, ["outlet_code"], "inner", spread_by=["seller_code"])
-    # There are about as many bookings as shifts, so they are not worth measuring for a broadcast.
-    free = materialize(
-        lookup(options, booked, booking, "left_anti", spread_by=["outlet_code"], table_fits=False)
-    )
+    free = materialize(_candidates(shifts, open_shifts))
     return (
         open_shifts.join(group_sizes(free, opening, "candidates"), opening, "left")
         .join(maximal_matching(free, opening, booking), opening, "left")
@@ -112,6 +102,22 @@ def run_fill_open_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_open_shifts(load_shifts(spark, data_dir))
 
 
+def _candidates(shifts: DataFrame, open_shifts: DataFrame) -> DataFrame:
+    """One row per open shift and seller who has stood in at its outlet and is free at its time."""
+    stand_ins = shifts.select("outlet_code", F.col("substitute_seller").alias("seller_code"))
+    familiar = materialize(stand_ins.dropna().distinct())
+    # An outlet has one open shift per date and shift at most, so the calendar bounds the fan-out.
+    options = lookup(familiar, open_shifts, ["outlet_code"], "inner", spread_by=["seller_code"])
+
+    day = F.unix_date("shift_date").alias("day")
+    named = F.explode(F.array("planned_seller", "substitute_seller")).alias("seller_code")
+    bookings = shifts.select(named, "shift", day).where(F.col("seller_code").isNotNull())
+    marked = mark_matches(
+        options.select("*", day), bookings, bookings.columns, "is_busy", spread_by=["outlet_code"]
+    )
+    return marked.where(F.col("is_busy") == 0).select(*options.columns)
+
+
 def _stand_ins(shifts: DataFrame) -> DataFrame:
     """One edge from the planned seller to the substitute per row in which they differ."""
     planned, substitute = F.col("planned_seller"), F.col("substitute_seller")

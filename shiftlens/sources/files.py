@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources import storage
@@ -50,18 +51,19 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(folder)
-    uri = storage.qualified(spark, folder)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(uri)
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (batch,) = batches
+        file_system, root = open_folder(batch["uri"][0].as_py())
         entries = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
         files = [entry for entry in entries if entry.is_file]
         paths = [file.path.removeprefix(root).lstrip("/") for file in files]
         columns = [paths, [file.size for file in files], [file.mtime for file in files]]
         yield from pa.table(columns, schema=_LISTING).to_batches(_LISTING_BATCH_ROWS)
 
+    uri = F.lit(storage.qualified(spark, folder)).alias("uri")
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
-    return spark.range(1, numPartitions=1).mapInArrow(list_files, schema)
+    return spark.range(1, numPartitions=1).select(uri).mapInArrow(list_files, schema)
 
 
 def spread_files(files: DataFrame, *by: str) -> DataFrame:

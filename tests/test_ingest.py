@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -109,13 +110,15 @@ def test_staging_that_stopped_between_two_tables_is_redone(spark, drop, output_d
 
 def test_weekly_runs_open_only_new_names(spark, drop, output_dir):
     folder = drop({"a.xlsx": ONE_OUTLET, "b.xlsx": b""})
-    assert IncrementalIngest(spark, output_dir).run(folder) == 1
+    IncrementalIngest(spark, output_dir).run(folder)
     # Were the first two files opened again, their statuses would swap.
     folder = drop({"a.xlsx": b"", "b.xlsx": ONE_OUTLET, "copy.xlsx": ONE_OUTLET})
     job = IncrementalIngest(spark, output_dir)
     job.run(folder)
+    written = sorted(Path(output_dir).rglob("*"))
     job.run(folder)
 
+    assert sorted(Path(output_dir).rglob("*")) == written
     assert tuples_of(job.log().drop("reason")) == [
         ("a.xlsx", 1, "ok", 13, 1, 1),
         ("b.xlsx", 1, "unreadable", 0, 0, 0),
