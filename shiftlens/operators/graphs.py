@@ -49,10 +49,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """Give each `node` on an edge (`src`, `dst`, `weight`) its `incoming` weight and `score`.
 
-    Nodes without outgoing edges pass their score evenly to all nodes. That only rescales the
-    solution of `x = 1 + damping * flow(x)`, so this is what is iterated, and normalized once at
-    the end. When no `x` moves by more than `tolerance` in a step, every score is within that
-    fraction of the fixed point.
+    Weights must be positive. Nodes without outgoing edges pass their score evenly to all nodes.
+    That only rescales the solution of `x = 1 + damping * flow(x)`, so this is what is iterated,
+    and normalized once at the end. When no `x` moves by more than `tolerance` in a step, every
+    score is within that fraction of the fixed point.
     """
     edges = materialize(edges)
     ends = edges.select(F.col("src").alias("node"), F.col("weight").alias("outgoing")).unionByName(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions.dates import file_week
@@ -44,7 +44,7 @@ def roster_blocks(rows: DataFrame, roster: RosterSheet = ROSTER) -> DataFrame:
     complete = F.floor((F.col("roster_width") - roster.first_block) / roster.block_width)
     captions = grids.block_captions(roster, F.col("caption_row"), complete.cast("int"))
     return (
-        sheet_rows.roster_headers(rows.where(F.col("row_no") <= roster.label_row), roster)
+        sheet_rows.roster_headers(rows, roster)
         .where(F.col("status") == OK)
         .select("source_file", F.posexplode(captions).alias("slot", "caption"))
         .select("source_file", "slot", "caption.*")
@@ -57,13 +57,15 @@ def audit_roster_blocks(rows: DataFrame, roster: RosterSheet = ROSTER) -> DataFr
 
     A block past the layout's last one is listed with `is_read` false, to show what ingest skips.
     """
-    last_slot = F.floor((F.size("cells") - 1 - roster.first_block) / roster.block_width)
-    slots = F.sequence(F.lit(0), F.greatest(last_slot, F.lit(0)).cast("int"))
-    seller_at = grids.block_start(roster, F.col("slot")) + roster.block_offsets["planned_seller"]
+
+    def is_planned(slot: Column) -> Column:
+        seller_at = grids.block_start(roster, slot) + roster.block_offsets["planned_seller"]
+        return has_value(F.get("cells", seller_at))
+
+    slots = F.sequence(F.lit(0), (F.size("cells") / roster.block_width).cast("int"))
     planned = (
-        sheet_rows.body_lines(rows, roster)
-        .withColumn("slot", F.explode(slots))
-        .where(has_value(F.get("cells", seller_at)))
+        sheet_rows.body_lines(rows.withColumn("planned", F.filter(slots, is_planned)), roster)
+        .withColumn("slot", F.explode("planned"))
         .groupBy("source_file", "slot")
         .agg(F.count("*").alias("planned_lines"))
     )

@@ -55,6 +55,7 @@ class LatestRoster:
             {"week": week_start(F.col("shift_date")), "_is_incoming": F.lit(True)}
         )
         if self._shifts.batches():
+            # The calendar bounds this list, and as literals it prunes the stored partitions.
             weeks = [row.week for row in versions.select("week").distinct().collect()]
             stored = self._shifts.read_last_partitions().where(F.col("week").isin(weeks))
             versions = versions.unionByName(stored.withColumn("_is_incoming", F.lit(False)))

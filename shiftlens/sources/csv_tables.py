@@ -37,9 +37,15 @@ def write_csv(df: DataFrame, output_dir: str, name: str) -> None:
     writer.mode("overwrite").csv(claim_table(df.sparkSession, output_dir, name, "CSV"))
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """Read a table that `write_csv` wrote; a damaged record fails the read."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(f"{folder}/{name}")
+def read_csv(
+    spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read a table that `write_csv` wrote; a damaged record fails the read.
+
+    Without a `schema` the types are inferred, which costs a second pass and turns `007` into 7.
+    """
+    reader = spark.read.options(**_READ_OPTIONS)
+    return reader.csv(f"{folder}/{name}", schema=schema, inferSchema=schema is None)
 
 
 def register_csv(

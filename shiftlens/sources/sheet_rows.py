@@ -43,8 +43,11 @@ def roster_headers(sheet_rows: DataFrame, sheet: RosterSheet) -> DataFrame:
         .when(width.isNull() | F.col("caption_row").isNull(), HEADERLESS)
         .otherwise(OK)
     )
+    rows = sheet_rows.where(F.col("sheet") == sheet.name)
+    # Of the body only the file names are needed, to notice files that have no header row at all.
     return (
-        sheet_rows.where(F.col("sheet") == sheet.name)
+        rows.where(F.col("row_no") <= sheet.label_row)
+        .unionByName(rows.select("source_file").distinct(), allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
             from_row(sheet.caption_row, F.col("cells")).alias("caption_row"),

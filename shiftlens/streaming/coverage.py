@@ -106,6 +106,7 @@ class CurrentCoverage(StreamJob):
         """The versions that now count for the arrived shifts, and negated, those that did."""
         if not earlier_batches:
             return arrived
+        # The calendar bounds this list, and as literals it prunes the log's partitions.
         weeks = [row.week_start for row in arrived.select("week_start").distinct().collect()]
         in_weeks = self._versions.read(earlier_batches).where(F.col("week_start").isin(weeks))
         counted = _latest(in_weeks.join(arrived, list(SHIFT_KEY), "left_semi"))

@@ -21,10 +21,12 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = local_session(
-        4,
+        8,
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "2",
             # No result may depend on the time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/Santiago",
         },

@@ -26,12 +26,25 @@ def tuples_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
-def spec_rows(name: str, data_dir: str) -> list[dict]:
+def spec_table(name: str, data_dir: str) -> pa.Table:
     """What DuckDB gives for a query's statement."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(table_path(data_dir, table)).create_view(table)
-        return database.sql(SQL_SPECS[name]).to_arrow_table().to_pylist()
+        return database.sql(SQL_SPECS[name]).to_arrow_table()
+
+
+def spec_rows(name: str, data_dir: str) -> list[dict]:
+    return spec_table(name, data_dir).to_pylist()
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Like `assert_same_rows`, but the columns' order and types must agree too."""
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(actual, expected.to_pylist())
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping]) -> None:

@@ -43,8 +43,8 @@ def test_only_valid_workbooks_of_the_folder_itself_are_staged(spark, drop, outpu
         for file in ("_b.xlsx", "a.xlsx")
         for table, rows in (("assignments", 1), ("sellers", 1), ("shifts", 13))
     ]
-    rejected = read_csv(spark, output_dir, "rejected_files", "a string, b string, c string")
-    assert tuples_of(rejected, "a", "b") == [("empty.xlsx", "unreadable")]
+    rejected = read_csv(spark, output_dir, "rejected_files")
+    assert tuples_of(rejected, "file_path", "status") == [("empty.xlsx", "unreadable")]
 
 
 def test_blank_text_becomes_null_in_shifts_alone(spark, drop, output_dir):
@@ -86,8 +86,8 @@ def test_a_resumed_run_gives_the_same_report_without_the_workbooks(spark, drop,
 
     resumed = ingest.workbooks_to_coverage(spark, drop({"a.xlsx": b""}), output_dir, resume=True)
     assert tuples_of(resumed) == HALF_UNPLANNED_REPORT
-    exported = spark.read.csv(f"{output_dir}/enriched_shifts", header=True)
-    assert set(tuples_of(exported, "outlet_code", "is_assigned")) == {("1", "1"), ("2", "0")}
+    exported = read_csv(spark, output_dir, "enriched_shifts")
+    assert set(tuples_of(exported, "outlet_code", "is_assigned")) == {(1, 1), (2, 0)}
 
 
 def test_staging_that_stopped_between_two_tables_is_redone(spark, drop, output_dir):

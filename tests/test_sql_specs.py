@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shiftlens.catalog import find_queries
-from tests.support.compare import SQL_SPECS, assert_same_rows, spec_rows
+from tests.support.compare import SQL_SPECS, assert_same_table, spec_table
 
 QUERIES = find_queries()
 
@@ -21,11 +21,11 @@ def answers(request, spark, data_dir):
 
     own_tests = (test for test in request.session.items if test.module is request.module)
     selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(answer, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL_SPECS)
 def test_query_matches_its_statement(answers, data_dir, name):
-    assert_same_rows(answers[name].result(), spec_rows(name, data_dir))
+    assert_same_table(answers[name].result(), spec_table(name, data_dir))
