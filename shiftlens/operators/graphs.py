@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.operators.grouping import keep_first
 from shiftlens.operators.joins import fits_broadcast, lookup
-from shiftlens.workspace import materialize
+from shiftlens.workspace import materialize, materialize_as_table
 
 _RANK_STEPS_PER_CHECK = 3
 
@@ -84,7 +84,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
                 (1 + F.sum(F.col("share") * F.col("x"))).alias("x"),
                 F.max(F.when(F.col("src") == F.col("dst"), F.col("x"))).alias("last"),
             )
-        values = materialize(values)
+        values = materialize_as_table(values)
         moved, total = values.agg(F.max(F.col("x") - F.col("last")), F.sum("x")).first()
         if moved is None or moved <= tolerance:
             score = (F.col("x") / F.lit(total)).alias("score")
@@ -109,7 +109,7 @@ def maximal_matching(edges: DataFrame, left: Sequence[str], right: Sequence[str]
         for keys in (left, right):
             taken = accepted.select(*keys)
             free = lookup(free, taken, keys, "left_anti", spread_by=columns, table_fits=fits)
-        free = materialize(free)
+        free = materialize_as_table(free)
     return reduce(DataFrame.unionByName, matched)
 
 
@@ -117,7 +117,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
-    return materialize(links.distinct())
+    return materialize_as_table(links.distinct())
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

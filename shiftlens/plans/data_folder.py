@@ -64,7 +64,8 @@ def _with_row_ids(rows: DataFrame, arrivals: DataFrame, place: Column) -> DataFr
     """
     spans = rows.groupBy("source_file").agg((F.max(place) + 1).alias("ids"))
     order = ["received_at", "source_file"]
-    starts = running_totals(spans.join(arrivals, "source_file"), [], order, ["ids"])
+    # Spark takes anything that comes from a folder listing for tiny, and would broadcast it.
+    starts = running_totals(spans.join(arrivals.hint("merge"), "source_file"), [], order, ["ids"])
     per_file = materialize(starts.select(*order, "ids_before"))
     located = lookup(rows, per_file, ["source_file"], spread_by=["source_row"])
     return located.withColumn("row_id", F.col("ids_before") + place)

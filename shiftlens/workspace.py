@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Return the folder the caller chose, or else a new one for `job` in the shared folder."""
-    folder = chosen or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    folder = chosen or _new_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
 
@@ -45,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a Parquet table, so that Spark knows its true size.
+
+    Use it for what a loop carries from pass to pass. A checkpoint inherits its plan's size
+    estimate, each join multiplies that, and a few passes on the number alone stalls the planner.
+    """
+    path = _new_folder(df.sparkSession, "pass")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a job writes it several ways; lost parts are recomputed."""
@@ -53,3 +64,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

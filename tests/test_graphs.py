@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -26,15 +27,17 @@ def exact_page_rank(weights: dict[tuple, int]) -> dict:
 
 
 def test_components_of_a_long_path_a_hub_and_a_pair(spark):
-    path = random.Random(5).sample(range(1000, 1400), 400)
+    # The path is long enough to need about ten passes, over which planning must not slow down.
+    nodes = range(1000, 51_000)
+    path = random.Random(5).sample(nodes, len(nodes))
     hub = [(77, spoke) for spoke in range(10, 200)]
-    edges = [*zip(path, path[1:]), *hub, (2, 1), (1, 2), (3, 3)]
-    components = graphs.connected_components(spark.createDataFrame(edges, ["src", "dst"]))
+    edges = [*pairwise(path), *hub, (2, 1), (1, 2), (3, 3)]
+    components = graphs.connected_components(spark.createDataFrame(edges, "src int, dst int"))
 
     assert tuples_of(components) == [
         *((node, 1, 2) for node in (1, 2)),
         *((node, 10, 190) for node in range(10, 200)),
-        *((node, 1000, 400) for node in range(1000, 1400)),
+        *((node, 1000, len(nodes)) for node in nodes),
     ]
 
 
