@@ -14,6 +14,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def bit_set(position: Column) -> Column:
+    """An aggregate: the group's different values from 0 to 63, as the bits of one integer."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+
+
 def group_sizes(
     df: DataFrame, keys: Sequence[str], name: str = "row_count", *, drop_null_keys: bool = True
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftlens.operators.grouping import bit_set
 from shiftlens.workspace import materialize
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -60,7 +61,9 @@ def lookup(
     A table measured to be small is broadcast. Otherwise both sides are shuffled, and the rows of
     each hot key are split by a hash of `spread_by`: columns that vary within a key. Adaptive
     execution cannot do that here, because it does not split a join that reads an aggregate.
-    A caller that already ran `fits_broadcast` passes the answer as `table_fits`.
+
+    Measuring and finding hot keys are jobs that run during this call. A caller that already ran
+    `fits_broadcast` passes the answer as `table_fits`.
     """
     if table_fits is None:
         table_fits = fits_broadcast(table)
@@ -86,44 +89,45 @@ def lookup(
     return joined.drop("_salt")
 
 
-def mark_matches(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    name: str,
-    *,
-    spread_by: Sequence[str],
-    nulls_match: bool = False,
-) -> DataFrame:
-    """Add column `name`: 1 if the row's key occurs in `other`, else 0.
+class KeySet:
+    """The keys that occur in a table, gathered once and then tested against any number of rows.
 
     If the last key column is an integer, 64 neighbouring values share one row as a bit mask. For
-    codes that are handed out in sequence, 64 times as many keys can then be broadcast, which
-    spares `rows` a shuffle.
+    codes that are handed out in sequence, many times more keys then fit a broadcast, which spares
+    the tested rows a shuffle. Their key columns must have the same names and types.
     """
-    *leading, last = on
-    if all(isinstance(side.schema[last].dataType, T.IntegralType) for side in (rows, other)):
-        word, bit = F.shiftright(last, 6), F.zeroifnull(F.col(last).bitwiseAND(63).cast("int"))
-    else:
-        word, bit = F.col(last), F.lit(0)
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    marked = lookup(
-        rows.withColumn("_word", word),
-        materialize(other.groupBy(*leading, word.alias("_word")).agg(mask.alias("_mask"))),
-        [*leading, "_word"],
-        spread_by=[last, *spread_by],
-        nulls_match=nulls_match,
-    )
-    is_set = F.bit_get(F.zeroifnull("_mask"), bit).cast("int")
-    return marked.withColumn(name, is_set).drop("_word", "_mask")
 
-
-def matching_rows(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Keep, once each, the rows whose key occurs in `other`. Null matches null."""
-    marked = mark_matches(rows, other, on, "_matches", spread_by=spread_by, nulls_match=True)
-    return marked.where(F.col("_matches") == 1).drop("_matches")
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        *self._leading, self._last = on
+        key = F.col(self._last)
+        if isinstance(table.schema[self._last].dataType, T.IntegralType):
+            self._word = F.shiftright(key, 6)
+            self._bit = F.zeroifnull(key.bitwiseAND(63).cast("int"))
+        else:
+            self._word, self._bit = key, F.lit(0)
+        words = table.groupBy(*self._leading, self._word.alias("_word"))
+        self._masks = materialize(words.agg(bit_set(self._bit).alias("_mask")))
+        self._fits = fits_broadcast(self._masks)
+
+    def mark(
+        self, rows: DataFrame, name: str, *, spread_by: Sequence[str], nulls_match: bool = False
+    ) -> DataFrame:
+        """Add column `name`: 1 if the row's key is in the set, else 0."""
+        marked = lookup(
+            rows.withColumn("_word", self._word),
+            self._masks,
+            [*self._leading, "_word"],
+            spread_by=[self._last, *spread_by],
+            nulls_match=nulls_match,
+            table_fits=self._fits,
+        )
+        is_member = F.bit_get(F.zeroifnull("_mask"), self._bit).cast("int")
+        return marked.withColumn(name, is_member).drop("_word", "_mask")
+
+    def matching(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+        """Keep the rows whose key is in the set. Null matches null."""
+        marked = self.mark(rows, "_is_member", spread_by=spread_by, nulls_match=True)
+        return marked.where(F.col("_is_member") == 1).drop("_is_member")
 
 
 def orphan_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.layout import DEFAULT_LAYOUT
-from shiftlens.operators.grouping import counts_side_by_side, keep_latest, table_shape
+from shiftlens.operators.grouping import bit_set, counts_side_by_side, keep_latest, table_shape
 from shiftlens.operators.ordering import percentile, running_totals
 from shiftlens.operators.reshape import stacked
 from shiftlens.plans.enrich import load_shifts
@@ -28,11 +28,11 @@ def check_staged_files(
     blocks: int = DEFAULT_LAYOUT.roster.blocks,
 ) -> DataFrame:
     """Per workbook, its rows in each table and the roster lines that lack or repeat a slot."""
-    slot_bit = F.when(F.col("slot").between(0, blocks - 1), F.expr("shiftleft(1L, slot)"))
+    known_slot = F.when(F.col("slot").between(0, blocks - 1), F.col("slot"))
     is_whole = (F.col("rows") == blocks) & F.col("slots").eqNullSafe(2**blocks - 1)
     lines = (
         shifts.groupBy("source_file", "source_row")
-        .agg(F.count("*").alias("rows"), F.bit_or(slot_bit).alias("slots"))
+        .agg(F.count("*").alias("rows"), bit_set(known_slot).alias("slots"))
         .groupBy("source_file")
         .agg(
             F.sum("rows").alias("shift_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions import dates, staffing, text
-from shiftlens.operators.joins import mark_matches
+from shiftlens.operators.joins import KeySet
 from shiftlens.operators.reshape import rewrite_columns
 from shiftlens.schemas import ASSIGNMENT_COLUMNS, SELLER_COLUMNS, SHIFT_COLUMNS, Columns
 from shiftlens.sources.tables import read_table
@@ -70,7 +70,7 @@ def flag_assigned(
     Put `source_file` first in `on` to count only the shift's own workbook. `row_key` names columns
     that tell one outlet's rows apart, by which a very busy outlet is spread over tasks.
     """
-    return mark_matches(shifts, assignments, on, "is_assigned", spread_by=row_key)
+    return KeySet(assignments, on).mark(shifts, "is_assigned", spread_by=row_key)
 
 
 def enrich_shifts(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.dates import week_start
 from shiftlens.functions.staffing import is_required, is_unstaffed
 from shiftlens.operators.grouping import top_per_group
-from shiftlens.operators.joins import matching_rows
+from shiftlens.operators.joins import KeySet
 from shiftlens.plans.enrich import load_assignments, load_shifts
 from shiftlens.sources.tables import publish
 from shiftlens.workspace import output_folder
@@ -54,7 +54,7 @@ def worst_staffed_outlets(shifts: DataFrame, assignments: DataFrame, limit: int
         .agg(F.count("*").alias("required_shifts"), F.count_if(is_unstaffed()).alias("unstaffed"))
         .where(F.col("unstaffed") > 0)
     )
-    assigned = matching_rows(with_gaps, assignments, ["outlet_code"], spread_by=["agency"])
+    assigned = KeySet(assignments, ["outlet_code"]).matching(with_gaps, spread_by=["agency"])
     worst_first = [F.desc("unstaffed"), "required_shifts", "outlet_code"]
     return top_per_group(assigned, ["agency"], worst_first, limit).select(
         "agency",

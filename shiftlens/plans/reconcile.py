@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.staffing import is_absent, is_assigned
 from shiftlens.functions.text import MISSING_TEXT
 from shiftlens.operators.grouping import counts_side_by_side, group_sizes
-from shiftlens.operators.joins import mark_matches, matching_rows, orphan_keys
+from shiftlens.operators.joins import KeySet, orphan_keys
 from shiftlens.operators.reshape import stacked
 from shiftlens.plans.enrich import (
     flag_assigned,
@@ -61,7 +61,7 @@ def assigned_in_same_file(shifts: DataFrame, assignments: DataFrame) -> DataFram
     """Per workbook and outlet, whether any workbook assigns it and whether this one does."""
     in_file = ["source_file", "outlet_code"]
     listed = group_sizes(shifts, in_file, "shift_rows", drop_null_keys=False)
-    ever = mark_matches(listed, assignments, _OUTLET, "assigned_ever", spread_by=["source_file"])
+    ever = KeySet(assignments, _OUTLET).mark(listed, "assigned_ever", spread_by=["source_file"])
     own = assignments.select(*in_file).distinct().withColumn("assigned_in_file", F.lit(1))
     return ever.join(own, in_file, "left").fillna(0, "assigned_in_file")
 
@@ -137,7 +137,7 @@ def run_filter_absence_at_unassigned(spark: SparkSession, data_dir: str) -> Data
 def run_semi_join_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the shifts, as stored, whose outlet appears in the assignments."""
     raw = read_table(spark, data_dir, "shifts").select(*SHIFT_LISTING)
-    return matching_rows(raw, load_assignments(spark, data_dir), _OUTLET, spread_by=["row_id"])
+    return KeySet(load_assignments(spark, data_dir), _OUTLET).matching(raw, spread_by=["row_id"])
 
 
 def run_anti_join_unassigned_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions import staffing, text
 from shiftlens.functions.dates import SECONDS_PER_DAY, clock_seconds, file_week, week_start
-from shiftlens.operators.grouping import keep_first, keep_latest
+from shiftlens.operators.grouping import bit_set, keep_first, keep_latest
 from shiftlens.operators.reshape import complete_rows, map_columns
 from shiftlens.operators.timelines import trim_overlaps
 from shiftlens.plans.enrich import load_sellers, load_shifts
@@ -107,13 +107,13 @@ def seller_weekly_hours(shifts: DataFrame) -> DataFrame:
         begins.alias("begins"),
         (begins + F.pmod(F.col("end") - F.col("start"), SECONDS_PER_DAY)).alias("ends"),
     )
-    weekday_bit = F.expr(f"shiftleft(1, int(begins / {SECONDS_PER_DAY}))")
+    weekday = (F.col("begins") / SECONDS_PER_DAY).cast("int")
     return (
         trim_overlaps(intervals, keys, "begins", "ends")
         .groupBy(*keys)
         .agg(
             (F.sum("length") / 3600).alias("worked_hours"),
-            F.bit_count(F.bit_or(weekday_bit)).cast("bigint").alias("worked_days"),
+            F.bit_count(bit_set(weekday)).cast("bigint").alias("worked_days"),
         )
     )
 

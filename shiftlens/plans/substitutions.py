@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.staffing import has_substitute, is_absent, is_required, is_unstaffed
 from shiftlens.operators.graphs import connected_components, maximal_matching, page_rank
 from shiftlens.operators.grouping import first_rows, group_sizes
-from shiftlens.operators.joins import lookup, mark_matches
+from shiftlens.operators.joins import KeySet, lookup
 from shiftlens.plans.enrich import load_shifts
 from shiftlens.workspace import materialize
 
@@ -112,9 +112,8 @@ def _candidates(shifts: DataFrame, open_shifts: DataFrame) -> DataFrame:
     day = F.unix_date("shift_date").alias("day")
     named = F.explode(F.array("planned_seller", "substitute_seller")).alias("seller_code")
     bookings = shifts.select(named, "shift", day).where(F.col("seller_code").isNotNull())
-    marked = mark_matches(
-        options.select("*", day), bookings, bookings.columns, "is_busy", spread_by=["outlet_code"]
-    )
+    booked = KeySet(bookings, bookings.columns)
+    marked = booked.mark(options.select("*", day), "is_busy", spread_by=["outlet_code"])
     return marked.where(F.col("is_busy") == 0).select(*options.columns)
 
 

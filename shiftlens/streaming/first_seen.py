@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions.staffing import is_required, is_uncovered_absence
-from shiftlens.plans.enrich import flag_assigned, load_assignments, prepare_shifts
+from shiftlens.operators.joins import KeySet
+from shiftlens.plans.enrich import load_assignments, prepare_shifts
 from shiftlens.plans.sellers import comparable_sellers
 from shiftlens.schemas import SELLER_COLUMNS
 from shiftlens.streaming.feeds import stream_table
@@ -60,14 +61,15 @@ class NewSellerVersions(StreamJob):
 class UncoveredAlerts(StreamJob):
     """One alert per required shift reported with an absence and no substitute.
 
-    A resent file raises no second alert, and a later cover withdraws none.
+    A resent file raises no second alert, and a later cover withdraws none. The assignments are
+    read once, when the job is made.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str, assignments: DataFrame):
         super().__init__(spark, output_dir)
-        self._assignments = assignments
+        self._assigned = KeySet(assignments, ["outlet_code"])
         self._alerts = self._table("alerts", {**_ALERT_KEY, "is_assigned": "int"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ class UncoveredAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         # The join may read the batch twice, and the state must be updated only once.
         with cached(rows) as alerts:
-            flagged = flag_assigned(alerts, self._assignments, row_key=list(_ALERT_KEY))
+            flagged = self._assigned.mark(alerts, "is_assigned", spread_by=list(_ALERT_KEY))
             self._alerts.write(flagged, batch)
 
     def result(self) -> DataFrame:

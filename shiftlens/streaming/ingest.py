@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.layout import DEFAULT_LAYOUT, RosterSheet, WorkbookLayout
+from shiftlens.operators.joins import KeySet
 from shiftlens.plans.enrich import prepare_shifts
 from shiftlens.plans.sheet_grids import SHORT_SHIFT_COLUMNS
 from shiftlens.schemas import TABLES
@@ -13,7 +14,7 @@ from shiftlens.sources import sheet_rows, workbooks
 from shiftlens.sources.files import spread_small_scan
 from shiftlens.streaming.feeds import stream_table
 from shiftlens.streaming.job import StreamJob
-from shiftlens.workspace import cached, output_folder
+from shiftlens.workspace import cached, materialize, output_folder
 
 _ROW_KEY = ["source_file", "row_no"]
 
@@ -68,12 +69,15 @@ class SheetRowIngest(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         roster = self._roster
         self._header_rows.write(rows.where(F.col("row_no") <= roster.label_row), batch)
-        offered = sheet_rows.body_lines(self._waiting.read_last(batch).unionByName(rows), roster)
-        unseen = offered.join(self._stored_lines(before=batch), _ROW_KEY, "left_anti")
-        with (
-            cached(unseen) as lines,
-            cached(sheet_rows.roster_headers(self._header_rows.read(), roster)) as headers,
-        ):
+        arrived_or_waiting = rows.unionByName(self._waiting.read_last(before=batch))
+        with cached(sheet_rows.body_lines(arrived_or_waiting, roster)) as offered:
+            # Of all that is stored, only what concerns these lines' files is shuffled.
+            files = KeySet(offered, ["source_file"])
+            header_rows = files.matching(self._header_rows.read(), spread_by=["row_no"])
+            stored = files.matching(self._stored_lines(before=batch), spread_by=["row_no"])
+            lines = offered.join(stored, _ROW_KEY, "left_anti")
+
+            headers = materialize(sheet_rows.roster_headers(header_rows, roster))
             decided = headers.where(F.col("status") != sheet_rows.HEADERLESS).select("source_file")
             self._waiting.write(sheet_rows.with_file_columns(lines, decided, "left_anti"), batch)
             self._shifts.write(sheet_rows.unpivot_lines(lines, headers, roster), batch)

@@ -68,15 +68,16 @@ def test_neighbouring_keys_are_told_apart(spark, key_type):
     rows = rows.withColumn("key", F.col("key").cast(key_type))
     other = rows.where(F.col("key").cast("bigint") % 3 != 0).withColumn("week", F.lit(1))
 
-    marked = joins.mark_matches(rows, other, ["week", "key"], "hit", spread_by=["week"])
+    marked = joins.KeySet(other, ["week", "key"]).mark(rows, "hit", spread_by=["week"])
     hits = {int(row.key): row.hit for row in marked.collect()}
     assert hits == {key: int(key % 3 != 0 and key % 2 == 1) for key in keys}
 
 
 def test_a_null_key_is_never_marked_but_does_match(spark, labels):
     rows = spark.createDataFrame([(1, 7), (2, None), (3, 9), (4, 9)], "id int, key bigint")
-    marked = joins.mark_matches(rows, labels, ["key"], "hit", spread_by=["id"])
-    matching = joins.matching_rows(rows, labels, ["key"], spread_by=["id"])
+    keys = joins.KeySet(labels, ["key"])
+    marked = keys.mark(rows, "hit", spread_by=["id"])
+    matching = keys.matching(rows, spread_by=["id"])
 
     assert tuples_of(marked, "id", "hit") == [(1, 1), (2, 0), (3, 0), (4, 0)]
     assert tuples_of(matching) == [(1, 7), (2, None)]
