@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.operators.grouping import keep_first
@@ -22,7 +22,7 @@ _RANK_STEPS_PER_CHECK = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` on an edge (`src`, `dst`) with its `component`'s smallest node and `size`.
 
-    Direction and loops are ignored. This is randomised contraction (Bögeholz, Brand and Todor,
+    Direction and loops are ignored. This follows randomised contraction (Bögeholz et al.,
     2020): each pass merges nodes into neighbours and shrinks the graph by a constant factor, so
     the number of passes is logarithmic however long the paths are.
     """
@@ -30,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[tuple[DataFrame, bool]] = []
     fits = False
     while not merges or not links.isEmpty():
-        nearest = materialize(_lowest_neighbours(links, seed=len(merges)))
+        seed = len(merges)
+        nearest = materialize(_lowest_neighbours(links, seed))
         fits = fits or fits_broadcast(nearest)
-        leaders = materialize(_follow(nearest, "leader", nearest, fits))
+        leaders = materialize(_look_one_further(nearest, seed, fits))
         merges.append((leaders, fits))
         links = _distinct_links(_follow(_follow(links, "src", leaders, fits), "dst", leaders, fits))
 
@@ -120,17 +121,22 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return materialize_as_table(links.distinct())
 
 
+def _drawn(node: str, seed: int) -> Column:
+    """A struct around a `node` that sorts in a different, random-like order for each seed."""
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
+
+
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `leader` with the lowest hash among itself and its neighbours."""
-    ends = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    )
-    return (
-        links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("leader"))
-    )
+    """For each `node`, as `leader`, its neighbour with the lowest draw."""
+    both_ways = links.union(links.select("dst", "src")).toDF("node", "neighbour")
+    return both_ways.groupBy("node").agg(F.min(_drawn("neighbour", seed))["node"].alias("leader"))
+
+
+def _look_one_further(nearest: DataFrame, seed: int, fits: bool) -> DataFrame:
+    """Prefer the leader's own leader if its draw is lower, so that a star merges in one pass."""
+    two_steps = _follow(nearest.withColumn("further", F.col("leader")), "further", nearest, fits)
+    lower = F.least(_drawn("leader", seed), _drawn("further", seed))
+    return two_steps.select("node", lower["node"].alias("leader"))
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame, fits: bool) -> DataFrame:

@@ -41,6 +41,18 @@ def test_components_of_a_long_path_a_hub_and_a_pair(spark):
     ]
 
 
+def test_components_of_a_sparse_random_graph(spark):
+    rng = random.Random(7)
+    edges = [tuple(map(str, rng.sample(range(600), 2))) for _ in range(330)]
+    members = {}
+    for edge in edges:
+        merged = set(edge).union(*(members.get(node, ()) for node in edge))
+        members |= dict.fromkeys(merged, merged)
+
+    components = graphs.connected_components(spark.createDataFrame(edges, ["src", "dst"]))
+    assert tuples_of(components) == sorted((n, min(m), len(m)) for n, m in members.items())
+
+
 def test_page_rank_converges_where_score_circles_for_long(spark):
     weights = {("a", "b"): 1, ("b", "a"): 5, ("c", "a"): 3, ("c", "sink"): 1, ("d", "c"): 2}
     edges = spark.createDataFrame([(*e, w) for e, w in weights.items()], ["src", "dst", "weight"])
