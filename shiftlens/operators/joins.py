@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from shiftlens.operators.grouping import bit_set
 from shiftlens.workspace import materialize
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _FIELD_BYTES = 8
 
-# A hot key is cut into pieces of this fraction of an average shuffle partition.
+# A hot key is cut into pieces so small that this many make an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
 
@@ -137,7 +139,7 @@ def orphan_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get(BROADCAST_LIMIT).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * _BYTE_UNITS[unit]
 

@@ -68,7 +68,7 @@ class SheetRowIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         roster = self._roster
-        self._header_rows.write(rows.where(F.col("row_no") <= roster.label_row), batch)
+        self._header_rows.write(rows.where(F.col("row_no") <= roster.label_row).distinct(), batch)
         arrived_or_waiting = rows.unionByName(self._waiting.read_last(before=batch))
         with cached(sheet_rows.body_lines(arrived_or_waiting, roster)) as offered:
             # Of all that is stored, only what concerns these lines' files is shuffled.

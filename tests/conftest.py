@@ -8,14 +8,13 @@ from pathlib import Path
 
 import pytest
 
+from shiftlens.operators.joins import BROADCAST_LIMIT
 from shiftlens.session import local_session
 from tests.support.odd_data import write_odd_tables
 from tests.support.rows import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

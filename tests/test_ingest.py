@@ -108,6 +108,17 @@ def test_staging_that_stopped_between_two_tables_is_redone(spark, drop, output_d
     assert tuples_of(report) == HALF_UNPLANNED_REPORT
 
 
+def test_work_redone_after_a_lost_cache_sees_the_same_files(spark, drop, output_dir):
+    def lose_cache_while_a_file_arrives(df, folder, name):
+        write_csv(df, folder, name)
+        spark.catalog.clearCache()
+        drop({"late.xlsx": ONE_OUTLET})
+
+    with mock.patch.object(ingest, "write_csv", lose_cache_while_a_file_arrives):
+        summary = ingest.ingest_directory(spark, drop({"a.xlsx": ONE_OUTLET}), output_dir)
+    assert tuples_of(summary, "source_file", "row_count") == [("a.xlsx", n) for n in (1, 1, 13)]
+
+
 def test_weekly_runs_open_only_new_names(spark, drop, output_dir):
     folder = drop({"a.xlsx": ONE_OUTLET, "b.xlsx": b""})
     IncrementalIngest(spark, output_dir).run(folder)

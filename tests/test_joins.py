@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.operators import joins
-from tests.conftest import BROADCAST_LIMIT
 from tests.support.compare import tuples_of
 
 ROWS = 6000
@@ -38,7 +37,7 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, labels, how, nulls_match):
 
 def test_no_task_gets_a_whole_hot_key(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT, "-1")
+    session.conf.set(joins.BROADCAST_LIMIT, "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
@@ -55,7 +54,7 @@ def test_no_task_gets_a_whole_hot_key(spark):
 )
 def test_the_broadcast_check_measures_the_content(spark, limit, fits):
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT, limit)
+    session.conf.set(joins.BROADCAST_LIMIT, limit)
     text = F.repeat(F.lit("x"), 400)
     table = session.range(10).select(text.alias("a"), F.struct(F.array(text, text)).alias("b"))
     assert joins.fits_broadcast(table) is fits
