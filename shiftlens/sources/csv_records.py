@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources import storage
-from shiftlens.sources.files import open_folder, spread_files
+from shiftlens.sources.files import open_folder, task_count
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,12 +58,16 @@ def split_files(listing: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
                     buffered = io.BufferedReader(file, _READ_BUFFER_BYTES)
                     yield from _pages(buffered, path, start, start + range_bytes, in_quotes)
 
-    first_ranges = listing.select("file_path", F.lit(0).alias("start"), F.lit(False))
-    ranges = first_ranges.union(_later_ranges(listing, uri, range_bytes))
-    return spread_files(ranges, "file_path", "start").mapInArrow(split, from_arrow_schema(_PAGE))
+    tasks = task_count(listing)
+    return (
+        listing.select("file_path", F.lit(0).alias("start"), F.lit(False).alias("in_quotes"))
+        .unionByName(_later_ranges(listing, uri, range_bytes, tasks))
+        .repartition(tasks, "file_path", "start")
+        .mapInArrow(split, from_arrow_schema(_PAGE))
+    )
 
 
-def _later_ranges(listing: DataFrame, uri: str, range_bytes: int) -> DataFrame:
+def _later_ranges(listing: DataFrame, uri: str, range_bytes: int, tasks: int) -> DataFrame:
     """The `start` of each range but a file's first, and whether it lies inside a quoted field.
 
     It does if an odd number of quotes comes before it, which the ranges count in parallel.
@@ -83,7 +87,7 @@ def _later_ranges(listing: DataFrame, uri: str, range_bytes: int) -> DataFrame:
     ranges = large.select("file_path", F.explode(starts).alias("start"))
     quotes_before = F.sum("quotes").over(Window.partitionBy("file_path").orderBy("start"))
     return (
-        spread_files(ranges, "file_path", "start")
+        ranges.repartition(tasks, "file_path", "start")
         .mapInArrow(count_quotes, "file_path string, start bigint, quotes bigint")
         .select("file_path", "start", (quotes_before % 2 == 1).alias("in_quotes"))
     )

@@ -31,6 +31,9 @@ _LISTING = pa.schema(
 )
 _LISTING_BATCH_ROWS = 10_000
 
+# A task decodes this much of workbooks in about a minute, so redoing one costs little.
+_TASK_BYTES = 32 * 2**20
+
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Inside a task, return the file system and path of a `storage.qualified` folder."""
@@ -66,14 +69,13 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     return spark.range(1, numPartitions=1).select(uri).mapInArrow(list_files, schema)
 
 
-def spread_files(files: DataFrame, *by: str) -> DataFrame:
-    """Spread rows that each stand for a lot of work over all cores.
+def task_count(listing: DataFrame) -> int:
+    """How many tasks the listed files are worth, and at least one per core.
 
-    The count is explicit because Spark would merge partitions that hold so few bytes.
+    A listing holds only names, so left to itself Spark would give all of it to a single task.
     """
-    spark = files.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *by)
+    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(listing.sparkSession.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
 
 
 def spread_small_scan(files: DataFrame) -> DataFrame:
@@ -93,5 +95,5 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
                 with file_system.open_input_file(f"{root}/{path}") as file:
                     yield pa.record_batch({"file_path": [path], "file_bytes": [file.read()]})
 
-    paths = spread_files(listing.select("file_path"), "file_path")
+    paths = listing.select("file_path").repartition(task_count(listing), "file_path")
     return paths.mapInArrow(read, "file_path string, file_bytes binary")
