@@ -57,6 +57,7 @@ def lookup(
     spread_by: Sequence[str],
     nulls_match: bool = False,
     table_fits: bool | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has few rows per key.
 
@@ -65,7 +66,8 @@ def lookup(
     execution cannot do that here, because it does not split a join that reads an aggregate.
 
     Measuring and finding hot keys are jobs that run during this call. A caller that already ran
-    `fits_broadcast` passes the answer as `table_fits`.
+    `fits_broadcast` passes the answer as `table_fits`. `strategy` is the hint for the shuffled
+    join: `merge`, which can spill, or `shuffle_hash`, which needs no sort.
     """
     if table_fits is None:
         table_fits = fits_broadcast(table)
@@ -86,7 +88,7 @@ def lookup(
     )
     # The hint stops Spark from broadcasting, on a low estimate, what was measured as too large.
     joined = join_on(
-        salted_rows, salted_table.hint("merge"), [*on, "_salt"], how, nulls_match=nulls_match
+        salted_rows, salted_table.hint(strategy), [*on, "_salt"], how, nulls_match=nulls_match
     )
     return joined.drop("_salt")
 
