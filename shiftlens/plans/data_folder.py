@@ -1,23 +1,41 @@
-"""Building, from workbooks, the data folder that the reports read."""
+"""Building the data folder that the reports read: at once from workbooks, or load by load."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.functions.dates import parse_date
+from shiftlens.functions.staffing import is_assigned, is_required, is_unplanned
 from shiftlens.functions.text import NUMBER_READERS
 from shiftlens.layout import DEFAULT_LAYOUT, WorkbookLayout
 from shiftlens.operators.joins import lookup
 from shiftlens.operators.ordering import running_totals
-from shiftlens.operators.reshape import rewrite_columns, text_columns
+from shiftlens.operators.reshape import rewrite_columns, text_columns, union_by_name
 from shiftlens.plans.audits import check_staged_files
+from shiftlens.plans.enrich import enrich_shifts
 from shiftlens.plans.ingest import decode_for_staging, sheet_tables
 from shiftlens.plans.workbook_scans import load_workbooks
-from shiftlens.schemas import TABLES, Columns
-from shiftlens.sources import workbooks
+from shiftlens.schemas import TABLES
+from shiftlens.sources import staged_csv, workbooks
+from shiftlens.sources.batches import BatchTable, week_name
+from shiftlens.sources.csv_records import split_files
 from shiftlens.sources.files import read_files
-from shiftlens.sources.tables import publish, write_table
-from shiftlens.workspace import cached, materialize, output_folder
+from shiftlens.sources.tables import publish, read_table
+from shiftlens.workspace import cached, materialize, materialize_as_table, output_folder
+
+# The status of a workbook that is not opened because staged shifts name it as their source.
+IN_HISTORY = "in_history"
+
+_PARTITIONS = {"shifts": "week"}
+_ORIGIN = {"file_path": "string", "load_no": "int"}
+_LOG_COLUMNS = {**_ORIGIN, "status": "string", "reason": "string"}
+_MALFORMED_COLUMNS = {"file_path": "string", "expected_fields": "int", "cells": "array<string>"}
+
+# Each load numbers its rows in a range of its own.
+_IDS_PER_LOAD = 2**48
 
 
 def build_data_folder(
@@ -26,29 +44,137 @@ def build_data_folder(
     """Replace the `shifts`, `assignments` and `sellers` of `data_dir` by those of `files`.
 
     `arrivals` gives each `file_path` its `received_at`. Numbers are typed, but text is not yet
-    cleaned. Publishes `rejected_files`, and returns the shape check of the new tables.
+    cleaned, and shifts are stored by week. Publishes `rejected_files`, and returns the shape check
+    of the new tables.
     """
-    arrivals = arrivals.select(F.col("file_path").alias("source_file"), "received_at")
-    blocks = layout.roster.blocks
-    line = F.col("source_row")
     stored = {}
     with cached(decode_for_staging(files, layout)) as pages:
         publish(workbooks.rejected_files(pages), data_dir, "rejected_files")
-        for name, rows in sheet_tables(pages, layout).items():
-            place = line * blocks + F.col("slot") if name == "shifts" else line
-            numbered = _with_row_ids(rows, arrivals, place)
-            stored[name] = write_table(_with_numbers(numbered, TABLES[name]), data_dir, name)
-    return check_staged_files(**stored, blocks=blocks)
+        for name, rows in _workbook_rows(pages, layout).items():
+            table = _ready_to_store(name, rows, arrivals).select(*_stored_columns(name))
+            publish(table, data_dir, f"{name}.parquet", _PARTITIONS.get(name))
+            stored[name] = read_table(files.sparkSession, data_dir, name)
+    return check_staged_files(**stored, blocks=layout.roster.blocks)
 
 
 def load_drop_folder(
     spark: SparkSession, input_dir: str, data_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Build a data folder from a folder's workbooks, each received when it was last changed."""
-    listing = materialize(workbooks.list_workbooks(spark, input_dir))
+    listing = workbooks.list_workbooks(spark, input_dir)
     return build_data_folder(read_files(listing, input_dir), listing, data_dir, layout)
 
 
+class GrowingDataFolder:
+    """A data folder that starts from the staged CSV history and takes in workbooks week by week.
+
+    A load opens only files that the log lacks, and never rewrites earlier rows or their ids. It
+    writes one batch to each table and last to the log. If it stops before that, the next load
+    replaces its rows; run that before any report. Loads must not overlap.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT):
+        self._spark = spark
+        self._layout = layout
+        self._log = BatchTable(spark, data_dir, "load_log", _LOG_COLUMNS)
+        self._malformed = BatchTable(spark, data_dir, "malformed_records", _MALFORMED_COLUMNS)
+        self._tables = {}
+        for name in staged_csv.KINDS:
+            columns, partition = {**_stored_columns(name), **_ORIGIN}, _PARTITIONS.get(name)
+            self._tables[name] = BatchTable(spark, data_dir, f"{name}.parquet", columns, partition)
+
+    def load_history(self, csv_dir: str, load_no: int | None = None) -> None:
+        """Add the new staged CSV files below `csv_dir`. The workbooks they name count as loaded.
+
+        These files keep no sheet row or block, so the record's number and 0 stand in for those.
+        """
+        listing = staged_csv.list_staged_files(self._spark, csv_dir, staged_csv.KINDS.values())
+        new = materialize_as_table(self._not_logged(listing))
+        if new.isEmpty():
+            return
+        lineage = {
+            "source_file": F.col("file_path"),
+            "source_row": F.coalesce("row_index", "place"),
+            "slot": F.lit(0),
+        }
+        with cached(split_files(new, csv_dir)) as pages:
+            records = {
+                name: staged_csv.typed_records(pages, kind)
+                for name, kind in staged_csv.KINDS.items()
+            }
+            tables = {name: rows.withColumns(lineage) for name, rows in records.items()}
+            named_source = {"source_file": F.coalesce("source_file", "file_path")}
+            tables["shifts"] = records["shifts"].withColumns(lineage | named_source)
+            named = records["shifts"].select(F.col("source_file").alias("file_path")).dropna()
+            entries = new.select("file_path", F.lit(workbooks.OK).alias("status")).union(
+                self._not_logged(named.distinct()).withColumn("status", F.lit(IN_HISTORY))
+            )
+            entries = entries.withColumn("reason", F.lit(None).cast("string"))
+            self._store(tables, new, staged_csv.malformed_records(pages), entries, load_no)
+
+    def load_workbooks(self, input_dir: str, load_no: int | None = None) -> None:
+        """Add the new workbooks of `input_dir`.
+
+        They are logged under `load_no`, which by default counts from 0 the loads that found any.
+        """
+        listing = workbooks.list_workbooks(self._spark, input_dir)
+        new = materialize_as_table(self._not_logged(listing))
+        if new.isEmpty():
+            return
+        with cached(decode_for_staging(read_files(new, input_dir), self._layout)) as pages:
+            tables, entries = _workbook_rows(pages, self._layout), workbooks.file_statuses(pages)
+            self._store(tables, new, self._malformed.read([]), entries, load_no)
+
+    def table(self, name: str) -> DataFrame:
+        """A table's rows from all finished loads, each with its `file_path` and `load_no`."""
+        return self._tables[name].read(self._log.batches())
+
+    def log(self) -> DataFrame:
+        """Every file that was loaded, rejected or named by the history, with its load."""
+        return self._log.read()
+
+    def malformed_records(self) -> DataFrame:
+        """The CSV records that were set aside, with their file."""
+        return self._malformed.read(self._log.batches())
+
+    def contents(self) -> DataFrame:
+        """Count each table's rows per file, and shifts also per week and segment and by flag."""
+
+        def per_file(name: str, rows: DataFrame, *keys):
+            return rows.groupBy(F.lit(name).alias("table_name"), "file_path", *keys, "load_no")
+
+        row_count = F.count("*").alias("row_count")
+        week = F.col("week").try_cast("date").alias("week_start")
+        enriched = enrich_shifts(self.table("shifts"), self.table("assignments"))
+        shifts = per_file("shifts", enriched, week, "segment").agg(
+            row_count,
+            F.count_if(is_required()).alias("required_shifts"),
+            F.count_if(is_required() & is_unplanned()).alias("unplanned"),
+            F.count_if(is_assigned()).alias("assigned_shifts"),
+        )
+        sides = (per_file(name, self.table(name)) for name in ("assignments", "sellers"))
+        return union_by_name([shifts, *(side.agg(row_count) for side in sides)])
+
+    def _not_logged(self, files: DataFrame) -> DataFrame:
+        return files.join(self._log.read(), "file_path", "left_anti")
+
+    def _store(
+        self,
+        tables: Mapping[str, DataFrame],
+        arrivals: DataFrame,
+        malformed: DataFrame,
+        entries: DataFrame,
+        load_no: int | None,
+    ) -> None:
+        batch = self._log.next_batch()
+        load = F.lit(batch - 1 if load_no is None else load_no)
+        for name, rows in tables.items():
+            ready = _ready_to_store(name, rows, arrivals, first_id=(batch - 1) * _IDS_PER_LOAD)
+            self._tables[name].write(ready.withColumn("load_no", load), batch)
+        self._malformed.write(malformed, batch)
+        self._log.write(entries.withColumn("load_no", load), batch)
+
+
 def run_build_data_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,20 +183,36 @@ def run_build_data_folder(
     return build_data_folder(files, files, output_folder(spark, output_dir, "build_data_folder"))
 
 
-def _with_row_ids(rows: DataFrame, arrivals: DataFrame, place: Column) -> DataFrame:
-    """Add `received_at`, and a `row_id` that rises with arrival, file name and `place` in the file.
+def _stored_columns(name: str) -> dict[str, str]:
+    return {**TABLES[name], "week": "string"} if name in _PARTITIONS else dict(TABLES[name])
+
+
+def _workbook_rows(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFrame]:
+    """The accepted workbooks' rows with typed numbers, their `file_path` and `place` in it."""
+    tables = {}
+    for name, rows in sheet_tables(pages, layout).items():
+        line, types = F.col("source_row"), TABLES[name]
+        place = line * layout.roster.blocks + F.col("slot") if name == "shifts" else line
+        numbers = (column for column in text_columns(rows) if types[column] in NUMBER_READERS)
+        typed = rewrite_columns(rows, {column: NUMBER_READERS[types[column]] for column in numbers})
+        tables[name] = typed.withColumns({"file_path": F.col("source_file"), "place": place})
+    return tables
+
+
+def _ready_to_store(
+    name: str, rows: DataFrame, arrivals: DataFrame, first_id: int = 0
+) -> DataFrame:
+    """Add `received_at`, a `row_id` that rises with arrival, file and `place`, and any `week`.
 
     Each file is given a range of ids, so only the list of files is sorted and never the rows.
     """
-    spans = rows.groupBy("source_file").agg((F.max(place) + 1).alias("ids"))
-    order = ["received_at", "source_file"]
-    # Spark takes anything that comes from a folder listing for tiny, and would broadcast it.
-    starts = running_totals(spans.join(arrivals.hint("merge"), "source_file"), [], order, ["ids"])
-    per_file = materialize(starts.select(*order, "ids_before"))
-    located = lookup(rows, per_file, ["source_file"], spread_by=["source_row"])
-    return located.withColumn("row_id", F.col("ids_before") + place)
-
-
-def _with_numbers(rows: DataFrame, columns: Columns) -> DataFrame:
-    numbers = [name for name in text_columns(rows) if columns[name] in NUMBER_READERS]
-    return rewrite_columns(rows, {name: NUMBER_READERS[columns[name]] for name in numbers})
+    spans = rows.groupBy("file_path").agg((F.max("place") + 1).alias("ids"))
+    order = ["received_at", "file_path"]
+    # Spark takes a narrow part of a table for tiny, and would broadcast it.
+    dated = spans.join(arrivals.select(*order).hint("merge"), "file_path")
+    per_file = materialize(running_totals(dated, [], order, ["ids"]).select(*order, "ids_before"))
+    located = lookup(rows, per_file, ["file_path"], spread_by=["place"])
+    numbered = located.withColumn("row_id", first_id + F.col("ids_before") + F.col("place"))
+    if name not in _PARTITIONS:
+        return numbered
+    return numbered.withColumn("week", week_name(parse_date(F.col("shift_date"))))

@@ -13,7 +13,7 @@ from shiftlens.sources.files import read_files
 from shiftlens.workspace import cached, materialize
 
 _LOG_COLUMNS = {"file_path": "string", "run_no": "int", "status": "string", "reason": "string"}
-_ROW_COUNTS = {"shifts": "shift_rows", "assignments": "assignment_rows", "sellers": "seller_rows"}
+ROW_COUNTS = {"shifts": "shift_rows", "assignments": "assignment_rows", "sellers": "seller_rows"}
 
 
 class IncrementalIngest:
@@ -58,7 +58,7 @@ class IncrementalIngest:
     def log(self) -> DataFrame:
         """Each file with its run, status and reason, and its rows in each staged table."""
         report = self._log.read()
-        for name, count_name in _ROW_COUNTS.items():
+        for name, count_name in ROW_COUNTS.items():
             by_file = self.table(name).groupBy(F.col("source_file").alias("file_path"))
             report = report.join(by_file.agg(F.count("*").alias(count_name)), "file_path", "left")
-        return report.fillna(0, list(_ROW_COUNTS.values()))
+        return report.fillna(0, list(ROW_COUNTS.values()))

@@ -18,7 +18,7 @@ from shiftlens.schemas import LINEAGE, Columns, ddl
 from shiftlens.sources import storage, workbooks
 from shiftlens.sources.csv_tables import read_csv, write_csv
 from shiftlens.sources.tables import publish, read_table
-from shiftlens.workspace import cached, output_folder
+from shiftlens.workspace import cached, materialize_as_table, output_folder
 
 _STATE_MARKER = "staging_state"
 _WRITING, _COMPLETE = "writing", "complete"
@@ -88,10 +88,11 @@ def stage_workbooks(
     """Stage a folder's workbooks, along with the lists `accepted_files` and `rejected_files`."""
     files = workbooks.read_drop_folder(spark, input_dir)
     with cached(decode_for_staging(files, layout)) as pages:
-        accepted = workbooks.file_statuses(pages).where(F.col("status") == workbooks.OK)
+        covers = materialize_as_table(pages.where(F.isnull("sheet")).drop("headers", "rows"))
+        accepted = workbooks.file_statuses(covers).where(F.col("status") == workbooks.OK)
         lists = {
             "accepted_files": accepted.select(F.col("file_path").alias("source_file")),
-            "rejected_files": workbooks.rejected_files(pages),
+            "rejected_files": workbooks.rejected_files(covers),
         }
         write_staging(spark, {**tables_to_stage(pages, layout), **lists}, output_dir)
 

@@ -50,4 +50,4 @@ def _read_kinds(
 ) -> list[DataFrame]:
     pages = materialize(staged_csv.read_pages(spark, input_dir, kinds))
     publish(staged_csv.malformed_records(pages), output_dir, "malformed_records")
-    return [staged_csv.typed_records(pages, kind) for kind in kinds]
+    return [staged_csv.typed_records(pages, kind).drop("place") for kind in kinds]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.layout import DEFAULT_LAYOUT, LabelledSheet, WorkbookLayout
 from shiftlens.sources import grids, workbooks
-from shiftlens.sources.files import spread_small_scan
+from shiftlens.sources.files import file_digests, spread_small_scan
 from shiftlens.sources.tables import publish, read_table
 from shiftlens.workspace import materialize, output_folder
 
@@ -30,6 +30,11 @@ def workbook_to_shifts(
     return workbooks.shift_rows(pages, layout.roster)
 
 
+def scan_workbook_directory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read a folder's workbooks in parallel, and give each one's size and SHA-256."""
+    return file_digests(workbooks.read_drop_folder(spark, input_dir))
+
+
 def scan_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Decode every sheet of a folder's workbooks into cells, and publish the `unreadable_files`."""
     pages = materialize(workbooks.decode(workbooks.read_drop_folder(spark, input_dir)))

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftlens.schemas import Columns, ddl
 from shiftlens.sources import storage
 
 _PREFIX = "batch="
 
+# A week of a log is compacted when it has this many pieces and gets another.
+MAX_PIECES = 4
+
+
+def week_name(week: Column) -> Column:
+    """The name of the partition for a week's Monday, or for rows without one."""
+    return F.coalesce(F.trunc(week, "week").cast("string"), F.lit("undated"))
+
+
+def weeks_of(df: DataFrame) -> list[str]:
+    """The different values of a `week` column, whose number the calendar bounds."""
+    return [row.week for row in df.select("week").distinct().collect()]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -41,15 +56,14 @@ class BatchTable:
         return self.read([batch])
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, optionally only those below `before`."""
+        """The complete batches in order, optionally only those below `before`.
+
+        No batch is begun before the one before it is complete, so only the last is checked.
+        """
         names = storage.child_names(self.spark, self.path)
         numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return sorted(
-            batch
-            for batch in numbers
-            if (before is None or batch < before)
-            and storage.exists(self.spark, f"{self._batch_path(batch)}/_SUCCESS")
-        )
+        begun = sorted(batch for batch in numbers if before is None or batch < before)
+        return begun if begun and self._is_complete(begun[-1]) else begun[:-1]
 
     def next_batch(self) -> int:
         """The number after the last complete batch, starting from 1."""
@@ -62,8 +76,15 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The last batch, for a table in which each batch replaces the one before."""
+        if before is not None and self._is_complete(before - 1):
+            return self.read([before - 1])
         return self.read(self.batches(before)[-1:])
 
+    def read_pieces(self, pieces: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of the given pairs of a batch and a partition, without listing any others."""
+        folders = (f"{self._batch_path(n)}/{self.partition_by}={name}" for n, name in pieces)
+        return self._read([folder for folder in folders if storage.exists(self.spark, folder)])
+
     def read_last_partitions(self) -> DataFrame:
         """Each partition from the last batch that has it, for batches that replace partitions."""
         newest = {
@@ -77,8 +98,55 @@ class BatchTable:
     def _batch_path(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
+    def _is_complete(self, batch: int) -> bool:
+        return storage.exists(self.spark, f"{self._batch_path(batch)}/_SUCCESS")
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], ddl(self.columns)).limit(0)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns)
+
+
+class WeeklyLog:
+    """What a stream must remember, stored so that a batch's cost does not grow with history.
+
+    Every batch adds a piece to each `week` that it has rows for, and then an index of all weeks'
+    current pieces. A week with `MAX_PIECES` is instead rewritten as one, keeping only the rows that
+    `compact` returns. A batch thus reads one index and a few pieces of just its own weeks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        columns: Columns,
+        compact: Callable[[DataFrame], DataFrame],
+    ):
+        self._table = BatchTable(spark, folder, name, {**columns, "week": "string"}, "week")
+        self._compact = compact
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add `rows`, which are read twice. Call it for every batch from 0 on; a repeat is safe."""
+        index, weeks = self._index(batch - 1), weeks_of(rows)
+        if full := [week for week in weeks if len(index.get(week, ())) >= MAX_PIECES]:
+            is_full = F.col("week").isin(full)
+            merged = self._compact(self.read(full, before=batch).unionByName(rows.where(is_full)))
+            rows = rows.where(~is_full).unionByName(merged)
+        for week in weeks:
+            index[week] = [batch] if week in full else [*index.get(week, ()), batch]
+        self._table.write(rows, batch)
+        storage.write_marker(*self._index_marker(batch), json.dumps(index))
+
+    def read(self, weeks: Iterable[str] | None = None, *, before: int) -> DataFrame:
+        """The rows of `weeks`, by default of all, as they stood when batch `before` began."""
+        index = self._index(before - 1)
+        chosen = index if weeks is None else weeks
+        return self._table.read_pieces((n, week) for week in chosen for n in index.get(week, ()))
+
+    def _index(self, batch: int) -> dict[str, list[int]]:
+        return json.loads(storage.read_marker(*self._index_marker(batch)) or "{}")
+
+    def _index_marker(self, batch: int) -> tuple[SparkSession, str, str]:
+        return self._table.spark, self._table.folder, f"{self._table.name}.index/{batch}"

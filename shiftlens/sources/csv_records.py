@@ -2,14 +2,17 @@
 
 Spark's CSV reader applies one schema to all files by position, and gives a file with quoted line
 breaks to a single task. Here each page of records carries its own file's `header`, and a large
-file is cut into byte ranges that are read in parallel.
+file is cut into byte ranges that are read in parallel. A range has the records that start in it,
+so the result is that of reading the file from its start, whatever the size of the ranges.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import islice
 from typing import BinaryIO
@@ -29,9 +32,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANGE_BYTES = 64 * 2**20
 PAGE_RECORDS = 2000
 
+# A line that leaves no quoted field open. As for the parser, a quote opens a field only at its
+# start, and whatever follows the closing quote is plain text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_LINE = re.compile(rf"{_FIELD}(?:,{_FIELD})*+")
+
 _READ_BUFFER_BYTES = 2**20
 _FIELDS = pa.list_(pa.string())
-_PAGE = pa.schema({"file_path": pa.string(), "header": _FIELDS, "records": pa.list_(_FIELDS)})
+_PAGE = pa.schema(
+    {
+        "file_path": pa.string(),
+        "header": _FIELDS,
+        "first_byte": pa.int64(),
+        "records": pa.list_(_FIELDS),
+    }
+)
 
 
 def split_texts(files: DataFrame) -> DataFrame:
@@ -68,62 +83,103 @@ def split_files(listing: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
 
 
 def _later_ranges(listing: DataFrame, uri: str, range_bytes: int, tasks: int) -> DataFrame:
-    """The `start` of each range but a file's first, and whether it lies inside a quoted field.
+    """The `start` of each range but a file's first, and whether its first line is `in_quotes`.
 
-    It does if an odd number of quotes comes before it, which the ranges count in parallel.
+    In parallel, each range works out how it would end if it began outside a quoted field, and if
+    it began inside one. It thus keeps that state, flips it, or settles it whatever it was.
     """
 
-    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_folder(uri)
         for batch in batches:
-            counts = []
-            for path, start in zip(*batch.to_pydict().values(), strict=True):
-                with file_system.open_input_file(f"{root}/{path}") as file:
-                    counts.append(file.read_at(range_bytes, start - range_bytes).count(b'"'))
-            yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+            for row in batch.to_pylist():
+                with file_system.open_input_file(f"{root}/{row['file_path']}") as file:
+                    lines = _Lines(io.BufferedReader(file, _READ_BUFFER_BYTES))
+                    lines.skip_to(row["start"] - range_bytes)
+                    yield pa.RecordBatch.from_pylist([row | _endings(lines, row["start"])])
 
     starts = F.sequence(F.lit(range_bytes), F.col("size_bytes") - 1, F.lit(range_bytes))
     large = listing.where(F.col("size_bytes") > range_bytes)
-    ranges = large.select("file_path", F.explode(starts).alias("start"))
-    quotes_before = F.sum("quotes").over(Window.partitionBy("file_path").orderBy("start"))
+    endings = "file_path string, start bigint, if_outside boolean, if_inside boolean"
+    if_outside, if_inside, flipped = map(F.col, ("if_outside", "if_inside", "flipped"))
+    so_far = Window.partitionBy("file_path").orderBy("start")
+    settled = F.last(F.when(if_outside == if_inside, if_outside != flipped), True).over(so_far)
+    in_quotes = F.coalesce(settled, F.lit(False)) != flipped
     return (
-        ranges.repartition(tasks, "file_path", "start")
-        .mapInArrow(count_quotes, "file_path string, start bigint, quotes bigint")
-        .select("file_path", "start", (quotes_before % 2 == 1).alias("in_quotes"))
+        large.select("file_path", F.explode(starts).alias("start"))
+        .repartition(tasks, "file_path", "start")
+        .mapInArrow(find_endings, endings)
+        .withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
+        .select("file_path", "start", in_quotes.alias("in_quotes"))
     )
 
 
+class _Lines:
+    """A file's lines with one character per byte, and the `position` at which the next starts."""
+
+    def __init__(self, file: BinaryIO):
+        self.position = file.seek(len(BOM_UTF8) if file.read(len(BOM_UTF8)) == BOM_UTF8 else 0)
+        self._text = io.TextIOWrapper(file, "latin-1", newline="")
+
+    def __iter__(self) -> Iterator[str]:
+        return self.until(sys.maxsize)
+
+    def until(self, stop: int) -> Iterator[str]:
+        """The next lines, as far as they start before byte `stop`."""
+        while self.position < stop and (line := self._text.readline()):
+            self.position += len(line)
+            yield line
+
+    def skip_to(self, start: int) -> None:
+        """Go on with the first line that starts at byte `start` or later."""
+        if start > self.position:
+            self.position = self._text.seek(start - 1)
+            next(iter(self))
+
+    def decoded(self) -> Iterator[str]:
+        """The next lines as UTF-8 text."""
+        return (line.encode("latin-1").decode(errors="replace") for line in self)
+
+
+def _ends_in_quotes(line: str, in_quotes: bool) -> bool:
+    if '"' not in line:
+        return in_quotes
+    return not _CLOSED_LINE.fullmatch(f'"{line}' if in_quotes else line)
+
+
+def _endings(lines: _Lines, stop: int) -> dict[str, bool]:
+    """Whether the lines up to `stop` end inside a quoted field, for both ways they can begin."""
+    outside, inside = False, True
+    for line in lines.until(stop):
+        agreed = outside == inside
+        outside = _ends_in_quotes(line, outside)
+        inside = outside if agreed else _ends_in_quotes(line, inside)
+    return {"if_outside": outside, "if_inside": inside}
+
+
 def _pages(
     file: BinaryIO, path: str, start: int, stop: int, in_quotes: bool
 ) -> Iterator[pa.RecordBatch]:
     """The records of one range. A file with a header gives at least one page, maybe empty."""
     csv.field_size_limit(sys.maxsize)
-    records = filter(None, csv.reader(_lines(file, 0, stop, False)))
-    header = next(records, None)
+    lines = _Lines(file)
+    reader = csv.reader(lines.decoded())
+    header = next(filter(None, reader), None)
     if header is None:
         return
-    if start:
-        records = filter(None, csv.reader(_lines(file, start, stop, in_quotes)))
+    if start > lines.position:
+        lines.skip_to(start)
+        rest_of_earlier_record = lines.until(stop)
+        while in_quotes and (line := next(rest_of_earlier_record, None)):
+            in_quotes = _ends_in_quotes(line, in_quotes)
+
+    def next_record() -> list[str] | None:
+        return next(reader, None) if lines.position < stop else None
+
+    records = filter(None, iter(next_record, None))
     while True:
-        page = {"file_path": path, "header": header, "records": list(islice(records, PAGE_RECORDS))}
+        page = {"file_path": path, "header": header, "first_byte": lines.position}
+        page["records"] = list(islice(records, PAGE_RECORDS))
         yield pa.RecordBatch.from_pylist([page], _PAGE)
         if len(page["records"]) < PAGE_RECORDS:
             return
-
-
-def _lines(file: BinaryIO, start: int, stop: int, in_quotes: bool) -> Iterator[str]:
-    """The lines of a range. The record that holds byte `stop` is its last, and the record that
-    holds byte `start` belongs to the range before, if there is one.
-    """
-    position = file.seek(start)
-    is_own = start == 0
-    for line in file:
-        if is_own:
-            encoding = "utf-8" if position else "utf-8-sig"
-            yield from (part.decode(encoding, "replace") for part in line.splitlines(True))
-        position += len(line)
-        in_quotes ^= line.count(b'"') % 2 == 1
-        if not in_quotes:
-            if position > stop:
-                return
-            is_own = True

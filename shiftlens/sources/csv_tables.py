@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shiftlens.sources.storage import claim_table
+from shiftlens.sources.tables import register
 
 # A file with quoted line breaks is read by one task, so no file may grow without bound.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -22,9 +25,9 @@ _READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
     "mode": "FAILFAST",
-    # Null is written as a bare empty field. Naming a non-character here keeps `""` from being
-    # read as null too.
-    "nullValue": "\uffff",
+    # Null is written as a bare empty field. Naming a text that no cell can be expected to hold
+    # keeps `""` from being read as null too.
+    "nullValue": f"null-{uuid.uuid4()}",
 }
 
 
@@ -51,14 +54,5 @@ def read_csv(
 def register_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType, table: str
 ) -> DataFrame:
-    """Make a table that `write_csv` wrote known to the catalog as `table`, and return it.
-
-    An earlier registration is replaced. A managed table is refused, since dropping it would
-    delete its data.
-    """
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
-    options = {"path": f"{folder}/{name}", "source": "csv", "schema": schema, **_READ_OPTIONS}
-    return spark.catalog.createTable(table, **options)
+    """Make a table that `write_csv` wrote known to the catalog as `table`, and return it."""
+    return register(spark, table, f"{folder}/{name}", schema, "csv", **_READ_OPTIONS)

@@ -7,9 +7,11 @@ must not reopen what it has staged, so here listing and reading are two separate
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources import storage
+from shiftlens.workspace import materialize_as_table
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +32,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LISTING = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "received_at": pa.timestamp("us")}
 )
-_LISTING_BATCH_ROWS = 10_000
+LISTING_PAGE_ROWS = 10_000
 
 # A task decodes this much of workbooks in about a minute, so redoing one costs little.
 _TASK_BYTES = 32 * 2**20
@@ -49,24 +52,50 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     """List a folder's files without opening them: the relative `file_path`, `size_bytes`, and as
     `received_at` the time of the last change in UTC.
 
-    The folder is listed anew whenever the result is computed. Materialize it before reading the
-    files, so that a retried task cannot see files that arrived in the meantime.
+    A tree is walked level by level, with each level's folders spread over tasks. The result is
+    stored, so a retried task that reads the files cannot see any that arrived in the meantime.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(folder)
+    uri = storage.qualified(spark, folder)
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (batch,) = batches
-        file_system, root = open_folder(batch["uri"][0].as_py())
-        entries = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
-        files = [entry for entry in entries if entry.is_file]
-        paths = [file.path.removeprefix(root).lstrip("/") for file in files]
-        columns = [paths, [file.size for file in files], [file.mtime for file in files]]
-        yield from pa.table(columns, schema=_LISTING).to_batches(_LISTING_BATCH_ROWS)
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(uri)
+        for batch in batches:
+            for subfolder in batch["file_path"].to_pylist():
+                yield from listing_pages(file_system, root, subfolder)
 
-    uri = F.lit(storage.qualified(spark, folder)).alias("uri")
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
-    return spark.range(1, numPartitions=1).select(uri).mapInArrow(list_files, schema)
+    is_folder = F.col("size_bytes").isNull()
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    found = level = materialize_as_table(folders.mapInArrow(list_entries, schema))
+    while recursive and (count := level.where(is_folder).count()):
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        folders = level.where(is_folder).repartition(tasks, "file_path")
+        level = materialize_as_table(folders.mapInArrow(list_entries, schema))
+        found = found.union(level)
+    return found.where(~is_folder)
+
+
+def listing_pages(
+    file_system: fs.FileSystem, root: str, subfolder: str
+) -> Iterator[pa.RecordBatch]:
+    """The entries of one folder, a page at a time. Subfolders end in a slash and have no size.
+
+    A mounted folder is read as a stream. In other stores, Arrow fetches a folder's names at once.
+    """
+    path = f"{root}/{subfolder}".removesuffix("/")
+    if isinstance(file_system, fs.LocalFileSystem):
+        entries = (file_system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        entries = file_system.get_file_info(fs.FileSelector(path))
+    rows = (
+        (subfolder + entry.base_name + ("" if entry.is_file else "/"), entry.size, entry.mtime)
+        for entry in entries
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    )
+    while page := list(islice(rows, LISTING_PAGE_ROWS)):
+        yield pa.record_batch(list(map(list, zip(*page))), schema=_LISTING)
 
 
 def task_count(listing: DataFrame) -> int:
@@ -84,16 +113,29 @@ def spread_small_scan(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Read the listed files of `folder` in parallel, as `file_path` and `file_bytes`."""
+def read_files(listing: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
+    """Read the listed files of `folder` in parallel, as `file_path` and `file_bytes`.
+
+    A file that has gone since it was listed is empty, so that it is reported and stops nothing.
+    """
     uri = storage.qualified(listing.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_folder(uri)
         for batch in batches:
             for path in batch["file_path"].to_pylist():
-                with file_system.open_input_file(f"{root}/{path}") as file:
-                    yield pa.record_batch({"file_path": [path], "file_bytes": [file.read()]})
-
-    paths = listing.select("file_path").repartition(task_count(listing), "file_path")
+                try:
+                    with file_system.open_input_file(f"{root}/{path}") as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    content = b""
+                yield pa.record_batch({"file_path": [path], "file_bytes": [content]})
+
+    paths = listing.select("file_path").repartition(tasks or task_count(listing), "file_path")
     return paths.mapInArrow(read, "file_path string, file_bytes binary")
+
+
+def file_digests(files: DataFrame) -> DataFrame:
+    """The `file_path`, `size_bytes` and `sha256` of files that were read."""
+    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+    return files.select("file_path", size, F.sha2("file_bytes", 256).alias("sha256"))

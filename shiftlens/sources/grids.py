@@ -44,6 +44,26 @@ def label_positions(label_row: Column, labels: Iterable[str]) -> Column:
     return F.array(*((F.array_position(label_row, label) - 1).cast("int") for label in labels))
 
 
+def unique_labels(label_row: Column, width: Column) -> Column:
+    """An array with a different name for each of `width` columns.
+
+    A column without a label is `Unnamed: ` and its position. A repeated label gets the first of
+    the suffixes `.1`, `.2` and so on that no other column has.
+    """
+    written = F.transform(
+        F.array_repeat(F.lit(0), width),
+        lambda _, at: F.coalesce(F.get(label_row, at), F.format_string("Unnamed: %d", at)),
+    )
+
+    def add(names: Column, label: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(1), width), lambda n: F.concat_ws(".", label, n))
+        first_free = F.get(F.array_except(suffixed, F.concat(written, names)), 0)
+        is_taken = F.array_contains(names, label)
+        return F.concat(names, F.array(F.when(is_taken, first_free).otherwise(label)))
+
+    return F.aggregate(written, F.array().cast("array<string>"), add)
+
+
 def labelled_cells(names: Iterable[str]) -> list[Column]:
     """Pick from `cells` the columns that `positions` points to; null where there is no cell."""
     return [F.get("cells", F.get("positions", i)).alias(name) for i, name in enumerate(names)]

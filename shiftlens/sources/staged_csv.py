@@ -18,7 +18,6 @@ from shiftlens.schemas import ASSIGNMENT_COLUMNS, SELLER_COLUMNS, SHIFT_COLUMNS,
 from shiftlens.sources import grids
 from shiftlens.sources.csv_records import split_files
 from shiftlens.sources.files import list_folder
-from shiftlens.workspace import materialize
 
 # The header of `shifts.csv`. Outlet columns keep both header rows, written as a pair.
 OUTLET_CAPTION = "GESTIÓN COBERTURA PUNTO DE VENTA"
@@ -50,6 +49,7 @@ class CsvKind:
 SHIFTS = CsvKind("shifts.csv", SHIFT_LABELS, {"source_file": "string", **SHIFT_COLUMNS})
 ASSIGNMENTS = CsvKind("assignments.csv", ASSIGNMENT_LABELS, ASSIGNMENT_COLUMNS)
 SELLERS = CsvKind("sellers.csv", SELLER_LABELS, SELLER_COLUMNS)
+KINDS = {"shifts": SHIFTS, "assignments": ASSIGNMENTS, "sellers": SELLERS}
 
 _READERS = {
     "string": lambda field: text.marker_to_null(field, MISSING_FIELDS),
@@ -57,18 +57,23 @@ _READERS = {
 }
 
 
+def list_staged_files(spark: SparkSession, folder: str, kinds: Iterable[CsvKind]) -> DataFrame:
+    """List the files of the given kinds, anywhere below `folder`."""
+    wanted = _file_name().isin([kind.file_name for kind in kinds])
+    return list_folder(spark, folder, recursive=True).where(wanted)
+
+
 def read_pages(spark: SparkSession, folder: str, kinds: Iterable[CsvKind]) -> DataFrame:
     """Split the files of the given kinds, anywhere below `folder`, into pages of records."""
-    wanted = _file_name().isin([kind.file_name for kind in kinds])
-    listing = materialize(list_folder(spark, folder, recursive=True).where(wanted))
-    return split_files(listing, folder)
+    return split_files(list_staged_files(spark, folder, kinds), folder)
 
 
 def typed_records(pages: DataFrame, kind: CsvKind) -> DataFrame:
     """The well-formed records of one kind of file, with the kind's declared schema.
 
-    `file_path` and `row_index`, the unnamed first field, identify a record. Columns are found per
-    file by label. An absent column, a missing marker and an unreadable number give null.
+    `row_index` is the unnamed first field. Whatever that holds, `place` rises from record to record
+    of a `file_path`. Columns are found per file by label. An absent column, a missing marker and
+    an unreadable number give null.
     """
     labels = {"row_index": "", **kind.labels}
     types = {"row_index": "bigint", **kind.types}
@@ -77,7 +82,9 @@ def typed_records(pages: DataFrame, kind: CsvKind) -> DataFrame:
             "positions", grids.label_positions(F.col("header"), labels.values())
         )
     )
-    fields = records.where(_is_well_formed()).select("file_path", *grids.labelled_cells(labels))
+    place = (F.col("first_byte") + F.col("record_no")).alias("place")
+    cells = grids.labelled_cells(labels)
+    fields = records.where(_is_well_formed()).select("file_path", place, *cells)
     return rewrite_columns(fields, {name: _READERS[types[name]] for name in labels})
 
 
@@ -129,7 +136,7 @@ def _file_name() -> Column:
 
 
 def _records(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("cells", F.explode("records")).drop("records")
+    return pages.select("*", F.posexplode("records").alias("record_no", "cells")).drop("records")
 
 
 def _is_well_formed() -> Column:

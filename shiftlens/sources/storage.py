@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

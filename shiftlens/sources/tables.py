@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shiftlens.schemas import TABLES, ddl
-from shiftlens.sources.storage import claim_table
+from shiftlens.sources.storage import claim_table, qualified
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,19 +16,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `schemas.TABLES` with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    table = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    # A table that is stored in subfolders gets their names as further columns.
+    return table.drop(*table.columns[len(TABLES[name]) :])
 
 
-def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Replace one of the tables in `schemas.TABLES`, and return it as stored."""
-    return publish(df.select(*TABLES[name]), data_dir, f"{name}.parquet")
-
-
-def publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+def publish(
+    df: DataFrame, output_dir: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Write `df` as Parquet table `name` of `output_dir`, replacing an earlier one.
 
     Returns the stored table, so that later steps do not compute `df` again.
     """
     path = claim_table(df.sparkSession, output_dir, name, "Parquet")
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register(
+    spark: SparkSession, table: str, path: str, schema: StructType, source: str, **options: str
+) -> DataFrame:
+    """Make the files at `path` known to the catalog as `table`, and return it.
+
+    An earlier registration is replaced. A managed table is refused, since dropping it would
+    delete its data.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+    return spark.catalog.createTable(table, qualified(spark, path), source, schema, **options)

@@ -8,6 +8,7 @@ also yields one page without a sheet, so that empty and broken files stay visibl
 
 from __future__ import annotations
 
+import posixpath
 import sys
 from collections.abc import Collection, Iterator, Mapping
 from itertools import islice
@@ -21,9 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shiftlens.functions.text import marker_to_null
 from shiftlens.layout import DEFAULT_LAYOUT, LabelledSheet, RosterSheet, WorkbookLayout
 from shiftlens.operators.reshape import map_columns, text_columns
-from shiftlens.sources import grids, xlsx
+from shiftlens.sources import grids, storage, xlsx
 from shiftlens.sources.files import list_folder, read_files
-from shiftlens.workspace import materialize
 
 # Tasks get the decoder's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,8 +60,14 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the workbooks of a drop folder as `file_path` and `file_bytes`."""
-    return read_files(materialize(list_workbooks(spark, folder)), folder)
+    """Read a drop folder's workbooks as `file_path` and `file_bytes`.
+
+    The path of a single workbook stands for a folder that holds only that one.
+    """
+    if storage.is_file(spark, folder):
+        parent, name = posixpath.split(storage.qualified(spark, folder))
+        return read_files(spark.range(1).select(F.lit(name).alias("file_path")), parent, tasks=1)
+    return read_files(list_workbooks(spark, folder), folder)
 
 
 def decode(
@@ -154,6 +160,19 @@ def labelled_rows(pages: DataFrame, sheet: LabelledSheet) -> DataFrame:
     )
 
 
+def all_columns(pages: DataFrame, sheet: LabelledSheet) -> DataFrame:
+    """Like `labelled_rows`, but with every column of the sheet, known or not, in the map `fields`.
+
+    Its keys are the file's `grids.unique_labels`, and a column without a value maps to null.
+    """
+    header = F.coalesce(_header(sheet, sheet.label_row), F.array())
+    widest_row = F.array_max(F.transform("rows.cells", F.array_size))
+    labels = grids.unique_labels(header, F.greatest(F.array_size(header), widest_row))
+    texts = F.transform("labels", lambda _, at: marker_to_null(F.get("cells", at)))
+    fields = F.map_from_arrays("labels", texts).alias("fields")
+    return _lines(pages, sheet, labels=labels).select(*grids.lineage(sheet), fields)
+
+
 def _pages(
     cover: dict,
     content: bytes | None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 
 import pytest
@@ -97,6 +98,27 @@ def test_a_file_cut_into_ranges_gives_each_record_once(spark, tmp_path, range_by
     assert sorted(record for page in pages for record in page.records) == sorted(records)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 100, csv_records.RANGE_BYTES])
+def test_ranges_give_the_records_of_one_pass_whatever_the_quoting(spark, tmp_path, range_bytes):
+    # Damaged on purpose: bare quotes, text after a closing quote, any line end, a cut-off end.
+    rng = random.Random(1)
+    pieces = ['5" pipe', '"a\r\nb"', '"', '""', ",", ",", "é", "\n", "\r\n", "\r", '"x"y', '\n"\n']
+    starts = ["", "\n\n", "\N{ZERO WIDTH NO-BREAK SPACE}", '\N{ZERO WIDTH NO-BREAK SPACE}"a\n']
+    texts = {
+        f"{n}.csv": rng.choice(starts) + "".join(rng.choices(pieces, k=120)) + ',"cut\noff'
+        for n in range(16)
+    }
+    folder = write_files(tmp_path, texts)
+    pages = csv_records.split_files(list_folder(spark, folder), folder, range_bytes)
+    pages = sorted(rows_of(pages), key=lambda page: page["first_byte"])
+    for path, text in texts.items():
+        lines = io.StringIO(text.encode().decode("utf-8-sig"), newline="")
+        header, *records = filter(None, csv.reader(lines))
+        own = [page for page in pages if page["file_path"] == path]
+        assert all(page["header"] == header for page in own)
+        assert [record for page in own for record in page["records"]] == records
+
+
 def test_a_long_text_is_split_into_several_pages(spark):
     records = [[str(n)] for n in range(2 * csv_records.PAGE_RECORDS)]
     files = spark.createDataFrame([("a", csv_text(["n"], *records))], ["file_path", "csv_text"])
@@ -105,7 +127,7 @@ def test_a_long_text_is_split_into_several_pages(spark):
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, *MISSING, "\r", "\n", "\x00", "a\x00,"]
+    texts = [*AWKWARD_TEXTS, *MISSING, "\r", "\n", "\x00", "a\x00,", "\uffff"]
     table = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     write_csv(table, str(tmp_path), "texts")
     assert_same_rows(read_csv(spark, str(tmp_path), "texts", table.schema), rows_of(table))
