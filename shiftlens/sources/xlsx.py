@@ -26,7 +26,7 @@ _MAX_COLUMNS = 16384
 
 # Parts of a format code that show no value: quoted or escaped text, padding, colours, locales.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 class Workbook:
@@ -139,9 +139,12 @@ def number_text(stored: str) -> str:
 
 
 def serial_text(serial: float, from_1904: bool) -> str | None:
-    """Write a day count as a time, a date or both, to the second; None if it is no date."""
+    """Write a day count as a time, a date or both, to the second; None if it is no date.
+
+    A count below 1 is a time of day even if it rounds up to midnight.
+    """
     days, seconds = divmod(math.floor(serial * 86400 + 0.5), 86400)
-    if days == 0:
+    if days == 0 or 0 <= serial < 1:
         return f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
     # The 1900 calendar counts a 29 February that never was, which shifts all later days by one.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
@@ -162,4 +165,6 @@ def _column_number(letters: str) -> int:
 def _unescape(text: str) -> str:
     if "_x" not in text:
         return text
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    # The escapes are UTF-16 code units: a pair is one character, and half a pair becomes U+FFFD.
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

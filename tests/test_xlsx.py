@@ -119,3 +119,12 @@ def test_a_number_reads_back_as_itself(number):
 def test_an_impossible_cell_is_an_error(cell):
     with pytest.raises((IndexError, ValueError)):
         decode(f"<row>{cell}</row>")
+
+
+def test_any_character_can_be_escaped():
+    cell = "<c t='inlineStr'><is><t>_x2028__xD83D__xde00__xD800_</t></is></c>"
+    assert decode(f"<row>{cell}</row>") == [(0, ["\u2028😀\ufffd"])]
+
+
+def test_a_time_that_rounds_up_to_midnight_stays_a_time():
+    assert serial_text(0.9999999, from_1904=False) == "00:00:00"
