@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions.dates import week_start
 from shiftlens.functions.staffing import worker
 from shiftlens.plans.enrich import load_shifts
-from shiftlens.profiling.sketches import distinct_sketch, sketch_input
+from shiftlens.profiling.sketches import distinct_sketch, merge_lane, sketch_input
 from shiftlens.sources.tables import publish
 from shiftlens.workspace import output_folder
 
@@ -21,8 +21,10 @@ def weekly_summaries(shifts: DataFrame) -> DataFrame:
             week_start(F.col("shift_date")).alias("week_start"),
             sketch_input(worker()).alias("worker"),
         )
+        .groupBy(merge_lane(), "segment", "week_start")
+        .agg(F.count("worker").alias("shifts"), distinct_sketch("worker").alias("sellers"))
         .groupBy("segment", "week_start")
-        .agg(F.count("worker").alias("worked_shifts"), distinct_sketch("worker").alias("sellers"))
+        .agg(F.sum("shifts").alias("worked_shifts"), F.hll_union_agg("sellers").alias("sellers"))
         .where(F.col("week_start").isNotNull() & (F.col("worked_shifts") > 0))
     )
 

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftlens.functions.staffing import is_assigned, is_required, is_unplanned
+from shiftlens.operators.reshape import text_columns
 from shiftlens.operators.sampling import stratified_sample
 from shiftlens.plans.enrich import load_enriched, load_shifts
 from shiftlens.profiling import columns, numeric, relations, rows, sketches
 from shiftlens.profiling.frequencies import Scopes, all_rows, value_frequencies
+from shiftlens.profiling.tokens import token_profile
 from shiftlens.schemas import ENRICHED_DATA_COLUMNS, OUTLET_MEASURES, SHIFT_COLUMNS, SHIFT_KEY
 from shiftlens.sources.tables import publish
 from shiftlens.workspace import materialize, output_folder
@@ -71,9 +73,11 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.describe_as_text(_frequencies(spark, data_dir, all_rows())).drop("scope")
 
 
-def run_describe_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the shift key's columns as text per scope, a missing value counting as `nan`."""
-    frequencies = _frequencies(spark, data_dir, roster_scopes(), SHIFT_KEY)
+def run_describe_as_text(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ENRICHED_DATA_COLUMNS
+) -> DataFrame:
+    """Summarize every column as text per scope, a missing value counting as `nan`."""
+    frequencies = _frequencies(spark, data_dir, roster_scopes(), names)
     return columns.describe_as_text(frequencies).drop("data_type", "missing")
 
 
@@ -117,6 +121,12 @@ def run_profile_top_values(
     return columns.top_values(frequencies, limit).drop("scope")
 
 
+def run_profile_text(spark: SparkSession, data_dir: str, scope: str = "all") -> DataFrame:
+    """Count every word and character of the text columns, exposing stray spaces and accents."""
+    shifts = _shifts_in(spark, data_dir, scope).drop("source_file")
+    return token_profile(value_frequencies(shifts, text_columns(shifts))).drop("scope")
+
+
 def run_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag constant, unique, high-cardinality, often-missing and often-zero columns."""
     return columns.alerts(_frequencies(spark, data_dir, roster_scopes()))

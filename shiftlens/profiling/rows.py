@@ -11,15 +11,29 @@ from shiftlens.operators.grouping import first_rows, sum_or_zero, with_total
 from shiftlens.operators.reshape import stacked
 from shiftlens.profiling.frequencies import Scopes, all_rows
 
+_HALVES = ["_first_half", "_second_half"]
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row's values, so that a shuffle need not carry those.
+
+    Spark hashes field by field, which marks their boundaries, but it skips nulls. So which fields
+    are null is hashed as well.
+    """
+    gaps = [F.isnull(name) for name in columns]
+    return [F.xxhash64(F.lit(half), *gaps, *columns).alias(half) for half in _HALVES]
+
 
 def overview(df: DataFrame, columns: Sequence[str], scopes: Scopes | None = None) -> DataFrame:
     """Per scope: its rows, its missing cells and its rows that repeat another in `columns`."""
     scopes = scopes or all_rows()
     copies = {scope: f"_copies_{number}" for number, scope in enumerate(scopes)}
+    gaps = sum(F.isnull(name).cast("int") for name in columns).alias("_gaps")
+    members = (test.alias(copies[scope]) for scope, test in scopes.items())
     different_rows = (
-        df.groupBy(*columns)
-        .agg(*(F.count_if(test).alias(copies[scope]) for scope, test in scopes.items()))
-        .withColumn("_gaps", sum(F.isnull(name).cast("int") for name in columns))
+        df.select(*fingerprint(columns), gaps, *members)
+        .groupBy(*_HALVES, "_gaps")
+        .agg(*(F.count_if(count).alias(count) for count in copies.values()))
     )
 
     def summary(count: Column) -> dict[str, Column]:
@@ -60,18 +74,18 @@ def most_repeated_rows(
 ) -> DataFrame:
     """The largest groups of rows that agree in `columns`, with their `copies` and `files`.
 
-    Files are counted in a second scan, for the reported groups only. That is cheaper than the
-    second shuffle of every wide row which a distinct count in the first pass would need.
+    A first scan finds them by their fingerprints alone. A second fetches the values and counts the
+    files, for the reported groups only.
     """
 
-    def largest(rows: DataFrame, *more: Column) -> DataFrame:
-        groups = rows.groupBy(*columns).agg(
+    def largest(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+        groups = rows.groupBy(*keys).agg(
             F.min(row_key).alias("first_row_id"), F.count("*").alias("copies"), *more
         )
         repeated = groups.where(F.col("copies") > 1)
         return first_rows(repeated, [-F.col("copies"), "first_row_id"], limit)
 
-    # At most `limit` hashes. A collision only lets in a smaller group, which is ranked out again.
-    wanted = F.broadcast(largest(df).select(F.xxhash64(*columns).alias("_hash")))
-    candidates = df.withColumn("_hash", F.xxhash64(*columns)).join(wanted, "_hash")
-    return largest(candidates, F.count_distinct(file).alias("files"))
+    marked = df.select("*", *fingerprint(columns))
+    # This holds `limit` rows at most.
+    wanted = F.broadcast(largest(marked, _HALVES).select(*_HALVES))
+    return largest(marked.join(wanted, _HALVES), columns, F.count_distinct(file).alias("files"))

@@ -18,10 +18,18 @@ _HLL_REGISTER_BITS = 14
 # The sketches of all tasks are merged in this many lanes first, so no one task merges them all.
 _MERGE_LANES = 256
 
+# A KLL sketch of size k misses a rank by less than this many k-ths of all values, 99 times in 100.
+_RANK_ERROR_FACTOR = 3.3
+
 # A frequent-items sketch with m counters overcounts by at most this many m-ths of all values.
 _OVERCOUNT_FACTOR = 3.5
 
 
+def merge_lane() -> Column:
+    """A further grouping key for a first merge of sketches; a second merges the lanes."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
 def sketch_input(value: Column | str) -> Column:
     """A value of any type as the integer that `distinct_sketch` takes; null stays null."""
     return F.when(F.isnotnull(value), F.xxhash64(value))
@@ -55,7 +63,7 @@ def approx_distinct(
     belongs = {scope: {"is_member": F.col(member)} for scope, member in members.items()}
     return (
         hashed.unionByName(padding, allowMissingColumns=True)
-        .groupBy(_lane(), *members.values())
+        .groupBy(merge_lane(), *members.values())
         .agg(stacked("column_name", summaries))
         .select("column_name", "non_null", "sketch", stacked("scope", belongs))
         .where("is_member")
@@ -76,13 +84,17 @@ def approx_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of each column per group, each one of the group's finite values."""
     fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("_value", fractions, math.ceil(1 / rank_error))
+    size = math.ceil(_RANK_ERROR_FACTOR / rank_error)
+    merged = F.kll_merge_agg_double("sketch", size)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(fractions))
     cells = F.posexplode(F.array(*map(finite_double, columns))).alias("_column", "_value")
     return (
         df.select(*by, cells)
         .where(F.col("_value").isNotNull())
+        .groupBy(merge_lane(), *by, "_column")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("_value", size).alias("sketch"))
         .groupBy(*by, "_column")
-        .agg(F.count("*").alias("n"), F.posexplode(estimates).alias("_at", "estimate"))
+        .agg(F.sum("n").alias("n"), F.posexplode(estimates).alias("_at", "estimate"))
         .select(
             *by,
             name_at(columns, "_column").alias("column_name"),
@@ -106,7 +118,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
         cast_to_text(df, columns)
         .select(F.posexplode(F.array(*columns)).alias("_column", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy(_lane(), "_column")
+        .groupBy(merge_lane(), "_column")
         .agg(
             F.count("*").alias("non_null"),
             F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
@@ -124,7 +136,3 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
             F.col("count").alias("approx_count"),
         )
     )
-
-
-def _lane() -> Column:
-    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")

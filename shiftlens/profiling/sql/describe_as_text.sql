@@ -1,3 +1 @@
-SELECT * EXCLUDE (data_type, missing)
-FROM text_summaries
-WHERE column_name IN ('outlet_code', 'shift', 'shift_date')
+SELECT * EXCLUDE (data_type, missing) FROM text_summaries
