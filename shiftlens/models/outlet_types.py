@@ -74,7 +74,8 @@ def impute_segment(shifts: DataFrame) -> DataFrame:
         "agreement", other_votes / (other_voters + _DISSENTERS)
     )
     chosen = keep_first(options, ["outlet_code"], [F.desc("agreement"), "predicted_segment"])
-    return chosen.select("outlet_code", "known_segment", "predicted_segment")
+    predicted = F.when(F.col("agreement") > 0, F.col("predicted_segment"))
+    return chosen.select("outlet_code", "known_segment", predicted.alias("predicted_segment"))
 
 
 def run_cluster_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

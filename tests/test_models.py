@@ -164,6 +164,11 @@ def test_an_outlets_own_segment_does_not_move_its_prediction(spark, own_segment)
     assert tuples_of(found)[0] == (0, own_segment, "A")
 
 
+def test_the_only_outlet_with_a_segment_gets_no_prediction(spark):
+    shifts = prepared_shifts(spark, [{"outlet_code": 1}, {"outlet_code": 2, "segment": None}])
+    assert tuples_of(outlet_types.impute_segment(shifts)) == [(1, "A", None), (2, None, "A")]
+
+
 def test_outlets_that_are_all_alike_share_a_cluster(spark):
     shifts = prepared_shifts(spark, [{"outlet_code": code} for code in range(3)])
     assert set(tuples_of(outlet_types.cluster_outlets(shifts), "cluster")) == {(0,)}
