@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftlens.functions.dates import week_start
+from shiftlens.functions.dates import file_week, week_start
 from shiftlens.functions.staffing import is_required, is_unstaffed
 from shiftlens.operators.grouping import top_per_group
-from shiftlens.operators.joins import KeySet
+from shiftlens.operators.joins import KeySet, lookup
 from shiftlens.plans.enrich import load_assignments, load_shifts
 from shiftlens.sources.tables import publish
-from shiftlens.workspace import output_folder
+from shiftlens.workspace import materialize, output_folder
 
 DESCRIPTION = ("outlet_name", "outlet_type", "town", "agency", "operating_days")
 
@@ -110,6 +110,45 @@ def missing_roster_weeks(shifts: DataFrame) -> DataFrame:
     )
 
 
+def assignment_periods(assignments: DataFrame) -> DataFrame:
+    """The runs of an outlet's listed weeks in which the same seller held it.
+
+    A sheet counts for the week in its file's name, and a week in which the outlet is not listed
+    breaks no run. Both windows see one row per week, however many sellers an outlet has.
+    """
+    outlet_week, holder = ["outlet_code", "week"], ["outlet_code", "seller_code"]
+    held = materialize(
+        assignments.select(*holder, file_week(F.col("source_file")).alias("week"))
+        .distinct()
+        .dropna(subset=outlet_week)
+    )
+    latest_first = Window.partitionBy("outlet_code").orderBy(F.desc("week"))
+    listed = (
+        held.groupBy(*outlet_week)
+        .agg((F.count("seller_code") > 1).alias("is_shared"))
+        .withColumn("lists_ago", F.row_number().over(latest_first) - 1)
+    )
+    weeks_held = F.row_number().over(Window.partitionBy(*holder).orderBy("week"))
+    return (
+        lookup(held.dropna(), listed, outlet_week, spread_by=["seller_code"])
+        .withColumn("period", F.col("lists_ago") + weeks_held)
+        .groupBy(*holder, "period")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.count("*").alias("listed_weeks"),
+            F.count_if("is_shared").alias("shared_weeks"),
+            (F.min("lists_ago") == 0).alias("is_current"),
+        )
+        .drop("period")
+    )
+
+
+def run_assignment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the weekly assignment sheets into dated periods of who held which outlet."""
+    return assignment_periods(load_assignments(spark, data_dir))
+
+
 def run_outlet_master(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
