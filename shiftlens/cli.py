@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftlens.catalog import find_queries
 from shiftlens.plans import data_folder, ingest, staged_files, workbook_scans
+from shiftlens.plans.daily_reports import staged_csv_to_reports
 from shiftlens.plans.incremental import IncrementalIngest
+from shiftlens.plans.sync import FolderSync
 from shiftlens.session import build_session, local_session
 from shiftlens.sources.workbooks import read_drop_folder
-from shiftlens.streaming.feeds import watch_drop_folder
+from shiftlens.streaming.feeds import DropFolderFeed
 from shiftlens.streaming.ingest import WorkbookIngest
 
 Arguments = argparse.Namespace
@@ -66,6 +68,26 @@ def _ingest_new(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.log()
 
 
+def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring staged tables in line with a folder whose workbooks also change or go."""
+    job = FolderSync(spark, args.output_dir)
+    return job.measure(job.run(args.input_dir))
+
+
+def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the workbooks that a data folder lacks, after any staged CSV history."""
+    folder = data_folder.GrowingDataFolder(spark, args.output_dir)
+    if args.history:
+        folder.load_history(args.history)
+    folder.load_workbooks(args.input_dir)
+    return folder.log()
+
+
+def _reports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish all standing reports from the CSV files of earlier ingests."""
+    return staged_csv_to_reports(spark, args.input_dir, args.output_dir)
+
+
 def _coverage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from a folder's workbooks to the export and the coverage report."""
     return ingest.workbooks_to_coverage(spark, args.input_dir, args.output_dir, resume=args.resume)
@@ -79,7 +101,12 @@ def _enrich_csv(spark: SparkSession, args: Arguments) -> DataFrame:
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the cleaned shifts of workbooks as they arrive in a folder."""
     job = WorkbookIngest(spark, args.output_dir)
-    job.start(watch_drop_folder(spark, args.input_dir), args.every).awaitTermination()
+    feed = DropFolderFeed(spark, args.input_dir, args.output_dir)
+    feed.poll()
+    query = job.start(feed.stream(), args.every and f"{args.every} seconds")
+    while args.every and not query.awaitTermination(args.every):
+        feed.poll()
+    query.awaitTermination()
     return job.result()
 
 
@@ -93,10 +120,17 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
         name, _, value = option.partition("=")
         if name not in defaults:
             raise SystemExit(f"{args.name} has no option {name}; it takes {sorted(defaults)}")
-        options[name] = int(value) if isinstance(defaults[name], int) else value
+        options[name] = _like(defaults[name], value)
     return query(spark, args.data_dir, **options)
 
 
+def _like(default: object, value: str) -> object:
+    """Read an option as the kind of value that its default is; lists are separated by commas."""
+    if isinstance(default, tuple):
+        return value.split(",")
+    return int(value) if isinstance(default, int) else value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -122,11 +156,15 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, *folders)
     add("ingest", _ingest, *folders)
     add("ingest-new", _ingest_new, *folders)
+    add("sync", _sync, *folders)
     add("enrich-csv", _enrich_csv, *folders)
+    add("reports", _reports, *folders)
+    extend = add("extend", _extend, *folders)
+    extend.add_argument("--history", metavar="CSV_DIR", help="first load these staged CSV files")
     coverage = add("coverage", _coverage, *folders)
     coverage.add_argument("--resume", action="store_true", help="reuse complete staged tables")
     watch = add("watch", _watch, *folders)
-    watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep looking this often")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("data_dir")

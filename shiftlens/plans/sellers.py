@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions import staffing, text
 from shiftlens.functions.dates import SECONDS_PER_DAY, clock_seconds, file_week, week_start
-from shiftlens.operators.grouping import bit_set, keep_first, keep_latest
+from shiftlens.operators.grouping import bit_set, keep_first, keep_latest, sum_or_zero
 from shiftlens.operators.reshape import complete_rows, map_columns
 from shiftlens.operators.timelines import trim_overlaps
 from shiftlens.plans.enrich import load_sellers, load_shifts
@@ -34,6 +34,12 @@ def first_seller_versions(raw: DataFrame) -> DataFrame:
     return keep_first(sellers, list(SELLER_COLUMNS), ["source_file", "source_row", "row_id"])
 
 
+def count_seller_versions(raw: DataFrame) -> DataFrame:
+    """Count raw seller rows as `rows_before`, and their different versions as `rows_after`."""
+    versions = comparable_sellers(raw).groupBy(*SELLER_COLUMNS).count()
+    return versions.agg(sum_or_zero("count").alias("rows_before"), F.count("*").alias("rows_after"))
+
+
 def seller_history(sellers: DataFrame) -> DataFrame:
     """One row per stretch of weeks in which a seller's `TRACKED_COLUMNS` stayed the same.
 

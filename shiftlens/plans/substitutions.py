@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,26 @@ from shiftlens.plans.enrich import load_shifts
 from shiftlens.workspace import materialize
 
 SUBSTITUTION = ("planned_seller", "substitute_seller", "absence_code")
+OUTLET_SUBSTITUTION = (
+    "outlet_code",
+    "planned_seller",
+    "shift",
+    "substitute_seller",
+    "absence_code",
+)
 
 
-def substitution_counts(shifts: DataFrame) -> DataFrame:
-    """Count who replaced whom, and why, on required shifts."""
-    return group_sizes(shifts.where(has_substitute() & is_required()), SUBSTITUTION, "shifts")
+def substitution_counts(shifts: DataFrame, keys: Sequence[str] = SUBSTITUTION) -> DataFrame:
+    """Count the substitutions on required shifts, by default by who replaced whom and why."""
+    return group_sizes(shifts.where(has_substitute() & is_required()), keys, "shifts")
 
 
 def substitution_counts_by_outlet(shifts: DataFrame) -> DataFrame:
     """Count who replaced whom, and why, per outlet and shift: in all, and where required."""
-    keys = ["outlet_code", "planned_seller", "shift", "substitute_seller", "absence_code"]
     return (
         shifts.where(has_substitute())
-        .dropna(subset=keys)
-        .groupBy(*keys)
+        .dropna(subset=OUTLET_SUBSTITUTION)
+        .groupBy(*OUTLET_SUBSTITUTION)
         .agg(F.count("*").alias("shifts"), F.count_if(is_required()).alias("required_shifts"))
     )
 
@@ -82,9 +90,11 @@ def run_substitution_counts_by_outlet(spark: SparkSession, data_dir: str) -> Dat
     return substitution_counts_by_outlet(load_shifts(spark, data_dir))
 
 
-def run_first_n_groups(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Show the first substitution counts in key order, whatever their size."""
-    return first_rows(substitution_counts(load_shifts(spark, data_dir)), SUBSTITUTION, limit)
+def run_first_n_groups(
+    spark: SparkSession, data_dir: str, limit: int = 20, keys: Sequence[str] = SUBSTITUTION
+) -> DataFrame:
+    """Show the first substitution counts in the order of their `keys`, whatever their size."""
+    return first_rows(substitution_counts(load_shifts(spark, data_dir), keys), keys, limit)
 
 
 def run_substitution_groups(spark: SparkSession, data_dir: str) -> DataFrame:

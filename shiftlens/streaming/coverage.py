@@ -10,9 +10,10 @@ from shiftlens.functions.dates import week_start
 from shiftlens.operators.grouping import keep_latest
 from shiftlens.plans.enrich import prepare_shifts
 from shiftlens.schemas import SHIFT_KEY
+from shiftlens.sources.batches import WeeklyLog, week_name, weeks_of
 from shiftlens.streaming.feeds import stream_table
 from shiftlens.streaming.job import StreamJob
-from shiftlens.workspace import output_folder
+from shiftlens.workspace import cached, output_folder
 
 _DAILY_COUNTS = ("required_shifts", "unplanned", "absent_covered", "absent_uncovered")
 _WEEKLY_COUNTS = ("required_shifts", "unplanned", "absent_uncovered")
@@ -53,8 +54,8 @@ class DailyCoverage(StreamJob):
 class CurrentCoverage(StreamJob):
     """Weekly coverage of only the latest version of each shift, whatever order they come in.
 
-    Each batch adds its versions to a log. It then looks up the earlier versions of just those
-    shifts, in just their weeks, takes their share out of the counts and puts the winners' in.
+    Each batch adds its versions to a compacted log. It then looks up the earlier versions of just
+    those shifts, in just their weeks, takes their share out of the counts and puts the winners' in.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -68,7 +69,7 @@ class CurrentCoverage(StreamJob):
             **dict.fromkeys(_WEEKLY_COUNTS, "int"),
         }
         count_columns = {**_WEEKLY_KEY, **dict.fromkeys(_WEEKLY_COUNTS, "bigint")}
-        self._versions = self._table("shift_versions", version_columns, "week_start")
+        self._versions = WeeklyLog(spark, output_dir, "shift_versions", version_columns, _latest)
         self._counts = self._table("weekly_coverage", count_columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -85,30 +86,26 @@ class CurrentCoverage(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._versions.write(_latest(rows), batch)
-        changes = self._changes(arrived, self._versions.batches(before=batch))
         previous = self._counts.read_last(before=batch)
-        counts = (
-            previous.unionByName(changes.select(*previous.columns))
-            .groupBy(*_WEEKLY_KEY)
-            .agg(*(F.sum(name).alias(name) for name in _WEEKLY_COUNTS))
-        )
-        self._counts.write(counts.where(F.col("required_shifts") > 0), batch)
+        with cached(_latest(rows).withColumn("week", week_name(F.col("week_start")))) as arrived:
+            self._versions.append(arrived, batch)
+            counts = (
+                previous.unionByName(self._changes(arrived, batch).select(*previous.columns))
+                .groupBy(*_WEEKLY_KEY)
+                .agg(*(F.sum(name).alias(name) for name in _WEEKLY_COUNTS))
+            )
+            self._counts.write(counts.where(F.col("required_shifts") > 0), batch)
 
     def result(self) -> DataFrame:
         return self._counts.read_last()
 
     def current_shifts(self) -> DataFrame:
         """The latest version of each shift, with what it adds to each count."""
-        return _latest(self._versions.read())
+        return _latest(self._versions.read(before=self._counts.next_batch())).drop("week")
 
-    def _changes(self, arrived: DataFrame, earlier_batches: list[int]) -> DataFrame:
+    def _changes(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The versions that now count for the arrived shifts, and negated, those that did."""
-        if not earlier_batches:
-            return arrived
-        # The calendar bounds this list, and as literals it prunes the log's partitions.
-        weeks = [row.week_start for row in arrived.select("week_start").distinct().collect()]
-        in_weeks = self._versions.read(earlier_batches).where(F.col("week_start").isin(weeks))
+        in_weeks = self._versions.read(weeks_of(arrived), before=batch)
         counted = _latest(in_weeks.join(arrived, list(SHIFT_KEY), "left_semi"))
         withdrawn = counted.withColumns({name: -F.col(name) for name in _WEEKLY_COUNTS})
         return _latest(arrived.unionByName(counted)).unionByName(withdrawn)

@@ -3,42 +3,58 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shiftlens.schemas import TABLES, ddl
+from shiftlens.sources import storage
+from shiftlens.sources.files import read_files
 from shiftlens.sources.tables import table_path
+from shiftlens.sources.workbooks import list_workbooks
 
 # A backlog is worked off in batches of this size, so that a stop costs at most one of them.
 BATCH_BYTES = 64 * 2**30
+BATCH_WORKBOOKS = 100_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_ARRIVAL = "file_path string"
+
+# By default Spark ignores a file whose modification time is a week behind the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream a table of a data folder with its declared schema, picking up new part files."""
-    reader = _reader(spark, ddl(TABLES[name]), batch_bytes)
+    options = {**_ANY_AGE, "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True}
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**options)
     # A plain path must be a folder, while a pattern also matches a table that is a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def watch_drop_folder(
-    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Stream a folder's workbooks as `file_path` and `file_bytes`, each name once.
+class DropFolderFeed:
+    """A folder's workbooks as a stream of `file_path` and `file_bytes`, each name once.
 
-    Move a file in only when it is complete. Spark passes over empty files and over names that
-    start with `_` or `.`, which the batch ingests do report.
+    Spark's own file source passes over empty files and names that start with `_` or `.`. So `poll`
+    lists the folder and adds the new names to a table in `state_dir`, and it is that table which
+    is streamed. Move a file into the folder only when it is complete.
     """
-    reader = _reader(spark, _BINARY_FILE, batch_bytes).option("pathGlobFilter", "*.xlsx")
-    files = reader.format("binaryFile").load(folder)
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
-
 
-def _reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
-    # By default Spark ignores a file whose modification time is a week behind the newest one.
-    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
+    def __init__(self, spark: SparkSession, folder: str, state_dir: str):
+        self._spark = spark
+        self._folder = folder
+        self._arrivals = storage.claim_table(spark, state_dir, "arrivals", "appended")
+        if not storage.exists(spark, self._arrivals):
+            spark.createDataFrame([], _ARRIVAL).write.parquet(self._arrivals)
+
+    def poll(self) -> None:
+        """Pass the workbooks that have arrived since the last poll on to the stream."""
+        known = self._spark.read.schema(_ARRIVAL).parquet(self._arrivals)
+        new = list_workbooks(self._spark, self._folder).join(known, "file_path", "left_anti")
+        if not new.isEmpty():
+            writer = new.select("file_path").write.option("maxRecordsPerFile", BATCH_WORKBOOKS)
+            writer.mode("append").parquet(self._arrivals)
+
+    def stream(self) -> DataFrame:
+        """The workbooks of all polls, earlier and later ones."""
+        reader = self._spark.readStream.schema(_ARRIVAL).options(**_ANY_AGE, maxFilesPerTrigger=1)
+        tasks = self._spark.sparkContext.defaultParallelism
+        return read_files(reader.parquet(self._arrivals), self._folder, tasks)

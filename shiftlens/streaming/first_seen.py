@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,25 +26,24 @@ _ALERT_KEY = {
 
 
 def first_arrivals(stream: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """In update mode, each combination of `keys` in only the batch in which it first arrives.
+    """Each combination of `keys`, in only the batch in which it first arrives.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies
-    before the shuffle, and a key is new exactly while its first batch is also its last.
+    Spark's state decides what is new. It would get every copy of a row in one task, so each task
+    first drops the copies among the rows that it holds together.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    rows = stream.select(*keys)
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()
 
 
 class NewSellerVersions(StreamJob):
     """Every different combination of a seller's details, stored once however often it returns."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._versions = self._table("seller_versions", SELLER_COLUMNS)
@@ -65,8 +65,6 @@ class UncoveredAlerts(StreamJob):
     read once, when the job is made.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output_dir: str, assignments: DataFrame):
         super().__init__(spark, output_dir)
         self._assigned = KeySet(assignments, ["outlet_code"])

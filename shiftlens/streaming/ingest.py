@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.functions.dates import file_week
 from shiftlens.layout import DEFAULT_LAYOUT, RosterSheet, WorkbookLayout
-from shiftlens.operators.joins import KeySet
 from shiftlens.plans.enrich import prepare_shifts
 from shiftlens.plans.sheet_grids import SHORT_SHIFT_COLUMNS
 from shiftlens.schemas import TABLES
 from shiftlens.sources import sheet_rows, workbooks
+from shiftlens.sources.batches import WeeklyLog, week_name, weeks_of
 from shiftlens.sources.files import spread_small_scan
 from shiftlens.streaming.feeds import stream_table
 from shiftlens.streaming.job import StreamJob
-from shiftlens.workspace import cached, materialize, output_folder
+from shiftlens.workspace import cached, output_folder
 
 _ROW_KEY = ["source_file", "row_no"]
 
@@ -50,8 +51,9 @@ class WorkbookIngest(StreamJob):
 class SheetRowIngest(StreamJob):
     """Uncleaned shifts from sheet rows that repeat, and whose headers may come after them.
 
-    Besides the shifts it stores the header rows, and the lines that still wait for theirs.
-    Unlike the state of a stream-stream join, a line is let go as soon as its header is known.
+    Spark's keyed state lets each row through once. A log, partitioned by the week in the file's
+    name, keeps the header rows and the lines that came before theirs. Such a line is written once,
+    and unlike the state of a stream-stream join it is let go after its header is known.
     """
 
     def __init__(
@@ -59,40 +61,39 @@ class SheetRowIngest(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self._roster = roster
-        self._header_rows = self._table("header_rows", TABLES["sheet_rows"])
-        self._waiting = self._table("waiting_lines", TABLES["sheet_rows"])
+        self._is_header = F.col("row_no") <= roster.label_row
+        self._kept = WeeklyLog(spark, output_dir, "kept_rows", TABLES["sheet_rows"], self._needed)
         self._shifts = self._table("shifts", SHORT_SHIFT_COLUMNS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("sheet") == self._roster.name)
+        rows = stream.where(F.col("sheet") == self._roster.name).dropDuplicates(_ROW_KEY)
+        return rows.withColumn("week", week_name(file_week(F.col("source_file"))))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        roster = self._roster
-        self._header_rows.write(rows.where(F.col("row_no") <= roster.label_row).distinct(), batch)
-        arrived_or_waiting = rows.unionByName(self._waiting.read_last(before=batch))
-        with cached(sheet_rows.body_lines(arrived_or_waiting, roster)) as offered:
-            # Of all that is stored, only what concerns these lines' files is shuffled.
-            files = KeySet(offered, ["source_file"])
-            header_rows = files.matching(self._header_rows.read(), spread_by=["row_no"])
-            stored = files.matching(self._stored_lines(before=batch), spread_by=["row_no"])
-            lines = offered.join(stored, _ROW_KEY, "left_anti")
-
-            headers = materialize(sheet_rows.roster_headers(header_rows, roster))
-            decided = headers.where(F.col("status") != sheet_rows.HEADERLESS).select("source_file")
-            self._waiting.write(sheet_rows.with_file_columns(lines, decided, "left_anti"), batch)
-            self._shifts.write(sheet_rows.unpivot_lines(lines, headers, roster), batch)
+        with cached(rows) as arrived:
+            earlier = self._kept.read(weeks_of(arrived), before=batch)
+            with cached(self._headers(arrived.unionByName(earlier))) as headers:
+                self._kept.append(self._needed(arrived, headers), batch)
+                lines = arrived.unionByName(self._needed(earlier)).where(~self._is_header)
+                self._shifts.write(sheet_rows.unpivot_lines(lines, headers, self._roster), batch)
 
     def result(self) -> DataFrame:
         return self._shifts.read()
 
     def waiting_lines(self) -> DataFrame:
         """The roster lines whose header rows have not both come yet."""
-        return self._waiting.read_last()
-
-    def _stored_lines(self, before: int) -> DataFrame:
-        shifts = self._shifts.read(self._shifts.batches(before))
-        row_no = F.col("source_row") + self._roster.label_row + 1
-        return shifts.where(F.col("slot") == 0).select("source_file", row_no.alias("row_no"))
+        kept = self._kept.read(before=self._shifts.next_batch())
+        return self._needed(kept).where(~self._is_header).drop("week")
+
+    def _headers(self, rows: DataFrame) -> DataFrame:
+        return sheet_rows.roster_headers(rows.where(self._is_header), self._roster)
+
+    def _needed(self, rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+        """The header rows, and the lines for which `headers`, by default those, do not suffice."""
+        known = self._headers(rows) if headers is None else headers
+        decided = known.where(F.col("status") != sheet_rows.HEADERLESS).select("source_file")
+        waiting = sheet_rows.with_file_columns(rows.where(~self._is_header), decided, "left_anti")
+        return rows.where(self._is_header).unionByName(waiting)
 
 
 def run_stream_ingest_workbooks(

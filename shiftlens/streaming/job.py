@@ -53,5 +53,5 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, columns: Columns, partition_by: str | None = None) -> BatchTable:
-        return BatchTable(self._spark, self._output_dir, name, columns, partition_by)
+    def _table(self, name: str, columns: Columns) -> BatchTable:
+        return BatchTable(self._spark, self._output_dir, name, columns)

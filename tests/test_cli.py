@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import pytest
 
 from shiftlens.catalog import find_queries
 from shiftlens.cli import main
+from shiftlens.plans.substitutions import OUTLET_SUBSTITUTION
+from tests.support.compare import spec_rows, tuples_of
 from tests.support.rows import write_files
 from tests.support.workbook_files import roster_line, weekly_sheets, workbook
 
@@ -33,6 +37,15 @@ def test_loaded_workbooks_can_be_queried(tmp_path, capsys):
     assert "|a.xlsx|26|1|1|2|2|0|true|" in shown and "\n|2|13|\n" in shown
 
 
+def test_an_option_can_list_columns(spark, odd_dir, tmp_path):
+    keys, saved = "keys=" + ",".join(OUTLET_SUBSTITUTION), str(tmp_path / "result")
+    main(["query", "first_n_groups", odd_dir, keys, "limit=3", "--save", saved])
+    groups = spec_rows("substitution_counts_by_outlet", odd_dir)
+    counts = sorted(itemgetter(*OUTLET_SUBSTITUTION, "required_shifts")(row) for row in groups)
+    first = [row for row in counts if row[-1]][:3]
+    assert tuples_of(spark.read.parquet(saved)) == [(n, *row) for n, row in enumerate(first, 1)]
+
+
 def test_an_unknown_option_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="outlet_code"):
         main(["query", "filter_by_outlet", odd_dir, "outlet=999"])
@@ -45,6 +58,8 @@ def test_an_unknown_option_is_refused(odd_dir):
         ("cells", "|0|0|GESTIÓN|"),
         ("ingest", "a.xlsx|shifts|13|"),
         ("ingest-new", "a.xlsx|1|ok|"),
+        ("sync", "a.xlsx|added|ok|13|"),
+        ("extend", "a.xlsx|0|ok|"),
         ("coverage", "A|10|10|1.0|0|"),
         ("watch", "a.xlsx|0|12|1|"),
         ("enrich-csv", "|2022-01-04|"),

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 
 from shiftlens.plans.enrich import load_assignments
+from shiftlens.sources import batches
+from shiftlens.sources.batches import BatchTable
 from shiftlens.streaming.coverage import CurrentCoverage, DailyCoverage
-from shiftlens.streaming.feeds import stream_table, watch_drop_folder
+from shiftlens.streaming.feeds import DropFolderFeed, stream_table
 from shiftlens.streaming.first_seen import NewSellerVersions, UncoveredAlerts
 from shiftlens.streaming.ingest import SheetRowIngest, WorkbookIngest, run_stream_ingest_workbooks
 from tests.support.compare import assert_same_rows, spec_rows, tuples_of
@@ -92,11 +95,14 @@ def test_a_running_job_picks_up_files_dropped_into_its_folder(spark, tmp_path, o
     folder = write_files(tmp_path / "drop", {"previsión 1.xlsx": content, "old/a.xlsx": content})
     write_files(tmp_path, {"b.xlsx": content, "~$b.xlsx": content, "cut.xlsx": content[:99]})
     job = WorkbookIngest(spark, output_dir)
-    query = job.start(watch_drop_folder(spark, folder), every="100 milliseconds")
+    watched = DropFolderFeed(spark, folder, output_dir)
+    query = job.start(watched.stream(), every="100 milliseconds")
     try:
+        watched.poll()
         query.processAllAvailable()
         for file in tmp_path.glob("*.xlsx"):
             file.rename(tmp_path / "drop" / file.name)
+        watched.poll()
         query.processAllAvailable()
     finally:
         query.stop()
@@ -106,6 +112,61 @@ def test_a_running_job_picks_up_files_dropped_into_its_folder(spark, tmp_path, o
     assert tuples_of(job.rejected_files(), "file_path", "status") == [("cut.xlsx", "unreadable")]
 
 
+def test_no_watched_file_is_lost_or_doubled_across_a_restart(spark, tmp_path, output_dir):
+    def catch_up(files: dict) -> WorkbookIngest:
+        watched = DropFolderFeed(spark, write_files(tmp_path / "drop", files), output_dir)
+        watched.poll()
+        job = WorkbookIngest(spark, output_dir)
+        job.catch_up(watched.stream())
+        return job
+
+    content = workbook(weekly_sheets(roster_line("1")))
+    with stop_while_writing("shifts"):
+        catch_up({"_b.xlsx": content, "empty.xlsx": b""})
+    catch_up({})
+    job = catch_up({".c.xlsx": content})
+
+    per_file = job.result().groupBy("source_file").count()
+    assert tuples_of(per_file) == [(".c.xlsx", 13), ("_b.xlsx", 13)]
+    assert tuples_of(job.rejected_files(), "file_path", "status") == [("empty.xlsx", "unreadable")]
+
+
+@pytest.mark.parametrize("job_class", [CurrentCoverage, SheetRowIngest])
+def test_the_files_that_a_batch_reads_do_not_grow_with_history(
+    spark, tmp_path, output_dir, job_class
+):
+    grid = [*roster_header(), roster_line("1")]
+    for n in range(7):
+        deliver(tmp_path, "shifts", [{"row_id": n}, {"outlet_code": 10 + n}])
+        rows = ({"source_file": str(n), "row_no": at, "cells": row} for at, row in enumerate(grid))
+        deliver(tmp_path, "sheet_rows", rows)
+    job, folders_read, read = job_class(spark, output_dir), [], BatchTable._read
+
+    def store(rows, batch):
+        folders_read.append(set())
+        job_class.store(job, rows, batch)
+
+    def noted_read(table, folders):
+        folders_read[-1].update(folders)
+        return read(table, folders)
+
+    table_name = "shifts" if job_class is CurrentCoverage else "sheet_rows"
+    with (
+        mock.patch.object(job, "store", store),
+        mock.patch.object(batches, "MAX_PIECES", 2),
+        mock.patch.object(BatchTable, "_read", noted_read),
+        mock.patch.object(batches.storage, "child_names", return_value=[]) as listings,
+    ):
+        job.start(stream_table(spark, str(tmp_path), table_name, batch_bytes=1)).awaitTermination()
+
+    counts = list(map(len, folders_read))
+    assert counts[1:3] == counts[3:5] == counts[5:7] and listings.call_count <= 1
+    if job_class is CurrentCoverage:
+        assert tuples_of(job.result()) == [(MONDAY, "A", 8, 8, 0)]
+    else:
+        assert job.result().count() == 7 * 13
+
+
 def test_a_correction_empties_its_old_group_and_an_older_version_changes_nothing(
     spark, output_dir, feed
 ):
