@@ -28,6 +28,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,8 +65,9 @@ class Node:
 def parse_html(html: str) -> Node:
     """The page's body. Scripts, styles, controls and hidden elements leave no trace in it."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment; the standard parser may raise an error for one.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser may raise an error for a marked section, which browsers take for a
+    # comment, and for a character number with thousands of digits.
+    builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! [")))
     builder.close()
     builder.end_run()
     recount(builder.body)

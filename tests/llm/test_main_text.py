@@ -80,6 +80,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><div class=ad>Buy it.</div><article><h1></h1></article>": "",
         "bare 😀": "bare 😀",
+        f"<![what]>&#{'9' * 5000};": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>Line." * 50_000: "\n".join(["Line."] * 50_000),
     }
