@@ -1,7 +1,8 @@
 """Byte-level BPE: each task encodes and decodes its partition with queries in its own DuckDB.
 
 A text is split into words, and only words that the task has not met yet are merged. The ids are
-those of the tiktoken library for the same ranks and pattern, without special tokens.
+those of the tiktoken library for the same ranks and pattern, without special tokens. Letters that
+are newer than that library's Unicode tables may be split into words differently.
 """
 
 from __future__ import annotations

@@ -25,6 +25,10 @@ from shiftlens.llm.queries import (
 from tests.llm.corpus import documents, prose, word
 from tests.support.compare import assert_same_rows
 
+# Unassigned code points are left out, since each Unicode version may class them anew.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.text(ASSIGNED) | st.text("as't1 \n\t\x1c\x85\xa0\0.é字")
+
 
 def library_encoder(ranks: dict[bytes, int]):
     return tiktoken.Encoding(
@@ -55,7 +59,7 @@ def assert_round_trip(codec: Codec, expected, texts: list[str]) -> None:
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.lists(st.text() | st.text("as't1 \n\t\x1c\x85\xa0\0.é字"), min_size=1, max_size=30))
+@given(st.lists(TEXTS, min_size=1, max_size=30))
 def test_any_text_is_encoded_as_the_library_does(codec, expected, texts):
     assert_round_trip(codec, expected, texts)
 
