@@ -205,8 +205,8 @@ def _compare_blocks(
 def _blocks(placed: DataFrame, block_shingles: int) -> DataFrame:
     """Give each `node` a `block`, and as `group` the hub that it joined or else itself.
 
-    A block holds nodes of one hub that all joined it or all did not. It is led by its weight, so
-    that the lighter of two blocks sorts first and is the one that is shuffled to the other.
+    A crowd is the nodes of one hub that joined it, or those that did not, and is cut into blocks.
+    A block's name is led by its weight, so that the lighter of two is shuffled to the other.
     """
     crowd = ["hub", "joined"]
     weights = placed.groupBy(*crowd).agg(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD).alias("total"))
@@ -222,20 +222,29 @@ def _blocks(placed: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """The blocks `left` and `right` between which, or within which, a comparison is still open."""
-    held = (
-        members.select("block", F.explode("signatures").alias("signature"))
-        .groupBy("signature", "block")
+    """The blocks `left` and `right` between which, or within which, a comparison is still open.
+
+    Crowds are paired first, so the blocks of a crowd that joined its hub never meet each other.
+    """
+    crowd = F.struct("block.hub", "block.joined").alias("crowd")
+    held = materialize_as_table(
+        members.select(F.explode("signatures").alias("signature"), crowd, "block")
+        .groupBy("signature", "crowd", "block")
         .count()
     )
-    left = held.toDF("signature", "left", "left_holders")
-    right = held.toDF("signature", "right", "right_holders")
-    holders = F.least("left_holders", "right_holders")
-    within = (F.col("left") == F.col("right")) & (holders > 1)
-    same_hub = F.col("left.hub") == F.col("right.hub")
-    settled = same_hub & F.col("left.joined") & F.col("right.joined")
-    is_open = ((F.col("left") < F.col("right")) | within) & ~settled
-    return left.join(right, "signature").where(is_open).select("left", "right").distinct()
+    crowds = held.select("signature", F.col("crowd").alias("other")).distinct()
+    wanted = (
+        held.select("signature", "crowd", F.col("block").alias("left"))
+        .join(crowds, "signature")
+        .where((F.col("crowd") != F.col("other")) | ~F.col("crowd.joined"))
+    )
+    within = (F.col("left") == F.col("right")) & (F.col("right_holders") > 1)
+    return (
+        wanted.join(held.toDF("signature", "other", "right", "right_holders"), crowds.columns)
+        .where((F.col("left") < F.col("right")) | within)
+        .select("left", "right")
+        .distinct()
+    )
 
 
 def _tile_links(
