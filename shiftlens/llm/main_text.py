@@ -34,11 +34,12 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# Text inside an `article` or `main` element counts this many times in the choice of the heart.
-_DECLARED_WEIGHT = 8
+# The class names and ids by which pages mark their content, and the tags of an article's prose.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_PROSE_TAGS = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 header ol p pre section ul".split())
 
 # Further content must also have this share of the heart's density sum, which fine print lacks.
-_MIN_SUM_SHARE = 0.2
+_MIN_SUM_SHARE = 1 / 3
 
 # An element with several links that make up more than this share of its text is a menu.
 _MENU_LINK_SHARE = 0.7
@@ -92,28 +93,50 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 def _content_roots(nodes: list[Node]) -> list[Node]:
     """The subtrees that hold the content, given all nodes in page order."""
-    weights = {None: 1}
-    for node in nodes:
-        is_declared = _is_article(node) or _is_main(node)
-        weights[node] = _DECLARED_WEIGHT if is_declared else weights[node.parent]
+    body, weights = nodes[0], {nodes[0]: 1}
+    for node in nodes[1:]:
+        weights[node] = max(weights[node.parent], _declared_weight(node))
     heart = max(nodes, key=lambda node: weights[node] * node.density_sum)
     path = heart.path()
     if article := next(filter(_is_article, path), None):
         return [article]
 
-    # A paragraph that line breaks cut into many runs is still only one of its container's.
-    roots = [heart.parent if heart.tag == "p" else heart]
-    threshold = min(node.density for node in path)
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if densest[node].density_sum > densest[node.parent].density_sum:
             densest[node.parent] = densest[node]
-    further = (densest[node] for node in nodes[0].walk(lambda node: node.density >= threshold)[1:])
-    roots += (node for node in further if node.density_sum >= _MIN_SUM_SHARE * heart.density_sum)
-    # Headings are too short to be dense, but belong to the content that stands beside them.
-    for parent in {root.parent for root in roots if root.parent}:
-        roots += (node for node in parent.children if node.tag == "h1")
-    return _outermost(nodes[0], set(roots))
+    threshold = min(node.density for node in path)
+    least_sum = _MIN_SUM_SHARE * heart.density_sum
+    further = (densest[node] for node in body.walk(lambda node: node.density >= threshold)[1:])
+    roots = {n for n in further if n.density_sum >= least_sum and weights[n] >= weights[heart]}
+    # A paragraph that line breaks cut into many runs is still only one of its container's.
+    return _outermost(body, roots | _with_kin(heart.parent if heart.tag == "p" else heart))
+
+
+def _declared_weight(node: Node) -> int:
+    """How many times the text below a node counts in the choice of the heart, given its markup."""
+    if _is_article(node):
+        return 8
+    if _holds_title(node):
+        return 4
+    return 2 if _is_main(node) or _is_named_content(node) else 1
+
+
+def _with_kin(heart: Node) -> set[Node]:
+    """The heart, further sections of its kind, and the title and prose that stand beside it.
+
+    These can be too short to be dense, yet belong to the same article.
+    """
+    if not heart.parent:
+        return {heart}
+    kind = heart.tag, heart.attributes.get("class")
+    is_telling = heart.tag == "section" or kind[1]
+    tags = _PROSE_TAGS if _holds_title(heart.parent) else ()
+    return {heart} | {
+        node
+        for node in heart.parent.children
+        if node.tag in tags or (is_telling and (node.tag, node.attributes.get("class")) == kind)
+    }
 
 
 def _outermost(body: Node, chosen: set[Node]) -> list[Node]:
@@ -136,11 +159,12 @@ def _remove_furniture(body: Node) -> None:
             return True
         if node not in around_title:
             return False
-        if node.tag == "h1" or _is_article(node) or 2 * node.chars > body.chars:
+        may_wrap = node.tag == "form" or node.tag not in _FURNITURE_TAGS
+        if node.tag == "h1" or _is_article(node) or (may_wrap and 2 * node.chars > body.chars):
             return True
         # Of an article's own header, only the title is content.
         node.children = [child for child in node.children if child in around_title]
-        return _is_article(node.parent) or _is_main(node.parent)
+        return _is_article(node.parent) or _is_main(node.parent) or _is_named_content(node.parent)
 
     waiting = [body]
     while waiting:
@@ -153,13 +177,25 @@ def _remove_furniture(body: Node) -> None:
 def _is_furniture(node: Node) -> bool:
     if node.tag in _FURNITURE_TAGS:
         return True
-    if not node.attributes:
+    if not node.attributes or _is_named_content(node):
         return False
-    names = f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
-    words = map(str.lower, _NAME_WORD.findall(names))
+    words = map(str.lower, _NAME_WORD.findall(_names(node)))
     return node.attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
 
 
+def _is_named_content(node: Node) -> bool:
+    return bool(node.attributes) and not _CONTENT_NAMES.isdisjoint(_names(node).split())
+
+
+def _names(node: Node) -> str:
+    return f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
+
+
+def _holds_title(node: Node) -> bool:
+    """Of headers, only those with a title are left by now."""
+    return any(child.tag in ("h1", "header") for child in node.children)
+
+
 def _is_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("role") == "article"
 

@@ -34,6 +34,9 @@ LAYOUTS = {
     "wrapped": f"<form><div class=has-sidebar><div>{STORY}</div><nav>{LINKS}</nav></div></form>",
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By us</p></header>')}",
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "unmarked replies": f"<div>{STORY}</div><div>{CHATTER}</div>{LINKS}",
+    "sections": "<div>" + STORY.replace("<p>", "<section><p>").replace("</p>", "</p></section>"),
+    "named": f"<div class='post comments-open'>{STORY}</div><div class=comment>{CHATTER}</div>",
     "hidden": f"<div>{STORY}<p hidden>No<p style='display: none'>No</div><template>{CHATTER}",
 }
 
