@@ -45,7 +45,7 @@ def build_filter(
 ) -> BloomFilter:
     """Build the filter of the non-null 64-bit values `hashed` of `keys`.
 
-    The filter, which is all that reaches the driver, never exceeds `max_bytes`. With more keys
+    The filter, which is all that is collected, never exceeds `max_bytes`. With more keys
     than that has room for, it passes more false positives but still loses no key.
     """
     size = min(keys.count() * bits_per_key // 8, max_bytes)

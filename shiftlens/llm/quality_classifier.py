@@ -72,7 +72,7 @@ def fit_quality_model(
     """Fit the model on a seeded sample of the documents that `labels` marks with 0 or 1.
 
     The sample has at most `max_documents` whole texts and `max_text_bytes` in all. Executors encode
-    it, and only its passages' features reach the driver. Null ids and labels are passed over, and
+    it, and only its passages' features are collected. Null ids and labels are passed over, and
     a text with several labels, under one id or many, counts once with their mean.
     """
     text = whole_text(text_column)
