@@ -8,6 +8,7 @@ join the same hub need no comparison with each other, however many they are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,10 @@ from shiftlens.workspace import materialize_as_table, short_lived_shuffles
 BLOCK_SHINGLES = 2**17
 _TEXT_OVERHEAD = 256
 
+# New hubs are chosen again only if the last ones took in this share of the texts left over.
+_WORTHWHILE_SHARE = 0.2
+
+_CROWD = ["hub", "joined"]
 _LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -107,6 +112,24 @@ def similar_pairs(
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
 
+def gather_at_hubs(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
+    """Give each `node` of `signed_sets` that shares a signature a `hub`, and say if it `joined`.
+
+    Copies of one text can be drawn to the hub of a text that is not quite similar. So those left
+    over in a crowd larger than a block choose hubs among themselves, for as long as that helps.
+    """
+    placed, before = _join_hubs(sets, _hubs(sets), scheme), math.inf
+    while True:
+        crowds = _crowds(placed).where(~F.col("joined") & (F.col("total") > block_shingles))
+        left_over = crowds.agg(F.sum("nodes")).first()[0]
+        if not left_over or left_over > before * (1 - _WORTHWHILE_SHARE):
+            return placed
+        strays = lookup(placed, crowds, _CROWD, "semi", spread_by=["node"])
+        moved = _join_hubs(sets, _hubs(sets.join(strays, "node", "semi")), scheme).where("joined")
+        placed = materialize_as_table(placed.join(moved, "node", "anti").unionByName(moved))
+        before = left_over
+
+
 def _keyed_ids(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     rows = docs.select(F.col(id_column).alias("id"), text_key(text_column).alias("key"))
     return materialize_as_table(rows)
@@ -125,7 +148,7 @@ def _groups_of_texts(
     rows: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int
 ) -> DataFrame:
     """Per text `key`: `n_shingles`, its group's `group_size`, and the `first` row's id and key."""
-    placed = _join_hubs(sets, _hubs(sets), scheme)
+    placed = gather_at_hubs(sets, scheme, block_shingles)
     to_hubs = placed.where("joined").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     others = _compare_blocks(sets, placed, scheme, block_shingles, every_link=False)
     components = connected_components(to_hubs.union(others.select("src", "dst")))
@@ -202,22 +225,26 @@ def _compare_blocks(
     return tiles.mapInArrow(compare, from_arrow_schema(_LINKS))
 
 
+def _crowds(placed: DataFrame) -> DataFrame:
+    """A crowd is the `nodes` of one hub that joined it, or those that did not."""
+    weight = F.col("n_shingles") + _TEXT_OVERHEAD
+    return placed.groupBy(*_CROWD).agg(F.count("*").alias("nodes"), F.sum(weight).alias("total"))
+
+
 def _blocks(placed: DataFrame, block_shingles: int) -> DataFrame:
     """Give each `node` a `block`, and as `group` the hub that it joined or else itself.
 
-    A crowd is the nodes of one hub that joined it, or those that did not, and is cut into blocks.
-    A block's name is led by its weight, so that the lighter of two is shuffled to the other.
+    A block is a piece of a crowd. Its name is led by its weight, so that the lighter of two blocks
+    sorts first and is the one that is shuffled to the other.
     """
-    crowd = ["hub", "joined"]
-    weights = placed.groupBy(*crowd).agg(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD).alias("total"))
     pieces = F.ceil(F.col("total") / block_shingles)
     block = F.struct(
         F.floor(F.col("total") / pieces).alias("weight"),
-        *crowd,
+        *_CROWD,
         F.pmod(F.xxhash64("node"), pieces).alias("piece"),
     )
     group = F.when(F.col("joined"), F.col("hub")).otherwise(F.col("node"))
-    weighed = lookup(placed, weights, crowd, spread_by=["node"], table_fits=False)
+    weighed = lookup(placed, _crowds(placed), _CROWD, spread_by=["node"], table_fits=False)
     return weighed.select("node", block.alias("block"), group.alias("group"))
 
 

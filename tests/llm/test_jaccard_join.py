@@ -11,8 +11,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from shiftlens.llm.jaccard_join import (
+    drop_near_duplicates,
+    gather_at_hubs,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from shiftlens.llm.partenum import PartEnum, rarest_shared, signed_sets
+from shiftlens.workspace import materialize_as_table
 from tests.llm.corpus import assert_columns_untouched, documents, edited, prose
 from tests.support.compare import assert_same_rows, tuples_of
 
@@ -104,6 +110,21 @@ def test_a_shared_passage_makes_no_candidates(spark):
     assert signed_sets(docs, "text", PartEnum()).where("signatures IS NOT NULL").isEmpty()
 
 
+def test_copies_drawn_to_the_wrong_hub_get_one_of_their_own(spark):
+    rng = random.Random(4)
+    common = prose(rng, 168)
+    larger, smaller = (f"{common} {prose(rng, 32)}" for _ in range(2))
+    docs = documents(spark, ((n, f"{larger if n % 3 else smaller} {n}") for n in range(150)))
+    sets = materialize_as_table(signed_sets(docs, "text", PartEnum()))
+
+    def crowds(block_shingles: int) -> list[tuple]:
+        placed = gather_at_hubs(sets, PartEnum(), block_shingles)
+        return tuples_of(placed.groupBy("hub", "joined").count(), "joined", "count")
+
+    assert crowds(10**6) == [(False, 50), (True, 100)]
+    assert crowds(5000) == [(True, 50), (True, 100)]
+
+
 def test_null_and_repeated_ids_link_nothing_and_one_row_of_a_group_stays(spark):
     rng = random.Random(3)
     one, other, third = (prose(rng, 80) for _ in range(3))
