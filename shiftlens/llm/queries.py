@@ -29,6 +29,43 @@ from shiftlens.workspace import output_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# What `run_near_duplicate_groups` returns, as DuckDB finds it by comparing all pairs.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS start FROM split)
+    WHERE len(words) > 0
+),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT
+    doc_id,
+    (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id,
+    count(*) AS group_size
+FROM reached
+GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with all the columns that it has."""

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -18,9 +19,11 @@ from shiftlens.llm.jaccard_join import (
     similar_pairs,
 )
 from shiftlens.llm.partenum import PartEnum, rarest_shared, signed_sets
+from shiftlens.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, run_near_duplicate_groups
+from shiftlens.sources.tables import table_path
 from shiftlens.workspace import materialize_as_table
 from tests.llm.corpus import assert_columns_untouched, documents, edited, prose
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, assert_same_table, tuples_of
 
 
 def shingles(text: str | None, n: int = 5) -> frozenset:
@@ -96,6 +99,13 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
     assert_same_rows(groups, all_groups(texts))
 
 
+def test_groups_of_the_sample_documents_equal_their_statement(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
+        expected = database.sql(NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
+    assert_same_table(run_near_duplicate_groups(spark, sample_dir).toArrow(), expected)
+
+
 def test_pairs_equal_all_pairs_of_different_texts_under_another_scheme(spark, texts):
     firsts = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     expected = all_links({doc_id: text for text, doc_id in firsts.items()}, 3, 80)
