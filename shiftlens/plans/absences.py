@@ -65,9 +65,8 @@ def absence_by_contract(shifts: DataFrame, sellers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shifts"), F.count_if(staffing.is_absent()).alias("absent"))
     )
     versions = keep_latest(sellers.dropna(subset="seller_code"), moment, ["row_id"])
-    known = as_of_join(
-        planned, versions.select(*moment, *details), *moment, period=F.to_date("received_at")
-    )
+    hour = 24 * F.unix_date(F.to_date("received_at")) + F.hour("received_at")
+    known = as_of_join(planned, versions.select(*moment, *details), *moment, period=hour)
     return known.groupBy(
         F.col("version").isNotNull().alias("is_listed"), *(f"version.{name}" for name in details)
     ).agg(
