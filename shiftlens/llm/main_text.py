@@ -92,41 +92,48 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _content_roots(nodes: list[Node]) -> list[Node]:
-    """The subtrees that hold the content, given all nodes in page order."""
+    """The subtrees that hold the content, given all nodes in page order.
+
+    The walk from the body enters only nodes that reach the threshold, and takes from each the
+    subtree with the largest density sum.
+    """
     body, weights = nodes[0], {nodes[0]: 1}
     for node in nodes[1:]:
         weights[node] = max(weights[node.parent], _declared_weight(node))
-    heart = max(nodes, key=lambda node: weights[node] * node.density_sum)
-    path = heart.path()
-    if article := next(filter(_is_article, path), None):
-        return [article]
+
+    def weighted_sum(node: Node) -> float:
+        return weights[node] * node.density_sum
 
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
-        if densest[node].density_sum > densest[node.parent].density_sum:
-            densest[node.parent] = densest[node]
-    threshold = min(node.density for node in path)
+        densest[node.parent] = max(densest[node.parent], densest[node], key=weighted_sum)
+    heart = densest[body]
+    threshold = min(node.density for node in heart.path())
     least_sum = _MIN_SUM_SHARE * heart.density_sum
-    further = (densest[node] for node in body.walk(lambda node: node.density >= threshold)[1:])
-    roots = {n for n in further if n.density_sum >= least_sum and weights[n] >= weights[heart]}
-    # A paragraph that line breaks cut into many runs is still only one of its container's.
-    return _outermost(body, roots | _with_kin(heart.parent if heart.tag == "p" else heart))
+    taken = (densest[node] for node in body.walk(lambda node: node.density >= threshold))
+    roots = {n for n in taken if n.density_sum >= least_sum and weights[n] >= weights[heart]}
+    return _outermost(body, roots | _kin(heart))
 
 
 def _declared_weight(node: Node) -> int:
-    """How many times the text below a node counts in the choice of the heart, given its markup."""
+    """How many times the density sums at and below a node count, given what its markup says."""
     if _is_article(node):
-        return 8
+        return 12 if _holds_title(node) else 6
     if _holds_title(node):
         return 4
     return 2 if _is_main(node) or _is_named_content(node) else 1
 
 
-def _with_kin(heart: Node) -> set[Node]:
-    """The heart, further sections of its kind, and the title and prose that stand beside it.
+def _kin(heart: Node) -> set[Node]:
+    """What belongs to the heart's article even if it is too short to be dense.
 
-    These can be too short to be dense, yet belong to the same article.
+    That is the `article` element around it, or else further sections of its kind and the title and
+    prose that stand beside it.
     """
+    if article := next(filter(_is_article, heart.path()), None):
+        return {article}
+    # A paragraph that line breaks cut into many runs is still only one of its container's.
+    heart = heart.parent if heart.tag == "p" else heart
     if not heart.parent:
         return {heart}
     kind = heart.tag, heart.attributes.get("class")

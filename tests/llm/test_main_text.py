@@ -6,6 +6,7 @@ import html
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from shiftlens.llm.dom import parse_html
 from shiftlens.llm.main_text import composite_density, extract_main_text, main_text
 from shiftlens.llm.queries import read_corpus_table, run_main_texts
+from shiftlens.sources.tables import table_path
 from tests.llm.corpus import pages, prose
 from tests.support.compare import assert_same_rows
 
@@ -34,6 +36,7 @@ LAYOUTS = {
     "wrapped": f"<form><div class=has-sidebar><div>{STORY}</div><nav>{LINKS}</nav></div></form>",
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By us</p></header>')}",
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "replies as articles": f"<article>{STORY}</article><article><p>{BLOCKS[0]}<p>Yes.</article>",
     "unmarked replies": f"<div>{STORY}</div><div>{CHATTER}</div>{LINKS}",
     "sections": "<div>" + STORY.replace("<p>", "<section><p>").replace("</p>", "</p></section>"),
     "named": f"<div class='post comments-open'>{STORY}</div><div class=comment>{CHATTER}</div>",
@@ -101,3 +104,11 @@ def test_sample_pages_give_exactly_their_article(spark, sample_dir):
 
     rows = read_corpus_table(spark, sample_dir, "pages").collect()
     assert_same_rows(run_main_texts(spark, sample_dir), map(article, rows))
+
+
+def test_density_alone_finds_the_sample_articles(sample_dir):
+    originals = pq.read_table(table_path(sample_dir, "pages"))["html"].to_pylist()
+    telling = r'\b(article|nav|footer|h1|div class="ad")>'
+    pairs = [(main_text(page), main_text(re.sub(telling, "div>", page))) for page in originals]
+    assert all(article in found for article, found in pairs)
+    assert sum(article == found for article, found in pairs) >= 0.9 * len(pairs)
