@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.llm.texts import in_portions, text_key, whole_text
-from shiftlens.llm.words import dense_codes, offsets_of, scramble, split_words
+from shiftlens.llm.words import offsets_of, scramble, split_words
 
 # The different texts are hashed into lots of this size, and a task holds one lot at a time.
 _LOT_BYTES = 8 * 2**20
@@ -40,6 +40,9 @@ _SPARE_PARTS = 12
 # The count that stands for a signature of empty cells, which is too common to be worth counting.
 _COUNTLESS = 2**31 - 1
 
+# These low bits of the shared signatures rule out most texts before any count is looked up.
+_SIEVE_MASK = 2**21 - 1
+
 # The signatures of one lot that fall into one bucket travel as one row, 32 bits of each.
 _TALLY = pa.schema(
     {
@@ -181,13 +184,20 @@ def rarest_shared(band: BandSignatures, counts: np.ndarray) -> np.ndarray:
     One difference spoils all of a part's signatures but one, and it takes two to spoil them all.
     """
     private = counts == 1
-    if private.any(axis=1).sum() + private.all(axis=1).sum() > band.max_distance:
+    if _stands_alone(band, private):
         return np.empty(0, np.uint64)
     places = np.lexsort((band.values.ravel(), counts.ravel())).argsort().reshape(counts.shape)
     costing_a_difference = np.sort(np.concatenate([places.min(axis=1), places.max(axis=1)]))
     return band.values[(places <= costing_a_difference[band.max_distance]) & ~private]
 
 
+def _stands_alone(band: BandSignatures, private: np.ndarray) -> bool:
+    """Whether spoiling the signatures that no other text has would take too many differences."""
+    per_part = private @ np.ones(private.shape[1], np.uint8)
+    touched, whole = np.count_nonzero(per_part), np.count_nonzero(per_part == private.shape[1])
+    return touched + whole > band.max_distance
+
+
 def _counters(signatures: np.ndarray, buckets: int) -> np.ndarray:
     """Shorten signatures to a bucket and a 32-bit tag.
 
@@ -221,11 +231,14 @@ def _tally_lot(lot: pa.Table, scheme: PartEnum, buckets: int) -> pa.Table:
 def _shared_totals(bucket: pa.Table) -> pa.Table:
     """Answer each lot's tally with the corpus-wide counts, where those exceed one."""
     tags, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "counts"))
-    codes = dense_codes(tags)
-    totals = np.minimum(np.bincount(codes, counts), _COUNTLESS).astype(np.int32)[codes]
-    shared = totals > 1
+    # Most tags occur once, and a sort finds the others faster than a hash table of all would.
+    ordered = np.sort(tags)
+    repeated = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], tags[counts > 1]])
+    matches = pc.index_in(tags, pa.array(repeated))
+    shared, codes = matches.is_valid().to_numpy(False), matches.drop_null().to_numpy()
+    totals = np.minimum(np.bincount(codes, counts[shared]), _COUNTLESS).astype(np.int32)[codes]
     offsets = offsets_of(shared)[offsets_of(pc.list_value_length(bucket["tags"]).to_numpy())]
-    lists = (pa.ListArray.from_arrays(offsets, values[shared]) for values in (tags, totals))
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (tags[shared], totals))
     answers = pa.table([bucket["lot"], bucket["bucket"], *lists], schema=_TALLY)
     return answers.filter(np.diff(offsets) > 0)
 
@@ -237,6 +250,8 @@ def _sign_lot(lot: pa.Table, shared: pa.Table, scheme: PartEnum, buckets: int) -
     # A last entry above all counters keeps every search within the arrays.
     known = np.append(homes << 32 | tags.view(np.uint32), buckets << 32)
     totals = np.append(totals, 1)
+    may_be_shared = np.zeros(_SIEVE_MASK + 1, bool)
+    may_be_shared[tags & _SIEVE_MASK] = True
 
     def counts_of(band: BandSignatures) -> np.ndarray:
         counters = _counters(band.values, buckets)
@@ -247,7 +262,11 @@ def _sign_lot(lot: pa.Table, shared: pa.Table, scheme: PartEnum, buckets: int) -
     first_number = lot["lot"][0].as_py() << 24
     rows = []
     for number, shingles in enumerate(scheme.shingle_sets(lot["text"]), first_number):
-        counted = [(band, counts_of(band)) for band in scheme.signatures(shingles)]
+        counted = [
+            (band, counts_of(band))
+            for band in scheme.signatures(shingles)
+            if not _stands_alone(band, band.filled & ~may_be_shared[band.values & _SIEVE_MASK])
+        ]
         kept = [rarest_shared(band, counts) for band, counts in counted]
         if any(map(len, kept)):
             band, counts = counted[0]
