@@ -20,7 +20,8 @@ def answers(request, spark, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
     own_tests = (test for test in request.session.items if test.module is request.module)
-    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    users = (test for test in own_tests if request.fixturename in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in users)
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(answer, name) for name in selected}
     pool.shutdown(cancel_futures=True)
