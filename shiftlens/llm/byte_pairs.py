@@ -67,7 +67,7 @@ _WHOLE_WORDS_SQL = "SELECT word, token FROM new_words JOIN vocabulary USING (byt
 # The query takes a step for each merge of its longest word, which is quadratic in that length.
 LONGEST_SQL_WORD = 256
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORD_BYTES_AT_ONCE = 2**18
 _TOKENS_AT_ONCE = 2**17
@@ -167,6 +167,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
+        pa.default_memory_pool().release_unused()
         words = [pa.array(self._split(text), pa.string()) for text in texts.to_pylist()]
         coded = pa.concat_arrays(words).dictionary_encode()
         by_word = self._tokens_of(coded.dictionary).take(coded.indices)

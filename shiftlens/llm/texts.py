@@ -56,7 +56,9 @@ def map_batches(
 
     @F.arrow_udf(from_arrow_type(result))
     def streamed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batches)
+        yield from function(batches)
+        # Workers outlive their tasks, and an idle one should not sit on the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return streamed.asNondeterministic()(value)
 
