@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shiftlens.llm.texts import in_portions, text_key, whole_text
+from shiftlens.llm.texts import in_portions, limit_arrow_batches, text_key, whole_text
 from shiftlens.llm.words import offsets_of, scramble, split_words
 
 # The different texts are hashed into lots of this size, and a task holds one lot at a time.
@@ -152,6 +152,7 @@ def signed_sets(docs: DataFrame, text_column: str, scheme: PartEnum) -> DataFram
     for all others both are null. The more common a text's signatures are, the lower its number,
     so the lowest in a group of edited copies is the one closest to their original.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(whole_text(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

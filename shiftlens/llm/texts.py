@@ -8,13 +8,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # The work arrays for this much text stay within some tens of megabytes.
 PORTION_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * PORTION_BYTES
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,6 +48,16 @@ def in_portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iter
             yield texts[portion].cast(pa.string())
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, some until a later garbage collection.
+    At Spark's default size those add up to hundreds of megabytes on each executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], value: Column, result: pa.DataType
 ) -> Column:
@@ -60,6 +73,7 @@ def map_batches(
         # Workers outlive their tasks, and an idle one should not sit on the executor's memory.
         pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(SparkSession.active())
     return streamed.asNondeterministic()(value)
 
 
