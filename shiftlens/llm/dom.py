@@ -63,13 +63,17 @@ class Node:
 
 
 def parse_html(html: str) -> Node:
-    """The page's body. Scripts, styles, controls and hidden elements leave no trace in it."""
+    """The page's body, with the page's `title` as an attribute.
+
+    Scripts, styles, controls and hidden elements leave no trace in it.
+    """
     builder = _TreeBuilder()
     # The standard parser may raise an error for a marked section, which browsers take for a
     # comment, and for a character number with thousands of digits.
     builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! [")))
     builder.close()
     builder.end_run()
+    builder.body.attributes["title"] = " ".join("".join(builder.title).split())
     recount(builder.body)
     return builder.body
 
@@ -92,6 +96,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.body = self._block = Node("body", {}, None)
+        self.title: list[str] = []
         self._open: list[tuple[str, bool]] = []  # each open tag, and whether it made a node
         self._open_counts: Counter[str] = Counter()
         self._hidden_from: int | None = None  # the depth of the outermost element that is not shown
@@ -139,6 +144,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             if self._open_counts["a"]:
                 self._link_chars += len(data.strip())
+        elif self._open[self._hidden_from][0] == "title":
+            self.title.append(data)
 
     def end_run(self) -> None:
         """Make a leaf of the text since the last block boundary, if there is any."""

@@ -4,46 +4,41 @@ Every node gets a density: its characters per tag, weighed down by its links. Th
 children's densities add up to the most is the heart of the page, and the lowest density on the
 path from there to the body is the threshold that further content must reach.
 
-Density cannot tell an article from prose in a notice or a reader's comment, so whatever the markup
-itself declares as such is taken out first.
+Density cannot tell an article from prose in a notice or a reader's comment, so whatever markup
+or shape give away as such is taken out first; see `page_parts`.
 """
 
 from __future__ import annotations
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.llm.dom import Node, parse_html, recount
-from shiftlens.llm.texts import map_texts
-
-# The tags, ARIA roles, and words in class names and ids by which pages mark what surrounds them.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored "
-    "subscribe widget".split()
+from shiftlens.llm.page_parts import (
+    HEADINGS,
+    has_prose,
+    holds_title,
+    is_article,
+    is_declared_content,
+    is_menu,
+    is_thread,
+    mark_headline,
+    remove_closing_thread,
+    remove_furniture,
+    story_under,
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from shiftlens.llm.texts import map_texts
 
-# The class names and ids by which pages mark their content, and the tags of an article's prose.
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-_PROSE_TAGS = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 header ol p pre section ul".split())
+# The tags of an article's prose, and those that belong to it too where its box is known.
+_PROSE_TAGS = HEADINGS | frozenset("blockquote dl header ol p pre section ul".split())
+_STORY_TAGS = _PROSE_TAGS | {"figure", "table"}
 
 # Further content must also have this share of the heart's density sum, which fine print lacks.
 _MIN_SUM_SHARE = 1 / 3
 
-# An element with several links that make up more than this share of its text is a menu.
-_MENU_LINK_SHARE = 0.7
-
 _EXTRACTED = pa.schema({"text": pa.string()})
 
 
@@ -70,13 +65,20 @@ def main_text(html: str) -> str:
     """The blocks of the page's content, each on one line with single spaces, in page order."""
     body = parse_html(html)
     link_share = body.link_chars / max(body.chars, 1)
-    _remove_furniture(body)
+    headline = mark_headline(body)
+    remove_furniture(body, headline)
+    story = story_under(headline)
+    if story and remove_closing_thread(story):
+        recount(body)
     nodes = body.walk()
     for node in nodes:
         node.density = composite_density(node, link_share)
         if node.parent:
             node.parent.density_sum += node.density
-    content = {node for root in _content_roots(nodes) for node in root.walk(_is_no_menu)}
+    content = set()
+    for root in _content_roots(nodes, story):
+        remove_closing_thread(root)
+        content.update(root.walk(lambda node: not is_menu(node)))
     return "\n".join(node.text for node in nodes if node.text and node in content)
 
 
@@ -91,7 +93,7 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return chars / node.tags * math.log(scarcity, base)
 
 
-def _content_roots(nodes: list[Node]) -> list[Node]:
+def _content_roots(nodes: list[Node], story: Node | None) -> list[Node]:
     """The subtrees that hold the content, given all nodes in page order.
 
     The walk from the body enters only nodes that reach the threshold, and takes from each the
@@ -112,25 +114,25 @@ def _content_roots(nodes: list[Node]) -> list[Node]:
     least_sum = _MIN_SUM_SHARE * heart.density_sum
     taken = (densest[node] for node in body.walk(lambda node: node.density >= threshold))
     roots = {n for n in taken if n.density_sum >= least_sum and weights[n] >= weights[heart]}
-    return _outermost(body, roots | _kin(heart))
+    return _outermost(body, roots | _kin(heart, story))
 
 
 def _declared_weight(node: Node) -> int:
     """How many times the density sums at and below a node count, given what its markup says."""
-    if _is_article(node):
-        return 12 if _holds_title(node) else 6
-    if _holds_title(node):
+    if is_article(node):
+        return 12 if holds_title(node) else 6
+    if holds_title(node):
         return 4
-    return 2 if _is_main(node) or _is_named_content(node) else 1
+    return 2 if is_declared_content(node) else 1
 
 
-def _kin(heart: Node) -> set[Node]:
+def _kin(heart: Node, story: Node | None) -> set[Node]:
     """What belongs to the heart's article even if it is too short to be dense.
 
-    That is the `article` element around it, or else further sections of its kind and the title and
-    prose that stand beside it.
+    That is the `article` element around it. Without one it is further sections of its kind, and the
+    title and prose that stand beside it or in the box that the headline opens.
     """
-    if article := next(filter(_is_article, heart.path()), None):
+    if article := next(filter(is_article, heart.path()), None):
         return {article}
     # A paragraph that line breaks cut into many runs is still only one of its container's.
     heart = heart.parent if heart.tag == "p" else heart
@@ -138,79 +140,31 @@ def _kin(heart: Node) -> set[Node]:
         return {heart}
     kind = heart.tag, heart.attributes.get("class")
     is_telling = heart.tag == "section" or kind[1]
-    tags = _PROSE_TAGS if _holds_title(heart.parent) else ()
-    return {heart} | {
+    tags = _PROSE_TAGS if holds_title(heart.parent) else ()
+    beside = [
         node
         for node in heart.parent.children
         if node.tag in tags or (is_telling and (node.tag, node.attributes.get("class")) == kind)
-    }
+    ]
+    beside += _prose_up_to(story, heart)
+    return {heart} | {node for node in beside if not (is_menu(node) or is_thread(node))}
+
+
+def _prose_up_to(story: Node | None, heart: Node) -> list[Node]:
+    """The prose beside the way from the heart up to the story's box, if it lies in that."""
+    path = heart.path()
+    on_path = set(path)
+    if story not in on_path:
+        return []
+    return [
+        node
+        for box in path[1 : path.index(story) + 1]
+        for node in box.children
+        if node not in on_path and (node.tag in _STORY_TAGS or has_prose(node))
+    ]
 
 
 def _outermost(body: Node, chosen: set[Node]) -> list[Node]:
     if body in chosen:
         return [body]
     return [node for node in body.walk(lambda node: node.parent not in chosen) if node in chosen]
-
-
-def _remove_furniture(body: Node) -> None:
-    """Some pages wrap everything in a form or a misleading class, and such a wrapper is spared."""
-    around_main, around_title = set(), set()
-    for node in reversed(body.walk()):
-        if node in around_main or _is_main(node):
-            around_main.update((node, node.parent))
-        if node in around_title or node.tag == "h1":
-            around_title.update((node, node.parent))
-
-    def stays(node: Node) -> bool:
-        if not _is_furniture(node) or node in around_main:
-            return True
-        if node not in around_title:
-            return False
-        may_wrap = node.tag == "form" or node.tag not in _FURNITURE_TAGS
-        if node.tag == "h1" or _is_article(node) or (may_wrap and 2 * node.chars > body.chars):
-            return True
-        # Of an article's own header, only the title is content.
-        node.children = [child for child in node.children if child in around_title]
-        return _is_article(node.parent) or _is_main(node.parent) or _is_named_content(node.parent)
-
-    waiting = [body]
-    while waiting:
-        node = waiting.pop()
-        node.children = list(filter(stays, node.children))
-        waiting += node.children
-    recount(body)
-
-
-def _is_furniture(node: Node) -> bool:
-    if node.tag in _FURNITURE_TAGS:
-        return True
-    if not node.attributes or _is_named_content(node):
-        return False
-    words = map(str.lower, _NAME_WORD.findall(_names(node)))
-    return node.attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
-
-
-def _is_named_content(node: Node) -> bool:
-    return bool(node.attributes) and not _CONTENT_NAMES.isdisjoint(_names(node).split())
-
-
-def _names(node: Node) -> str:
-    return f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
-
-
-def _holds_title(node: Node) -> bool:
-    """Of headers, only those with a title are left by now."""
-    return any(child.tag in ("h1", "header") for child in node.children)
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("role") == "article"
-
-
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.attributes.get("role") == "main"
-
-
-def _is_no_menu(node: Node) -> bool:
-    is_prose = bool(node.text) or node.tag == "p"
-    return is_prose or node.link_tags < 2 or node.link_chars <= _MENU_LINK_SHARE * node.chars

@@ -50,6 +50,44 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}") == "\n".join(["Title", *BLOCKS])
 
 
+HEADLINE = "Rain on the coast"
+PARAGRAPHS = STORY.removeprefix("<h1>Title</h1>")
+THREAD = "<div>" + f"<div><a href=/u>ann</a> at 10:30<p>{BLOCKS[0]}</p></div>" * 6 + "</div>"
+
+# Layouts that no tag or name explains. Only the page's title says where the story begins.
+TITLED_LAYOUTS = {
+    "lower heading": f"<div><h2>{HEADLINE}</h2>{PARAGRAPHS}</div><div>{CHATTER}</div>",
+    "boxed heading": f"<div><div><h1>{HEADLINE}</h1></div>{PARAGRAPHS}</div><div>{CHATTER}</div>",
+    "named header": f"<div><div class=top-header><h1>{HEADLINE}</h1>By us</div>{PARAGRAPHS}</div>",
+    "uneven parts": (
+        f"<div><h1>{HEADLINE}</h1><div class=a><p>{BLOCKS[0]}</div>{LINKS}"
+        f"<div class=b><blockquote><p>{BLOCKS[1]}<p>{BLOCKS[2]}</blockquote></div>"
+        f"<table><tr><td>{BLOCKS[3]}</table></div>"
+    ),
+    "advert": f"<div><h1>{HEADLINE}</h1><div><a href=/buy>Buy it now.</a></div>{PARAGRAPHS}</div>",
+    "comments inside": f"<div><h1>{HEADLINE}</h1>{PARAGRAPHS}{THREAD}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", TITLED_LAYOUTS)
+def test_the_page_title_leads_to_the_whole_story_and_no_further(layout):
+    page = f"<title>{HEADLINE} | Herald</title>{LINKS}{TITLED_LAYOUTS[layout]}"
+    assert main_text(page) == "\n".join([HEADLINE, *BLOCKS])
+
+
+@pytest.mark.parametrize("title", ["The Evening Herald", "Title | The Evening Herald"])
+def test_the_name_of_the_site_is_no_headline(title):
+    top = f"<title>{title}</title><div><header><h1>The Evening Herald</h1></header>"
+    page = f"{top}<div>{STORY}</div><div>{BLOCKS[0][:100]}</div></div>"
+    assert main_text(page) == "\n".join(["Title", *BLOCKS])
+
+
+def test_items_under_linked_headings_are_no_comments():
+    items = "".join(f"<div><h2><a href=/>Item</a></h2><p>{block}</div>" for block in BLOCKS[1:3])
+    found = main_text(f"<div><h1>Title</h1><p>{BLOCKS[0]}</p><div>{items}</div></div>")
+    assert found.split("\n") == ["Title", BLOCKS[0], "Item", BLOCKS[1], "Item", BLOCKS[2]]
+
+
 def test_content_in_two_places_passes_the_threshold():
     first, second = (f"<div><p>{a}<p>{b}</div>" for a, b in (BLOCKS[:2], BLOCKS[2:]))
     assert main_text(f"{LINKS}{first}{LINKS}{second}<div>Fine print</div>") == "\n".join(BLOCKS)
