@@ -1,8 +1,7 @@
 """Byte-level BPE: each task encodes and decodes its partition with queries in its own DuckDB.
 
 A text is split into words, and only words that the task has not met yet are merged. The ids are
-those of the tiktoken library for the same ranks and pattern, without special tokens. Letters that
-are newer than that library's Unicode tables may be split into words differently.
+those of the tiktoken library for the same ranks and pattern, without special tokens.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import base64
 import heapq
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -26,6 +24,21 @@ from shiftlens.llm.words import offsets_of, places_in_runs
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. The `regex` module knows them, while to tiktoken
+# 0.14 they are unassigned, as U+FFFF is to both.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # One row per token of a word, covering the bytes from `start` to `stop` and knowing the token
 # before it. A step finds each word's leftmost pair of the lowest rank, lets the pair's left token
 # grow over the right one, and drops that. A token's rank is its id. A word without any pair left
@@ -149,7 +162,7 @@ class Codec:
     """One task's in-memory database, and the tokens of the words that it has met."""
 
     def __init__(self, vocabulary: pa.Table, merges: pa.Table, pattern: str):
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._pattern = regex.compile(pattern)
         self._merges = merges
         self._merged: dict[tuple[int, int], int] = {}
         single_bytes = pc.index_in([bytes([byte]) for byte in range(256)], vocabulary["bytes"])
@@ -168,7 +181,8 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pa.default_memory_pool().release_unused()
-        words = [pa.array(self._split(text), pa.string()) for text in texts.to_pylist()]
+        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS)
+        words = list(map(self._split, texts.to_pylist(), has_newer.to_pylist()))
         coded = pa.concat_arrays(words).dictionary_encode()
         by_word = self._tokens_of(coded.dictionary).take(coded.indices)
         text_offsets = by_word.offsets.take(offsets_of(list(map(len, words))))
@@ -188,6 +202,12 @@ class Codec:
                 texts[text] += part
         return pa.array(texts, pa.binary())
 
+    def _split(self, text: str, has_newer_characters: bool) -> pa.Array:
+        if not has_newer_characters:
+            return pa.array(self._pattern.findall(text, concurrent=False), pa.string())
+        matches = self._pattern.finditer(regex.sub(_NEWER_CHARACTERS, "\uffff", text))
+        return pa.array([text[match.start() : match.end()] for match in matches], pa.string())
+
     def _forget_words(self) -> None:
         self._words, self._tokens = pa.array([], pa.string()), pa.array([], _IDS)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,9 +27,7 @@ from shiftlens.llm.queries import (
 from tests.llm.corpus import documents, prose, word
 from tests.support.compare import assert_same_rows
 
-# Unassigned code points are left out, since each Unicode version may class them anew.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-TEXTS = st.text(ASSIGNED) | st.text("as't1 \n\t\x1c\x85\xa0\0.é字")
+TEXTS = st.text() | st.text("as't1 \n\t\x1c\x85\xa0\0.é字")
 
 
 def library_encoder(ranks: dict[bytes, int]):
@@ -64,6 +64,17 @@ def test_any_text_is_encoded_as_the_library_does(codec, expected, texts):
     assert_round_trip(codec, expected, texts)
 
 
+def test_every_letter_digit_and_space_is_classed_as_the_library_does():
+    # Here a letter, digit or tab merges with any next byte, so each word boundary shows in the ids.
+    pieces = [first + bytes([byte]) for first in (b"", b"a", b"1", b"\t") for byte in range(256)]
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    classed = regex.findall(r"[\p{L}\p{N}\s]", everything)
+    texts = [f"a{character}.1{character}.\t{character}" for character in classed]
+    with Codec(*rank_tables(ranks), SPLIT_PATTERN) as codec:
+        assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
+
+
 def test_long_words_are_encoded_alike_on_both_sides_of_the_query_limit(codec, expected):
     rng = random.Random(1)
     letters = "".join(word(rng) for _ in range(4000))
