@@ -9,7 +9,8 @@ join the same hub need no comparison with each other, however many they are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ _WORTHWHILE_SHARE = 0.2
 
 _CROWD = ["hub", "joined"]
 _LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
+_LINK_COUNTS = pa.schema({"node": pa.int64(), "links": pa.int64()})
 
 
 def near_duplicate_groups(
@@ -112,6 +114,39 @@ def similar_pairs(
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
 
+def link_counts(
+    docs: DataFrame,
+    scheme: PartEnum = PartEnum(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Give each row its id and `n_links`: the number of other rows that it is similar to.
+
+    Exact copies are compared once and count as often as they occur. Tasks add up their links, so no
+    pair is shuffled or stored, but as in `similar_pairs` all candidates are compared. A text that
+    is null or has no words has no links. Repeated rows and null ids each get their own row, no rows
+    give none, and other columns are ignored.
+    """
+    rows = _keyed_ids(docs, id_column, text_column)
+    copies = materialize_as_table(rows.groupBy("key").agg(F.count("*").alias("copies")))
+    sets = _sets(docs, text_column, scheme)
+    texts = sets.join(copies, "key")
+    placed = _hubs(sets).withColumn("joined", F.lit(False))
+    tiles = _tiles(texts, placed, block_shingles, carry=["copies"])
+    to_others = _map_tiles(tiles, partial(_tile_link_counts, scheme=scheme), _LINK_COUNTS)
+    totals = to_others.groupBy("node").agg(F.sum("links").alias("links"))
+    to_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+    counts = materialize_as_table(
+        texts.join(totals, "node", "left").select(
+            "key", (to_copies + F.zeroifnull("links")).alias("n_links")
+        )
+    )
+    counted = lookup(rows, counts, ["key"], spread_by=["id"], table_fits=False)
+    return counted.select(F.col("id").alias(id_column), "n_links")
+
+
 def gather_at_hubs(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
     """Give each `node` of `signed_sets` that shares a signature a `hub`, and say if it `joined`.
 
@@ -140,8 +175,8 @@ def _sets(docs: DataFrame, text_column: str, scheme: PartEnum) -> DataFrame:
         return materialize_as_table(signed_sets(docs, text_column, scheme))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    return sets.where(F.col("shingles").isNotNull()).select("node", "shingles", "signatures")
+def _candidates(sets: DataFrame, *columns: str) -> DataFrame:
+    return sets.where(F.col("shingles").isNotNull()).select("node", "shingles", *columns)
 
 
 def _groups_of_texts(
@@ -180,7 +215,7 @@ def _hubs(sets: DataFrame) -> DataFrame:
 
 def _join_hubs(sets: DataFrame, hubs: DataFrame, scheme: PartEnum) -> DataFrame:
     """Add `joined`: whether the node is similar to its hub."""
-    shingles = _candidates(sets).drop("signatures")
+    shingles = _candidates(sets)
     both = lookup(
         hubs.join(shingles, "node"),
         shingles.toDF("hub", "hub_shingles"),
@@ -200,9 +235,21 @@ def _compare_blocks(
 
     Without `every_link`, a pair of blocks gives only as many links as connect what is similar.
     """
-    members = materialize_as_table(_candidates(sets).join(_blocks(placed, block_shingles), "node"))
+    compare = partial(_tile_links, scheme=scheme, every_link=every_link)
+    return _map_tiles(_tiles(sets, placed, block_shingles), compare, _LINKS)
+
+
+def _tiles(
+    sets: DataFrame, placed: DataFrame, block_shingles: int, carry: Sequence[str] = ()
+) -> DataFrame:
+    """A row for each pair of blocks to compare: its `members`, the first `left_count` of one block.
+
+    A member has its node, group, shingles and signatures, and the columns of `sets` to `carry`.
+    """
+    candidates = _candidates(sets, "signatures", *carry)
+    members = materialize_as_table(candidates.join(_blocks(placed, block_shingles), "node"))
     packed = members.groupBy("block").agg(
-        F.collect_list(F.struct("node", "group", "shingles", "signatures"))
+        F.collect_list(F.struct("group", *candidates.columns))
     )
     tiles = (
         _block_pairs(members)
@@ -211,18 +258,24 @@ def _compare_blocks(
     )
     is_one_block = F.col("left") == F.col("right")
     both = F.concat("left_members", "right_members")
-    tiles = tiles.select(
+    return tiles.select(
         F.when(is_one_block, F.col("left_members")).otherwise(both).alias("members"),
         F.size("left_members").alias("left_count"),
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _map_tiles(
+    tiles: DataFrame, function: Callable[[pa.StructArray, int], Iterator[tuple]], fields: pa.Schema
+) -> DataFrame:
+    """`function` takes a tile's members and left count, and yields columns of `fields`."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile, left_count in zip(batch["members"], batch["left_count"].to_pylist()):
-                if links := list(_tile_links(tile.values, left_count, scheme, every_link)):
-                    yield pa.record_batch(list(map(np.concatenate, zip(*links))), schema=_LINKS)
+                if found := list(function(tile.values, left_count)):
+                    yield pa.record_batch(list(map(np.concatenate, zip(*found))), schema=fields)
 
-    return tiles.mapInArrow(compare, from_arrow_schema(_LINKS))
+    return tiles.mapInArrow(apply, from_arrow_schema(fields))
 
 
 def _crowds(placed: DataFrame) -> DataFrame:
@@ -297,6 +350,19 @@ def _tile_links(
         yield np.full(len(found), nodes[one]), nodes[others[found]], jaccard[found]
 
 
+def _tile_link_counts(
+    members: pa.StructArray, left_count: int, scheme: PartEnum
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tile's linked nodes, each with the number of rows that its partners stand for."""
+    nodes, firsts = np.unique(members.field("node").to_numpy(), return_index=True)
+    copies, links = members.field("copies").to_numpy()[firsts], np.zeros(len(nodes), np.int64)
+    for sources, targets, _ in _tile_links(members, left_count, scheme, every_link=True):
+        one, others = nodes.searchsorted(sources[0]), nodes.searchsorted(targets)
+        links[one] += copies[others].sum()
+        links[others] += copies[one]
+    yield nodes[links > 0], links[links > 0]
+
+
 class _Sets:
     """Non-empty sets of hashes, arranged so that one can be intersected with many at once."""
 

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from shiftlens.llm.jaccard_join import (
     drop_near_duplicates,
     gather_at_hubs,
+    link_counts,
     near_duplicate_groups,
     similar_pairs,
 )
@@ -113,6 +114,14 @@ def test_pairs_equal_all_pairs_of_different_texts_under_another_scheme(spark, te
     assert tuples_of(similar_pairs(docs, PartEnum(3, 80, 4), block_shingles=5000)) == expected
 
 
+def test_link_counts_equal_those_of_all_pairs_even_for_null_and_repeated_ids(spark, texts):
+    ends = Counter(end for one, other, _ in all_links(texts) for end in (one, other))
+    shown = {doc_id: doc_id % 100 or None for doc_id in texts}
+    docs = documents(spark, ((shown[doc_id], text) for doc_id, text in texts.items()))
+    counted = Counter(map(tuple, link_counts(docs, block_shingles=5000).collect()))
+    assert counted == Counter((shown[doc_id], ends[doc_id]) for doc_id in texts)
+
+
 def test_a_shared_passage_makes_no_candidates(spark):
     rng = random.Random(2)
     passage = prose(rng, 60)
@@ -157,3 +166,4 @@ def test_null_and_repeated_ids_link_nothing_and_one_row_of_a_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert link_counts(documents(spark, [])).isEmpty()
