@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.llm.texts import map_batches
+from shiftlens.operators.joins import lookup
 from shiftlens.operators.ordering import running_totals
 from shiftlens.workspace import materialize_as_table
 
@@ -43,29 +44,35 @@ def write_shards(
     The order depends on the ids, texts, `seed` and `bucket_bytes`, but not on how the input is
     partitioned or on the size of the cluster, so a repeated task or run gives the same.
 
-    Null ids and texts are shuffled like any others, and repeated rows each get a slot. With fewer
-    rows than shards some shards stay empty, and no rows give an empty table.
+    Null ids and texts are shuffled like any others. Repeated rows are scattered one by one, so no
+    number of them overfills a bucket. With fewer rows than shards some shards stay empty, and no
+    rows give an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    draw = F.xxhash64(F.lit(seed), id_column, text_column).alias("draw")
     size = F.zeroifnull(F.octet_length(text_column)) + _ROW_BYTES
-    buckets = max((docs.agg(F.sum(size)).first()[0] or 0) // bucket_bytes + 1, _MIN_BUCKETS)
-    draw = F.xxhash64(F.lit(seed), id_column, text_column)
-    scattered = docs.select(
-        F.struct("*").alias("record"), draw.alias("draw"), F.pmod(draw, buckets).alias("bucket")
+    drawn = docs.select(F.struct("*").alias("record"), draw)
+    draws = materialize_as_table(
+        docs.groupBy(draw).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
     )
-
-    counts = materialize_as_table(scattered.groupBy("bucket").agg(F.count("*").alias("rows")))
+    total_bytes, has_repeats = draws.agg(F.sum("bytes"), F.max("rows") > 1).first()
+    if has_repeats:
+        singles, repeats = _draw_repeats_apart(drawn, draws.where("rows > 1").select("draw"))
+        drawn = singles.union(repeats)
+        draws = draws.where("rows = 1").select("draw").union(repeats.select("draw"))
+
+    buckets = max((total_bytes or 0) // bucket_bytes + 1, _MIN_BUCKETS)
+    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
+    counts = materialize_as_table(draws.groupBy(bucket).agg(F.count("*").alias("rows")))
     orders = running_totals(counts, [], ["bucket"], ["rows"]).withColumn("order", _orders(seed))
-    # Rows with the same draw are equal in id and text; their other columns settle their rank.
-    other_columns = F.col("record").withField(text_column, F.lit("")).cast("string")
-    arrival = Window.partitionBy("bucket").orderBy("draw", other_columns)
     position = F.col("rows_before") + F.element_at("order", F.col("rank"))
     total = F.col("rows_total")
     shard = _quotient(position * shards, total)
     slot = position - _quotient(shard * total + shards - 1, F.lit(shards))
     placed = (
-        scattered.withColumn("rank", F.row_number().over(arrival))
+        drawn.select("*", bucket)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("draw")))
         .join(orders.hint("merge"), "bucket")
         .select("record", slot.alias("slot"), shard.cast("int").alias("shard"))
     )
@@ -82,6 +89,27 @@ def fisher_yates(length: int, random: np.random.Generator) -> list[int]:
     return order
 
 
+def _draw_repeats_apart(drawn: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `draw` of their own, and those with a `repeated` one, each drawn anew.
+
+    The rows of one draw are numbered in the order of their content. Only rows that are equal in
+    every column are told apart by where they were read, and those can stand in for each other.
+    """
+    rows = drawn.withColumn("origin", F.spark_partition_id())
+    singles, repeats = (
+        lookup(rows, repeated, ["draw"], how, spread_by=["origin"]).drop("origin")
+        for how in ("anti", "semi")
+    )
+    order = {
+        "content": F.xxhash64(F.col("record").cast("string")),
+        "arrival": F.monotonically_increasing_id(),
+    }
+    repeats = materialize_as_table(repeats.withColumns({**order, "rows": F.lit(1)}))
+    numbered = running_totals(repeats, ["draw"], list(order), ["rows"])
+    redrawn = numbered.select("record", F.xxhash64("draw", "rows_before").alias("draw"))
+    return singles, materialize_as_table(redrawn)
+
+
 def _orders(seed: int) -> Column:
     """The order of a `bucket`'s `rows`, drawn from a generator that is seeded for it alone."""
     result = pa.list_(pa.int32())

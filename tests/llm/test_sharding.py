@@ -48,6 +48,15 @@ def test_the_order_is_mixed_and_depends_on_the_seed_but_not_on_partitioning(spar
     assert np.abs(correlations - np.eye(4)).max() < 0.06
 
 
+def test_equal_rows_are_scattered_over_all_shards_repeatably(spark, tmp_path, no_broadcast):
+    docs = documents(spark, ((n if n % 2 else None, "same") for n in range(4000)))
+    first = ids_in_order(write_shards(docs, str(tmp_path / "a"), 4))
+    assert first == ids_in_order(write_shards(docs.repartition(5), str(tmp_path / "b"), 4))
+    assert Counter(first) == Counter(row.doc_id for row in docs.collect())
+    per_shard = np.equal(first, None).reshape(4, -1).sum(axis=1)
+    assert 430 < per_shard.min() and per_shard.max() < 570
+
+
 def test_no_rows_give_an_empty_table_and_no_folder_is_replaced(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "out"), 4).isEmpty()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
