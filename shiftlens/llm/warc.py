@@ -123,8 +123,8 @@ def write_archives(
     for a revisit, the record that it `refers_to`. `chunks` has `record_id`, `chunk_no` from 0 and
     `chunk`. Chunks that do not add up to their header's length and digest fail the job.
 
-    A file holds about `archive_bytes` before compression, each record as one gzip member. It gets
-    its name only when it is complete, and a repeated task writes the same bytes.
+    A file covers about `archive_bytes` of payloads, stored or revisited, each record as one gzip
+    member. It gets its name only when it is complete, and a repeated task writes the same bytes.
     """
     spark = headers.sparkSession
     if storage.child_names(spark, folder):
@@ -148,8 +148,8 @@ def write_archives(
         file_system.move(unfinished, f"{root}/{name}")
         yield pa.record_batch([[name], [size], [written]], schema=_FILES)
 
-    stored = F.when(F.isnull("refers_to"), F.col("payload_bytes")).otherwise(0) + _ROW_BYTES
-    total = headers.agg(F.sum(stored)).first()[0] or 0
+    # A revisit's chunks are not written, but they too reach its task and are sorted there.
+    total = headers.agg(F.sum(F.col("payload_bytes") + _ROW_BYTES)).first()[0] or 0
     files = max(total // archive_bytes + 1, spark.sparkContext.defaultParallelism)
     source_id = F.col("source_id").cast("string").alias("source_id")
     header = F.struct(source_id, "target_uri", "payload_bytes", "sha1", "refers_to")

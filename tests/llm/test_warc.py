@@ -11,6 +11,7 @@ from itertools import groupby
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shiftlens.llm.queries import read_corpus_table, run_archived_pages
 from shiftlens.llm.warc import archive_pages, index_records, read_chunks, write_archives
@@ -27,6 +28,11 @@ FOREIGN_ARCHIVE = (
     b"HTTP/1.0 200 OK\r\n\r\n\xff\x00\n\r\n\r\n"
 )
 
+HEADER_COLUMNS = (
+    "record_id string, source_id int, target_uri string, payload_bytes long, sha1 binary, "
+    "refers_to string"
+)
+
 
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -123,9 +129,7 @@ def test_a_damaged_archive_is_named(spark, tmp_path, name, content):
 
 def test_a_missing_chunk_leaves_no_finished_file(spark, tmp_path):
     headers = spark.createDataFrame(
-        [("<urn:a>", 1, None, 4, hashlib.sha1(b"abcd").digest(), None)],
-        "record_id string, source_id int, target_uri string, payload_bytes long, sha1 binary, "
-        "refers_to string",
+        [("<urn:a>", 1, None, 4, hashlib.sha1(b"abcd").digest(), None)], HEADER_COLUMNS
     )
     chunks = spark.createDataFrame([("<urn:a>", 0, b"ab")], ["record_id", "chunk_no", "chunk"])
     with pytest.raises(PythonException, match="do not match"):
@@ -133,6 +137,17 @@ def test_a_missing_chunk_leaves_no_finished_file(spark, tmp_path):
     assert not list(tmp_path.glob("*.warc.gz"))
 
 
+def test_the_payloads_of_many_revisits_are_spread_over_tasks(spark, tmp_path):
+    payload = b"x" * 10_000
+    described = len(payload), hashlib.sha1(payload).digest()
+    rows = [(f"<urn:{n}>", n, None, *described, "<urn:0>" if n else None) for n in range(99)]
+    headers = spark.createDataFrame(rows, HEADER_COLUMNS)
+    chunks = headers.select("record_id", F.lit(0).alias("chunk_no"), F.lit(payload).alias("chunk"))
+    files = write_archives(headers, chunks, str(tmp_path), archive_bytes=10 * len(payload))
+    records = [row.records for row in files.collect()]
+    assert sum(records) == len(rows) and max(records) < 20
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     files = archive_pages(pages(spark, []), str(tmp_path))
     assert index_records(read_chunks(files, str(tmp_path))).isEmpty()
