@@ -21,13 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.llm.texts import in_portions, limit_arrow_batches, text_key, whole_text
-from shiftlens.llm.words import offsets_of, scramble, split_words
+from shiftlens.llm.words import offsets_of, scramble, shingle_sets
 
 # The different texts are hashed into lots of this size, and a task holds one lot at a time.
 _LOT_BYTES = 8 * 2**20
@@ -89,21 +88,9 @@ class PartEnum:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def shingle_sets(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
-        """Each text's different shingle hashes in ascending order, with A to Z in lower case.
-
-        A text of fewer words than a shingle has them all as one; a text without words has none.
-        """
+        """Each text's different shingle hashes in ascending order."""
         for portion in in_portions(texts.chunks):
-            words = split_words(pc.ascii_lower(portion))
-            firsts, hashes = words.ngrams(self.shingle_words)
-            by_text = np.split(hashes, np.searchsorted(firsts, words.offsets[1:-1]))
-            for shingles, own in zip(by_text, np.split(words.hashes, words.offsets[1:-1])):
-                if 0 < len(own) < self.shingle_words:
-                    shingles = np.array([xxhash.xxh3_64_intdigest(own.tobytes())], np.uint64)
-                shingles.sort()
-                is_new = np.ones(len(shingles), bool)
-                is_new[1:] = shingles[1:] != shingles[:-1]
-                yield shingles[is_new]
+            yield from shingle_sets(portion, self.shingle_words)
 
     def signatures(self, shingles: np.ndarray) -> Iterator[BandSignatures]:
         """Sign a set in every band in which it can meet a similar one.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +46,12 @@ class Words(NamedTuple):
             covered[repeated + shift] = True
         return covered
 
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the `chosen` words."""
+        sizes = self.sizes[chosen]
+        data = self.data[self.starts[chosen].repeat(sizes) + places_in_runs(sizes)]
+        return from_bytes(data, offsets_of(sizes))
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split `texts` at ASCII white space."""
@@ -58,6 +66,29 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, sizes, _hash_words(data, starts, sizes), offsets, owners)
 
 
+def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """Each text's different `n`-word shingles as ascending hashes, with A to Z in lower case.
+
+    A text of fewer words than a shingle has them all as one; a text without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    firsts, hashes = words.ngrams(n)
+    by_text = np.split(hashes, np.searchsorted(firsts, words.offsets[1:-1]))
+    for shingles, own in zip(by_text, np.split(words.hashes, words.offsets[1:-1])):
+        if 0 < len(own) < n:
+            shingles = np.array([xxhash.xxh3_64_intdigest(own.tobytes())], np.uint64)
+        shingles.sort()
+        is_new = np.ones(len(shingles), bool)
+        is_new[1:] = shingles[1:] != shingles[:-1]
+        yield shingles[is_new]
+
+
+def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts that lie in `data` between neighbouring `offsets`."""
+    bounds = pa.py_buffer(offsets.astype(np.int32))
+    return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, in which every input bit affects every output bit."""
     values = (values ^ (values >> 30)) * _FIRST_MULTIPLIER
