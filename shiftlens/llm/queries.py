@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from shiftlens.llm.byte_pairs import Tokenizer, load_tokenizer
 from shiftlens.llm.decontamination import find_leaks
 from shiftlens.llm.jaccard_join import near_duplicate_groups
+from shiftlens.llm.lexical_search import search
 from shiftlens.llm.line_rules import judge_quality
 from shiftlens.llm.main_text import extract_main_text
+from shiftlens.llm.minhash import MinHash
+from shiftlens.llm.minhash_dedup import near_duplicate_components
+from shiftlens.llm.periodic_runs import find_runs, longest_run
 from shiftlens.llm.quality_classifier import fit_quality_model, score_quality
 from shiftlens.llm.secret_scan import KNOWN_FORMS, find_secrets
 from shiftlens.llm.sharding import write_shards
@@ -29,8 +33,8 @@ from shiftlens.workspace import output_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# What `run_near_duplicate_groups` returns, as DuckDB finds it by comparing all pairs.
-NEAR_DUPLICATE_GROUPS_SQL = r"""
+# Each document's component of similar shingle sets, as DuckDB finds it by comparing all pairs.
+_SHINGLE_COMPONENTS_SQL = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -39,8 +43,11 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS start FROM split)
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + {words} - 1], ' ') AS shingle
+    FROM (
+        SELECT *, unnest(generate_series(1, greatest(len(words) - {words} + 1, 1))) AS start
+        FROM split
+    )
     WHERE len(words) > 0
 ),
 sized AS (
@@ -50,7 +57,7 @@ links AS (
     SELECT a.doc_id, b.doc_id AS other
     FROM sized AS a JOIN sized AS b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
-    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    HAVING 100 * count(*) >= {percent} * (a.size + b.size - count(*))
 ),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
@@ -61,11 +68,66 @@ SELECT
     doc_id,
     (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
     min(other) AS component_id,
-    count(*) AS group_size
+    {last_column}
 FROM reached
 GROUP BY doc_id
 """
 
+# What `run_near_duplicate_groups` and `run_minhash_components` return.
+NEAR_DUPLICATE_GROUPS_SQL = _SHINGLE_COMPONENTS_SQL.format(
+    words=5, percent=75, last_column="count(*) AS group_size"
+)
+WORD_PAIR_COMPONENTS_SQL = _SHINGLE_COMPONENTS_SQL.format(
+    words=2, percent=80, last_column="doc_id = min(other) AS kept"
+)
+
+# What `run_best_documents` returns, as DuckDB finds it by scoring every document.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+),
+counts AS (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (
+        SELECT doc_id, item_id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+),
+postings AS (
+    SELECT
+        doc_id, term, tf,
+        sum(tf) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT doc_id) OVER () AS n_docs,
+        sum(tf) OVER () AS n_terms
+    FROM counts
+    WHERE doc_id IS NOT NULL
+),
+scores AS (
+    SELECT asked.item_id, p.doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 8 * (10 + 90 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM counts AS asked JOIN postings AS p USING (term)
+    WHERE asked.doc_id IS NULL
+    GROUP BY ALL
+)
+SELECT
+    item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+    doc_id,
+    score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with all the columns that it has."""
@@ -178,6 +240,41 @@ def run_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
 
 
+def run_minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents whose word pairs have a Jaccard index of 0.8 or more, by MinHash."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, MinHash(shingle_words=2, percent=80))
+
+
+def run_best_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item, and list the best."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, items, k)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per `doc_id`: `n_runs`, the longest run, and SHA-256 digests by which to audit the rest.
+
+    `exponent_milli` is that run's length in thousandths of its period. `runs_sha256` is of a line
+    `start,length,period` for each run, and `collapsed_sha256` of the kept words with single spaces.
+    """
+    fields = ("start", "length", "period")
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", *map(run.getField, fields)))
+    spaced = F.trim(F.regexp_replace("collapsed_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return (
+        find_runs(docs)
+        .withColumn("longest", longest_run("runs"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2(spaced, 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per `doc_id`: `n_tokens`, the `token_ids`, and SHA-256 digests by which to audit them.
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.sources.tables import table_path
+
 # Names that the operators use themselves, or that need quoting.
 CLASHING_COLUMNS = (
     "row key id node seed lot score kept verdict spans rule host slot shard bucket record draw "
-    "chunk content label _salt _pieces a.b".split()
+    "chunk content label found runs digest term query rank _salt _pieces a.b".split()
 )
 
 _SYLLABLES = "ba ke di mo lu sa te ri no fu ga pe li zo vu an er in ol um".split()
@@ -45,6 +49,18 @@ def pages(spark: SparkSession, rows) -> DataFrame:
     return with_clashing_columns(frame)
 
 
+def items(spark: SparkSession, rows) -> DataFrame:
+    return with_clashing_columns(spark.createDataFrame(list(rows), "item_id long, text string"))
+
+
+def statement_result(statement: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for a statement on a data folder's corpus tables."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "pages"):
+            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit(f"my {name}").alias(name) for name in CLASHING_COLUMNS))
 
