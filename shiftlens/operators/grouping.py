@@ -1,11 +1,11 @@
-"""Grouped counts and picks. Every one reduces a group within each task before the shuffle."""
+"""Grouped counts and picks. None sends all the rows of a group to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,37 @@ def with_total(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.withColumn(name, df.agg(F.sum(column)).scalar())
 
 
+def with_group_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Put totals of its group on every row, as a window would, however large the group.
+
+    Each total is an aggregate that can merge its own results, such as `F.sum` or `F.min`, and its
+    argument. A group is cut into pieces by a hash of `spread_by`. One row of each piece carries the
+    piece's totals to a meeting of its group, and the result back. That is three shuffles but no
+    join, job or second reading of `df`, so it suits narrow rows. Null keys compare equal.
+    """
+    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = Window.partitionBy(*keys, "_piece")
+    meeting = Window.partitionBy(*keys, "_seat")
+
+    def merged(window: WindowSpec) -> dict[str, Column]:
+        return {name: total(name).over(window) for name, (total, _) in totals.items()}
+
+    carries = F.row_number().over(piece.orderBy("_piece")) == 1
+    own = {name: F.when(carries, total(of).over(piece)) for name, (total, of) in totals.items()}
+    return (
+        df.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(pieces)))
+        .withColumns({**own, "_seat": F.when(~carries, F.col("_piece"))})
+        .withColumns(merged(meeting))
+        .withColumns(merged(piece))
+        .drop("_piece", "_seat")
+    )
+
+
 def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sum each of `columns` into one row."""
     return df.agg(*(sum_or_zero(name).alias(name) for name in columns))

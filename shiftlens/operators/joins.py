@@ -74,18 +74,9 @@ def lookup(
     if table_fits:
         return join_on(rows, F.broadcast(table), on, how, nulls_match=nulls_match)
 
-    hot = F.broadcast(materialize(_hot_keys(rows, on)))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted_rows = (
-        join_on(rows, hot, on, "left", nulls_match=True)
-        .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces))
-        .drop("_pieces")
-    )
-    salted_table = (
-        join_on(table, hot, on, "left", nulls_match=True)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .drop("_pieces")
-    )
+    hot = materialize(hot_keys(rows, on).repartition(1))
+    salted_rows = with_one_salt(rows, hot, on, spread_by)
+    salted_table = with_every_salt(table, hot, on)
     # The hint stops Spark from broadcasting, on a low estimate, what was measured as too large.
     joined = join_on(
         salted_rows, salted_table.hint(strategy), [*on, "_salt"], how, nulls_match=nulls_match
@@ -93,6 +84,35 @@ def lookup(
     return joined.drop("_salt")
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Keys too large for one piece of a partition, with the number of `_pieces` that each needs.
+
+    All rows together make a fixed number of pieces, so fewer keys than that can be hot, and the
+    result may be broadcast. `partitions` is by default that of a shuffle.
+    """
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    piece_rows = counts.agg(F.ceil(F.sum("_rows") / (partitions * _PIECES_PER_PARTITION))).scalar()
+    pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")
+    return counts.select(*on, pieces).where(F.col("_pieces") > 1)
+
+
+def with_one_salt(
+    rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add `_salt`: the piece of its key that a row falls into, which is 0 unless that is `hot`."""
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_pieces", F.lit(1)))
+    counted = join_on(rows, F.broadcast(hot), on, "left", nulls_match=True)
+    return counted.withColumn("_salt", salt).drop("_pieces")
+
+
+def with_every_salt(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Repeat each row for every `_salt` that `with_one_salt` can give its key."""
+    salts = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
+    counted = join_on(table, F.broadcast(hot), on, "left", nulls_match=True)
+    return counted.withColumn("_salt", F.explode(salts)).drop("_pieces")
+
+
 class KeySet:
     """The keys that occur in a table, gathered once and then tested against any number of rows.
 
@@ -153,15 +173,3 @@ def _size(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType):
         return _FIELD_BYTES + F.zeroifnull(F.octet_length(value.try_cast("string")))
     return F.lit(_FIELD_BYTES)
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys too large for one piece, with the number of `_pieces` that each needs.
-
-    All rows together make a fixed number of pieces, so fewer keys than that can be hot.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    piece_rows = counts.agg(F.ceil(F.sum("_rows") / (partitions * _PIECES_PER_PARTITION))).scalar()
-    pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")
-    return counts.select(*on, pieces).where(F.col("_pieces") > 1)

@@ -17,6 +17,14 @@ from shiftlens.profiling.roster import run_sample_by_segment
 from tests.support.compare import rows_of, spec_rows, tuples_of
 
 
+def test_group_totals_reach_every_row_of_busy_small_and_null_groups(spark):
+    rows = [(n, n % 7 if n % 2 else None if n % 3 else 99) for n in range(200)]
+    table = spark.createDataFrame(rows, "n long, key long")
+    found = grouping.with_group_totals(table, ["key"], ["n"], sum=(F.sum, "n"), min=(F.min, "n"))
+    members = {key: [n for n, other in rows if other == key] for _, key in rows}
+    assert tuples_of(found) == [(n, key, sum(members[key]), min(members[key])) for n, key in rows]
+
+
 def test_tables_are_appended_by_name_and_conflicts_become_text(spark):
     first = spark.createDataFrame([(1, 12345678.0, "x")], "n int, code double, only string")
     second = spark.createDataFrame([("007", 2.5)], "code string, n double")
