@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKERS = "_shiftlens"
 
 
+class Entry(NamedTuple):
+    """A file or, without a size, a folder."""
+
+    name: str
+    size_bytes: int | None
+    changed_at_micros: int | None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, led by its file system's scheme."""
     file_system, location = _resolve(spark, path)
@@ -34,6 +46,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def folder_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Stream what lies directly inside a folder of any size.
+
+    The drivers for HDFS, S3 and Azure fetch the next page of names only as the last is used up.
+    """
+    file_system, location = _resolve(spark, folder)
+    cursor = file_system.listStatusIterator(location)
+    while cursor.hasNext():
+        status = cursor.next()
+        size = None if status.isDirectory() else status.getLen()
+        yield Entry(status.getPath().getName(), size, 1000 * status.getModificationTime())
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make marker `name` of an output folder hold exactly `text`."""
     file_system, location = _resolve(spark, f"{folder}/{_MARKERS}/{name}")
@@ -44,6 +69,22 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.close()
 
 
+def add_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a marker that does not exist yet. Nobody ever finds it half written."""
+    draft = f"drafts/{uuid.uuid4().hex}"
+    write_marker(spark, folder, draft, text)
+    file_system, source = _resolve(spark, f"{folder}/{_MARKERS}/{draft}")
+    _, target = _resolve(spark, f"{folder}/{_MARKERS}/{name}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"Another writer has made marker {name} of {folder}")
+
+
+def marker_names(spark: SparkSession, folder: str, group: str) -> list[str]:
+    """The last parts of the names of all markers that start with `group` and a slash."""
+    return child_names(spark, f"{folder}/{_MARKERS}/{group}")
+
+
 def read_marker(spark: SparkSession, folder: str, name: str) -> str | None:
     """The text of marker `name` of an output folder, or None if there is none."""
     file_system, location = _resolve(spark, f"{folder}/{_MARKERS}/{name}")
