@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -21,28 +21,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources import storage
-from shiftlens.workspace import materialize_as_table
+from shiftlens.workspace import materialize_as_table, materialize_parts
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hadoop's schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_STORES: dict[str, Callable[[str], fs.FileSystem]] = {}
 
 _LISTING = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "received_at": pa.timestamp("us")}
 )
 LISTING_PAGE_ROWS = 10_000
 
+# Each page from a store that is not mounted is written by a job of its own, so these are larger.
+STORE_PAGE_ROWS = 50_000
+
 # A task decodes this much of workbooks in about a minute, so redoing one costs little.
 _TASK_BYTES = 32 * 2**20
 
 
+def register_store(scheme: str, opener: Callable[[str], fs.FileSystem]) -> None:
+    """Tell later jobs' tasks how to reach a store that Arrow cannot open by its address alone.
+
+    `opener` runs in the task and is given the address's host or bucket. Use it for a federated
+    name space, or for an endpoint or credentials that only Spark's own settings hold.
+    """
+    _STORES[scheme] = opener
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Inside a task, return the file system and path of a `storage.qualified` folder."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
+    if scheme in _STORES:
+        return _STORES[scheme](authority), path.lstrip("/")
     scheme = _ARROW_SCHEMES.get(scheme, scheme)
     file_system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}")
     return file_system, root.rstrip("/") + path
@@ -52,7 +67,8 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     """List a folder's files without opening them: the relative `file_path`, `size_bytes`, and as
     `received_at` the time of the last change in UTC.
 
-    A tree is walked level by level, with each level's folders spread over tasks. The result is
+    On any store, the folder itself is read a page at a time, so it may hold any number of files. A
+    tree is then walked level by level, with each level's folders spread over tasks. The result is
     stored, so a retried task that reads the files cannot see any that arrived in the meantime.
     """
     if not storage.exists(spark, folder):
@@ -66,9 +82,15 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
                 yield from listing_pages(file_system, root, subfolder)
 
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
-    is_folder = F.col("size_bytes").isNull()
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    found = level = materialize_as_table(folders.mapInArrow(list_entries, schema))
+    if uri.startswith("file:"):
+        top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+        level = materialize_as_table(top.mapInArrow(list_entries, schema))
+    else:
+        # A store's listing is one cursor, and only Hadoop's drivers let it be followed by pages.
+        pages = _pages(storage.folder_entries(spark, folder), "", STORE_PAGE_ROWS)
+        tables = (spark.createDataFrame(pa.table(page), schema).coalesce(1) for page in pages)
+        level = materialize_parts(spark, tables, schema)
+    found, is_folder = level, F.col("size_bytes").isNull()
     while recursive and (count := level.where(is_folder).count()):
         tasks = min(count, spark.sparkContext.defaultParallelism)
         folders = level.where(is_folder).repartition(tasks, "file_path")
@@ -80,22 +102,21 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
 def listing_pages(
     file_system: fs.FileSystem, root: str, subfolder: str
 ) -> Iterator[pa.RecordBatch]:
-    """The entries of one folder, a page at a time. Subfolders end in a slash and have no size.
+    """Inside a task, the entries of one folder. Subfolders end in a slash and have no size.
 
     A mounted folder is read as a stream. In other stores, Arrow fetches a folder's names at once.
     """
     path = f"{root}/{subfolder}".removesuffix("/")
     if isinstance(file_system, fs.LocalFileSystem):
-        entries = (file_system.get_file_info(entry.path) for entry in os.scandir(path))
+        found = (file_system.get_file_info(entry.path) for entry in os.scandir(path))
     else:
-        entries = file_system.get_file_info(fs.FileSelector(path))
-    rows = (
-        (subfolder + entry.base_name + ("" if entry.is_file else "/"), entry.size, entry.mtime)
-        for entry in entries
-        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+        found = file_system.get_file_info(fs.FileSelector(path))
+    entries = (
+        (info.base_name, info.size, info.mtime)
+        for info in found
+        if info.type in (fs.FileType.File, fs.FileType.Directory)
     )
-    while page := list(islice(rows, LISTING_PAGE_ROWS)):
-        yield pa.record_batch(list(map(list, zip(*page))), schema=_LISTING)
+    return _pages(entries, subfolder, LISTING_PAGE_ROWS)
 
 
 def task_count(listing: DataFrame) -> int:
@@ -139,3 +160,10 @@ def file_digests(files: DataFrame) -> DataFrame:
     """The `file_path`, `size_bytes` and `sha256` of files that were read."""
     size = F.length("file_bytes").cast("bigint").alias("size_bytes")
     return files.select("file_path", size, F.sha2("file_bytes", 256).alias("sha256"))
+
+
+def _pages(entries: Iterable[tuple], subfolder: str, page_rows: int) -> Iterator[pa.RecordBatch]:
+    """Pages of the listing, from each entry's name, size and time of change."""
+    rows = ((subfolder + name + "/" * (size is None), size, time) for name, size, time in entries)
+    while page := list(islice(rows, page_rows)):
+        yield pa.record_batch(list(map(list, zip(*page))), schema=_LISTING)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,6 +59,17 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_parts(
+    spark: SparkSession, parts: Iterable[DataFrame], schema: StructType
+) -> DataFrame:
+    """Store `parts` as one table, each before the next is asked for."""
+    paths = []
+    for part in parts:
+        paths.append(_new_folder(spark, "part"))
+        part.write.parquet(paths[-1])
+    return spark.read.schema(schema).parquet(*paths)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a job writes it several ways; lost parts are recomputed."""

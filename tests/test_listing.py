@@ -4,16 +4,66 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from unittest import mock
 
+import pytest
 from pyarrow import fs
+from pyspark.sql import DataFrameWriter
 
 from shiftlens.plans.workbook_scans import scan_workbook_directory
-from shiftlens.sources import files
+from shiftlens.sources import files, storage
 from tests.support.compare import tuples_of
 from tests.support.rows import write_files
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """The address of a stand-in for a remote store, whose folder `drop` is `tmp_path / "drop"`."""
+    name, root = f"store{uuid.uuid4().hex}", str(tmp_path)
+    link = f"fs.viewfs.mounttable.{name}.link./drop"
+    spark._jsc.hadoopConfiguration().set(link, f"file://{write_files(tmp_path / 'drop', {})}")
+    with mock.patch.dict(files._STORES):
+        files.register_store("viewfs", lambda _: fs.SubTreeFileSystem(root, fs.LocalFileSystem()))
+        yield f"viewfs://{name}/drop"
+
+
+def test_a_store_gives_the_listing_and_files_that_a_mounted_folder_gives(spark, tmp_path, store):
+    assert files.list_folder(spark, store).isEmpty()
+    contents = {"é 1%20.xlsx": b"one", "_empty.xlsx": b"", "old/deep/2.xlsx": b"two"}
+    mounted = write_files(tmp_path / "drop", contents)
+    for name in contents:
+        os.utime(f"{mounted}/{name}", (1_650_000_000, 1_650_000_000))
+    remote, local = (files.list_folder(spark, path, recursive=True) for path in (store, mounted))
+    assert tuples_of(remote) == tuples_of(local) and local.count() == 3
+    scan = scan_workbook_directory(spark, store)
+    assert tuples_of(scan, "file_path", "size_bytes") == [("_empty.xlsx", 0), ("é 1%20.xlsx", 3)]
+
+
+def test_each_page_of_a_stores_folder_is_stored_before_the_next_is_fetched(spark, tmp_path, store):
+    write_files(tmp_path / "drop", {f"{n}.xlsx": "" for n in range(25)})
+    fetched, fetched_at_writes = [], []
+    entries, write = storage.folder_entries, DataFrameWriter.parquet
+
+    def noted_entries(*arguments):
+        for entry in entries(*arguments):
+            fetched.append(entry.name)
+            yield entry
+
+    def noted_write(*arguments):
+        fetched_at_writes.append(len(fetched))
+        write(*arguments)
+
+    with (
+        mock.patch.object(storage, "folder_entries", noted_entries),
+        mock.patch.object(DataFrameWriter, "parquet", noted_write),
+        mock.patch.object(files, "STORE_PAGE_ROWS", 10),
+    ):
+        listing = files.list_folder(spark, store)
+    assert fetched_at_writes == [10, 20, 25]
+    assert tuples_of(listing, "file_path") == sorted((f"{n}.xlsx",) for n in range(25))
+
+
 def test_the_folders_of_one_level_are_listed_by_several_tasks(spark, tmp_path):
     tree = {f"agency {n}/_deep/é{n}.csv": "x" * n for n in range(20)}
     listing = files.list_folder(spark, write_files(tmp_path, {**tree, ".top": ""}), recursive=True)
