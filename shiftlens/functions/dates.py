@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,34 @@ _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from `first` to `last`, both included."""
+
+    first: date
+    last: date
+
+    def __post_init__(self):
+        if self.last < self.first:
+            raise ValueError(f"The period from {self.first} to {self.last} has no day")
+
+    @classmethod
+    def parse(cls, text: str | None) -> Period | None:
+        """Read one day, `2022-03-01`, or a range, `2022-03-01..2022-03-31`. None stays None."""
+        if text is None:
+            return None
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last if ".." in text else first))
+
+    def contains(self, day: Column) -> Column:
+        """Whether a date lies in the period."""
+        return day.between(self.first, self.last)
+
+    def whole_weeks(self) -> Period:
+        """The period from the Monday of its first week, so that it holds all its weeks' Mondays."""
+        return Period(self.first - timedelta(self.first.weekday()), self.last)
+
+
 def parse_date(text: Column) -> Column:
     """Read a real date written `yyyy-MM-dd`, optionally followed by a space and `HH:mm:ss`."""
     well_formed = text.rlike(rf"\A{_DATE}(?:\z| {_CLOCK}\z)")

@@ -147,6 +147,13 @@ def run_coverage_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_by_segment(load_shifts(spark, data_dir))
 
 
+def run_coverage_of_period(
+    spark: SparkSession, data_dir: str, days: str = "2022-03-01..2022-03-31"
+) -> DataFrame:
+    """The main report for one period, such as a month, without reading the weeks outside it."""
+    return coverage_by_segment(load_shifts(spark, data_dir, days))
+
+
 def run_coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the coverage report and reconcile it with the shifts that have a segment."""
     return coverage_totals(load_shifts(spark, data_dir))

@@ -29,7 +29,8 @@ from shiftlens.workspace import cached, materialize, materialize_as_table, outpu
 # The status of a workbook that is not opened because staged shifts name it as their source.
 IN_HISTORY = "in_history"
 
-_PARTITIONS = {"shifts": "week"}
+# Shifts lie in a folder per week, and within a file in the order of their outlets.
+_LAYOUTS = {"shifts": ("week", ("outlet_code", "row_id"))}
 _ORIGIN = {"file_path": "string", "load_no": "int"}
 _LOG_COLUMNS = {**_ORIGIN, "status": "string", "reason": "string"}
 _MALFORMED_COLUMNS = {"file_path": "string", "expected_fields": "int", "cells": "array<string>"}
@@ -44,15 +45,15 @@ def build_data_folder(
     """Replace the `shifts`, `assignments` and `sellers` of `data_dir` by those of `files`.
 
     `arrivals` gives each `file_path` its `received_at`. Numbers are typed, but text is not yet
-    cleaned, and shifts are stored by week. Publishes `rejected_files`, and returns the shape check
-    of the new tables.
+    cleaned, and shifts are stored by week and outlet. Publishes `rejected_files`, and returns the
+    shape check of the new tables.
     """
     stored = {}
     with cached(decode_for_staging(files, layout)) as pages:
         publish(workbooks.rejected_files(pages), data_dir, "rejected_files")
         for name, rows in _workbook_rows(pages, layout).items():
             table = _ready_to_store(name, rows, arrivals).select(*_stored_columns(name))
-            publish(table, data_dir, f"{name}.parquet", _PARTITIONS.get(name))
+            publish(table, data_dir, f"{name}.parquet", *_LAYOUTS.get(name, ()))
             stored[name] = read_table(files.sparkSession, data_dir, name)
     return check_staged_files(**stored, blocks=layout.roster.blocks)
 
@@ -80,8 +81,8 @@ class GrowingDataFolder:
         self._malformed = BatchTable(spark, data_dir, "malformed_records", _MALFORMED_COLUMNS)
         self._tables = {}
         for name in staged_csv.KINDS:
-            columns, partition = {**_stored_columns(name), **_ORIGIN}, _PARTITIONS.get(name)
-            self._tables[name] = BatchTable(spark, data_dir, f"{name}.parquet", columns, partition)
+            columns, order = {**_stored_columns(name), **_ORIGIN}, _LAYOUTS.get(name, ())
+            self._tables[name] = BatchTable(spark, data_dir, f"{name}.parquet", columns, *order)
 
     def load_history(self, csv_dir: str, load_no: int | None = None) -> None:
         """Add the new staged CSV files below `csv_dir`. The workbooks they name count as loaded.
@@ -184,7 +185,7 @@ def run_build_data_folder(
 
 
 def _stored_columns(name: str) -> dict[str, str]:
-    return {**TABLES[name], "week": "string"} if name in _PARTITIONS else dict(TABLES[name])
+    return {**TABLES[name], "week": "string"} if name in _LAYOUTS else dict(TABLES[name])
 
 
 def _workbook_rows(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFrame]:
@@ -213,6 +214,6 @@ def _ready_to_store(
     per_file = materialize(running_totals(dated, [], order, ["ids"]).select(*order, "ids_before"))
     located = lookup(rows, per_file, ["file_path"], spread_by=["place"])
     numbered = located.withColumn("row_id", first_id + F.col("ids_before") + F.col("place"))
-    if name not in _PARTITIONS:
+    if name not in _LAYOUTS:
         return numbered
     return numbered.withColumn("week", week_name(parse_date(F.col("shift_date"))))

@@ -11,7 +11,7 @@ from shiftlens.functions import dates, staffing, text
 from shiftlens.operators.joins import KeySet
 from shiftlens.operators.reshape import rewrite_columns
 from shiftlens.schemas import ASSIGNMENT_COLUMNS, SELLER_COLUMNS, SHIFT_COLUMNS, Columns
-from shiftlens.sources.tables import read_table
+from shiftlens.sources.tables import read_shifts, read_table
 
 _SELLER_CODES = ("planned_seller", "substitute_seller", "seller_code")
 _TEXT_RULE_BY_TYPE = {"string": text.missing_to_null, **text.NUMBER_READERS}
@@ -91,9 +91,12 @@ def check_enrichment(raw: DataFrame, enriched: DataFrame) -> None:
         raise EnrichmentError(f"{expected} shifts became {rows}, {null_flags} with a null flag")
 
 
-def load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored shifts, cleaned and with the need flag."""
-    return prepare_shifts(read_table(spark, data_dir, "shifts"))
+def load_shifts(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
+    """The stored shifts, cleaned and with the need flag.
+
+    `days` is one day or a range such as `2022-03-01..2022-03-31`. Other weeks are then not read.
+    """
+    return prepare_shifts(read_shifts(spark, data_dir, dates.Period.parse(days)))
 
 
 def load_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.schemas import Columns, ddl
 from shiftlens.sources import storage
+from shiftlens.sources.tables import parquet_writer
 
 _PREFIX = "batch="
 
@@ -41,6 +42,7 @@ class BatchTable:
     name: str
     columns: Columns
     partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
@@ -50,9 +52,9 @@ class BatchTable:
     def write(self, df: DataFrame, batch: int) -> DataFrame:
         """Store `df` as `batch`, and return the stored rows."""
         storage.claim_table(self.spark, self.folder, self.name, "batched")
-        writer = df.select(*self.columns).write.mode("overwrite")
+        writer = parquet_writer(df.select(*self.columns), self.partition_by, self.cluster_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._batch_path(batch), partitionBy=self.partition_by)
+        writer.mode("overwrite").save(self._batch_path(batch))
         return self.read([batch])
 
     def batches(self, before: int | None = None) -> list[int]:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os.path
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftlens.functions.dates import Period, parse_date
 from shiftlens.schemas import TABLES, ddl
 from shiftlens.sources.storage import claim_table, qualified
 
+# The row groups of a clustered table are this small, since a lookup reads at least one per file.
+CLUSTERED_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table `name` lies in a data folder, as one file or as a folder of parts."""
@@ -16,21 +24,63 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `schemas.TABLES` with its declared schema."""
-    table = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-    # A table that is stored in subfolders gets their names as further columns.
-    return table.drop(*table.columns[len(TABLES[name]) :])
+    return _without_folder_columns(_scan(spark, data_dir, name), name)
+
+
+def read_shifts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Read the raw shifts whose date is readable and in `period`, or all without one.
+
+    Where shifts are stored by week, no file of another week is opened. In any file, row groups are
+    skipped by the date's text, which sorts as the date does.
+    """
+    shifts, written = _scan(spark, data_dir, "shifts"), F.col("shift_date")
+    if period is not None:
+        if "week" in shifts.columns:
+            shifts = shifts.where(period.whole_weeks().contains(F.col("week").try_cast("date")))
+        first, last = period.first.isoformat(), period.last.isoformat()
+        shifts = shifts.where(
+            written.startswith(os.path.commonprefix([first, last]))
+            & written.between(first, f"{last} 24")
+            & parse_date(written).isNotNull()
+        )
+    return _without_folder_columns(shifts, "shifts")
+
+
+def parquet_writer(
+    df: DataFrame, partition_by: str | None = None, cluster_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer of `df`, with a folder per value of `partition_by` if that is given.
+
+    With `cluster_by`, each file is sorted by those columns and has a Bloom filter of the first, so
+    that a lookup of one value skips nearly all row groups. Nothing is shuffled for that.
+    """
+    folders = [partition_by] if partition_by else []
+    options = {}
+    if cluster_by:
+        df = df.sortWithinPartitions(*folders, *cluster_by)
+        options = {
+            "parquet.block.size": CLUSTERED_ROW_GROUP_BYTES,
+            f"parquet.bloom.filter.enabled#{cluster_by[0]}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+    writer = df.write.format("parquet").options(**options)
+    return writer.partitionBy(folders) if folders else writer
 
 
 def publish(
-    df: DataFrame, output_dir: str, name: str, partition_by: str | None = None
+    df: DataFrame,
+    output_dir: str,
+    name: str,
+    partition_by: str | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write `df` as Parquet table `name` of `output_dir`, replacing an earlier one.
 
     Returns the stored table, so that later steps do not compute `df` again.
     """
     path = claim_table(df.sparkSession, output_dir, name, "Parquet")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    writer = parquet_writer(df, partition_by, cluster_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -39,11 +89,33 @@ def register(
 ) -> DataFrame:
     """Make the files at `path` known to the catalog as `table`, and return it.
 
-    An earlier registration is replaced. A managed table is refused, since dropping it would
-    delete its data.
+    An earlier registration with the same source and columns is pointed at `path` in one step, so
+    the name never fails to resolve. Any other is replaced. A managed table is refused, since
+    dropping it would delete its data.
     """
+    location, names = qualified(spark, path), {"table": table}
+    description = f"shiftlens {source} table of {schema.simpleString()}"
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        earlier = spark.catalog.getTable(table)
+        if earlier.tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
-    return spark.catalog.createTable(table, qualified(spark, path), source, schema, **options)
+        if earlier.description == description:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION {quoted(location)}", args=names)
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args=names)
+    return spark.catalog.createTable(table, location, source, schema, description, **options)
+
+
+def quoted(text: str) -> str:
+    """`text` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def _without_folder_columns(table: DataFrame, name: str) -> DataFrame:
+    """A table that is stored in subfolders gets their names as further columns."""
+    return table.drop(*table.columns[len(TABLES[name]) :])
