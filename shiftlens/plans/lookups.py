@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.functions.dates import Period
 from shiftlens.functions.staffing import is_required, is_unplanned
 from shiftlens.operators.reshape import select_by_position
-from shiftlens.plans.enrich import clean_shifts, load_enriched, load_shifts
+from shiftlens.plans.enrich import load_enriched, load_shifts
+from shiftlens.plans.history import ShiftHistory
 from shiftlens.schemas import SELLER_COLUMNS, SHIFT_LISTING
 from shiftlens.sources.tables import read_table
 
 
-def shifts_on(raw: DataFrame, day: date) -> DataFrame:
-    """The cleaned shifts of one day, out of raw shifts."""
-    # Testing the stored text first gives the scan a filter that it can skip row groups by.
-    candidates = raw.where(F.col("shift_date").startswith(day.isoformat()))
-    return clean_shifts(candidates).where(F.col("shift_date") == day)
-
-
 def unplanned_shifts(shifts: DataFrame) -> DataFrame:
     """The required shifts for which nobody is planned."""
     return shifts.where(is_unplanned() & is_required())
 
 
-def run_filter_by_outlet(spark: SparkSession, data_dir: str, outlet_code: int = 2768) -> DataFrame:
-    """Look up all shifts of one outlet."""
-    shifts = load_shifts(spark, data_dir)
-    return shifts.where(F.col("outlet_code") == outlet_code).select(*SHIFT_LISTING)
+def run_filter_by_outlet(
+    spark: SparkSession,
+    data_dir: str,
+    outlet_code: int = 2768,
+    days: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Look up all shifts of one outlet.
 
+    With `days`, only those of that period. With `history_dir`, from the history stored there.
+    """
+    if history_dir:
+        shifts = ShiftHistory(spark, history_dir).find(Period.parse(days), outlet_code)
+    else:
+        shifts = load_shifts(spark, data_dir, days).where(F.col("outlet_code") == outlet_code)
+    return shifts.select(*SHIFT_LISTING)
+
+
+def run_filter_by_date(
+    spark: SparkSession, data_dir: str, day: str = "2022-01-03", history_dir: str | None = None
+) -> DataFrame:
+    """Look up the whole roster of one day.
 
-def run_filter_by_date(spark: SparkSession, data_dir: str, day: str = "2022-01-03") -> DataFrame:
-    """Look up the whole roster of one day."""
-    raw = read_table(spark, data_dir, "shifts")
-    return shifts_on(raw, date.fromisoformat(day)).select(*SHIFT_LISTING)
+    `day` may also be a range of days. With `history_dir`, the history stored there is read.
+    """
+    if history_dir:
+        return ShiftHistory(spark, history_dir).find(Period.parse(day)).select(*SHIFT_LISTING)
+    return load_shifts(spark, data_dir, day).select(*SHIFT_LISTING)
 
 
 def run_filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +62,9 @@ def run_filter_by_assigned_flag(
     return enriched.where(F.col("is_assigned") == is_assigned).select(*SHIFT_LISTING)
 
 
-def run_filter_unplanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the required shifts for which nobody is planned."""
-    return unplanned_shifts(load_shifts(spark, data_dir)).select(
+def run_filter_unplanned(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
+    """List the required shifts for which nobody is planned, on all days or the given ones."""
+    return unplanned_shifts(load_shifts(spark, data_dir, days)).select(
         "row_id",
         "source_file",
         "outlet_code",
