@@ -21,6 +21,7 @@ from shiftlens.plans.enrich import (
     load_sellers,
     load_shifts,
 )
+from shiftlens.plans.outlet_buckets import ShiftsByOutlet
 from shiftlens.schemas import SHIFT_LISTING
 from shiftlens.sources.tables import publish, read_table
 from shiftlens.workspace import materialize, output_folder
@@ -134,10 +135,19 @@ def run_filter_absence_at_unassigned(spark: SparkSession, data_dir: str) -> Data
     return absences_at_unassigned(*_both_sides(spark, data_dir))
 
 
-def run_semi_join_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the shifts, as stored, whose outlet appears in the assignments."""
+def run_semi_join_assigned(
+    spark: SparkSession, data_dir: str, buckets_dir: str | None = None
+) -> DataFrame:
+    """Keep the shifts, as stored, whose outlet appears in the assignments.
+
+    With `buckets_dir`, the shifts stored there by outlet are used, and none is shuffled.
+    """
+    assignments = load_assignments(spark, data_dir)
+    if buckets_dir:
+        stored = ShiftsByOutlet(spark, buckets_dir)
+        return stored.at_assigned_outlets(assignments).select(*SHIFT_LISTING)
     raw = read_table(spark, data_dir, "shifts").select(*SHIFT_LISTING)
-    return KeySet(load_assignments(spark, data_dir), _OUTLET).matching(raw, spread_by=["row_id"])
+    return KeySet(assignments, _OUTLET).matching(raw, spread_by=["row_id"])
 
 
 def run_anti_join_unassigned_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

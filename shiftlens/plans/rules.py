@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftlens.functions import dates, text
 from shiftlens.operators.reshape import Rule, cast_to_text, map_columns
 from shiftlens.plans.enrich import load_enriched, load_shifts
+from shiftlens.plans.outlet_buckets import ShiftsByOutlet
 from shiftlens.schemas import OUTLET_MEASURES, SHIFT_TEXT_COLUMNS
 from shiftlens.sources.tables import read_table
 
@@ -100,9 +101,19 @@ def run_flag_required(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.select("row_id", "operating_days", "weekday_letter", "is_required")
 
 
-def run_flag_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the shifts whose outlet occurs in the assignments."""
-    return load_enriched(spark, data_dir).select("row_id", "outlet_code", "is_assigned")
+def run_flag_assigned(
+    spark: SparkSession, data_dir: str, buckets_dir: str | None = None
+) -> DataFrame:
+    """Flag the shifts whose outlet occurs in the assignments.
+
+    With `buckets_dir`, the shifts stored there by outlet are used, and none is shuffled.
+    """
+    if buckets_dir:
+        assignments = read_table(spark, data_dir, "assignments")
+        enriched = ShiftsByOutlet(spark, buckets_dir).enriched(assignments)
+    else:
+        enriched = load_enriched(spark, data_dir)
+    return enriched.select("row_id", "outlet_code", "is_assigned")
 
 
 def _apply(spark: SparkSession, data_dir: str, columns: Sequence[str], rule: Rule) -> DataFrame:
