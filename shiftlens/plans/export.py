@@ -13,7 +13,10 @@ EXPORT_NAME = "enriched_shifts"
 
 
 def export_shifts(enriched: DataFrame, output_dir: str, table: str = EXPORT_NAME) -> DataFrame:
-    """Replace the CSV export in `output_dir`, register it as `table`, and return that table."""
+    """Publish a new CSV export in `output_dir`, switch `table` over to it, and return that table.
+
+    Until then, and if the export fails, the dashboard goes on reading the earlier one.
+    """
     write_csv(enriched, output_dir, EXPORT_NAME)
     return register_csv(enriched.sparkSession, output_dir, EXPORT_NAME, enriched.schema, table)
 

@@ -15,14 +15,12 @@ from shiftlens.plans.coverage import coverage_by_segment
 from shiftlens.plans.enrich import enrich_shifts
 from shiftlens.plans.export import EXPORT_NAME
 from shiftlens.schemas import LINEAGE, Columns, ddl
-from shiftlens.sources import storage, workbooks
+from shiftlens.sources import workbooks
 from shiftlens.sources.csv_tables import read_csv, write_csv
+from shiftlens.sources.releases import Releases
 from shiftlens.sources.tables import publish, read_table
 from shiftlens.workspace import cached, materialize_as_table, output_folder
 
-_STATE_MARKER = "staging_state"
-_WRITING, _COMPLETE = "writing", "complete"
-
 
 def staged_columns(layout: WorkbookLayout = DEFAULT_LAYOUT) -> dict[str, Columns]:
     """The columns of each staged table. All but lineage is text, so no code loses its zeros."""
@@ -58,26 +56,24 @@ def tables_to_stage(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataF
 
 
 def write_staging(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
-    """Replace the staged CSV tables. They count as complete only once the last is written."""
-    storage.write_marker(spark, output_dir, _STATE_MARKER, _WRITING)
-    for name, table in tables.items():
-        write_csv(table, output_dir, name)
-    storage.write_marker(spark, output_dir, _STATE_MARKER, _COMPLETE)
+    """Replace the staged CSV tables. `read_staging` switches to all at once, after the last."""
+    with _staging(spark, output_dir).publish() as staging:
+        for name, table in tables.items():
+            staging.notes[name] = write_csv(table, output_dir, name)
 
 
 def staging_is_complete(spark: SparkSession, output_dir: str) -> bool:
     """Whether the last `write_staging` into `output_dir` ran to its end."""
-    return storage.read_marker(spark, output_dir, _STATE_MARKER) == _COMPLETE
+    return _staging(spark, output_dir).is_up_to_date()
 
 
 def read_staging(
     spark: SparkSession, output_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT
 ) -> dict[str, DataFrame]:
-    """Read the three staged tables with their schemas; half-written staging is an error."""
-    if not staging_is_complete(spark, output_dir):
-        raise FileNotFoundError(f"{output_dir} holds no complete staging")
+    """Read the three tables of the last complete staging with their schemas; none is an error."""
+    releases = _staging(spark, output_dir).get().notes
     return {
-        name: read_csv(spark, output_dir, name, ddl(columns))
+        name: read_csv(spark, output_dir, name, ddl(columns), releases[name])
         for name, columns in staged_columns(layout).items()
     }
 
@@ -159,5 +155,10 @@ def run_sink_staging_csv(
     return staging_summary(read_staging(spark, folder))
 
 
+def _staging(spark: SparkSession, output_dir: str) -> Releases:
+    """A release of the staging only notes which release of each table belongs to it."""
+    return Releases(spark, output_dir, "staging", "staging")
+
+
 def _value_columns(table: DataFrame) -> list[str]:
     return text_columns(table.drop("source_file"))

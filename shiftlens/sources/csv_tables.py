@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shiftlens.sources.storage import claim_table
+from shiftlens.sources.releases import Releases
 from shiftlens.sources.tables import register
 
 # A file with quoted line breaks is read by one task, so no file may grow without bound.
@@ -31,28 +31,43 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, output_dir: str, name: str) -> None:
-    """Write `df` as CSV table `name` of `output_dir`, replacing an earlier one.
+def write_csv(df: DataFrame, output_dir: str, name: str) -> int:
+    """Publish `df` as the next release of CSV table `name` of `output_dir`, and give its number.
 
-    The table is a folder of UTF-8 parts, each with a header and none with an index column.
+    A release is a folder of UTF-8 parts, each with a header and none with an index column. Readers
+    get the earlier release until this one is complete, and for good if it fails.
     """
-    writer = df.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(claim_table(df.sparkSession, output_dir, name, "CSV"))
+    with _releases(df.sparkSession, output_dir, name).publish() as release:
+        df.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(release.path)
+    return release.number
+
+
+def csv_folder(spark: SparkSession, folder: str, name: str, release: int | None = None) -> str:
+    """Where the parts of a table that `write_csv` wrote lie, by default of its current release."""
+    return _releases(spark, folder, name).get(release).path
 
 
 def read_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | str | None = None,
+    release: int | None = None,
 ) -> DataFrame:
     """Read a table that `write_csv` wrote; a damaged record fails the read.
 
     Without a `schema` the types are inferred, which costs a second pass and turns `007` into 7.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
-    return reader.csv(f"{folder}/{name}", schema=schema, inferSchema=schema is None)
+    reader, path = spark.read.options(**_READ_OPTIONS), csv_folder(spark, folder, name, release)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def register_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType, table: str
 ) -> DataFrame:
-    """Make a table that `write_csv` wrote known to the catalog as `table`, and return it."""
-    return register(spark, table, f"{folder}/{name}", schema, "csv", **_READ_OPTIONS)
+    """Point the catalog's `table` at the current release of a CSV table, and return it."""
+    return register(spark, table, csv_folder(spark, folder, name), schema, "csv", **_READ_OPTIONS)
+
+
+def _releases(spark: SparkSession, folder: str, name: str) -> Releases:
+    return Releases(spark, folder, name, "CSV")

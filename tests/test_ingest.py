@@ -90,29 +90,31 @@ def test_a_resumed_run_gives_the_same_report_without_the_workbooks(spark, drop,
     assert set(tuples_of(exported, "outlet_code", "is_assigned")) == {(1, 1), (2, 0)}
 
 
-def test_staging_that_stopped_between_two_tables_is_redone(spark, drop, output_dir):
+def test_staging_that_stopped_between_two_tables_is_unseen_and_redone(spark, drop, output_dir):
     def stop_at_sellers(df, folder, name):
         if name == "sellers":
             raise RuntimeError(STOP)
-        write_csv(df, folder, name)
+        return write_csv(df, folder, name)
 
-    folder = drop({"a.xlsx": ONE_OUTLET})
-    ingest.stage_workbooks(spark, folder, output_dir)
-    with mock.patch.object(ingest, "write_csv", stop_at_sellers), pytest.raises(RuntimeError):
-        ingest.stage_workbooks(spark, folder, output_dir)
     with pytest.raises(FileNotFoundError):
         ingest.read_staging(spark, output_dir)
+    ingest.stage_workbooks(spark, drop({"a.xlsx": ONE_OUTLET}), output_dir)
+    folder = drop({"a.xlsx": ONE_UNPLANNED})
+    with mock.patch.object(ingest, "write_csv", stop_at_sellers), pytest.raises(RuntimeError):
+        ingest.stage_workbooks(spark, folder, output_dir)
+    assert not ingest.staging_is_complete(spark, output_dir)
+    assert ingest.read_staging(spark, output_dir)["shifts"].count() == 13
 
-    drop({"a.xlsx": ONE_UNPLANNED})
     report = ingest.workbooks_to_coverage(spark, folder, output_dir, resume=True)
     assert tuples_of(report) == HALF_UNPLANNED_REPORT
 
 
 def test_work_redone_after_a_lost_cache_sees_the_same_files(spark, drop, output_dir):
     def lose_cache_while_a_file_arrives(df, folder, name):
-        write_csv(df, folder, name)
+        release = write_csv(df, folder, name)
         spark.catalog.clearCache()
         drop({"late.xlsx": ONE_OUTLET})
+        return release
 
     with mock.patch.object(ingest, "write_csv", lose_cache_while_a_file_arrives):
         summary = ingest.ingest_directory(spark, drop({"a.xlsx": ONE_OUTLET}), output_dir)
