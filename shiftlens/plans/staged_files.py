@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.plans.enrich import enrich_shifts
+from shiftlens.plans.coverage import coverage_by_segment
+from shiftlens.plans.enrich import enrich_shifts, prepare_shifts
 from shiftlens.sources import staged_csv
 from shiftlens.sources.csv_records import split_texts
 from shiftlens.sources.files import spread_small_scan
@@ -14,6 +16,8 @@ from shiftlens.sources.staged_csv import ASSIGNMENTS, SELLERS, SHIFTS, CsvKind
 from shiftlens.sources.tables import publish, read_table
 from shiftlens.workspace import materialize
 
+_COVERAGE_COLUMNS = ("outlet_code", "operating_days", "shift_date", "planned_seller", "segment")
+
 
 class RosterTables(NamedTuple):
     """The three tables that every report starts from."""
@@ -24,13 +28,27 @@ class RosterTables(NamedTuple):
 
 
 def scan_csv(
-    spark: SparkSession, input_dir: str, output_dir: str, kind: CsvKind = SHIFTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    kind: CsvKind = SHIFTS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read one kind of staged file from a folder tree, and publish its `malformed_records`."""
-    (table,) = _read_kinds(spark, input_dir, output_dir, [kind])
+    """Read one kind of staged file from a folder tree, and publish its `malformed_records`.
+
+    With `columns`, no other field is handed to Spark or stored, except in malformed records.
+    """
+    wanted = kind if columns is None else kind.only(columns)
+    (table,) = _read_kinds(spark, input_dir, output_dir, [wanted])
     return table
 
 
+def staged_csv_to_coverage(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The main report straight from staged shift files, of which it keeps five columns."""
+    shifts = scan_csv(spark, input_dir, output_dir, columns=_COVERAGE_COLUMNS)
+    return coverage_by_segment(prepare_shifts(shifts))
+
+
 def enrich_staged_csv(spark: SparkSession, input_dir: str, output_dir: str) -> RosterTables:
     """Load all three kinds of staged file, enrich the shifts, and publish `malformed_records`."""
     kinds = [SHIFTS, ASSIGNMENTS, SELLERS]

@@ -4,6 +4,9 @@ Spark's CSV reader applies one schema to all files by position, and gives a file
 breaks to a single task. Here each page of records carries its own file's `header`, and a large
 file is cut into byte ranges that are read in parallel. A range has the records that start in it,
 so the result is that of reading the file from its start, whatever the size of the ranges.
+
+A page's `records` have as many fields as its header. The others are set apart whole as `malformed`,
+so that a reader can ask for only some columns and still learn of them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import io
 import re
 import sys
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import islice
 from typing import BinaryIO
 
@@ -45,6 +48,8 @@ _PAGE = pa.schema(
         "header": _FIELDS,
         "first_byte": pa.int64(),
         "records": pa.list_(_FIELDS),
+        "expected_fields": pa.int32(),
+        "malformed": pa.list_(_FIELDS),
     }
 )
 
@@ -61,8 +66,16 @@ def split_texts(files: DataFrame) -> DataFrame:
     return files.select("file_path", "csv_text").mapInArrow(split, from_arrow_schema(_PAGE))
 
 
-def split_files(listing: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Split the listed files of `folder` into pages, reading `range_bytes` at a time."""
+def split_files(
+    listing: DataFrame,
+    folder: str,
+    range_bytes: int = RANGE_BYTES,
+    labels: Collection[str] | None = None,
+) -> DataFrame:
+    """Split the listed files of `folder` into pages, reading `range_bytes` at a time.
+
+    With `labels`, headers and records keep only those columns. The rest never leave the parser.
+    """
     uri = storage.qualified(listing.sparkSession, folder)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +84,7 @@ def split_files(listing: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
             for path, start, in_quotes in zip(*batch.to_pydict().values(), strict=True):
                 with file_system.open_input_file(f"{root}/{path}") as file:
                     buffered = io.BufferedReader(file, _READ_BUFFER_BYTES)
-                    yield from _pages(buffered, path, start, start + range_bytes, in_quotes)
+                    yield from _pages(buffered, path, start, start + range_bytes, in_quotes, labels)
 
     tasks = task_count(listing)
     return (
@@ -158,7 +171,12 @@ def _endings(lines: _Lines, stop: int) -> dict[str, bool]:
 
 
 def _pages(
-    file: BinaryIO, path: str, start: int, stop: int, in_quotes: bool
+    file: BinaryIO,
+    path: str,
+    start: int,
+    stop: int,
+    in_quotes: bool,
+    labels: Collection[str] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """The records of one range. A file with a header gives at least one page, maybe empty."""
     csv.field_size_limit(sys.maxsize)
@@ -176,10 +194,18 @@ def _pages(
     def next_record() -> list[str] | None:
         return next(reader, None) if lines.position < stop else None
 
+    kept = [at for at, label in enumerate(header) if labels is None or label in labels]
+
+    def narrowed(fields: list[str]) -> list[str]:
+        return fields if len(kept) == len(header) else [fields[at] for at in kept]
+
     records = filter(None, iter(next_record, None))
+    page = {"file_path": path, "header": narrowed(header), "expected_fields": len(header)}
     while True:
-        page = {"file_path": path, "header": header, "first_byte": lines.position}
-        page["records"] = list(islice(records, PAGE_RECORDS))
+        page["first_byte"] = lines.position
+        found = list(islice(records, PAGE_RECORDS))
+        page["records"] = [narrowed(fields) for fields in found if len(fields) == len(header)]
+        page["malformed"] = [fields for fields in found if len(fields) != len(header)]
         yield pa.RecordBatch.from_pylist([page], _PAGE)
-        if len(page["records"]) < PAGE_RECORDS:
+        if len(found) < PAGE_RECORDS:
             return

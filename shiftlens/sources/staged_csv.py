@@ -5,8 +5,8 @@ They have an unnamed index column and Spanish labels, and their columns move fro
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,12 @@ class CsvKind:
     labels: Mapping[str, str]
     types: Columns
 
+    def only(self, columns: Sequence[str]) -> CsvKind:
+        """The same kind of file, of which just these columns are wanted."""
+        if unknown := [name for name in columns if name not in self.labels]:
+            raise ValueError(f"{self.file_name} has no column {', '.join(unknown)}")
+        return replace(self, labels={name: self.labels[name] for name in columns})
+
 
 SHIFTS = CsvKind("shifts.csv", SHIFT_LABELS, {"source_file": "string", **SHIFT_COLUMNS})
 ASSIGNMENTS = CsvKind("assignments.csv", ASSIGNMENT_LABELS, ASSIGNMENT_COLUMNS)
@@ -63,9 +69,10 @@ def list_staged_files(spark: SparkSession, folder: str, kinds: Iterable[CsvKind]
     return list_folder(spark, folder, recursive=True).where(wanted)
 
 
-def read_pages(spark: SparkSession, folder: str, kinds: Iterable[CsvKind]) -> DataFrame:
-    """Split the files of the given kinds, anywhere below `folder`, into pages of records."""
-    return split_files(list_staged_files(spark, folder, kinds), folder)
+def read_pages(spark: SparkSession, folder: str, kinds: Collection[CsvKind]) -> DataFrame:
+    """Split the files of the given kinds, anywhere below `folder`, into pages of their columns."""
+    labels = {"", *(label for kind in kinds for label in kind.labels.values())}
+    return split_files(list_staged_files(spark, folder, kinds), folder, labels=labels)
 
 
 def typed_records(pages: DataFrame, kind: CsvKind) -> DataFrame:
@@ -84,17 +91,13 @@ def typed_records(pages: DataFrame, kind: CsvKind) -> DataFrame:
     )
     place = (F.col("first_byte") + F.col("record_no")).alias("place")
     cells = grids.labelled_cells(labels)
-    fields = records.where(_is_well_formed()).select("file_path", place, *cells)
+    fields = records.select("file_path", place, *cells)
     return rewrite_columns(fields, {name: _READERS[types[name]] for name in labels})
 
 
 def malformed_records(pages: DataFrame) -> DataFrame:
     """The records whose number of fields differs from their header's, with their file."""
-    return (
-        _records(pages)
-        .where(~_is_well_formed())
-        .select("file_path", F.size("header").alias("expected_fields"), "cells")
-    )
+    return pages.select("file_path", "expected_fields", F.explode("malformed").alias("cells"))
 
 
 def infer_types(pages: DataFrame) -> DataFrame:
@@ -119,7 +122,6 @@ def infer_types(pages: DataFrame) -> DataFrame:
     label = F.nullif(F.get("header", "column_no"), F.lit(""))
     return (
         _records(pages.withColumn("records", F.array_append("records", no_values)))
-        .where(_is_well_formed())
         .select("file_path", "header", F.posexplode("cells").alias("column_no", "field"))
         .withColumns({"label": label, "value": _READERS["string"](F.col("field"))})
         .groupBy("file_path", "column_no", "label")
@@ -137,7 +139,3 @@ def _file_name() -> Column:
 
 def _records(pages: DataFrame) -> DataFrame:
     return pages.select("*", F.posexplode("records").alias("record_no", "cells")).drop("records")
-
-
-def _is_well_formed() -> Column:
-    return F.size("cells") == F.size("header")

@@ -6,15 +6,19 @@ import csv
 import io
 import random
 import re
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlens.plans import staged_files
 from shiftlens.plans.export import export_shifts
 from shiftlens.sources import csv_records, staged_csv
-from shiftlens.sources.csv_tables import read_csv, write_csv
+from shiftlens.sources.csv_tables import csv_folder, read_csv, write_csv
 from shiftlens.sources.files import list_folder
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.failures import STOP
 from tests.support.odd_data import AWKWARD_TEXTS, MISSING
 from tests.support.plain_readers import MARKERS, plain_csv_files, plain_csv_rows
 from tests.support.rows import stored_rows, write_files
@@ -86,6 +90,28 @@ def test_malformed_records_are_set_aside_with_their_file(spark, tmp_path):
     ]
 
 
+def test_a_scan_of_two_columns_stores_no_others_but_sets_malformed_records_aside(spark, tmp_path):
+    files = {
+        "A1/shifts.csv": ",Franja,Inicio,ABS\n0,TARDE,unwanted,V\n1,short,one\n",
+        "A2/shifts.csv": "Fin,ABS\nunwanted,B\n",
+        "A3/shifts.csv": "Fin\nunwanted\n",
+    }
+    folder, columns = write_files(tmp_path / "in", files), ["absence_code", "shift"]
+    with mock.patch.object(staged_files, "materialize", wraps=staged_files.materialize) as store:
+        shifts = staged_files.scan_csv(spark, folder, str(tmp_path), columns=columns)
+
+    assert "unwanted" not in str(rows_of(*store.call_args.args))
+    assert tuples_of(shifts) == [
+        ("A1/shifts.csv", 0, "V", "TARDE"),
+        ("A2/shifts.csv", None, "B", None),
+        ("A3/shifts.csv", None, None, None),
+    ]
+    malformed = spark.read.parquet(str(tmp_path / "malformed_records"))
+    assert tuples_of(malformed) == [("A1/shifts.csv", 4, ["1", "short", "one"])]
+    with pytest.raises(ValueError, match="no column wage"):
+        staged_files.scan_csv(spark, folder, str(tmp_path), columns=["wage"])
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 100, 10**6])
 def test_a_file_cut_into_ranges_gives_each_record_once(spark, tmp_path, range_bytes):
     header = ["", 'a "quoted"\nlabel']
@@ -116,7 +142,9 @@ def test_ranges_give_the_records_of_one_pass_whatever_the_quoting(spark, tmp_pat
         header, *records = filter(None, csv.reader(lines))
         own = [page for page in pages if page["file_path"] == path]
         assert all(page["header"] == header for page in own)
-        assert [record for page in own for record in page["records"]] == records
+        for part, fits in (("records", True), ("malformed", False)):
+            expected = [record for record in records if (len(record) == len(header)) == fits]
+            assert [record for page in own for record in page[part]] == expected
 
 
 def test_a_long_text_is_split_into_several_pages(spark):
@@ -133,7 +161,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), "texts", table.schema), rows_of(table))
 
     records = []
-    for part in (tmp_path / "texts").glob("*.csv"):
+    for part in Path(csv_folder(spark, str(tmp_path), "texts")).glob("*.csv"):
         header, *body = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert header == ["first", "last"]
         records += body
@@ -146,6 +174,23 @@ def test_exporting_twice_leaves_one_copy_under_the_table_name(spark, tmp_path):
     assert tuples_of(spark.table("dashboard_shifts")) == [(0,), (1,), (2,)]
 
 
+def test_readers_keep_the_earlier_export_until_a_new_one_is_complete(spark, tmp_path):
+    folder, table = str(tmp_path / "it's out"), "steady_shifts"
+    export_shifts(spark.range(2), folder, table)
+    under_way = read_csv(spark, folder, "enriched_shifts", "id long")
+    fails_late = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit(STOP)))
+    with pytest.raises(Exception, match=STOP):
+        export_shifts(spark.range(100).select(fails_late.alias("id")), folder, table)
+    assert tuples_of(spark.table(table)) == [(0,), (1,)]
+    assert tuples_of(read_csv(spark, folder, "enriched_shifts")) == [(0,), (1,)]
+
+    with mock.patch.object(spark.catalog, "createTable", side_effect=AssertionError):
+        export_shifts(spark.range(5, 6), folder, table)
+    assert tuples_of(spark.table(table)) == [(5,)]
+    assert tuples_of(under_way) == [(0,), (1,)]
+    assert tuples_of(export_shifts(spark.range(1).toDF("other"), folder, table), "other") == [(0,)]
+
+
 def test_an_export_does_not_replace_a_managed_table(spark, tmp_path):
     spark.range(2).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
