@@ -3,14 +3,14 @@
 Executors decode each file once into *pages*: a few hundred rows of one sheet, together with the
 header rows of the whole workbook. Since a page carries its own headers, validating, labelling
 and unpivoting are narrow Spark expressions, and no cell is ever joined or shuffled. Every file
-also yields one page without a sheet, so that empty and broken files stay visible.
+ends with one page without a sheet, so that empty and broken files stay visible.
 """
 
 from __future__ import annotations
 
 import posixpath
 import sys
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
@@ -36,6 +36,9 @@ TOO_NARROW = "too_narrow"
 
 PAGE_ROWS = 500
 
+# A task holds at most about this much of a workbook's decoded pages.
+HELD_BYTES = 16 * 2**20
+
 _CELLS = pa.list_(pa.string())
 _PAGE = pa.schema(
     {
@@ -74,10 +77,12 @@ def decode(
     files: DataFrame,
     layout: WorkbookLayout = DEFAULT_LAYOUT,
     sheets: Collection[str] | None = None,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
     """Decode a table of `file_path` and `file_bytes` into pages of `sheets`, by default all.
 
-    Every page says, as `status`, whether its file fits `layout`.
+    Every page says, as `status`, whether its file fits `layout`. A workbook whose pages exceed
+    `held_bytes` is read twice, once to check it and once to stream them.
     """
     header_rows = {
         layout.roster.name: {layout.roster.caption_row, layout.roster.label_row},
@@ -89,7 +94,7 @@ def decode(
         for batch in batches:
             for path, size, content in zip(*batch.columns, strict=True):
                 cover = {"file_path": path.as_py(), "size_bytes": size.as_py()}
-                yield from _pages(cover, content.as_py(), header_rows, sheets)
+                yield from file_pages(cover, content.as_py(), header_rows, sheets, held_bytes)
 
     pages = files.select(
         "file_path",
@@ -173,43 +178,62 @@ def all_columns(pages: DataFrame, sheet: LabelledSheet) -> DataFrame:
     return _lines(pages, sheet, labels=labels).select(*grids.lineage(sheet), fields)
 
 
-def _pages(
+def file_pages(
     cover: dict,
     content: bytes | None,
     header_rows: Mapping[str, Collection[int]],
     sheets: Collection[str] | None,
+    held_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Decode one file. It is read to its end first, so that a damaged one gives no rows."""
-    bodies = []
+    bodies: Iterable[tuple[str, pa.Array]] = ()
     if content is not None:
         try:
-            cover["headers"], bodies = _read_sheets(xlsx.Workbook(content), header_rows, sheets)
+            workbook = xlsx.Workbook(content)
+            cover["headers"], bodies = _check_sheets(workbook, header_rows, sheets, held_bytes)
         except MemoryError:
             raise
         except Exception as error:
             # Damage can surface in the archive, in the XML or in any value that is read.
             cover["error"] = f"{type(error).__name__}: {error}"
     page = pa.RecordBatch.from_pylist([cover], _PAGE)
-    yield page
     for sheet, rows in bodies:
         yield pa.record_batch([*page.columns[:-2], pa.array([sheet]), rows], schema=_PAGE)
+    yield page
 
 
-def _read_sheets(
+def _check_sheets(
     workbook: xlsx.Workbook,
     header_rows: Mapping[str, Collection[int]],
     sheets: Collection[str] | None,
-) -> tuple[dict[str, dict], list[tuple[str, pa.Array]]]:
-    headers, bodies = {}, []
-    for sheet in workbook.sheet_names:
-        headers[sheet] = {}
-        wanted_rows = header_rows.get(sheet, ())
+    held_bytes: int,
+) -> tuple[dict[str, dict], Iterable[tuple[str, pa.Array]]]:
+    """Read all sheets through, and give their headers and the pages of the wanted ones.
+
+    Pages are kept from that reading while they fit `held_bytes`. Those of a larger workbook are
+    dropped, and decoded again one at a time as they are asked for.
+    """
+    wanted = [name for name in workbook.sheet_names if sheets is None or name in sheets]
+    headers, held, size = {name: {} for name in workbook.sheet_names}, [], 0
+    for sheet, rows in _row_pages(workbook, workbook.sheet_names):
+        headers[sheet].update(row for row in rows if row[0] in header_rows.get(sheet, ()))
+        if sheet in wanted and size <= held_bytes:
+            held.append((sheet, _body(rows)))
+            size += held[-1][1].nbytes
+    if size <= held_bytes:
+        return headers, held
+    return headers, ((sheet, _body(rows)) for sheet, rows in _row_pages(workbook, wanted))
+
+
+def _row_pages(workbook: xlsx.Workbook, sheets: list[str]) -> Iterator[tuple[str, list[xlsx.Row]]]:
+    for sheet in sheets:
         rows = workbook.rows(sheet)
         while page_rows := list(islice(rows, PAGE_ROWS)):
-            headers[sheet].update(row for row in page_rows if row[0] in wanted_rows)
-            if sheets is None or sheet in sheets:
-                bodies.append((sheet, pa.array([page_rows], _PAGE.field("rows").type)))
-    return headers, bodies
+            yield sheet, page_rows
+
+
+def _body(rows: list[xlsx.Row]) -> pa.Array:
+    return pa.array([rows], _PAGE.field("rows").type)
 
 
 def _header(sheet: RosterSheet | LabelledSheet, row_no: int) -> Column:
