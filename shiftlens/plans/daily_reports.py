@@ -23,8 +23,8 @@ from shiftlens.plans.substitutions import (
     substitution_counts_by_outlet,
 )
 from shiftlens.profiling.columns import describe_as_text
-from shiftlens.profiling.frequencies import value_frequencies
-from shiftlens.schemas import ENRICHED_DATA_COLUMNS, SHIFT_COLUMNS
+from shiftlens.profiling.roster import shift_frequencies
+from shiftlens.schemas import SHIFT_COLUMNS
 from shiftlens.sources.csv_tables import write_csv
 from shiftlens.sources.tables import publish
 from shiftlens.workspace import materialize_as_table
@@ -91,7 +91,7 @@ def staged_csv_to_reports(spark: SparkSession, input_dir: str, output_dir: str)
     tables = enrich_staged_csv(spark, input_dir, output_dir)
     shifts = materialize_as_table(tables.shifts)
     write_csv(shifts, output_dir, EXPORT_NAME)
-    quality = describe_as_text(value_frequencies(shifts, ENRICHED_DATA_COLUMNS))
+    quality = describe_as_text(shift_frequencies(shifts))
     publish(quality.drop("scope"), output_dir, "quality_report")
     publish(shifts.where(is_absent() & ~is_assigned()), output_dir, "absences_at_unassigned")
     reports = standing_reports(tables._replace(shifts=shifts))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.operators.grouping import sum_or_zero
 from shiftlens.operators.reshape import cast_to_text, stacked
 
 Scopes = Mapping[str, Column]
@@ -27,23 +28,26 @@ def name_at(names: Sequence[str], position: str) -> Column:
 
 
 def value_frequencies(
-    df: DataFrame, columns: Sequence[str], scopes: Scopes | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    scopes: Scopes | None = None,
+    together: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
-    """Count every value of every column in every scope, with one scan and one shuffle.
+    """Count every value of every column in every scope, with one scan.
 
     The result has `COLUMN_KEY`, `value_text` and `frequency`. Each scope and column has a row for
-    null, if only with frequency 0, so that empty ones still show up in a profile.
+    null, if only with frequency 0, so that empty ones still show up in a profile. `together` may
+    name groups of columns whose values repeat together; see `weighted_cells`.
     """
     scopes = scopes or all_rows()
     members = {scope: f"_in_{number}" for number, scope in enumerate(scopes)}
-    rows = df.select(*columns, *(test.alias(members[scope]) for scope, test in scopes.items()))
-    row_of_nulls = df.sparkSession.range(1, numPartitions=1).select()
+    weights = (test.cast("long").alias(members[scope]) for scope, test in scopes.items())
+    nulls = df.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int"))
     counts = (
-        cast_to_text(rows, columns)
-        .unionByName(row_of_nulls, allowMissingColumns=True)
-        .select(*members.values(), F.posexplode(F.array(*columns)).alias("_column", "value_text"))
+        weighted_cells(df.select(*columns, *weights), columns, together)
+        .unionByName(nulls.toDF("_column"), allowMissingColumns=True)
         .groupBy("_column", "value_text")
-        .agg(*(F.count_if(member).alias(member) for member in members.values()))
+        .agg(*(sum_or_zero(member).alias(member) for member in members.values()))
     )
     types = dict(df.dtypes)
     return counts.select(
@@ -54,6 +58,34 @@ def value_frequencies(
     ).where((F.col("frequency") > 0) | F.col("value_text").isNull())
 
 
+def weighted_cells(
+    rows: DataFrame, columns: Sequence[str], together: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The cells of `columns` as `_column` and `value_text`, with all other columns as weights.
+
+    Rows are first added up by each of the separate groups in `together`, and by each remaining
+    column. A combination's values are then written as text and counted once, not once for each row.
+    """
+    weights = [name for name in rows.columns if name not in columns]
+    groups = [[name for name in group if name in columns] for group in together]
+    groups = [group for group in groups if len(group) > 1]
+    if not groups:
+        cells = F.posexplode(F.array(*columns)).alias("_column", "value_text")
+        return cast_to_text(rows, columns).select(*weights, cells)
+
+    groups += [[name] for name in columns if not any(name in group for group in groups)]
+    number = F.coalesce(*(F.when(F.grouping(group[0]) == 0, n) for n, group in enumerate(groups)))
+    sums = (F.sum(name).alias(name) for name in weights)
+    combinations = rows.groupingSets(groups, *columns).agg(number.alias("_group"), *sums)
+
+    def cell(name: str) -> Column:
+        place = F.lit(columns.index(name)).alias("_column")
+        return F.struct(place, F.col(name).alias("value_text"))
+
+    own = (F.when(F.col("_group") == n, F.array(*map(cell, g))) for n, g in enumerate(groups))
+    return cast_to_text(combinations, columns).select(*weights, F.inline(F.coalesce(*own)))
+
+
 def is_whole_column() -> Column:
     """In a table of frequencies: the column holds integers."""
     return F.col("data_type").isin(*_WHOLE_TYPES)

@@ -13,7 +13,13 @@ from shiftlens.plans.enrich import load_enriched, load_shifts
 from shiftlens.profiling import columns, numeric, relations, rows, sketches
 from shiftlens.profiling.frequencies import Scopes, all_rows, value_frequencies
 from shiftlens.profiling.tokens import token_profile
-from shiftlens.schemas import ENRICHED_DATA_COLUMNS, OUTLET_MEASURES, SHIFT_COLUMNS, SHIFT_KEY
+from shiftlens.schemas import (
+    ENRICHED_COLUMN_GROUPS,
+    ENRICHED_DATA_COLUMNS,
+    OUTLET_MEASURES,
+    SHIFT_COLUMNS,
+    SHIFT_KEY,
+)
 from shiftlens.sources.tables import publish
 from shiftlens.workspace import materialize, output_folder
 
@@ -44,10 +50,17 @@ def roster_scopes() -> Scopes:
     return {**all_rows(), "assigned": is_assigned(), "required": is_required()}
 
 
+def shift_frequencies(
+    enriched: DataFrame, names: Sequence[str] = ENRICHED_DATA_COLUMNS, scopes: Scopes | None = None
+) -> DataFrame:
+    """The `value_frequencies` of enriched shifts, in which each outlet's details repeat often."""
+    return value_frequencies(enriched, names, scopes, ENRICHED_COLUMN_GROUPS)
+
+
 def publish_profile(enriched: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables `columns`, `numeric`, `alerts` and `overview`, and return the last."""
     scopes = roster_scopes()
-    frequencies = materialize(value_frequencies(enriched, ENRICHED_DATA_COLUMNS, scopes))
+    frequencies = materialize(shift_frequencies(enriched, scopes=scopes))
     measures = frequencies.where(frequencies.column_name.isin(*NUMERIC_COLUMNS))
     publish(columns.column_profile(frequencies), output_dir, "columns")
     publish(numeric.numeric_profile(measures), output_dir, "numeric")
@@ -209,4 +222,4 @@ def _shifts_in(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
 def _frequencies(
     spark: SparkSession, data_dir: str, scopes: Scopes, names: Sequence[str] = ENRICHED_DATA_COLUMNS
 ) -> DataFrame:
-    return value_frequencies(load_enriched(spark, data_dir), names, scopes)
+    return shift_frequencies(load_enriched(spark, data_dir), names, scopes)

@@ -46,6 +46,13 @@ OUTLET_MEASURES = ("area_m2", "footfall", "balance")
 DERIVED_COLUMNS = ("weekday_letter", "is_required", "is_assigned")
 ENRICHED_DATA_COLUMNS = (*SHIFT_COLUMNS, *DERIVED_COLUMNS)
 
+# The enriched columns whose values repeat together: of a roster line, the calendar, and the staff.
+ENRICHED_COLUMN_GROUPS = (
+    (*OUTLET_COLUMNS, "is_assigned"),
+    ("shift", "shift_date", "weekday_letter", "is_required", "start_time", "end_time"),
+    ("planned_seller", "absence_code", "substitute_seller", "segment"),
+)
+
 ASSIGNMENT_COLUMNS: Columns = {
     "seller_code": "string",
     "seller_name": "string",
@@ -85,6 +92,15 @@ TABLES: Mapping[str, Columns] = {
     "staged_csv": {"file_path": "string", "csv_text": "string"},
 }
 
+# A stored shift after cleaning and flagging.
+ENRICHED_COLUMNS: Columns = {
+    **_STORED_ROW,
+    "slot": "int",
+    **SHIFT_COLUMNS,
+    "shift_date": "date",
+    **dict(zip(DERIVED_COLUMNS, ("string", "int", "int"), strict=True)),
+}
+
 
 def ddl(columns: Columns) -> str:
     """Write columns as the schema string that Spark's readers take."""
