@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftlens.catalog import find_queries
 from shiftlens.plans import data_folder, ingest, staged_files, workbook_scans
+from shiftlens.plans.change_feed import refresh_dashboard
 from shiftlens.plans.daily_reports import staged_csv_to_reports
+from shiftlens.plans.history import ShiftHistory
 from shiftlens.plans.incremental import IncrementalIngest
 from shiftlens.plans.sync import FolderSync
 from shiftlens.session import build_session, local_session
+from shiftlens.sources.tables import read_table
 from shiftlens.sources.workbooks import read_drop_folder
 from shiftlens.streaming.feeds import DropFolderFeed
 from shiftlens.streaming.ingest import WorkbookIngest
@@ -98,6 +101,23 @@ def _enrich_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     return staged_files.enrich_staged_csv(spark, args.input_dir, args.output_dir).shifts
 
 
+def _coverage_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the coverage report from the CSV files of earlier ingests."""
+    return staged_files.staged_csv_to_coverage(spark, args.input_dir, args.output_dir)
+
+
+def _index(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a data folder's shifts for quick lookups by day or outlet, and list the blocks."""
+    history = ShiftHistory(spark, args.output_dir)
+    history.store(read_table(spark, args.data_dir, "shifts"))
+    return history.blocks()
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the enriched shifts that are new or changed in a data folder since the last run."""
+    return refresh_dashboard(spark, args.data_dir, args.output_dir)
+
+
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the cleaned shifts of workbooks as they arrive in a folder."""
     job = WorkbookIngest(spark, args.output_dir)
@@ -158,7 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-new", _ingest_new, *folders)
     add("sync", _sync, *folders)
     add("enrich-csv", _enrich_csv, *folders)
+    add("coverage-csv", _coverage_csv, *folders)
     add("reports", _reports, *folders)
+    add("index", _index, "data_dir", "output_dir")
+    add("refresh", _refresh, "data_dir", "output_dir")
     extend = add("extend", _extend, *folders)
     extend.add_argument("--history", metavar="CSV_DIR", help="first load these staged CSV files")
     coverage = add("coverage", _coverage, *folders)
