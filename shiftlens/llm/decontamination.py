@@ -1,9 +1,12 @@
 """Finding test items in training documents, even as edited copies: seed, then extend.
 
-A seed is a short run of words from a test item. Rare seeds join the passages of the corpus that
-hold them to their items, and Smith-Waterman alignment scores each such pair. Case and punctuation
-play no part. Only passages with a rare seed are shuffled, and the items need not fit in memory:
-tasks get a bounded Bloom filter of the seeds, and joins do the exact matching.
+A seed is a few neighbouring words of a test item. Seeds join the passages of the corpus that hold
+them to their items, and Smith-Waterman alignment scores each such pair. One rare seed is enough for
+that. Seeds that are common must together cover a part of the item, which a copy's do and a stock
+phrase's do not, so no copy is lost as a growing corpus makes ever more seeds common.
+
+Case and punctuation play no part. Only passages with seeds are shuffled, and the items need not fit
+in memory: tasks get bounded Bloom filters of the seeds, and joins do the exact matching.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.llm.alignment import ALIGNMENT, MATCH, MAX_PASSAGE_WORDS, align
+from shiftlens.llm.alignment import ALIGNMENT, MATCH, align
 from shiftlens.llm.bloom import BloomFilter, build_filter
 from shiftlens.llm.texts import map_batches, map_texts, text_key
 from shiftlens.llm.words import Words, offsets_of, places_in_runs, scramble, split_words
@@ -26,12 +29,20 @@ from shiftlens.workspace import materialize_as_table
 
 _NOT_IN_WORDS = r"[^\pL\pN\pM \n]+"
 
+# In scripts that are written without spaces, each character counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 # A seed's context is this many words on either side.
 _CONTEXT_WORDS = 2
 
 # A passage reaches this many piece lengths beyond its seeds, as far as a good alignment can.
 _REACH = 2
 
+# The words of a piece that a seed covers are the bits of one integer.
+_MAX_PIECE_WORDS = 64
+
+Shapes = list[tuple[int, ...]]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -43,9 +54,11 @@ class Matching:
     """
 
     seed_words: int = 3
-    # A seed is rare up to this spread. Each piece keeps its few rarest seeds in any case.
+    # A seed is rare up to this spread.
     max_spread: float = 20
-    min_seeds: int = 4
+    # Other seeds count where those in a passage cover this many of a piece's words, and this share.
+    min_covered_words: int = 6
+    min_covered_share: float = 0.2
     # Longer items are matched in pieces of this length that overlap by half.
     piece_words: int = 64
     # A copy has this share of an exact copy's points, and at least those of `min_words` words
@@ -54,8 +67,16 @@ class Matching:
     min_words: int = 8
 
     def __post_init__(self):
-        if not 0 < self.seed_words < self.piece_words < MAX_PASSAGE_WORDS / (2 * _REACH + 1):
-            raise ValueError(f"{self} needs pieces longer than a seed and short enough to align")
+        if not 0 < self.seed_words < self.piece_words <= _MAX_PIECE_WORDS:
+            raise ValueError(f"{self} needs pieces longer than a seed, up to {_MAX_PIECE_WORDS}")
+
+    def shapes(self) -> Shapes:
+        """The places of a seed's words: in a row, one more in a row, and those around a gap.
+
+        The last two match each other, so they survive a word changed, added or lost in the middle.
+        """
+        longer, half = tuple(range(self.seed_words + 1)), (self.seed_words + 1) // 2
+        return [longer[:-1], longer, tuple(place + (place >= half) for place in longer)]
 
 
 def find_leaks(
@@ -73,9 +94,10 @@ def find_leaks(
     Ties go to the smaller item id and the earlier place, and equal items count as the one with the
     smallest id. A clean row has 0 items, score 0 and nulls.
 
-    Null and empty texts are clean, and an item with fewer words than a seed matches nothing. Long
-    texts are searched whole. Repeated rows and null ids each get their own row. Without items all
-    rows are clean, no rows give none, and other columns are ignored.
+    Null and empty texts are clean, and such items match nothing. An item of `min_words` or fewer,
+    even of one, matches where it occurs exactly. In scripts without spaces each character is a
+    word. Long texts are searched whole. Repeated rows and null ids each get their own row. Without
+    items all rows are clean, no rows give none, and other columns are ignored.
     """
     rows = docs.select(F.struct(id_column).alias("row"), text_key(text_column).alias("key"))
     leaks = _leaks_by_text(docs, items, matching, text_column)
@@ -109,12 +131,20 @@ def _leaks_by_text(
 ) -> DataFrame:
     """Per contaminated text's `key`: `n_items` and the `best` match."""
     pieces = materialize_as_table(_item_pieces(items, matching))
-    seeds = materialize_as_table(_rare_seeds(docs, pieces, matching, text_column))
-    passages = materialize_as_table(_seeded_passages(docs, seeds, matching, text_column))
+    lengths = pieces.select(F.size("words").alias("n")).where(F.col("n") < matching.seed_words)
+    shapes = matching.shapes() + [tuple(range(row.n)) for row in lengths.distinct().collect()]
+    seeds = materialize_as_table(_weighed_seeds(docs, pieces, matching, shapes, text_column))
+    passages = materialize_as_table(_seeded_passages(docs, seeds, matching, shapes, text_column))
 
     place = ["key", "stretch"]
     held = passages.select(*place, F.explode("seeds").alias("seed"))
-    pairs = lookup(held, seeds, ["seed"], "inner", spread_by=place).drop("seed").distinct()
+    is_covered = F.bit_count(F.bit_or("mask")) >= F.min("needed")
+    pairs = (
+        lookup(held, seeds, ["seed"], "inner", spread_by=place)
+        .groupBy(*place, "piece")
+        .agg(is_covered.alias("is_covered"))
+        .where("is_covered")
+    )
     piece_words = pieces.select("piece", "item_id", F.col("words").alias("piece_words"))
     pairs = materialize_as_table(lookup(pairs, piece_words, ["piece"], spread_by=place))
     aligned = pairs.join(passages, place).withColumn("found", _aligned("piece_words", "words"))
@@ -139,39 +169,61 @@ def _leaks_by_text(
 
 
 def _item_pieces(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each different `piece` of an item, with its `item_id`, `words` and `seeds`."""
+    """Each different `piece` of an item: its `item_id`, `words`, `seeds`, and their words' `masks`.
+
+    A piece that is shorter than a seed is its own only seed.
+    """
+    shapes = matching.shapes() + [tuple(range(n)) for n in range(1, matching.seed_words)]
 
     def cut(words: Words) -> tuple[np.ndarray, list]:
         lengths = np.diff(words.offsets)
         step = matching.piece_words // 2
         last_starts = np.maximum(lengths - matching.piece_words, 0)
-        counts = np.where(lengths >= matching.seed_words, -(-last_starts // step) + 1, 0)
+        counts = np.where(lengths > 0, -(-last_starts // step) + 1, 0)
         owners = np.arange(len(lengths)).repeat(counts)
         within = np.minimum(places_in_runs(counts) * step, last_starts[owners])
         starts = words.offsets[owners] + within
         sizes = np.minimum(lengths[owners], matching.piece_words)
-        firsts, seeds = words.ngrams(matching.seed_words)
-        seed_runs = firsts.searchsorted(starts), sizes - matching.seed_words + 1
-        return owners, [_word_runs(words, starts, sizes), _runs(seeds.view(np.int64), *seed_runs)]
-
-    fields = {"words": pa.list_(pa.int32()), "seeds": pa.list_(pa.int64())}
+        pieces = words._replace(
+            hashes=_runs(words.hashes, starts, sizes).values.to_numpy(),
+            offsets=offsets_of(sizes),
+            owners=np.arange(len(sizes)).repeat(sizes),
+        )
+        firsts, seeds, masks = _seeds(pieces, shapes)
+        homes = pieces.owners[firsts]
+        fitting = np.bitwise_count(masks) >= np.minimum(sizes[homes], matching.seed_words)
+        masks <<= firsts - pieces.offsets[homes]
+        offsets = firsts[fitting].searchsorted(pieces.offsets)
+        lists = (pa.ListArray.from_arrays(offsets, values[fitting]) for values in (seeds, masks))
+        return owners, [_word_runs(words, starts, sizes), *lists]
+
+    integers = pa.list_(pa.int64())
+    fields = {"words": pa.list_(pa.int32()), "seeds": integers, "masks": integers}
     pieces = items.select("item_id", _rows_from_words(cut, "text", fields))
     named = pieces.withColumn("piece", F.xxhash64("seeds"))
     return keep_first(named, ["piece"], [F.asc_nulls_last("item_id")])
 
 
-def _rare_seeds(
-    docs: DataFrame, pieces: DataFrame, matching: Matching, text_column: str
+def _weighed_seeds(
+    docs: DataFrame, pieces: DataFrame, matching: Matching, shapes: Shapes, text_column: str
 ) -> DataFrame:
-    """The `seed`s by which each `piece` is searched for."""
-    held = pieces.select("piece", F.explode(F.array_distinct("seeds")).alias("seed"))
+    """Each `seed` of each `piece`, its `mask`, and the covered words `needed` along with it.
+
+    A rare seed needs none. The seeds of a template that many items share would join a passage to
+    all those items, so a piece does without them if its other seeds cover half of it.
+    """
+    held = pieces.select(
+        "piece",
+        F.size("words").alias("length"),
+        F.inline(F.arrays_zip("seeds", "masks")).alias("seed", "mask"),
+    )
     bloom = _seed_filter(held)
 
     def contexts(words: Words) -> tuple[np.ndarray, list]:
-        firsts, seeds = _possible_seeds(words, bloom, matching)
+        firsts, seeds, _ = _seeds(words, shapes, bloom)
         owners = words.owners[firsts]
         context = np.zeros(len(firsts), np.uint64)
-        for shift in range(-_CONTEXT_WORDS, matching.seed_words + _CONTEXT_WORDS):
+        for shift in range(-_CONTEXT_WORDS, max(map(max, shapes)) + 1 + _CONTEXT_WORDS):
             nearby = np.clip(firsts + shift, words.offsets[owners], words.offsets[owners + 1] - 1)
             context = scramble(context + words.hashes[nearby])
         return owners, [seeds, context.view(np.int64)]
@@ -182,33 +234,50 @@ def _rare_seeds(
         .groupBy("seed", "context")
         .count()
         .groupBy("seed")
-        .agg((F.sum("count") / F.max("count")).alias("spread"))
+        .agg((F.sum("count") / F.max("count")).alias("spread"), F.lit(0).alias("holders"))
     )
-    spreads = in_corpus.union(held.select("seed", F.lit(1.0))).groupBy("seed").sum("spread")
-    spreads = materialize_as_table(spreads.toDF("seed", "spread"))
-    rank = F.row_number().over(Window.partitionBy("piece").orderBy("spread", "seed"))
+    sums = (F.sum(name).alias(name) for name in ("spread", "holders"))
+    in_items = held.select("seed", F.lit(1.0), F.lit(1))
+    spreads = materialize_as_table(in_corpus.union(in_items).groupBy("seed").agg(*sums))
+
+    def covered(masks: Column) -> Column:
+        return F.zeroifnull(F.bit_count(F.bit_or(masks).over(Window.partitionBy("piece"))))
+
+    is_own, reach = F.col("holders") <= matching.max_spread, F.col("reach")
+    suffices = (F.col("spread") <= matching.max_spread) | (reach <= matching.min_covered_words)
+    by_share = F.ceil(reach * matching.min_covered_share)
+    needed = F.greatest(by_share, F.lit(matching.min_covered_words))
     return (
         lookup(held, spreads, ["seed"], spread_by=["piece"])
-        .withColumn("rank", rank)
-        .where((F.col("spread") <= matching.max_spread) | (F.col("rank") <= matching.min_seeds))
-        .select("seed", "piece")
+        .withColumn("own_words", covered(F.when(is_own, F.col("mask"))))
+        .where(is_own | (2 * F.col("own_words") < F.col("length")))
+        .withColumn("reach", covered(F.col("mask")))
+        .select("seed", "piece", "mask", F.when(suffices, 0).otherwise(needed).alias("needed"))
     )
 
 
 def _seeded_passages(
-    docs: DataFrame, seeds: DataFrame, matching: Matching, text_column: str
+    docs: DataFrame, seeds: DataFrame, matching: Matching, shapes: Shapes, text_column: str
 ) -> DataFrame:
-    """For each `stretch` of a text in which `seeds` begin, the `words` around, from `first_word`.
+    """For each `stretch` in which a copy may begin, the `words` around, from `first_word`.
 
-    A stretch is as long as a piece. Exact copies of a text give their passages once.
+    A stretch is as long as a piece, and has the `seeds` that begin in it or the next. It is passed
+    over if none is rare and they cover too few words. Exact copies give their passages once.
     """
-    bloom = _seed_filter(seeds)
+    bloom, rare = _seed_filter(seeds), _seed_filter(seeds.where("needed = 0"))
     reach = _REACH * matching.piece_words
 
     def cut(words: Words) -> tuple[np.ndarray, list]:
-        firsts, found = _possible_seeds(words, bloom, matching)
+        firsts, found, masks = _seeds(words, shapes, bloom)
         into_stretch = (firsts - words.offsets[words.owners[firsts]]) % matching.piece_words
-        stretches, counts = np.unique(firsts - into_stretch, return_counts=True)
+        stretches, lows = np.unique(firsts - into_stretch, return_index=True)
+        text_ends = words.offsets[words.owners[stretches] + 1]
+        highs = firsts.searchsorted(np.minimum(stretches + 2 * matching.piece_words, text_ends))
+        worth = np.where(rare.passes(found), matching.min_covered_words, np.bitwise_count(masks))
+        worth = offsets_of(worth)
+        promising = worth[highs] - worth[lows] >= matching.min_covered_words
+        stretches, lows, highs = stretches[promising], lows[promising], highs[promising]
+
         owners = words.owners[stretches]
         text_starts = words.offsets[owners]
         starts = np.maximum(stretches - reach, text_starts)
@@ -217,7 +286,7 @@ def _seeded_passages(
             stretches - text_starts,
             starts - text_starts,
             _word_runs(words, starts, ends - starts),
-            pa.ListArray.from_arrays(offsets_of(counts), found),
+            _runs(found, lows, highs - lows),
         ]
 
     fields = {
@@ -247,7 +316,8 @@ def _rows_from_words(function, text_column: str, fields: dict[str, pa.DataType])
 
     def nested(texts: pa.Array) -> dict:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NOT_IN_WORDS, " ")
-        owners, columns = function(split_words(plain))
+        spaced = pc.replace_substring_regex(plain, _UNSPACED, r" \1 ")
+        owners, columns = function(split_words(spaced))
         rows = pa.record_batch(columns, schema=pa.schema(fields)).to_struct_array()
         offsets = owners.searchsorted(np.arange(len(texts) + 1))
         return {"rows": pa.ListArray.from_arrays(offsets, rows)}
@@ -261,12 +331,16 @@ def _seed_filter(seeds: DataFrame) -> BloomFilter:
     return build_filter(seeds, F.col("seed"), bits_per_key=64)
 
 
-def _possible_seeds(
-    words: Words, bloom: BloomFilter, matching: Matching
-) -> tuple[np.ndarray, np.ndarray]:
-    firsts, hashes = words.ngrams(matching.seed_words)
-    passed = bloom.passes(hashes)
-    return firsts[passed], hashes[passed].view(np.int64)
+def _seeds(words: Words, shapes: Shapes, bloom: BloomFilter | None = None) -> np.ndarray:
+    """Of the seeds that pass the filter, in text order: first word, hash, and shape as bits."""
+    found = []
+    for shape in shapes:
+        firsts, hashes = words.spaced_ngrams(shape)
+        passed = bloom.passes(hashes) if bloom else slice(None)
+        masks = np.full(len(firsts[passed]), sum(1 << place for place in shape))
+        found.append([firsts[passed], hashes[passed].view(np.int64), masks])
+    rows = np.hstack(found)
+    return np.ascontiguousarray(rows[:, rows[0].argsort(kind="stable")])
 
 
 def _word_runs(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +28,19 @@ class Words(NamedTuple):
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of `n` words within one text, the index of its first word and its hash."""
-        count = max(len(self.hashes) - n + 1, 0)
+        return self.spaced_ngrams(range(n))
+
+    def spaced_ngrams(self, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `ngrams`, of the words at the ascending distances `shape` from the first.
+
+        The hash depends on those words alone, so it matches across shapes with as many words.
+        """
+        count = max(len(self.hashes) - shape[-1], 0)
         combined = np.zeros(count, np.uint64)
-        for shift in range(n):
+        for shift in shape:
             combined *= _GOLDEN
             combined += self.hashes[shift : shift + count]
-        firsts = np.flatnonzero(self.owners[:count] == self.owners[n - 1 :])
+        firsts = np.flatnonzero(self.owners[:count] == self.owners[shape[-1] :])
         return firsts, scramble(combined[firsts])
 
     def repeated_ngrams(self, n: int) -> np.ndarray:

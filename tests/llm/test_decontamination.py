@@ -68,13 +68,51 @@ def test_leaks_equal_those_of_aligning_every_document_with_every_item(spark, no_
         assert (row.score, row.item_id) == expected
 
 
+def echoes_of(rng: random.Random, items: list[str], echoes: int) -> list[str]:
+    """Texts in which every five words of each item, and so all its seeds, have many contexts."""
+    fillers = [word(rng) for _ in range(5000)]
+    runs = [" ".join(w[at : at + 5]) for w in map(words_of, items) for at in range(len(w) - 4)]
+    return [f"{rng.choice(fillers)} {run} {rng.choice(fillers)}" for run in runs * echoes]
+
+
+@pytest.mark.parametrize("n_items, echoes", [(40, 25), (4, 1000)])
+def test_copies_are_found_however_common_all_their_seeds_are(spark, n_items, echoes):
+    rng = random.Random(echoes)
+    items = [prose(rng, 30) for _ in range(n_items)]
+    sources = items * (200 // n_items)
+    copies = [f"{prose(rng, 50)} {edited(rng, item, rng.randint(2, 10))} end" for item in sources]
+    docs = documents(spark, enumerate(copies + echoes_of(rng, items, echoes)))
+    leaks = find_leaks(docs, items_of(spark, enumerate(items))).where("contaminated")
+    found = {row.doc_id for row in leaks.collect()}
+    points = (plain_points(words_of(item), words_of(copy)) for item, copy in zip(sources, copies))
+    expected = {doc_id for doc_id, total in enumerate(points) if total >= 30}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 180
+
+
+def test_copies_without_three_words_in_a_row_short_items_and_unspaced_scripts(spark):
+    rng = random.Random(3)
+    words, question = prose(rng, 32).split(), "下列哪一项是光合作用的主要产物？"
+    items = items_of(spark, enumerate([" ".join(words), question, "Two words?", "Xyzzy"]))
+    expected = {
+        " ".join(word(rng) if n % 3 == 2 else w for n, w in enumerate(words)): 0,
+        " ".join(f"{w} {word(rng)}" if n % 2 else w for n, w in enumerate(words)): 0,
+        question: 1,
+        f"问题：{question.replace('主要', '重要')}答案是氧气。": 1,
+        "Just two words, then.": 2,
+        "Say XYZZY.": 3,
+        "Words two, and 光合作用。": None,
+    }
+    found = find_leaks(documents(spark, enumerate(expected)), items).orderBy("doc_id").collect()
+    assert [row.item_id for row in found] == list(expected.values())
+
+
 def test_odd_documents_and_items(spark):
     rng = random.Random(2)
     item, long_item = prose(rng, 20), prose(rng, 1000)
     middle = " ".join(long_item.split()[500:600])
     odd_items = [(5, item), (3, item), (None, item), (8, long_item), (1, None), (2, "two words")]
     items = items_of(spark, odd_items)
-    rows = [(1, None), (2, ""), (3, "two words"), (None, item), (4, item), (4, item)]
+    rows = [(1, None), (2, ""), (3, "two more words"), (None, item), (4, item), (4, item)]
     docs = documents(spark, [*rows, (5, f"{prose(rng, 100_000)} {item} {middle}")])
 
     found = find_leaks(docs, items).orderBy("doc_id").collect()
