@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 # Elements of HTML by how they are parsed and shown.
@@ -28,6 +29,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
+_LEADING_ZEROS = re.compile(r"(?<=&#)0+(?=[0-9])")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -35,7 +37,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """A block element or, if it has `text`, a run of text with the inline elements in it.
 
-    The counts cover the whole subtree: characters and tags, and those of them that are links.
+    The counts cover the whole subtree: characters and tags, and those of them that lie in
+    furniture or, outside of that, in links.
     """
 
     def __init__(self, tag: str, attributes: dict, parent: Node | None):
@@ -44,7 +47,15 @@ class Node:
         self.text = ""
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
+        self.is_furniture = False
+        self.furniture_chars = self.furniture_tags = 0
         self.density = self.density_sum = 0.0
+        self.anchors = 0, 0  # of a run: its links' characters and tags, even in furniture
+
+    @property
+    def own_chars(self) -> int:
+        """The characters outside furniture."""
+        return self.chars - self.furniture_chars
 
     def path(self) -> list[Node]:
         """This node and its ancestors up to the body."""
@@ -62,14 +73,16 @@ class Node:
         return found
 
 
-def parse_html(html: str) -> Node:
+def parse_html(html: str, is_muted: Callable[[str, dict], bool] | None = None) -> Node:
     """The page's body, with the page's `title` as an attribute.
 
-    Scripts, styles, controls and hidden elements leave no trace in it.
+    Scripts, styles, controls and hidden elements leave no trace in it. Nor, outside of code, does
+    the text of an inline element whose tag and attributes `is_muted` accepts.
     """
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(is_muted)
     # The standard parser may raise an error for a marked section, which browsers take for a
     # comment, and for a character number with thousands of digits.
+    html = _LEADING_ZEROS.sub("", html) if "&#0" in html else html
     builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! [")))
     builder.close()
     builder.end_run()
@@ -81,20 +94,28 @@ def parse_html(html: str) -> Node:
 def recount(body: Node) -> None:
     """Give every element the sums of its children's counts."""
     for node in reversed(body.walk()):
+        node.link_chars, node.link_tags = node.anchors
+        node.furniture_chars = node.furniture_tags = 0
         if not node.text:
             # An element's own tag is the one that its first run of text has counted.
-            node.tags = int(not any(child.text for child in node.children))
-            node.chars = node.link_chars = node.link_tags = 0
-            for child in node.children:
-                node.chars += child.chars
-                node.tags += child.tags
-                node.link_chars += child.link_chars
-                node.link_tags += child.link_tags
+            node.chars, node.tags = 0, int(not any(child.text for child in node.children))
+        for child in node.children:
+            node.chars += child.chars
+            node.tags += child.tags
+            node.link_chars += child.link_chars
+            node.link_tags += child.link_tags
+            node.furniture_chars += child.furniture_chars
+            node.furniture_tags += child.furniture_tags
+        if node.is_furniture:
+            node.furniture_chars, node.furniture_tags = node.chars, node.tags
+            node.link_chars = node.link_tags = 0
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, is_muted: Callable[[str, dict], bool] | None):
         super().__init__()
+        self._is_muted = is_muted
+        self._muted_from: int | None = None  # the depth of a muted inline element in this run
         self.body = self._block = Node("body", {}, None)
         self.title: list[str] = []
         self._open: list[tuple[str, bool]] = []  # each open tag, and whether it made a node
@@ -124,6 +145,8 @@ class _TreeBuilder(HTMLParser):
             self._block = self._add(tag, attributes)
         elif not is_shown and self._hidden_from is None:
             self._hidden_from = len(self._open)
+        elif attributes and self._muted_from is None and self._mutes(tag, attributes):
+            self._muted_from = len(self._open)
         self._open.append((tag, is_shown and is_block))
         self._open_counts[tag] += 1
 
@@ -138,24 +161,31 @@ class _TreeBuilder(HTMLParser):
                 self._block = self._block.parent
             if self._hidden_from == len(self._open):
                 self._hidden_from = None
+            if self._muted_from == len(self._open):
+                self._muted_from = None
 
     def handle_data(self, data):
-        if self._hidden_from is None:
+        if self._hidden_from is not None:
+            if self._open[self._hidden_from][0] == "title":
+                self.title.append(data)
+        elif self._muted_from is None:
             self._pieces.append(data)
             if self._open_counts["a"]:
                 self._link_chars += len(data.strip())
-        elif self._open[self._hidden_from][0] == "title":
-            self.title.append(data)
 
     def end_run(self) -> None:
         """Make a leaf of the text since the last block boundary, if there is any."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             run = self._add("", {})
             run.text, run.chars, run.tags = text, len(text), 1 + self._inline_tags
-            run.link_chars, run.link_tags = min(self._link_chars, len(text)), self._link_tags
-        self._pieces = []
+            run.anchors = min(self._link_chars, len(text)), self._link_tags
+        self._pieces, self._muted_from = [], None
         self._inline_tags = self._link_tags = self._link_chars = 0
 
+    def _mutes(self, tag: str, attributes: dict) -> bool:
+        in_code = self._open_counts["pre"] or self._open_counts["code"]
+        return bool(self._is_muted) and not in_code and self._is_muted(tag, attributes)
+
     def _add(self, tag: str, attributes: dict) -> Node:
         self._block.children.append(Node(tag, attributes, self._block))
         return self._block.children[-1]

@@ -4,13 +4,14 @@ Every node gets a density: its characters per tag, weighed down by its links. Th
 children's densities add up to the most is the heart of the page, and the lowest density on the
 path from there to the body is the threshold that further content must reach.
 
-Density cannot tell an article from prose in a notice or a reader's comment, so whatever markup
-or shape give away as such is taken out first; see `page_parts`.
+Nothing is taken out of the tree before that choice. Markup and shape are evidence for it: text in
+what they give away as furniture counts as link text, and text away from the title counts for less.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 from shiftlens.llm.dom import Node, parse_html, recount
 from shiftlens.llm.page_parts import (
     HEADINGS,
+    closing_thread,
+    find_furniture,
     has_prose,
     holds_title,
     is_article,
     is_declared_content,
     is_menu,
+    is_named_furniture,
     is_thread,
+    is_title,
     mark_headline,
-    remove_closing_thread,
-    remove_furniture,
+    may_be_content,
     story_under,
 )
 from shiftlens.llm.texts import map_texts
@@ -39,6 +43,9 @@ _STORY_TAGS = _PROSE_TAGS | {"figure", "table"}
 # Further content must also have this share of the heart's density sum, which fine print lacks.
 _MIN_SUM_SHARE = 1 / 3
 
+# Where a page shows which box its story is in, other prose needs a sum this many times as large.
+_OUTSIDE_HANDICAP = 4
+
 _EXTRACTED = pa.schema({"text": pa.string()})
 
 
@@ -48,9 +55,12 @@ def extract_main_text(
     """Give each page the columns to `keep`, its `main_text` as `text`, and its length `n_chars`.
 
     A null or empty page, or one with nothing but furniture, has an empty text. Long, deeply nested
-    and badly formed pages are read whole. Repeated rows and null ids each get their own row, no
-    rows give none, and other columns are ignored. Nothing is shuffled.
+    and badly formed pages are read whole. Of equal density sums, the first in the page is chosen.
+    Repeated rows and null ids each get their own row, no rows give none, and other columns are
+    ignored; keeping one named `text` or `n_chars` is an error. Nothing is shuffled.
     """
+    if clashing := {"text", "n_chars"} & set(keep):
+        raise ValueError(f"Rename {' and '.join(sorted(clashing))} to keep it beside the result")
 
     def extract(htmls: pa.Array) -> dict:
         return {"text": list(map(main_text, htmls.to_pylist()))}
@@ -63,67 +73,106 @@ def extract_main_text(
 
 def main_text(html: str) -> str:
     """The blocks of the page's content, each on one line with single spaces, in page order."""
-    body = parse_html(html)
-    link_share = body.link_chars / max(body.chars, 1)
+    body = parse_html(html, is_muted=is_named_furniture)
+    nodes, link_share = body.walk(), body.link_chars / max(body.chars, 1)
     headline = mark_headline(body)
-    remove_furniture(body, headline)
+    furniture = find_furniture(body, headline)
+    _mark(body, furniture)
+    if not has_prose(body) and not _story_boxes(nodes):
+        _mark(body, _spare_densest(body, furniture, headline, link_share))
     story = story_under(headline)
-    if story and remove_closing_thread(story):
-        recount(body)
-    nodes = body.walk()
-    for node in nodes:
-        node.density = composite_density(node, link_share)
-        if node.parent:
-            node.parent.density_sum += node.density
+    if story and (thread := closing_thread(story)):
+        _mark(body, [thread, *(node for node in nodes if node.is_furniture)])
+
+    measure(body, link_share)
     content = set()
     for root in _content_roots(nodes, story):
-        remove_closing_thread(root)
-        content.update(root.walk(lambda node: not is_menu(node)))
-    return "\n".join(node.text for node in nodes if node.text and node in content)
+        thread = closing_thread(root)
+        content.update(root.walk(lambda node: node is not thread and not is_menu(node)))
+    # Text without any density is all furniture, unless it is too short to have one.
+    runs = (node for node in nodes if node.text and (node.density > 0 or node.own_chars == 1))
+    return "\n".join(run.text for run in runs if run in content)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that grows as links become rarer than on the page."""
     if not node.chars:
         return 0.0
-    chars, link_chars = node.chars, max(node.link_chars, 1)
-    plain_chars = max(chars - node.link_chars, 1)
-    scarcity = chars / link_chars * node.tags / max(node.link_tags, 1)
+    chars, linked = node.chars, node.link_chars + node.furniture_chars
+    link_chars, plain_chars = max(linked, 1), max(chars - linked, 1)
+    scarcity = chars / link_chars * node.tags / max(node.link_tags + node.furniture_tags, 1)
     base = math.log(chars / plain_chars * link_chars + page_link_share * chars + math.e)
     return chars / node.tags * math.log(scarcity, base)
 
 
+def measure(body: Node, page_link_share: float) -> None:
+    """Give every node its `density`, and as `density_sum` the total of its children's."""
+    for node in body.walk():
+        node.density, node.density_sum = composite_density(node, page_link_share), 0.0
+        if node.parent:
+            node.parent.density_sum += node.density
+
+
+def threshold(heart: Node) -> float:
+    """The lowest density on the path from the heart to the body."""
+    return min(node.density for node in heart.path())
+
+
+def _mark(body: Node, furniture: Iterable[Node]) -> None:
+    """Count as furniture exactly these elements and all below them."""
+    marked = set(furniture)
+    for node in body.walk()[1:]:
+        node.is_furniture = node.parent.is_furniture or node in marked
+    recount(body)
+
+
+def _spare_densest(
+    body: Node, furniture: list[Node], headline: Node | None, link_share: float
+) -> list[Node]:
+    """The furniture of a page that would have no prose left: density then overrules mere names."""
+    _mark(body, (node for node in body.walk()[1:] if not may_be_content(node)))
+    measure(body, link_share)
+    heart = max(body.walk(), key=lambda node: node.density_sum)
+    if not has_prose(heart) or len(heart.children) < 2:
+        return furniture
+    around_heart = set(heart.path()[:-1])
+    for node in around_heart:
+        node.tag, node.attributes = "div" if node.tag == "form" else node.tag, {}
+    return find_furniture(body, headline)
+
+
 def _content_roots(nodes: list[Node], story: Node | None) -> list[Node]:
     """The subtrees that hold the content, given all nodes in page order.
 
     The walk from the body enters only nodes that reach the threshold, and takes from each the
     subtree with the largest density sum.
     """
-    body, weights = nodes[0], {nodes[0]: 1}
-    for node in nodes[1:]:
-        weights[node] = max(weights[node.parent], _declared_weight(node))
+    body = nodes[0]
+    inside = set(_story_boxes(nodes)) or {body}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
 
-    def weighted_sum(node: Node) -> float:
-        return weights[node] * node.density_sum
+    def merit(node: Node) -> float:
+        is_elsewhere = node not in inside and not node.is_furniture
+        return node.density_sum / (_OUTSIDE_HANDICAP if is_elsewhere else 1)
 
-    densest = {node: node for node in nodes}
-    for node in reversed(nodes[1:]):
-        densest[node.parent] = max(densest[node.parent], densest[node], key=weighted_sum)
+    densest = {}
+    for node in reversed(nodes):
+        densest[node] = max([node, *map(densest.get, node.children)], key=merit)
     heart = densest[body]
-    threshold = min(node.density for node in heart.path())
-    least_sum = _MIN_SUM_SHARE * heart.density_sum
-    taken = (densest[node] for node in body.walk(lambda node: node.density >= threshold))
-    roots = {n for n in taken if n.density_sum >= least_sum and weights[n] >= weights[heart]}
+    least_density, least_sum = threshold(heart), _MIN_SUM_SHARE * heart.density_sum
+    taken = (densest[node] for node in body.walk(lambda node: node.density >= least_density))
+    roots = {node for node in taken if node.density_sum >= least_sum}
+    roots = roots & inside if heart in inside else roots
     return _outermost(body, roots | _kin(heart, story))
 
 
-def _declared_weight(node: Node) -> int:
-    """How many times the density sums at and below a node count, given what its markup says."""
-    if is_article(node):
-        return 12 if holds_title(node) else 6
-    if holds_title(node):
-        return 4
-    return 2 if is_declared_content(node) else 1
+def _story_boxes(nodes: list[Node]) -> list[Node]:
+    """The boxes that hold a title. Without any, the articles, or else what is named as content."""
+    shown = [node for node in nodes if not node.is_furniture and not node.text]
+    found = (list(filter(test, shown)) for test in (holds_title, is_article, is_declared_content))
+    return next(filter(None, found), [])
 
 
 def _kin(heart: Node, story: Node | None) -> set[Node]:
@@ -140,11 +189,12 @@ def _kin(heart: Node, story: Node | None) -> set[Node]:
         return {heart}
     kind = heart.tag, heart.attributes.get("class")
     is_telling = heart.tag == "section" or kind[1]
-    tags = _PROSE_TAGS if holds_title(heart.parent) else ()
+    is_headed = any(node.tag in HEADINGS or is_title(node) for node in heart.parent.children)
     beside = [
         node
         for node in heart.parent.children
-        if node.tag in tags or (is_telling and (node.tag, node.attributes.get("class")) == kind)
+        if (is_headed and (node.tag in _PROSE_TAGS or is_title(node)))
+        or (is_telling and (node.tag, node.attributes.get("class")) == kind)
     ]
     beside += _prose_up_to(story, heart)
     return {heart} | {node for node in beside if not (is_menu(node) or is_thread(node))}
@@ -160,7 +210,7 @@ def _prose_up_to(story: Node | None, heart: Node) -> list[Node]:
         node
         for box in path[1 : path.index(story) + 1]
         for node in box.children
-        if node not in on_path and (node.tag in _STORY_TAGS or has_prose(node))
+        if node not in on_path and (node.tag in _STORY_TAGS or has_prose(node) or is_title(node))
     ]
 
 

@@ -4,20 +4,35 @@ from __future__ import annotations
 
 import re
 
-from shiftlens.llm.dom import Node, recount
+from shiftlens.llm.dom import Node
 
-# The tags, ARIA roles, and words in class names and ids by which pages mark what surrounds them.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# The tags and ARIA roles by which pages mark what surrounds their content.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
+
+# Words in class names and ids: those that mean furniture, and those that often do but are also
+# everyday words, those that only say where or what kind of box, and those that describe a state.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies "
+    "disqus footer masthead menu modal nav navbar navigation newsletter pagination popup promo "
+    "sidebar sponsor sponsored".split()
+)
+_HINTING_WORDS = frozenset(
+    "banner consent header notice related replies share sharing social subscribe widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form global "
+    "icons inline inner item left links list main media page panel post posts primary reader right "
+    "section site slot stories text tools top user wrap wrapper".split()
+)
+_STATE_WORDS = frozenset(
+    "category closed disabled enabled free has is layout no open show tag topic with "
+    "without".split()
 )
+_TELLING_WORDS = _FURNITURE_WORDS | _HINTING_WORDS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # The class names and ids by which pages mark their content.
@@ -25,11 +40,15 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# On these elements, the word "header" says what they are within the text.
+_OWN_HEADERS = HEADINGS | frozenset("caption dt td th thead tr".split())
+
 # A shorter heading that the page's title repeats is more likely the name of the site.
 _MIN_HEADLINE_WORDS = 3
 
-# An element with several links that make up more than this share of its text is a menu.
+# An element is a menu if several links make up this share of its text, or less given a hint.
 _MENU_LINK_SHARE = 0.7
+_HINTED_LINK_SHARE = 0.4
 
 # A run of text with fewer characters is a label, such as a byline, if it ends no sentence.
 _LABEL_CHARS = 80
@@ -47,7 +66,7 @@ def mark_headline(body: Node) -> Node | None:
     def repeated(nodes: list[Node]) -> list[Node]:
         return [n for n in nodes if n.text and n.parent.tag in HEADINGS and n.text in title]
 
-    outside = body.walk(lambda node: not _is_furniture(node))
+    outside = body.walk(lambda node: not _is_declared_furniture(node))
     runs = repeated(outside)
     if not runs and not any(node.tag == "h1" for node in outside):
         runs = [run for run in repeated(body.walk()) if 2 * run.chars > len(title)]
@@ -61,61 +80,86 @@ def mark_headline(body: Node) -> Node | None:
     return headline
 
 
-def remove_furniture(body: Node, headline: Node | None) -> None:
-    """Take out what the markup declares as menus, notices, adverts, comments and the like.
+def find_furniture(box: Node, headline: Node | None) -> list[Node]:
+    """The outermost elements in `box` that are declared as menus, adverts, comments and the like.
 
-    Some pages wrap everything in a form or a misleading class, and such a wrapper is spared.
+    Some pages wrap their main part or title in a form or a misleading class, and such a wrapper is
+    spared. Of a header within the text, the headings are.
     """
     around_main, around_title = set(), set()
-    for node in reversed(body.walk()):
+    for node in reversed(box.walk()):
         if node in around_main or _is_main(node):
             around_main.update((node, node.parent))
         if node in around_title or node.tag == "h1":
             around_title.update((node, node.parent))
     around_headline = set(headline.path() if headline else ())
 
-    def stays(node: Node) -> bool:
-        if not _is_furniture(node) or node in around_main:
-            return True
-        if node not in around_title:
-            return False
-        may_wrap = node.tag == "form" or node.tag not in _FURNITURE_TAGS
-        if node.tag == "h1" or is_article(node) or (may_wrap and 2 * node.chars > body.chars):
-            return True
-        # Of an article's own header, only the title is content.
-        node.tag = "header"
-        node.children = [child for child in node.children if child in around_title]
-        is_named_own = not _CONTENT_NAMES.isdisjoint(_name_words(node))
+    def wraps_content(node: Node) -> bool:
+        is_most = may_be_content(node) and 2 * node.chars > box.chars
+        is_story = node.tag == "h1" or is_article(node) or is_most
+        return node in around_main or (node in around_title and is_story)
+
+    def heads_text(node: Node) -> bool:
+        words = {word for name in _names(node.attributes) for word in _words(name)}
         in_content = is_article(node.parent) or is_declared_content(node.parent)
-        return node in around_headline or is_named_own or in_content
+        if node in around_title:
+            return in_content or node in around_headline or not _CONTENT_NAMES.isdisjoint(words)
+        return "header" in {node.tag, *words} and node.parent.parent is not None
 
-    waiting = [body]
+    found, waiting = [], [(child, False) for child in box.children]
     while waiting:
-        node = waiting.pop()
-        node.children = list(filter(stays, node.children))
-        waiting += node.children
-    recount(body)
+        node, in_header = waiting.pop()
+        if node is headline or (in_header and node.tag in HEADINGS):
+            continue
+        if in_header and node.text:
+            found.append(node)
+        elif not _is_declared_furniture(node) or wraps_content(node):
+            waiting += [(child, in_header) for child in node.children]
+        elif heads_text(node):
+            waiting += [(child, True) for child in node.children]
+        else:
+            found.append(node)
+    return found
+
+
+def may_be_content(furniture: Node) -> bool:
+    """Whether only a name, or being a form, speaks against an element."""
+    role = furniture.attributes.get("role")
+    return furniture.tag not in _FURNITURE_TAGS and role not in _FURNITURE_ROLES
+
+
+def is_named_furniture(tag: str, attributes: dict) -> bool:
+    """Whether a class or id plainly means furniture.
+
+    A class does with one clear word, unless it describes a state as `has-sidebar` does. An id is
+    often made from a heading, so it, like a class that only hints, may add only layout words.
+    """
+    for name in _names(attributes):
+        words = _words(name) - ({"header"} if tag in _OWN_HEADERS else set())
+        if words & _TELLING_WORDS and words <= _TELLING_WORDS | _LAYOUT_WORDS:
+            return True
+        if words & _FURNITURE_WORDS and not words & _STATE_WORDS and name != attributes.get("id"):
+            return True
+    return False
 
 
 def story_under(headline: Node | None) -> Node | None:
-    """The box that the headline, or the header around it, opens; none if that is the whole body."""
+    """The nearest box around the headline that has other text; none if that is the whole body."""
     boxes = headline.path()[1:-1] if headline else ()
-    return next((box for box in boxes if box.tag != "header"), None)
+    return next((box for box in boxes if box.own_chars > headline.chars), None)
 
 
-def remove_closing_thread(box: Node) -> bool:
-    """Take out comments that no markup declares, if they end the box after some prose."""
-    parts = [child for child in box.children if child.chars and not is_menu(child)]
+def closing_thread(box: Node) -> Node | None:
+    """Comments that no markup declares, if they end the box after some prose."""
+    parts = [child for child in box.children if child.own_chars and not is_menu(child)]
     follows_prose = any(map(has_prose, parts[:-1]))
     found = follows_prose and parts[-1].tag in ("div", "section") and is_thread(parts[-1])
-    if found:
-        box.children.remove(parts[-1])
-    return found
+    return parts[-1] if found else None
 
 
 def has_prose(node: Node) -> bool:
-    """Whether the node has more text outside links than a label would."""
-    return node.chars - node.link_chars >= _LABEL_CHARS
+    """Whether the node has more text outside links and furniture than a label would."""
+    return node.own_chars - node.link_chars >= _LABEL_CHARS
 
 
 def is_article(node: Node) -> bool:
@@ -125,17 +169,31 @@ def is_article(node: Node) -> bool:
 
 def is_declared_content(node: Node) -> bool:
     """Whether the node is the page's main part by its tag, role or name."""
-    return _is_main(node) or _is_named_content(node)
+    return _is_main(node) or not _CONTENT_NAMES.isdisjoint(_names(node.attributes))
+
+
+def is_title(node: Node) -> bool:
+    """Whether the node is an `h1`, or a header whose only text outside furniture is one."""
+    if node.tag == "h1":
+        return not node.is_furniture
+    is_header = node.tag == "header" or 0 < node.own_chars < node.chars
+    titles = (child for child in node.children if child.tag == "h1" and not child.is_furniture)
+    return is_header and any(title.own_chars == node.own_chars for title in titles)
 
 
 def holds_title(node: Node) -> bool:
-    """Whether a child is a title. Once the furniture is gone, every header is one."""
-    return any(child.tag in ("h1", "header") for child in node.children)
+    """Whether a child is a title."""
+    return any(map(is_title, node.children))
 
 
 def is_menu(node: Node) -> bool:
     """Whether an element is mostly links, or is a box around a single one, as an advert is."""
-    if node.text or node.tag == "p" or node.link_chars <= _MENU_LINK_SHARE * node.chars:
+    if node.text or node.tag == "p" or node.link_chars <= _HINTED_LINK_SHARE * node.own_chars:
+        return False
+    if node.tag not in _OWN_HEADERS and not has_prose(node):
+        if any(_words(name) & _TELLING_WORDS for name in _names(node.attributes)):
+            return True
+    if node.link_chars <= _MENU_LINK_SHARE * node.own_chars:
         return False
     return node.link_tags > 1 or (node.tag == "div" and all(run.text for run in node.children))
 
@@ -154,7 +212,7 @@ def is_thread(node: Node) -> bool:
         run
         for box, run in first_runs.items()
         if box is not node.parent and box.tag in ("article", "div", "li")
-        if box.chars - box.link_chars > run.chars and _is_byline(run)
+        if box.own_chars - box.link_chars > run.chars and _is_byline(run)
     }
     return len(bylines) > 1
 
@@ -164,26 +222,18 @@ def _is_byline(run: Node) -> bool:
     return is_label and run.link_chars > 0 and run.parent.tag not in HEADINGS
 
 
-def _is_furniture(node: Node) -> bool:
-    if node.tag in _FURNITURE_TAGS:
-        return True
-    if not node.attributes or _is_named_content(node):
-        return False
-    has_role = node.attributes.get("role") in _FURNITURE_ROLES
-    return has_role or not _FURNITURE_WORDS.isdisjoint(_name_words(node))
+def _is_declared_furniture(node: Node) -> bool:
+    is_named = node.attributes and is_named_furniture(node.tag, node.attributes)
+    return bool(is_named) or node.tag == "form" or not may_be_content(node)
 
 
 def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.attributes.get("role") == "main"
 
 
-def _is_named_content(node: Node) -> bool:
-    return bool(node.attributes) and not _CONTENT_NAMES.isdisjoint(_names(node).split())
-
-
-def _name_words(node: Node) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(_names(node))]
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
-def _names(node: Node) -> str:
-    return f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
+def _names(attributes: dict) -> list[str]:
+    return f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import random
 import re
 
@@ -11,8 +12,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shiftlens.llm import main_text as extraction
 from shiftlens.llm.dom import parse_html
-from shiftlens.llm.main_text import composite_density, extract_main_text, main_text
+from shiftlens.llm.main_text import (
+    composite_density,
+    extract_main_text,
+    main_text,
+    measure,
+    threshold,
+)
 from shiftlens.llm.queries import read_corpus_table, run_main_texts
 from shiftlens.sources.tables import table_path
 from tests.llm.corpus import pages, prose
@@ -93,6 +101,86 @@ def test_content_in_two_places_passes_the_threshold():
     assert main_text(f"{LINKS}{first}{LINKS}{second}<div>Fine print</div>") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="related-work"><p>{}</p></section>',
+        '<section id="market-share"><p>{}</p></section>',
+        '<section id="cookie-recipes"><p>{}</p></section>',
+        '<div class="entry-content share-enabled"><p>{}</p></div>',
+        '<div class="article-body has-ads"><p>{}</p></div>',
+        '<h2 id="social-impact">{}</h2>',
+        '<h2 class="section-header">{}</h2>',
+        "<section><header><h2>{}</h2></header></section>",
+        '<table><tr class="header"><th>{}</table>',
+        '<pre><span class="comment">{}</span></pre>',
+    ],
+)
+@pytest.mark.parametrize("text", ["Aims", prose(random.Random(5), 49)], ids=["short", "long"])
+def test_a_name_that_only_resembles_furniture_costs_no_text(part, text):
+    page = f"{LINKS}<article>{STORY}{part.format(text)}</article>"
+    assert main_text(page) == "\n".join(["Title", *BLOCKS, text])
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<p><span class="advert">Buy <b>it</b>.</span></p>',
+        f'<div class="comment content">{CHATTER}</div>',
+        f'<div class="sidebar main">{CHATTER}</div>',
+        f'<div class="cookie-law-info">{CHATTER}</div>',
+        '<div class="share-this">Tell them on <a href=/>some network</a></div>',
+    ],
+    ids=range(5),
+)
+def test_furniture_inside_the_article_goes(part):
+    assert main_text(f"<article>{STORY}{part}</article>") == "\n".join(["Title", *BLOCKS])
+
+
+@pytest.mark.parametrize("wrapper", ["form", 'div class="page has-sidebar"', 'div id="sidebar"'])
+def test_no_name_removes_the_densest_part_of_a_page_that_has_no_other(wrapper):
+    story = f"<div><h2>Title</h2>{PARAGRAPHS}<div class=ad>Buy it.</div></div>"
+    page = f"<{wrapper}><nav>{LINKS}</nav>{story}<footer>{CHATTER}</footer>"
+    assert main_text(page) == "\n".join(["Title", *BLOCKS])
+
+
+def test_of_equal_density_sums_the_first_is_the_heart():
+    first, second = (f"<article><p>{letter * 90}<p>{letter * 90}</article>" for letter in "ab")
+    buried = "<div>" + "<div></div>" * 200
+    assert main_text(f"{buried}{first}</div>{buried}{buried}{second}").startswith("a" * 90)
+
+
+def test_densities_sums_and_thresholds_equal_their_recursive_definition():
+    rng = random.Random(6)
+
+    def grow(depth: int) -> tuple[str, list]:
+        """Markup, and for it and each element in it: counts, its children's, and its ancestors'."""
+        if not depth or rng.random() < 0.3:
+            plain, links = rng.randint(1, 200), rng.randint(0, 3)
+            counts = (plain + 7 * links, 1 + links, 7 * links, links)
+            text = "x" * plain + "<a href=/>another</a>" * links
+            return f"<p>{text}</p>", [(counts, [counts], [])]
+        markup, parts = zip(*(grow(depth - 1) for _ in range(rng.randint(1, 4))))
+        children = [part[0][0] for part in parts]
+        counts = tuple(map(sum, zip((0, 1, 0, 0), *children)))
+        below = [(own, kids, [*above, counts]) for part in parts for own, kids, above in part]
+        return f"<div>{''.join(markup)}</div>", [(counts, children, []), *below]
+
+    def density(counts: tuple) -> float:
+        chars, tags, link_chars, link_tags = counts
+        base = math.log(chars / (chars - link_chars) * (link_chars or 1) + 0.2 * chars + math.e)
+        return chars / tags * math.log(chars / (link_chars or 1) * tags / (link_tags or 1), base)
+
+    for markup, expected in (grow(4) for _ in range(20)):
+        body = parse_html(markup)
+        measure(body, 0.2)
+        elements = [node for node in body.walk()[1:] if not node.text]
+        for node, (own, children, above) in zip(elements, expected, strict=True):
+            assert node.density == pytest.approx(density(own))
+            assert node.density_sum == pytest.approx(sum(map(density, children)))
+            assert threshold(node) == pytest.approx(min(body.density, *map(density, [own, *above])))
+
+
 def test_links_lower_the_density_of_equal_text():
     plain, linked = (parse_html(f"<p>some <{tag} href=/>words</{tag}> here") for tag in "ba")
     assert composite_density(plain, 0.3) > composite_density(linked, 0.3) > 0
@@ -124,6 +212,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><div class=ad>Buy it.</div><article><h1></h1></article>": "",
         "bare 😀": "bare 😀",
+        f"&#{'0' * 5000}65;": "A",
         f"<![what]>&#{'9' * 5000};": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>Line." * 50_000: "\n".join(["Line."] * 50_000),
@@ -131,6 +220,8 @@ def test_odd_pages(spark):
     rows = extract_main_text(pages(spark, [(None, None, page) for page in expected] * 2)).collect()
     assert rows == [(None, None, text, len(text)) for text in expected.values()] * 2
     assert extract_main_text(pages(spark, [])).isEmpty()
+    with pytest.raises(ValueError, match="Rename text"):
+        extract_main_text(pages(spark, []), keep=("page_id", "text"))
 
 
 def test_sample_pages_give_exactly_their_article(spark, sample_dir):
@@ -150,3 +241,11 @@ def test_density_alone_finds_the_sample_articles(sample_dir):
     pairs = [(main_text(page), main_text(re.sub(telling, "div>", page))) for page in originals]
     assert all(article in found for article, found in pairs)
     assert sum(article == found for article, found in pairs) >= 0.9 * len(pairs)
+
+
+def test_the_sample_articles_are_not_found_without_density(sample_dir, monkeypatch):
+    originals = pq.read_table(table_path(sample_dir, "pages"))["html"].to_pylist()
+    articles = list(map(main_text, originals))
+    monkeypatch.setattr(extraction, "composite_density", lambda *_: 1.0)
+    unchanged = sum(main_text(page) == article for page, article in zip(originals, articles))
+    assert unchanged < 0.8 * len(originals)
