@@ -4,6 +4,9 @@ A generated key has independent symbols that are uniform over its encoding's alp
 gives the probability that such a key deviates as much as the token does. The statistics are scaled
 by their exact moments at the token's own length, as tokens are far shorter than the usual
 approximations assume.
+
+Passing those tests is no proof, since they are weak on short tokens. So one more test starts from
+the opposite assumption, that the token is a name, and measures how unlike a name's its runs are.
 """
 
 from __future__ import annotations
@@ -33,6 +36,18 @@ _ENCODINGS = (
     ("base64", ".+", _BASE62 + "+/"),
 )
 
+# The kinds of symbol in a name, and the percentage with which each follows a small letter, one
+# capital, a digit, a separator or the start, and several capitals.
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, "+/_-")
+_KIND_ODDS = ((82, 10, 3, 5), (70, 24, 3, 3), (15, 15, 55, 15), (50, 30, 15, 5), (9, 80, 3, 8))
+_CAPITAL, _START, _CAPITALS = 1, 3, 4
+
+# About how often the letters a to z occur among a thousand in European languages.
+_LETTER_ODDS = (
+    *(82, 16, 34, 39, 118, 20, 20, 41, 74, 4, 10, 43, 28),
+    *(70, 74, 23, 4, 64, 65, 83, 32, 12, 16, 5, 17, 6),
+)
+
 # The polynomial of formula 26.2.17 in Abramowitz and Stegun, for the tail of the normal law.
 _NORMAL_TAIL_SCALE = 0.2316419
 _NORMAL_TAIL_TERMS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -43,6 +58,7 @@ def randomness(token: Column) -> Column:
 
     The struct has its `encoding`, the `bits` that a random token of its length would carry, the
     `tests`' own p-values, and their Šidák combination as `p_value`. A low one rules out chance.
+    `name_p_value` bounds the probability that a name is as much likelier as a key than as a name.
     """
 
     def in_encoding(encoding: Column) -> Column:
@@ -60,11 +76,13 @@ def randomness(token: Column) -> Column:
 
         def summary(tests: Column) -> Column:
             each = [tests[name] for name in ("symbols", "cases", "runs", "serial")]
+            bits = F.length(token) * F.log2(size)
             return F.struct(
                 encoding["name"].alias("encoding"),
-                (F.length(token) * F.log2(size)).alias("bits"),
+                bits.alias("bits"),
                 tests.alias("tests"),
                 (1 - F.pow(1 - F.least(*each), len(each))).alias("p_value"),
+                F.least(F.pow(2, bits - _bits_as_name(token)), F.lit(1.0)).alias("name_p_value"),
             )
 
         return let(tests, summary)
@@ -72,6 +90,34 @@ def randomness(token: Column) -> Column:
     return let(_encoding(token), in_encoding)
 
 
+def _bits_as_name(token: Column) -> Column:
+    """The token's surprise under a Markov chain of the runs and letters of names."""
+
+    def surprises(odds: list[float]) -> Column:
+        return _constants([-math.log2(share) for share in odds], "double")
+
+    letters = [odds / sum(_LETTER_ODDS) for odds in _LETTER_ODDS]
+    own = surprises(2 * letters + [1 / len(kind) for kind in _KINDS[2:] for _ in kind])
+    after = surprises([percent / 100 for row in _KIND_ODDS for percent in row])
+    kinds = _constants([number for number, kind in enumerate(_KINDS) for _ in kind], "int")
+
+    def step(so_far: Column, place: Column) -> Column:
+        state, kind = so_far["state"], kinds[place]
+        bits = so_far["bits"] + after[state * len(_KINDS) + kind] + own[place]
+        goes_on = (kind == _CAPITAL) & state.isin(_CAPITAL, _CAPITALS)
+        next_state = F.when(goes_on, _CAPITALS).otherwise(kind)
+        return F.struct(next_state.alias("state"), bits.alias("bits"))
+
+    symbols = F.lit("".join(_KINDS))
+    places = F.transform(F.split(token, ""), lambda symbol: F.instr(symbols, symbol) - 1)
+    start = F.struct(F.lit(_START).alias("state"), F.lit(0.0).alias("bits"))
+    return F.aggregate(places, start, step)["bits"]
+
+
+def _constants(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(str(values)), f"array<{kind}>")
+
+
 def _encoding(token: Column) -> Column:
     fitting = (
         F.when(

@@ -1,14 +1,17 @@
 """Finding and removing credentials, entirely in Spark's own functions.
 
 Patterns find the well-known forms. Beyond those, every long token goes through the randomness
-battery, and is reported as `random` unless the battery shows that it was not drawn by chance.
-What counts as shown is settled over the whole corpus by the Benjamini-Hochberg procedure, for each
-encoding and band of lengths apart: words crowd the short bands, where the tests are weakest, and
-must not loosen the limit for the long ones. The corpus is read twice and no text is shuffled.
+battery, and so does each long piece between its slashes, hyphens and underscores, since keys often
+follow a prefix or a path. One is reported as `random` if the battery shows that it is no name and
+does not show that it is no product of chance. What counts as shown is settled over the whole corpus
+by the Benjamini-Hochberg procedure, which bounds the share of names among the reports and of keys
+among the tokens cleared. That is done for each encoding and band of lengths apart: words crowd the
+short bands, where the tests are weakest. The corpus is read twice and no text is shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +27,12 @@ from shiftlens.llm.texts import whole_text
 _LEVELS_PER_DECADE = 10
 _SMALLEST_P_VALUE = 1e-15
 
+# The symbols of the pieces that are tested besides a token: between slashes, and between all marks.
+_PIECE_SYMBOLS = ("A-Za-z0-9+_-", "A-Za-z0-9")
+
+# How long a text is: in code points or in bytes.
+Measure = Callable[[Column], Column]
+
 
 class Pattern(NamedTuple):
     """A secret is `group` of a match of `regex`, if that long. The group must end the match."""
@@ -55,7 +64,7 @@ class SecretRules:
     # The battery takes tokens of this length that would carry this many bits if they were random.
     min_token_length: int = 20
     min_token_bits: float = 90
-    # Of the tokens that the battery clears, at most this share is expected to be random after all.
+    # At most this share of the tokens found to be no names, or not random, is expected to be so.
     false_discovery_rate: float = 0.01
 
 
@@ -74,7 +83,7 @@ def find_secrets(
     A null or empty text has no spans, and long texts are scanned whole. Repeated rows and null ids
     each get their own row, no rows give none, and other columns are ignored.
     """
-    return docs.select(id_column, _spans(docs, text_column, rules).alias("spans"))
+    return docs.select(id_column, _spans(docs, text_column, rules, F.length).alias("spans"))
 
 
 def redact_secrets(
@@ -86,29 +95,28 @@ def redact_secrets(
 ) -> DataFrame:
     """Put `marker` in place of each span of `find_secrets`, and once for spans that overlap.
 
-    All rows and other columns stay, and a text without secrets, a null one too, is unchanged.
+    All rows and other columns stay, and a text without secrets, a null one too, is unchanged. The
+    work grows with a text's length and not with that times its number of secrets.
     """
-    text = whole_text(text_column)
 
     def redact(spans: Column) -> Column:
-        # With starts and ends sorted apart, text lies outside all spans where an end precedes the
-        # next start.
-        starts = F.array_append(F.array_sort(spans["start"]), F.length(text))
-        ends = F.array_prepend(F.array_sort(spans["end"]), 0)
-
-        def between(text: Column) -> Column:
+        def between(data: Column) -> Column:
             def piece(end: Column, start: Column) -> Column:
-                return F.when(end <= start, F.substring(text, end + 1, start - end))
+                return F.substring(data, end + 1, start - end).cast("string")
 
-            return F.array_join(F.zip_with(ends, starts, piece), marker)
+            starts = F.array_append(spans["start"], F.length(data))
+            return F.array_join(F.zip_with(F.array_prepend(spans["end"], 0), starts, piece), marker)
 
-        return F.when(F.size(spans) > 0, let(text, between)).otherwise(F.col(text_column))
+        redacted = let(whole_text(text_column).cast("binary"), between)
+        return F.when(F.size(spans) > 0, redacted).otherwise(F.col(text_column))
 
-    return docs.withColumn(text_column, let(_spans(docs, text_column, rules), redact))
+    # Finding a code point takes a walk from the start of the text, while a byte is found at once.
+    spans = _merged(_spans(docs, text_column, rules, F.octet_length))
+    return docs.withColumn(text_column, let(spans, redact))
 
 
-def clearing_levels(tokens: DataFrame, rate: float) -> dict[str, int]:
-    """Benjamini-Hochberg per `stratum`: the lowest `level` at which its tokens count as not random.
+def discovery_levels(tokens: DataFrame, rate: float) -> dict[str, int]:
+    """Benjamini-Hochberg per `stratum`: the lowest `level` of evidence that counts as a discovery.
 
     A stratum in which none does is left out. There are a few hundred strata at most.
     """
@@ -126,48 +134,71 @@ def clearing_levels(tokens: DataFrame, rate: float) -> dict[str, int]:
     return dict(levels.collect())
 
 
-def _spans(docs: DataFrame, text_column: str, rules: SecretRules) -> Column:
+def _spans(docs: DataFrame, text_column: str, rules: SecretRules, measure: Measure) -> Column:
     """Calibrate the battery on all different tokens of `docs`, and express a row's spans."""
-    text = whole_text(text_column)
-    tokens = Pattern("random", f"[{TOKEN_SYMBOLS}]{{{rules.min_token_length},}}")
+    whole, *pieces = (
+        Pattern("random", f"[{symbols}]{{{rules.min_token_length},}}")
+        for symbols in (TOKEN_SYMBOLS, *_PIECE_SYMBOLS)
+    )
+    token = F.col("token")
+    parts = F.concat(F.array(token), *(_values(token, piece) for piece in pieces))
     tested = (
-        docs.select(F.explode(_values(text, tokens)).alias("token"))
+        docs.select(F.explode(_values(whole_text(text_column), whole)).alias("token"))
+        .select(F.explode(parts).alias("token"))
         .distinct()
-        .select(F.inline(F.array(_evidence(F.col("token"), rules))))
-        .where("is_testable")
+        .select(F.inline(_evidence(token, rules)))
     )
-    levels = clearing_levels(tested, rules.false_discovery_rate)
-    limits = F.create_map(*(F.lit(value) for entry in levels.items() for value in entry))
+    levels = json.dumps(discovery_levels(tested, rules.false_discovery_rate))
+    limits = F.from_json(F.lit(levels), "map<string, long>")
+
+    def is_shown(evidence: Column) -> Column:
+        limit = F.try_element_at(limits, evidence["stratum"])
+        return F.coalesce(evidence["level"] >= limit, F.lit(False))
 
-    def stands(evidence: Column) -> Column:
-        limit = F.try_element_at(limits.cast("map<string, long>"), evidence["stratum"])
-        return evidence["is_testable"] & F.coalesce(evidence["level"] < limit, F.lit(True))
+    def is_key(part: Column) -> Column:
+        return F.transform(_evidence(part["value"], rules), is_shown) == F.lit([True, False])
 
-    def looks_random(token: Column) -> Column:
-        return let(_evidence(token, rules), stands)
+    def with_pieces(token: Column) -> Column:
+        found = (_matches(token["value"], piece, F.length, token["start"]) for piece in pieces)
+        return F.array_distinct(F.concat(F.array(token), *found))
+
+    def labelled(matches: Column, kind: str, place: int) -> Column:
+        def span(match: Column) -> Column:
+            start, end = (match[name].alias(name) for name in ("start", "end"))
+            return F.struct(start, F.lit(place).alias("place"), end, F.lit(kind).alias("kind"))
+
+        return F.transform(matches, span)
 
     def all_spans(text: Column) -> Column:
-        known = (_located(text, form, place) for place, form in enumerate(rules.patterns))
-        found = F.concat(*known, _located(text, tokens, len(rules.patterns), looks_random))
+        candidates = F.flatten(F.transform(_matches(text, whole, measure), with_pieces))
+        found = [(_matches(text, form, measure), form.kind) for form in rules.patterns]
+        found.append((_merged(F.filter(candidates, is_key)), whole.kind))
+        spans = F.concat(*(labelled(*kind, place) for place, kind in enumerate(found)))
         fields = ("kind", "start", "end")
         return F.transform(
-            F.sort_array(found), lambda span: F.struct(*(span[name].alias(name) for name in fields))
+            F.sort_array(spans), lambda span: F.struct(*(span[name].alias(name) for name in fields))
         )
 
-    return let(text, all_spans)
+    return let(whole_text(text_column), all_spans)
 
 
 def _evidence(token: Column, rules: SecretRules) -> Column:
-    """Whether a token `is_testable`, its `stratum`, and the `level` of evidence against chance."""
+    """The `stratum` and `level` of the evidence against a name, and then of that against chance.
+
+    A token that could not carry enough bits to be a key has neither.
+    """
 
     def summary(result: Column) -> Column:
-        band = F.floor(F.log2(F.length(token) + 0.5))
-        surprise = -F.log10(F.greatest(result["p_value"], F.lit(_SMALLEST_P_VALUE)))
-        return F.struct(
-            (result["bits"] >= rules.min_token_bits).alias("is_testable"),
-            F.concat_ws("/", result["encoding"], band).alias("stratum"),
-            F.floor(_LEVELS_PER_DECADE * surprise).alias("level"),
-        )
+        def against(null: str, p_value: Column) -> Column:
+            band = F.floor(F.log2(F.length(token) + 0.5))
+            surprise = -F.log10(F.greatest(p_value, F.lit(_SMALLEST_P_VALUE)))
+            return F.struct(
+                F.concat_ws("/", F.lit(null), result["encoding"], band).alias("stratum"),
+                F.floor(_LEVELS_PER_DECADE * surprise).alias("level"),
+            )
+
+        both = against("name", result["name_p_value"]), against("chance", result["p_value"])
+        return F.when(result["bits"] >= rules.min_token_bits, F.array(*both)).otherwise(F.array())
 
     return let(randomness(token), summary)
 
@@ -176,31 +207,40 @@ def _values(text: Column, pattern: Pattern) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group)
 
 
-def _located(
-    text: Column, pattern: Pattern, place: int, accept: Callable[[Column], Column] = F.isnotnull
-) -> Column:
-    """The spans of the pattern's accepted values, as structs that sort by start and `place`.
+def _matches(text: Column, pattern: Pattern, measure: Measure, offset: Column | int = 0) -> Column:
+    """The `value`, `start` and `end` of each of the pattern's secrets in a text at `offset`.
 
     Spark does not say where its matches are. Each ends after all matches and gaps up to it.
     """
 
-    def span(length: Column, end: Column) -> Column:
-        return F.struct(
-            (end - length).alias("start"),
-            F.lit(place).alias("place"),
-            end.alias("end"),
-            F.lit(pattern.kind).alias("kind"),
-        )
+    def located(value: Column, end: Column) -> Column:
+        start = offset + end - measure(value)
+        return F.struct(value.alias("value"), start.alias("start"), (offset + end).alias("end"))
+
+    def locate(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
+        matches = _values(text, pattern._replace(group=0)) if pattern.group else values
+        steps = F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match))
+        found = F.zip_with(values, running_sums(steps), located)
+        long_enough = F.filter(found, lambda match: F.length(match["value"]) >= pattern.min_length)
+        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
+
+    return let(_values(text, pattern), locate)
+
+
+def _merged(spans: Column) -> Column:
+    """The `start` and `end` of each stretch that overlapping spans cover, in order.
+
+    With starts and ends sorted apart, a stretch closes where an end precedes the next start.
+    """
 
-    def locate(lengths: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(lengths))
-        matches = _values(text, pattern._replace(group=0))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(lengths, running_sums(steps), span)
-        accepted = F.filter(spans, lambda span: span["start"].isNotNull())
-        return F.when(F.exists(lengths, lambda n: n.isNotNull()), accepted).otherwise(F.array())
+    def merge(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        opening = F.filter(starts, lambda start, at: (at == 0) | (F.get(ends, at - 1) <= start))
+        closing = F.filter(ends, lambda end, at: end <= F.coalesce(F.get(starts, at + 1), end))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-    def accepted_length(value: Column) -> Column:
-        return F.when((F.length(value) >= pattern.min_length) & accept(value), F.length(value))
+    def sorted_edges(spans: Column) -> Column:
+        return F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
 
-    return let(F.transform(_values(text, pattern), accepted_length), locate)
+    return let(let(spans, sorted_edges), merge)

@@ -6,16 +6,23 @@ Every key and password in this file is made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
+from statistics import NormalDist
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
+import pyspark
+import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.llm.queries import run_secret_spans
 from shiftlens.llm.randomness import randomness
-from shiftlens.llm.secret_scan import clearing_levels, find_secrets, redact_secrets
+from shiftlens.llm.secret_scan import discovery_levels, find_secrets, redact_secrets
 from tests.llm.corpus import assert_columns_untouched, documents, prose, word
 
 PLAIN_FORMS = (
@@ -28,6 +35,7 @@ PLAIN_FORMS = (
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 )
+KINDS = (digits, ascii_uppercase, ascii_lowercase)
 ALPHABETS = (
     digits,
     digits + "ABCDEF",
@@ -79,6 +87,31 @@ def test_p_values_of_random_tokens_are_calibrated_at_every_length(spark):
         assert 0.04 < (p_values < 0.1).mean() < 0.13
 
 
+def test_the_statistics_equal_their_plain_definitions(spark):
+    def both_tails(z: float) -> float:
+        return 2 * NormalDist().cdf(-abs(z))
+
+    def neighbours(scores: list[float]) -> float:
+        return both_tails(sum(a * b for a, b in pairwise(scores)) / math.sqrt(len(scores) - 1))
+
+    rng, alphabet = random.Random(6), digits + ascii_uppercase + ascii_lowercase
+    tokens = ["".join(rng.choices(alphabet, k=3000)) for _ in range(20)]
+    draws = np.random.default_rng(0).multinomial(3000, [1 / 62] * 62, 50_000)
+    for token, result in zip(tokens, battery(spark, tokens)):
+        centred = [alphabet.index(symbol) - 30.5 for symbol in token]
+        kinds = [(sum(map(kind.count, token)), 3000 * len(kind) / 62) for kind in KINDS]
+        squares = sum(count**2 for count in Counter(token).values())
+        assert result.tests.symbols == pytest.approx(((draws**2).sum(1) > squares).mean(), abs=0.01)
+        assert result.tests[1:] == pytest.approx(
+            (
+                math.exp(-sum((seen - due) ** 2 / due for seen, due in kinds) / 2),
+                neighbours([math.copysign(1, place) for place in centred]),
+                neighbours([place / np.arange(62).std() for place in centred]),
+            ),
+            abs=1e-6,
+        )
+
+
 def test_each_test_catches_its_own_departure_from_chance(spark):
     uneven, alternating, ascending, words = battery(
         spark,
@@ -108,6 +141,38 @@ def test_keys_of_no_known_form_are_found_among_long_words(spark):
     assert not any(spans for n, spans in found.items() if n >= len(keys))
 
 
+def test_keys_after_a_prefix_or_path_are_found_and_real_names_are_not(spark):
+    rng = random.Random(7)
+    prefixes = {
+        "sk_test_": ALPHABETS[3],
+        "otp_": ALPHABETS[2],
+        "key-": ALPHABETS[1],
+        "https://example.org/hooks/incoming/services/": ALPHABETS[4],
+        "https://example.org/download/private/files/": ALPHABETS[5],
+    }
+    planted = [
+        (prefix, "".join(rng.choices(alphabet, k=rng.randint(24, 40))))
+        for prefix, alphabet in [*prefixes.items()] * 60
+    ]
+    code = " ".join(map(Path.read_text, Path(pyspark.__file__).parent.rglob("*.py")))
+    names = set(re.findall(r"[A-Za-z0-9_+/-]{20,}", code))
+    texts = [*(f"é {prefix}{key} ok" for prefix, key in planted), *sorted(names)]
+    found = [
+        [span for span in row.spans if span.kind == "random"]
+        for row in find_secrets(documents(spark, enumerate(texts))).collect()
+    ]
+
+    hits = Counter(
+        prefix
+        for (prefix, key), spans in zip(planted, found)
+        if [span.end for span in spans] == [2 + len(prefix + key)]
+        and spans[0].start <= 2 + len(prefix)
+    )
+    false_reports = sum(map(len, found[len(planted) :]))
+    assert all(hits[prefix] >= 0.9 * 60 for prefix in prefixes)
+    assert len(names) > 2000 and false_reports <= 0.01 * (hits.total() + false_reports)
+
+
 def test_limits_are_those_of_the_plain_benjamini_hochberg_procedure(spark):
     rng = random.Random(4)
     strata = {
@@ -121,7 +186,7 @@ def test_limits_are_those_of_the_plain_benjamini_hochberg_procedure(spark):
             if 10 ** (-level / 10) <= 0.05 * rank / len(levels):
                 expected[name] = level
     rows = [(name, level) for name, levels in strata.items() for level in levels]
-    assert clearing_levels(spark.createDataFrame(rows, ["stratum", "level"]), 0.05) == expected
+    assert discovery_levels(spark.createDataFrame(rows, ["stratum", "level"]), 0.05) == expected
     assert expected.keys() == {"mixed", "words"}
 
 
@@ -133,6 +198,7 @@ def test_redaction_of_odd_rows(spark):
         key: "[SECRET]",
         f'😀 token = "x.{key}.y" and {key}.': '😀 token = "[SECRET]" and [SECRET].',
         f"{long} {key}": f"{long} [SECRET]",
+        "é 0123456789abcdef" * 100_000: "é [SECRET]" * 100_000,
     }
     docs = documents(spark, [(None, text) for text in expected] * 2)
     rows = assert_columns_untouched(redact_secrets(docs), docs)
