@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
-from shiftlens.llm.texts import in_portions, map_batches, whole_text
+from shiftlens.llm.texts import in_portions, map_batches, portions, whole_text
 from shiftlens.llm.words import offsets_of, places_in_runs
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,7 +78,8 @@ GROUP BY text
 
 _WHOLE_WORDS_SQL = "SELECT word, token FROM new_words JOIN vocabulary USING (bytes)"
 
-# The query takes a step for each merge of its longest word, which is quadratic in that length.
+# The query takes a step for each merge of its longest word, which is quadratic in that length. So
+# words are cut wherever no token can span the cut, and only a longer piece is merged from a heap.
 LONGEST_SQL_WORD = 256
 
 _PORTION_BYTES = 2 * 2**20
@@ -93,8 +95,9 @@ class Tokenizer:
     """A vocabulary on the executors, with column functions that apply it.
 
     A null text is empty and has no tokens, and a null list of ids decodes to no bytes. Long texts
-    and long words are encoded whole. Rows are independent, so repeats, other columns and an empty
-    table make no difference.
+    and long words are encoded whole; a stretch that cannot be cut takes about 60 bytes of memory
+    for each of its own. Rows are independent, so repeats, other columns and an empty table make no
+    difference.
     """
 
     tables: Broadcast
@@ -167,6 +170,9 @@ class Codec:
         self._merged: dict[tuple[int, int], int] = {}
         single_bytes = pc.index_in([bytes([byte]) for byte in range(256)], vocabulary["bytes"])
         self._byte_tokens = vocabulary["token"].take(single_bytes).to_numpy()
+        self._joinable = np.zeros((256, 256), bool)
+        data, places = _bytes_and_places(vocabulary["bytes"])
+        self._joinable[data[:-1][places[1:] > 0], data[places > 0]] = True
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         self._database.from_arrow(vocabulary).create("vocabulary")
@@ -231,51 +237,80 @@ class Codec:
         numbered = pa.table({"word": np.arange(len(words), dtype=np.int32), "bytes": words})
         whole = self._query(_WHOLE_WORDS_SQL, "new_words", numbered)
         rest = numbered.filter(pc.invert(pc.is_in(numbered["word"], whole["word"])))
-        is_long = pc.greater(pc.binary_length(rest["bytes"]), LONGEST_SQL_WORD)
-        short = self._byte_rows(rest.filter(pc.invert(is_long)))
-        parts = [whole, self._query(MERGE_WORDS_SQL, "word_bytes", short)]
-        for long in rest.filter(is_long).to_pylist():
-            merged = self._merge_long_word(long["bytes"])
-            parts.append(pa.table([[long["word"]] * len(merged), merged], schema=whole.schema))
+        owners, pieces = self._cut(rest)
+        parts = [whole]
+        for some in portions(pieces, _WORD_BYTES_AT_ONCE):
+            merged = self._merge(pieces[some])
+            parts.append(merged.set_column(0, "word", [owners[some][merged["word"].to_numpy()]]))
         tokens = pa.concat_tables(parts).sort_by("word")
         offsets = tokens["word"].to_numpy().searchsorted(np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets, tokens["token"].combine_chunks())
 
+    def _cut(self, words: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        """Cut words between bytes that are neighbours in no token, so that no merge joins them.
+
+        Returns the word that each piece is of, and the pieces.
+        """
+        data, places = _bytes_and_places(words["bytes"])
+        starts = np.flatnonzero((places == 0) | ~self._joinable[np.roll(data, 1), data])
+        owners = words["word"].to_numpy()[np.cumsum(places[starts] == 0) - 1]
+        buffers = pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)
+        return owners, pa.Array.from_buffers(pa.binary(), len(starts), [None, *buffers])
+
+    def _merge(self, pieces: pa.Array) -> pa.Table:
+        """The `token`s of all pieces in order, each with its piece's number as `word`."""
+        numbered = pa.table({"word": np.arange(len(pieces), dtype=np.int32), "bytes": pieces})
+        is_long = pc.greater(pc.binary_length(pieces), LONGEST_SQL_WORD)
+        short = self._byte_rows(numbered.filter(pc.invert(is_long)))
+        parts = [self._query(MERGE_WORDS_SQL, "word_bytes", short)]
+        for long in numbered.filter(is_long).to_pylist():
+            merged = self._merge_long_word(long["bytes"])
+            numbers = np.full(len(merged), long["word"], np.int32)
+            parts.append(pa.table([numbers, merged], schema=parts[0].schema))
+        return pa.concat_tables(parts).sort_by("word")
+
     def _byte_rows(self, words: pa.Table) -> pa.Table:
-        sizes = pc.binary_length(words["bytes"]).to_numpy()
-        tokens = self._byte_tokens[np.frombuffer(b"".join(words["bytes"].to_pylist()), np.uint8)]
-        starts = places_in_runs(sizes).astype(np.int32)
+        data, starts = _bytes_and_places(words["bytes"])
+        tokens = self._byte_tokens[data]
         columns = {
-            "word": words["word"].to_numpy().repeat(sizes),
+            "word": words["word"].to_numpy()[np.cumsum(starts == 0) - 1],
             "start": starts,
             "previous": np.where(starts > 0, np.roll(tokens, 1), -1),
             "token": tokens,
         }
         return pa.table(columns)
 
-    def _merge_long_word(self, word: bytes) -> list[int]:
+    def _merge_long_word(self, word: bytes) -> np.ndarray:
         """The merges that the query would make, taken from a heap instead of one step each."""
         if not self._merged:
             previous, token, merged = (column.to_pylist() for column in self._merges.columns)
             self._merged = dict(zip(zip(previous, token), merged))
-        tokens = [None, *self._byte_tokens[np.frombuffer(word, np.uint8)].tolist(), None]
-        before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
+        padded = np.pad(self._byte_tokens[np.frombuffer(word, np.uint8)], 1, constant_values=-1)
+        tokens = array("i", padded.tobytes())
+        before, after = array("i", range(-1, len(tokens))), array("i", range(1, len(tokens) + 1))
 
         def merge_at(left: int) -> int | None:
             return self._merged.get((tokens[left], tokens[after[left]]))
 
-        pairs = [(rank, at) for at in range(len(word)) if (rank := merge_at(at)) is not None]
+        pairs = [rank << 32 | at for at in range(len(word)) if (rank := merge_at(at)) is not None]
         heapq.heapify(pairs)
         while pairs:
-            rank, left = heapq.heappop(pairs)
+            rank, left = divmod(heapq.heappop(pairs), 2**32)
             if merge_at(left) == rank:
                 right = after[left]
-                tokens[left], tokens[right] = rank, None
+                tokens[left], tokens[right] = rank, -1
                 after[left], before[after[right]] = after[right], left
                 for changed in (before[left], left):
                     if (rank := merge_at(changed)) is not None:
-                        heapq.heappush(pairs, (rank, changed))
-        return [token for token in tokens if token is not None]
+                        heapq.heappush(pairs, rank << 32 | changed)
+        remaining = np.frombuffer(tokens, np.int32)
+        return remaining[remaining >= 0]
 
     def _query(self, sql: str, name: str, table: pa.Table) -> pa.Table:
         return self._database.register(name, table).sql(sql).to_arrow_table()
+
+
+def _bytes_and_places(words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of `words` end to end, and each one's place in its word."""
+    places = places_in_runs(pc.binary_length(words).to_numpy()).astype(np.int32)
+    return np.frombuffer(b"".join(words.to_pylist()), np.uint8), places

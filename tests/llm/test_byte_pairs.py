@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import sys
 from pathlib import Path
 
@@ -83,6 +84,13 @@ def test_long_words_are_encoded_alike_on_both_sides_of_the_query_limit(codec, ex
     assert_round_trip(codec, expected, [*texts, "<|endoftext|>"])
 
 
+def test_a_long_word_is_cut_where_no_token_spans_and_needs_no_heap(codec, expected, monkeypatch):
+    monkeypatch.delattr(Codec, "_merge_long_word")
+    rng = random.Random(4)
+    alphabets = (string.ascii_letters, "的一是不了人我在有他这为之大来以个中上们", string.punctuation)
+    assert_round_trip(codec, expected, ["".join(rng.choices(one, k=30_000)) for one in alphabets])
+
+
 def test_a_merge_may_create_a_pair_of_lower_rank():
     pieces = [bytes([byte]) for byte in range(256)] + [b"aba", b"bb", b"ab", b"aa", b"ccc"]
     ranks = {piece: rank for rank, piece in enumerate(pieces)}
