@@ -1,6 +1,7 @@
 """Line-first cleaning: drop the lines that are not prose, then the documents left with too little.
 
-Every document is judged by its own text alone, in one pass and without a shuffle.
+A first pass finds the lines that the corpus repeats everywhere, and shuffles only their hashes; see
+`common_lines`. The second judges every document where it is read.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.llm.texts import map_texts
+from shiftlens.llm.common_lines import LineCounting, line_hashes, with_common_lines
+from shiftlens.llm.texts import map_batches, portions, whole_text
 from shiftlens.llm.words import offsets_of, split_words
 
 # What is typical of menus and of legal or technical notices, in lower case.
@@ -34,13 +36,12 @@ BOILERPLATE_PHRASES = (
     "todos los derechos reservados",
     "©",
     "copyright (\\(c\\) )?[0-9]{4}",
-    "licensed under",
-    "released under the .* license",
+    "(licensed|released) under( the)?( .{1,40} license)?",
     "(privacy|cookie) policy",
     "terms of (use|service)",
-    "uses? (of )?cookies",
-    "enable javascript",
-    "subscribe to our",
+    "(we |this (web)?site )?uses? (of )?cookies",
+    "(please )?enable javascript",
+    "subscribe to our( newsletter)?",
     "lorem ipsum",
 )
 
@@ -79,8 +80,11 @@ class QualityRules:
     # Navigation: a list of items, or a line that starts with a phrase, of at most this length.
     menu_item_length: int = 30
     navigation_phrases: tuple[str, ...] = NAVIGATION_PHRASES
-    # Boilerplate: a repeat of an earlier line, or a line of at most this length with a phrase.
+    # Boilerplate: a repeat of an earlier line, a line that many unrelated texts have, or a line of
+    # at most this length that starts with a phrase or of which phrases make up this share.
+    common_lines: LineCounting = LineCounting()
     notice_length: int = 200
+    min_phrase_share: float = 0.5
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     # A document is rejected if its failed lines hold more than this share of its text.
     max_lost_share: float = 0.5
@@ -108,24 +112,36 @@ def judge_quality(
     A null or empty text has all counts 0 and is not kept. Long texts are judged whole. Repeated
     rows and null ids each get their own row, no rows give none, and other columns are ignored.
     """
-    judged = docs.select(F.struct(id_column).alias("row"), _verdict(text_column, rules))
-    return judged.select("row.*", "verdict.*")
+    return _judged(docs, id_column, text_column, rules).select("row.*", "verdict.*")
 
 
 def clean_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), *, text_column: str = "text"
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with the cleaned text and all else as it was."""
-    judged = docs.select(F.struct("*").alias("row"), _verdict(text_column, rules))
+    judged = _judged(docs, "*", text_column, rules)
     cleaned = F.col("row").withField(text_column, F.col("verdict.cleaned_text"))
     return judged.where("verdict.kept").select(cleaned.alias("row")).select("row.*")
 
 
-def _verdict(text_column: str, rules: QualityRules) -> Column:
-    return map_texts(lambda texts: _judge(texts, rules), text_column, _VERDICT).alias("verdict")
+def _judged(docs: DataFrame, carried: str, text_column: str, rules: QualityRules) -> DataFrame:
+    """The `carried` columns as `row`, and the `verdict`."""
+    rows = docs.select(F.struct(carried).alias("row"), whole_text(text_column).alias("text"))
+    rows, everywhere = with_common_lines(rows, rules.common_lines)
 
+    def judge(batches):
+        for batch in batches:
+            for some in map(batch.__getitem__, portions(batch.field("text"))):
+                listed = np.sort(some.field("common_lines").flatten().to_numpy())
+                common = listed if len(listed) else everywhere.value
+                columns = _judge(some.field("text").cast(pa.string()), common, rules)
+                yield pa.record_batch(columns, schema=_VERDICT).to_struct_array()
 
-def _judge(texts: pa.Array, rules: QualityRules) -> dict:
+    verdict = map_batches(judge, F.struct("text", "common_lines"), pa.struct(_VERDICT))
+    return rows.select("row", verdict.alias("verdict"))
+
+
+def _judge(texts: pa.Array, common: np.ndarray, rules: QualityRules) -> dict:
     def per_text(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, len(texts)).astype(np.int64)
 
@@ -134,10 +150,11 @@ def _judge(texts: pa.Array, rules: QualityRules) -> dict:
     trimmed = pc.ascii_trim_whitespace(lines)
     lengths = pc.utf8_length(trimmed).to_numpy()
     repeats = _repeats_earlier_line(lines, owners) & (lengths > 0)
+    repeated = repeats | _is_common(trimmed, common, rules)
     failures = {
         "punctuation_lines": _fails_punctuation(trimmed, lengths, rules),
         "navigation_lines": _is_navigation(trimmed, lengths, rules),
-        "boilerplate_lines": _is_notice(trimmed, lengths, rules) | repeats,
+        "boilerplate_lines": _is_notice(trimmed, lengths, rules) | repeated,
     }
     stays = ~np.any(list(failures.values()), axis=0)
     remaining = pa.ListArray.from_arrays(offsets_of(per_text(owners, stays)), lines.filter(stays))
@@ -178,7 +195,21 @@ def _is_navigation(lines: pa.Array, lengths: np.ndarray, rules: QualityRules) ->
 
 
 def _is_notice(lines: pa.Array, lengths: np.ndarray, rules: QualityRules) -> np.ndarray:
-    return _holds_phrase(lines, lengths <= rules.notice_length, list(rules.boilerplate_phrases))
+    found = _holds_phrase(lines, lengths <= rules.notice_length, list(rules.boilerplate_phrases))
+    suspects, phrases = lines.filter(found), "|".join(rules.boilerplate_phrases)
+    opens = pc.match_substring_regex(suspects, f"(?i)^(?:{phrases})").to_numpy(False)
+    rest = pc.utf8_length(pc.replace_substring_regex(suspects, f"(?i){phrases}", "")).to_numpy()
+    found[found] = opens | (rest <= (1 - rules.min_phrase_share) * lengths[found])
+    return found
+
+
+def _is_common(lines: pa.Array, common: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """Mark the lines whose hash is among the ascending `common` ones."""
+    found = np.zeros(len(lines), bool)
+    if len(common):
+        counted, hashes = line_hashes(lines, rules.common_lines)
+        found[counted] = common[common.searchsorted(hashes) % len(common)] == hashes
+    return found
 
 
 def _holds_phrase(lines: pa.Array, eligible: np.ndarray, phrases: list[str]) -> np.ndarray:
