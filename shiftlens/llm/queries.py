@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a data folder, with results compact enough to compare.
 
 The folder holds `documents` (`doc_id`, `text`), `labels` (`doc_id`, `quality`), `benchmark`
-(`item_id`, `text`) and `pages` (`page_id`, `url`, `html`), each as `<table>.parquet`.
+(`item_id`, `text`) and `pages` (`page_id`, `url`, `html`), each as `<table>.parquet`. It may also
+hold `blocked_urls` (`url`).
 """
 
 from __future__ import annotations
@@ -27,12 +28,48 @@ from shiftlens.llm.quality_classifier import fit_quality_model, score_quality
 from shiftlens.llm.secret_scan import KNOWN_FORMS, find_secrets
 from shiftlens.llm.sharding import write_shards
 from shiftlens.llm.texts import map_batches, whole_text
+from shiftlens.llm.url_filter import judge_urls
 from shiftlens.llm.warc import archive_pages, index_records, read_chunks
+from shiftlens.sources import storage
 from shiftlens.sources.tables import table_path
 from shiftlens.workspace import output_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The rules by which `run_url_verdicts` judges whole hosts and paths.
+URL_RULES_SQL = """
+SELECT * FROM (VALUES
+    ('allow', 'com', '/'),
+    ('block', 'example.com', '/en/'),
+    ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'),
+    ('block', 'net', '/fr/')
+) AS rules(verdict, host, path)
+"""
+
+# Words by which the hosts of gambling, pharmacy spam and tracking give themselves away.
+SPAM_HOST = r"(?i)://[^/?#]*(casino|bets|pills|ads-track)"
+
+# Each page's host, path, longest fitting rule and that rule's verdict, for DuckDB.
+RULED_PAGES_SQL = f"""
+WITH parts AS (
+    SELECT
+        page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT
+    page_id, p.host, p.path,
+    arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+    arg_max(r.verdict, length(r.host || r.path)) AS verdict
+FROM parts AS p
+LEFT JOIN ({URL_RULES_SQL}) AS r
+    ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+GROUP BY ALL
+"""
+
 # Each document's component of similar shingle sets, as DuckDB finds it by comparing all pairs.
 _SHINGLE_COMPONENTS_SQL = r"""
 WITH RECURSIVE split AS (
@@ -165,6 +202,22 @@ def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, items)
 
 
+def run_url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None
+) -> DataFrame:
+    """Judge every page's URL by the rules and, where none fits, by a list of blocked URLs.
+
+    The list is `blocklist`, or else the folder's `blocked_urls`. A first crawl has neither, and
+    starts its list from its own URLs on spam hosts. No page's content is read.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    if blocklist is None and storage.exists(spark, table_path(data_dir, "blocked_urls")):
+        blocklist = read_corpus_table(spark, data_dir, "blocked_urls")
+    elif blocklist is None:
+        blocklist = pages.where(F.col("url").rlike(SPAM_HOST))
+    return judge_urls(pages, blocklist, spark.sql(URL_RULES_SQL))
+
+
 def run_token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -258,8 +311,10 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
     `exponent_milli` is that run's length in thousandths of its period. `runs_sha256` is of a line
     `start,length,period` for each run, and `collapsed_sha256` of the kept words with single spaces.
     """
-    fields = ("start", "length", "period")
-    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", *map(run.getField, fields)))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
     spaced = F.trim(F.regexp_replace("collapsed_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return (
         find_runs(docs)
@@ -269,7 +324,7 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
             F.size("runs").cast("long").alias("n_runs"),
             "longest.*",
             F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
-            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
             F.sha2(spaced, 256).alias("collapsed_sha256"),
         )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.llm.bloom import MAX_FILTER_BYTES, build_filter, might_contain
-from shiftlens.llm.expressions import let
+from shiftlens.llm.expressions import let, running_sums
 from shiftlens.llm.texts import whole_text
 from shiftlens.operators.joins import lookup
 from shiftlens.workspace import materialize_as_table
@@ -35,19 +35,10 @@ def canonical_url(url: Column | str) -> Column:
     Dropped are the scheme, user, `www.`, a default port, the fragment, tracking parameters, and
     empty or dot segments. The host is in lower case, escapes are uniform, and parameters sorted.
     """
-
-    def add_segment(kept: Column, segment: Column) -> Column:
-        shorter = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        longer = F.concat(kept, F.array(segment))
-        return F.when(segment.isin("", "."), kept).when(segment == "..", shorter).otherwise(longer)
-
     text = F.trim(whole_text(url))
     host, path, query = (F.regexp_extract(text, _URL_PARTS, part) for part in (1, 2, 3))
-    segments = F.aggregate(
-        F.transform(F.split(path, "/"), _uniform_escapes),
-        F.array().cast("array<string>"),
-        add_segment,
-    )
+    segments = F.transform(F.split(path, "/"), _uniform_escapes)
+    segments = let(F.filter(segments, lambda segment: ~segment.isin("", ".")), _without_steps_back)
     parameters = F.filter(
         F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER)
     )
@@ -73,8 +64,9 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path and fits no rule. Null and empty
     entries of the list, and rules without a host, are passed over; a rule's null path is empty.
-    Repeated rows and null ids each get their own row. With no list and no rules all pages are
-    allowed, no pages give no rows, and other columns are ignored.
+    Long URLs are judged whole, in time about proportional to their length. Repeated rows and null
+    ids each get their own row. With no list and no rules all pages are allowed, no pages give no
+    rows, and other columns are ignored.
     """
     rules = rules.select(
         "verdict", _ascii_lower("host").alias("host"), whole_text("path").alias("path")
@@ -162,6 +154,29 @@ def _listed_key(url: str) -> Column:
     return F.concat(F.lit("#"), canonical_url(url))
 
 
+def _without_steps_back(segments: Column) -> Column:
+    """Let each `..` cancel the nearest segment before it that is still standing.
+
+    A segment climbs to a level and `..` leaves it, so a segment stands if it is last on its level.
+    """
+
+    def standing(depths: Column) -> Column:
+        def step(segment: Column, at: Column) -> Column:
+            level = depths[at] + (segment == "..").cast("int")
+            return F.struct(level.alias("level"), at.alias("at"), segment.alias("segment"))
+
+        def last_of_levels(steps: Column) -> Column:
+            def is_last(step: Column, at: Column) -> Column:
+                return ~F.get(steps, at + 1)["level"].eqNullSafe(step["level"])
+
+            return F.array_remove(F.filter(steps, is_last)["segment"], "..")
+
+        return let(F.sort_array(F.transform(segments, step)), last_of_levels)
+
+    depths = running_sums(F.transform(segments, lambda one: F.when(one == "..", -1).otherwise(1)))
+    return F.when(F.array_contains(segments, ".."), let(depths, standing)).otherwise(segments)
+
+
 def _uniform_escapes(segment: Column) -> Column:
     """Decode and encode again. A segment whose escapes are not valid UTF-8 stays as it is."""
     decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+import random
+import re
 from itertools import product
 
 import pytest
 
+from shiftlens.llm.queries import RULED_PAGES_SQL, SPAM_HOST, read_corpus_table, run_url_verdicts
 from shiftlens.llm.url_filter import canonical_url, judge_urls
-from tests.llm.corpus import pages
+from tests.llm.corpus import pages, statement_result
 from tests.support.compare import assert_same_rows, tuples_of
 
 RULES = [
@@ -42,6 +46,36 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
     assert dict(list_of(spark, expected).select("url", canonical_url("url")).collect()) == expected
 
 
+def test_dot_segments_are_resolved_as_in_a_file_path_however_many_there_are(spark):
+    rng = random.Random(1)
+    sizes = [*range(12)] * 20 + [100_000]
+    paths = ["/".join(rng.choices(["a", "b", "c", "..", "..", ".", ""], k=size)) for size in sizes]
+    expected = {
+        f"http://example.org/{path}": f"example.org{posixpath.normpath(f'/./{path}')}".rstrip("/")
+        for path in [*paths, "a/" * 100_000]
+    }
+    assert dict(list_of(spark, expected).select("url", canonical_url("url")).collect()) == expected
+
+
+def test_sample_verdicts_are_the_rules_or_else_the_lists(spark, sample_dir):
+    urls = dict(read_corpus_table(spark, sample_dir, "pages").select("page_id", "url").collect())
+
+    def expected(row: dict) -> dict:
+        listed = bool(re.search(SPAM_HOST, urls[row["page_id"]]))
+        return {**row, "verdict": row["verdict"] or ("allow", "block")[listed], "listed": listed}
+
+    ruled = statement_result(RULED_PAGES_SQL, sample_dir).to_pylist()
+    assert_same_rows(run_url_verdicts(spark, sample_dir), map(expected, ruled))
+
+
+def test_a_folder_may_bring_its_own_list_and_needs_no_page_content(spark, tmp_path):
+    visited = pages(spark, [(1, "http://a.org/x", ""), (2, "http://casino.org/", "")])
+    visited.select("page_id", "url").write.parquet(str(tmp_path / "pages.parquet"))
+    list_of(spark, ["www.a.org/x#top"]).write.parquet(str(tmp_path / "blocked_urls.parquet"))
+    verdicts = run_url_verdicts(spark, str(tmp_path))
+    assert tuples_of(verdicts, "page_id", "verdict") == [(1, "block"), (2, "allow")]
+
+
 @pytest.mark.parametrize("filter_bytes", [64, 2**20])
 def test_verdicts_equal_a_plain_search(spark, no_broadcast, filter_bytes):
     hosts = "com example.com WWW.example.com a.www.example.com badexample.com example.net".split()
@@ -68,7 +102,7 @@ def test_verdicts_equal_a_plain_search(spark, no_broadcast, filter_bytes):
 
 
 def test_odd_urls_lists_and_rules(spark):
-    long = "http://example.com/en/" + "x" * 500_000
+    long = "http://example.com/en/" + "x" * 500_000 + "/y" * 100_000
     rows = [(1, None), (2, ""), (3, "example.com/en/"), (None, long), (4, long), (4, long)]
     odd = pages(spark, ((*row, None) for row in rows))
     rules = rules_of(spark, [*RULES, *RULES, ("block", None, None), ("block", "", "")])
