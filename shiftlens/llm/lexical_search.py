@@ -210,7 +210,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def _best(
     index: DataFrame, asked: DataFrame, weights: DataFrame, k: int, scoring: Bm25, totals: Totals
 ) -> DataFrame:
-    """Each `query`'s best `doc_id`s and their `score` in each segment, if they reach its `floor`."""
+    """Each `query`'s best `doc_id`s in each segment, if their `score` reaches its `floor`."""
     askers = F.collect_list(F.struct("query", "floor")).alias("askers")
     terms = asked.groupBy("term", "block").agg(askers)
     terms = materialize_as_table(terms.join(weights.where("weight > 0").hint("merge"), "term"))

@@ -73,7 +73,8 @@ def fit_quality_model(
 
     The sample has at most `max_documents` whole texts and `max_text_bytes` in all. Executors encode
     it, and only its passages' features are collected. Null ids and labels are passed over, and
-    a text with several labels, under one id or many, counts once with their mean.
+    a text with several labels, under one id or many, counts once with their mean. With no
+    documents or no labels, the model scores every text one half.
     """
     text = whole_text(text_column)
     draw = F.xxhash64(F.lit(seed), text)
@@ -109,9 +110,9 @@ def score_quality(
     """Give each row its id and `score`, the estimated probability of label 1.
 
     `top_passage`, counted from 0 among `n_passages`, is the one with the most weight in the score,
-    and `top_attention` is that weight. Every passage of a long text counts, and a null or empty
-    text is scored as one passage without words. Repeated rows and null ids each get their own row,
-    no rows give none, and other columns are ignored.
+    the first winning a tie, and `top_attention` is that weight. Every passage of a long text
+    counts, and a null or empty text is scored as one passage without words. Repeated rows and null
+    ids each get their own row, no rows give none, and other columns are ignored.
     """
 
     def score(texts: pa.Array) -> dict:

@@ -45,8 +45,8 @@ def write_shards(
     partitioned or on the size of the cluster, so a repeated task or run gives the same.
 
     Null ids and texts are shuffled like any others. Repeated rows are scattered one by one, so no
-    number of them overfills a bucket. With fewer rows than shards some shards stay empty, and no
-    rows give an empty table.
+    number of them overfills a bucket. A very long text stays whole, and makes its bucket larger by
+    its size. With fewer rows than shards some shards stay empty, and no rows give an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -74,8 +74,9 @@ def archive_pages(
     stored as a response, and the others revisit it. The id is kept in the header `Source-ID`.
 
     A null payload is empty, a null URL is `about:blank`, and a null id comes last and has no such
-    header. Rows that agree in all three columns are one capture and give one record. No rows give
-    no files, and other columns are ignored.
+    header. A very long payload is stored whole, and travels in rows of `chunk_bytes`. Rows that
+    agree in all three columns are one capture and give one record. No rows give no files, and other
+    columns are ignored.
     """
     content = text_key(payload_column)
     captures = pages.select(

@@ -20,7 +20,7 @@ from shiftlens.llm.words import dense_codes
 from tests.llm.corpus import assert_columns_untouched, documents, prose
 from tests.support.compare import assert_same_rows
 
-CODES = st.lists(st.integers(0, 2), max_size=60).map(lambda codes: dense_codes(np.array(codes, int)))
+CODES = st.lists(st.integers(0, 2), max_size=60).map(lambda text: dense_codes(np.array(text, int)))
 
 
 def plain_runs(words: list[str], min_words: int = 12) -> list[tuple[int, int, int]]:

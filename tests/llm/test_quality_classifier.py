@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftlens.llm.attention import Weights, forward, gradients
-from shiftlens.llm.quality_classifier import PASSAGE_WORDS, fit_quality_model, score_quality
+from shiftlens.llm.quality_classifier import (
+    PASSAGE_WORDS,
+    encode_passages,
+    fit_quality_model,
+    score_quality,
+)
 from shiftlens.llm.queries import read_corpus_table, run_quality_scores
 from tests.llm.corpus import documents, prose
 
@@ -34,6 +43,42 @@ def model(spark):
     return fit_quality_model(docs, labels)
 
 
+def test_passages_are_encoded_as_plain_python_does():
+    rng = random.Random(4)
+    words = rng.choices(["ab", "Ab", "7", "b.", "abc7"], k=150)
+    features, offsets = encode_passages(pa.array(["other text", " ".join(words)]))
+    kinds = {"a": 0, "b": 0, "c": 0, "A": 1, "7": 2, " ": 3, ".": 5}
+    windows = [tuple(words[at : at + 4]) for at in range(147)]
+    repeated = {at + n for at in range(147) if windows.count(windows[at]) > 1 for n in range(4)}
+    assert offsets.tolist() == [0, 1, 4]
+    for start, row in zip((0, 50, 100), features[1:]):
+        own = words[start : start + 50]
+        pairs = Counter(12 * kinds[a] + kinds[b] for word in own for a, b in pairwise(word + " "))
+        assert row[:144] ** 2 == pytest.approx([pairs[n] / pairs.total() for n in range(144)])
+        assert sorted(row[144:-5] ** 2 * 50)[-5:] == pytest.approx(sorted(Counter(own).values()))
+        assert row[-5:] == pytest.approx(
+            [
+                math.log(51, PASSAGE_WORDS + 1),
+                math.log1p(len("".join(own)) / 50),
+                len(set(own)) / 50,
+                sum(one == other for one, other in pairwise(own)) / 50,
+                len(repeated & set(range(start, start + 50))) / 50,
+            ]
+        )
+
+
+def test_bags_are_scored_as_the_formula_of_gated_attention_says():
+    rng = np.random.default_rng(1)
+    shapes = [(4, 3), (3,), (3, 2), (3, 2), (2,), (3,), (1,)]
+    w = Weights(*(rng.normal(size=shape) for shape in shapes))
+    instances, offsets = rng.normal(size=(7, 4)), np.array([0, 1, 4, 7])
+    for (start, stop), found in zip(pairwise(offsets), forward(w, instances, offsets).probability):
+        hidden = [np.tanh(row @ w.encoder + w.encoder_bias) for row in instances[start:stop]]
+        gated = [np.tanh(h @ w.content) / (1 + np.exp(-h @ w.gate)) for h in hidden]
+        pooled = np.average(hidden, axis=0, weights=[math.exp(g @ w.attention) for g in gated])
+        assert found == pytest.approx(1 / (1 + math.exp(-pooled @ w.output - w.output_bias[0])))
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     shapes = [(4, 3), (3,), (3, 2), (3, 2), (2,), (3,), (1,)]
@@ -82,6 +127,12 @@ def test_a_sample_with_no_room_for_a_text_scores_one_half(spark):
     assert score_quality(docs, unfitted).first().score == 0.5
 
 
+def test_a_model_of_no_documents_scores_one_half_and_the_first_of_equal_passages_is_top(spark):
+    unfitted = fit_quality_model(documents(spark, []), labels_of(spark, []))
+    row = score_quality(documents(spark, [(1, "same " * 4 * PASSAGE_WORDS)]), unfitted).first()
+    assert row[1:] == (0.5, 4, 0, 0.25)
+
+
 def test_held_out_documents_are_predicted_well(spark, sample_dir):
     scores = run_quality_scores(spark, sample_dir).where("held_out")
     rows = scores.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id").collect()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
+from shiftlens.llm.queries import read_corpus_table, run_shuffled_shards
 from shiftlens.llm.sharding import fisher_yates, write_shards
 from tests.llm.corpus import assert_columns_untouched, documents
+from tests.support.compare import tuples_of
 
 
 def ids_in_order(stored) -> list[int]:
@@ -23,6 +28,28 @@ def test_fisher_yates_makes_all_orders_equally_likely():
     assert (fisher_yates(0, random), fisher_yates(1, random)) == ([], [0])
 
 
+def test_sample_shards_equal_a_plain_two_pass_shuffle(spark, sample_dir):
+    def draw(row) -> int:
+        state = 42
+        for data in (bytes(4), row.doc_id.to_bytes(8, "little"), row.text.encode()):
+            state = xxhash.xxh64_intdigest(data, state)
+        return state - (state >> 63 << 64)
+
+    rows, shuffled = read_corpus_table(spark, sample_dir, "documents").collect(), []
+    rows.sort(key=lambda row: (draw(row) % 1024, draw(row)))
+    for bucket, members in groupby(rows, lambda row: draw(row) % 1024):
+        members = list(members)
+        places = fisher_yates(len(members), np.random.default_rng([0, bucket]))
+        shuffled += [row for _, row in sorted(zip(places, members))]
+    expected = [
+        (row.doc_id, len(row.text.encode()) + 1, zlib.crc32(row.text.encode()), shard, slot)
+        for shard, placed in groupby(enumerate(shuffled), lambda pair: pair[0] * 16 // len(rows))
+        for slot, (_, row) in enumerate(placed)
+    ]
+    found = run_shuffled_shards(spark, sample_dir)
+    assert tuples_of(found, "doc_id", "size", "text_crc32", "shard", "slot") == sorted(expected)
+
+
 @pytest.mark.parametrize("shards", [7, 2000])
 def test_odd_rows_fill_equal_shards_without_gaps(spark, tmp_path, shards):
     rows = [(n, f"text {n}") for n in range(40)]
