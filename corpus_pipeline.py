@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given, and treat nulls, repeated rows and empty
-tables as their operator's docstring says.
+tables as their operator's docstring says. Long texts go through every stage whole. An integer
+column `n_chars` is taken for the text's length, and is kept up to date.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_new_length(docs: DataFrame) -> DataFrame:
-    """Bring `n_chars`, if the documents have it, up to date with a changed text."""
-    if "n_chars" not in docs.columns:
+    """Bring `n_chars`, if the documents have such an integer, up to date with a changed text."""
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
