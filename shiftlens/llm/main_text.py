@@ -27,7 +27,7 @@ from shiftlens.llm.page_parts import (
     is_article,
     is_declared_content,
     is_menu,
-    is_named_furniture,
+    is_named_advert,
     is_thread,
     is_title,
     mark_headline,
@@ -73,12 +73,12 @@ def extract_main_text(
 
 def main_text(html: str) -> str:
     """The blocks of the page's content, each on one line with single spaces, in page order."""
-    body = parse_html(html, is_muted=is_named_furniture)
+    body = parse_html(html, is_muted=is_named_advert)
     nodes, link_share = body.walk(), body.link_chars / max(body.chars, 1)
     headline = mark_headline(body)
     furniture = find_furniture(body, headline)
     _mark(body, furniture)
-    if not has_prose(body) and not _story_boxes(nodes):
+    if not has_prose(body) and not _story_boxes(nodes) and not _has_heading(nodes):
         _mark(body, _spare_densest(body, furniture, headline, link_share))
     story = story_under(headline)
     if story and (thread := closing_thread(story)):
@@ -126,6 +126,10 @@ def _mark(body: Node, furniture: Iterable[Node]) -> None:
     recount(body)
 
 
+def _has_heading(nodes: list[Node]) -> bool:
+    return any(node.tag in HEADINGS and not node.is_furniture for node in nodes)
+
+
 def _spare_densest(
     body: Node, furniture: list[Node], headline: Node | None, link_share: float
 ) -> list[Node]:
@@ -133,7 +137,7 @@ def _spare_densest(
     _mark(body, (node for node in body.walk()[1:] if not may_be_content(node)))
     measure(body, link_share)
     heart = max(body.walk(), key=lambda node: node.density_sum)
-    if not has_prose(heart) or len(heart.children) < 2:
+    if len(heart.children) < 2 or not (_has_heading(heart.children) or has_prose(heart)):
         return furniture
     around_heart = set(heart.path()[:-1])
     for node in around_heart:
@@ -196,7 +200,7 @@ def _kin(heart: Node, story: Node | None) -> set[Node]:
         if (is_headed and (node.tag in _PROSE_TAGS or is_title(node)))
         or (is_telling and (node.tag, node.attributes.get("class")) == kind)
     ]
-    beside += _prose_up_to(story, heart)
+    beside += _prose_up_to(story or next(filter(holds_title, heart.path()[:-1]), None), heart)
     return {heart} | {node for node in beside if not (is_menu(node) or is_thread(node))}
 
 
@@ -210,10 +214,14 @@ def _prose_up_to(story: Node | None, heart: Node) -> list[Node]:
         node
         for box in path[1 : path.index(story) + 1]
         for node in box.children
-        if node not in on_path and (node.tag in _STORY_TAGS or has_prose(node) or is_title(node))
+        if node not in on_path and (has_prose(node) or _opens_with_story_tag(node))
     ]
 
 
+def _opens_with_story_tag(node: Node) -> bool:
+    return any(part.tag in _STORY_TAGS for part in [node, *node.children[:1]])
+
+
 def _outermost(body: Node, chosen: set[Node]) -> list[Node]:
     if body in chosen:
         return [body]

@@ -15,10 +15,10 @@ _FURNITURE_ROLES = frozenset(
 
 # Words in class names and ids: those that mean furniture, and those that often do but are also
 # everyday words, those that only say where or what kind of box, and those that describe a state.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter pagination popup promo "
-    "sidebar sponsor sponsored".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu modal nav "
+    "navbar navigation newsletter pagination popup sidebar".split()
 )
 _HINTING_WORDS = frozenset(
     "banner consent header notice related replies share sharing social subscribe widget".split()
@@ -83,8 +83,8 @@ def mark_headline(body: Node) -> Node | None:
 def find_furniture(box: Node, headline: Node | None) -> list[Node]:
     """The outermost elements in `box` that are declared as menus, adverts, comments and the like.
 
-    Some pages wrap their main part or title in a form or a misleading class, and such a wrapper is
-    spared. Of a header within the text, the headings are.
+    Some pages wrap their main part or title in a form, a misleading class or a menu that they never
+    close, and such a wrapper is spared. Of a header within the text, the headings are.
     """
     around_main, around_title = set(), set()
     for node in reversed(box.walk()):
@@ -95,7 +95,8 @@ def find_furniture(box: Node, headline: Node | None) -> list[Node]:
     around_headline = set(headline.path() if headline else ())
 
     def wraps_content(node: Node) -> bool:
-        is_most = may_be_content(node) and 2 * node.chars > box.chars
+        is_open = node.tag in ("header", "nav") and any(map(is_article, node.children))
+        is_most = (may_be_content(node) or is_open) and 2 * node.chars > box.chars
         is_story = node.tag == "h1" or is_article(node) or is_most
         return node in around_main or (node in around_title and is_story)
 
@@ -143,6 +144,12 @@ def is_named_furniture(tag: str, attributes: dict) -> bool:
     return False
 
 
+def is_named_advert(tag: str, attributes: dict) -> bool:
+    """Whether a name plainly means an advert, the one kind of furniture found within sentences."""
+    is_hinted = any(_words(name) & _ADVERT_WORDS for name in _names(attributes))
+    return is_hinted and is_named_furniture(tag, attributes)
+
+
 def story_under(headline: Node | None) -> Node | None:
     """The nearest box around the headline that has other text; none if that is the whole body."""
     boxes = headline.path()[1:-1] if headline else ()

@@ -48,6 +48,10 @@ LAYOUTS = {
     "unmarked replies": f"<div>{STORY}</div><div>{CHATTER}</div>{LINKS}",
     "sections": "<div>" + STORY.replace("<p>", "<section><p>").replace("</p>", "</p></section>"),
     "named": f"<div class='post comments-open'>{STORY}</div><div class=comment>{CHATTER}</div>",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
+    "boxed parts": (
+        "<main><h1>Title</h1><div><p>{}</div><div><p>{}<p>{}</div><div><p>{}</div>".format(*BLOCKS)
+    ),
     "hidden": f"<div>{STORY}<p hidden>No<p style='display: none'>No</div><template>{CHATTER}",
 }
 
