@@ -10,7 +10,7 @@ from shiftlens.catalog import find_queries
 from shiftlens.cli import main
 from shiftlens.plans.substitutions import OUTLET_SUBSTITUTION
 from tests.support.compare import spec_rows, tuples_of
-from tests.support.rows import write_files
+from tests.support.rows import write_files, write_tables
 from tests.support.workbook_files import roster_line, weekly_sheets, workbook
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,6 +37,14 @@ def test_loaded_workbooks_can_be_queried(tmp_path, capsys):
     assert "|a.xlsx|26|1|1|2|2|0|true|" in shown and "\n|2|13|\n" in shown
 
 
+def test_a_data_folder_can_be_indexed_and_fed_to_a_dashboard(tmp_path, capsys):
+    data, out = write_tables(tmp_path, shifts=[{"outlet_code": 7}]), str(tmp_path / "out")
+    main(["index", data, out])
+    main(["refresh", data, out])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|0-0-0|1|2022-01-03|2022-01-03|7|7|" in shown and "|1|added|0|" in shown
+
+
 def test_an_option_can_list_columns(spark, odd_dir, tmp_path):
     keys, saved = "keys=" + ",".join(OUTLET_SUBSTITUTION), str(tmp_path / "result")
     main(["query", "first_n_groups", odd_dir, keys, "limit=3", "--save", saved])
@@ -63,6 +71,7 @@ def test_an_unknown_option_is_refused(odd_dir):
         ("coverage", "A|10|10|1.0|0|"),
         ("watch", "a.xlsx|0|12|1|"),
         ("enrich-csv", "|2022-01-04|"),
+        ("coverage-csv", "|unplanned_ratio|"),
     ],
 )
 def test_folder_commands_show_their_result(tmp_path, capsys, command, shown):
