@@ -155,7 +155,8 @@ def test_keys_after_a_prefix_or_path_are_found_and_real_names_are_not(spark):
         for prefix, alphabet in [*prefixes.items()] * 60
     ]
     code = " ".join(map(Path.read_text, Path(pyspark.__file__).parent.rglob("*.py")))
-    names = set(re.findall(r"[A-Za-z0-9_+/-]{20,}", code))
+    # The digests and ciphertexts in its examples are no names.
+    names = set(re.findall(r"[A-Za-z0-9_+/-]{20,}", re.sub("[0-9A-Fa-f]{32,}", " ", code)))
     texts = [*(f"é {prefix}{key} ok" for prefix, key in planted), *sorted(names)]
     found = [
         [span for span in row.spans if span.kind == "random"]
