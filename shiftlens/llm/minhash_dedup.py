@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.llm.bloom import build_filter, might_contain
@@ -23,7 +23,7 @@ from shiftlens.llm.stars import star_components
 from shiftlens.llm.texts import map_texts
 from shiftlens.llm.tiles import BLOCK_SHINGLES, Tile, compare_in_tiles, is_similar, tile_links
 from shiftlens.llm.words import shingle_sets
-from shiftlens.operators.grouping import keep_first
+from shiftlens.operators.grouping import keep_first, with_group_totals
 from shiftlens.operators.joins import lookup
 from shiftlens.workspace import materialize_as_table, short_lived_shuffles
 
@@ -57,16 +57,13 @@ def near_duplicate_components(
         nodes = materialize_as_table(different.withColumn("node", F.monotonically_increasing_id()))
         candidates = materialize_as_table(_candidates(nodes, scheme))
         sets = materialize_as_table(_whole_sets(texts, candidates, scheme))
-        hubs = materialize_as_table(_hubs(candidates))
-        groups = star_components(_links_to_hubs(hubs, sets, scheme))
-    links = _remaining_links(candidates.join(hubs, "node"), groups, sets, scheme, block_shingles)
-    if not links.isEmpty():
-        groups = star_components(groups.toDF("src", "dst").union(links.select("src", "dst")))
-
-    placed = nodes.join(groups.hint("merge"), "node", "left").select("digest", "id", _group())
-    placed = materialize_as_table(placed)
-    firsts = placed.groupBy("group").agg(F.min("id").alias("first"))
-    names = lookup(placed.drop("id"), firsts, ["group"], spread_by=["digest"], table_fits=False)
+        placed = materialize_as_table(_join_hubs(candidates, sets, scheme))
+        links = _remaining_links(placed, sets, scheme, block_shingles).select("src", "dst")
+    components = star_components(links.union(placed.select("node", "group")))
+
+    group = F.coalesce("component", "node").alias("group")
+    groups = nodes.join(components.hint("merge"), "node", "left").select("digest", "id", group)
+    names = with_group_totals(groups, ["group"], ["digest"], first=(F.min, "id")).drop("id")
     component = F.coalesce("first", "id")
     return lookup(rows, names, ["digest"], spread_by=["row"], table_fits=False).select(
         F.col("id").alias(id_column),
@@ -94,36 +91,48 @@ def _sketched(texts: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """The nodes that share buckets, with those as `keys` and their sizes in all as `weight`.
+    """The nodes that share buckets, with those as `keys`, and with a `hub` and a `family`.
 
-    Buckets that form by accident mostly hold two nodes, and their signatures settle them here.
+    A node weighs as much as its buckets hold, and the heaviest leads a bucket: among edited copies,
+    the one nearest to their original. The hub leads most of a node's buckets, and the family is
+    named after the heaviest of their leaders.
     """
     banded = nodes.withColumn("band", F.explode(scheme.bands()))
     held = banded.select("node", scheme.bucket("signature", "band").alias("bucket"))
+    shared = materialize_as_table(_shared_buckets(held, nodes, scheme))
+    passed = held.where(might_contain(build_filter(shared, F.col("bucket")), F.col("bucket")))
+    sized = with_group_totals(passed, ["bucket"], ["node"], size=(F.sum, F.lit(1)))
+    weight = F.sum("size").over(Window.partitionBy("node")).alias("weight")
+    weighed = sized.where("size > 1").select("node", "bucket", weight)
+    return (
+        with_group_totals(weighed, ["bucket"], ["node"], leader=(F.max, F.struct("weight", "node")))
+        .groupBy("node")
+        .agg(
+            F.collect_list("bucket").alias("keys"),
+            F.mode("leader.node", deterministic=True).alias("hub"),
+            F.max("leader")["node"].alias("family"),
+        )
+        .join(nodes.drop("id", "row").hint("merge"), "node")
+    )
+
+
+def _shared_buckets(held: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each `bucket` of three or more nodes, and one for each couple whose signatures agree.
+
+    Buckets that form by accident mostly hold two nodes, and are settled here without their sets.
+    """
     extent = F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high")
     buckets = materialize_as_table(held.groupBy("bucket").agg(*extent).where("size > 1"))
-
-    one_bucket = F.min("bucket").alias("bucket")
-    couples = buckets.where("size = 2").groupBy("low", "high", "size").agg(one_bucket)
+    couples = buckets.where("size = 2").groupBy("low", "high").agg(F.min("bucket").alias("bucket"))
     for end in ("low", "high"):
         signed = nodes.select("node", "signature").toDF(end, f"{end}_signature")
         couples = couples.join(signed.hint("merge"), end)
     agreeing = couples.where(scheme.agree("low_signature", "high_signature"))
-    larger = buckets.where("size > 2").select("bucket", "size")
-    shared = materialize_as_table(larger.union(agreeing.select("bucket", "size")))
-
-    bloom = build_filter(shared, F.col("bucket"))
-    possible = materialize_as_table(held.where(might_contain(bloom, F.col("bucket"))))
-    return (
-        lookup(possible, shared, ["bucket"], "inner", spread_by=["node"])
-        .groupBy("node")
-        .agg(F.collect_list("bucket").alias("keys"), F.sum("size").alias("weight"))
-        .join(nodes.drop("id", "row").hint("merge"), "node")
-    )
+    return agreeing.select("bucket").union(buckets.where("size > 2").select("bucket"))
 
 
 def _whole_sets(texts: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each candidate `node` with its `signature` and `shingles`. Other texts are not split again."""
+    """Each candidate `node` with its `signature` and `shingles`. No other text is split again."""
 
     def build(portion: pa.Array) -> dict:
         sets = list(shingle_sets(portion, scheme.shingle_words))
@@ -135,45 +144,28 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, scheme: MinHash) -> Dat
     return keep_first(built, ["digest"], ["digest"]).join(signed, "digest").drop("digest")
 
 
-def _hubs(candidates: DataFrame) -> DataFrame:
-    """Give each `node` as `hub` the leader of most of its buckets, and as `family` their heaviest.
-
-    A bucket's leader is its heaviest node: among edited copies, the one nearest to their original.
-    """
-    held = candidates.select("node", "weight", F.explode("keys").alias("bucket"))
-    leaders = held.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    return (
-        lookup(held, leaders, ["bucket"], spread_by=["node"], table_fits=False)
-        .groupBy("node", "leader")
-        .count()
-        .groupBy("node")
-        .agg(
-            F.max(F.struct("count", "leader"))["leader"]["node"].alias("hub"),
-            F.max("leader")["node"].alias("family"),
-        )
-    )
-
-
-def _links_to_hubs(hubs: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """The edges `src`, `dst` from nodes to those hubs that signatures and sets confirm."""
+def _join_hubs(candidates: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
+    """Give each candidate as `group` its hub, if signatures and sets confirm it, or else itself."""
     of_hubs = sets.select("node", "signature", "shingles").toDF("hub", "hub_signature", "theirs")
-    proposed = hubs.where("node != hub").join(sets.hint("merge"), "node")
+    proposed = candidates.where("node != hub").select("node", "hub")
+    proposed = proposed.join(sets.hint("merge"), "node")
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     sizes = (F.size(name).cast("long") for name in ("shingles", "theirs"))
-    return (
+    confirmed = (
         lookup(proposed, of_hubs, ["hub"], "inner", spread_by=["node"], table_fits=False)
         .where(scheme.agree("signature", "hub_signature"))
         .where(is_similar(shared, *sizes, scheme.percent))
-        .select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+        .select("node", F.col("hub").alias("group"))
+    )
+    return candidates.join(confirmed.hint("merge"), "node", "left").select(
+        "node", "keys", "n_shingles", "family", F.coalesce("group", "node").alias("group")
     )
 
 
 def _remaining_links(
-    candidates: DataFrame, groups: DataFrame, sets: DataFrame, scheme: MinHash, block_shingles: int
+    placed: DataFrame, sets: DataFrame, scheme: MinHash, block_shingles: int
 ) -> DataFrame:
     """Enough links to connect all similar nodes that share a bucket but not yet a group."""
-    placed = candidates.join(groups.hint("merge"), "node", "left")
-    placed = materialize_as_table(placed.select("node", "keys", "n_shingles", "family", _group()))
     compare = partial(
         _verify_tile,
         percent=scheme.percent,
@@ -198,10 +190,6 @@ def _verify_tile(tile: Tile, percent: int, band_length: int, min_agreement: int)
     return tile_links(tile, percent, screen)
 
 
-def _group() -> Column:
-    return F.coalesce("component", "node").alias("group")
-
-
 def _mark() -> Column:
     return F.xxhash64("id", "text")
 

@@ -1,9 +1,9 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., 2014).
 
 Both steps point a node's neighbours at the lowest of them, which keeps every component connected
-and never adds a link. They repeat until each component is one star around its lowest node. A step
-is an aggregation and a join that splits busy nodes, so no neighbourhood is gathered in one task,
-and each is stored, so a lost executor costs at most that step.
+and never adds a link. They repeat until each component is one star around its lowest node. A busy
+node's links are never gathered in one task, and each pass is stored, so a lost executor costs at
+most that pass.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.operators.grouping import counts_side_by_side
-from shiftlens.operators.joins import fits_broadcast, lookup
+from shiftlens.operators.grouping import counts_side_by_side, with_group_totals
 from shiftlens.workspace import materialize_as_table
 
 
@@ -22,33 +21,24 @@ def star_components(edges: DataFrame) -> DataFrame:
     Those lowest nodes themselves are left out. Direction, loops and repeated edges are ignored.
     """
     ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
-    links = materialize_as_table(edges.select(*ends).where("high != low").distinct())
-    fits = False
-    while not _are_stars(links):
-        fits = fits or fits_broadcast(links)
-        links = small_star(large_star(links, fits), fits)
-    return links.toDF("node", "component")
+    links = edges.select(*ends).where("high != low")
+    while True:
+        links = materialize_as_table(small_star(large_star(links).distinct()).distinct())
+        if _are_stars(links):
+            return links.toDF("node", "component")
 
 
-def large_star(links: DataFrame, fits: bool) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of its neighbours and itself."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = lookup(links, lowest, ["low"], spread_by=["high"], table_fits=fits)
-    return _stored(moved.select("high", F.coalesce("lowest", "low")))
+    both_ends = links.select("*", F.explode(F.array("high", "low")).alias("node"))
+    around = with_group_totals(both_ends, ["node"], links.columns, lowest=(F.min, "low"))
+    return around.where("node = low").select("high", F.col("lowest").alias("low"))
 
 
-def small_star(links: DataFrame, fits: bool) -> DataFrame:
+def small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    moved = lookup(links, _lowest_neighbours(links), ["high"], spread_by=["low"], table_fits=fits)
-    return _stored(moved.select(F.coalesce(F.nullif("low", "lowest"), "high"), "lowest"))
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    return materialize_as_table(links.toDF("high", "low").distinct())
+    below = with_group_totals(links, ["high"], ["low"], lowest=(F.min, "low"))
+    return below.select(F.coalesce(F.nullif("low", "lowest"), "high"), "lowest").toDF("high", "low")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -19,15 +19,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.llm.texts import limit_arrow_batches
 from shiftlens.llm.words import dense_codes, offsets_of, places_in_runs
-from shiftlens.operators.joins import fits_broadcast, lookup
+from shiftlens.operators.grouping import with_group_totals
+from shiftlens.operators.joins import lookup
 from shiftlens.workspace import materialize_as_table
 
 # A block holds about this many shingles. Each set counts for some more, which bounds their number.
 BLOCK_SHINGLES = 2**17
 _SET_OVERHEAD = 256
 
-# A key is crowded if more sets than this hold it, not counting those of its largest group.
-_CROWD = 32
+# Up to this many sets for a key, comparing them all costs less than counting their shingles.
+_CROWD = 128
 
 LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
 
@@ -61,18 +62,19 @@ def plan_tiles(
     should have most keys in common, and are packed together. A member has its group and all columns
     of `sets`, which are at least `node` and `shingles`. Returns None if nothing is left to compare.
     """
-    held = placed.withColumn("key", F.explode("keys"))
-    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
-    keys = held.groupBy("key", "group").count().groupBy("key").agg(outsiders)
-    keys = materialize_as_table(keys.where("outsiders > 0"))
-    if keys.isEmpty():
-        return None
+    held = placed.withColumn("key", F.explode("keys")).drop("keys")
+    extent = {"low": (F.min, "group"), "high": (F.max, "group"), "holders": (F.sum, F.lit(1))}
     nodes = materialize_as_table(
-        lookup(held, keys, ["key"], "inner", spread_by=["node"])
+        with_group_totals(held, ["key"], ["node"], **extent)
+        .where("low < high")
         .groupBy("node", "n_shingles", "group", "family")
-        .agg(F.collect_list("key").alias("keys"), (F.max("outsiders") > _CROWD).alias("crowded"))
+        .agg(F.collect_list("key").alias("keys"), F.max("holders").alias("holders"))
     )
-    nodes = materialize_as_table(_in_blocks(nodes, sets, percent, block_shingles))
+    most_holders = nodes.agg(F.max("holders")).first()[0]
+    if most_holders is None:
+        return None
+    counted = _with_shingles_shared(nodes, sets) if most_holders > _CROWD else nodes
+    nodes = materialize_as_table(_in_blocks(counted, percent, block_shingles))
     packed = (
         sets.join(nodes.select("node", "group", "block").hint("merge"), "node")
         .groupBy("block")
@@ -159,70 +161,57 @@ class Sets:
         return np.add.reduceat(common, offsets_of(sizes)[:-1], dtype=np.int64)
 
 
-def _in_blocks(nodes: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def _with_shingles_shared(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add a row per `group` with how many of its different shingles are `shared` with another."""
+    members = sets.join(nodes.select("node", "group").hint("merge"), "node")
+    held = members.select("group", F.explode("shingles").alias("shingle")).distinct()
+    holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
+    votes = held.select("group", F.lit(1)).union(holders.where("n = 1").select("group", F.lit(-1)))
+    shared = votes.toDF("group", "vote").groupBy("group").agg(F.sum("vote").alias("shared"))
+    return nodes.unionByName(shared, allowMissingColumns=True)
+
+
+def _in_blocks(nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """Give each node a `block`, and a `party` if it needs no comparison with others of that party.
 
-    All aloof groups are one party, and so is each other group that fills a good part of a block. A
-    block's name is led by its weight, so that the lighter of two is the one that is sent around.
+    All aloof groups are one party, and so is each other group that fills a good part of a block.
+    A party's nodes of one family, whose weight is `total`, are cut into blocks. A block's name is
+    led by its weight, so that the lighter of two is the one that is sent around.
     """
-    groups = materialize_as_table(
-        nodes.groupBy("group").agg(
-            F.sum(set_weight()).alias("weight"),
-            F.min("n_shingles").alias("smallest"),
-            F.min("family").alias("family"),
-            F.bool_or("crowded").alias("crowded"),
-        )
+    grouped = with_group_totals(
+        nodes,
+        ["group"],
+        ["node"],
+        weight=(F.sum, set_weight()),
+        smallest=(F.min, "n_shingles"),
+        family=(F.min, "family"),
+        shared=(F.max, "shared" if "shared" in nodes.columns else "n_shingles"),
     )
-    fits = fits_broadcast(groups)
-    party = F.when(4 * F.col("weight") > block_shingles, F.col("group").cast("string"))
-    if not groups.where("crowded").isEmpty():
-        crowd = groups.where("crowded").select("group")
-        counted = lookup(nodes, crowd, ["group"], "semi", spread_by=["node"], table_fits=fits)
-        shared = _shingles_shared(sets.join(counted.select("node", "group").hint("merge"), "node"))
-        groups = materialize_as_table(groups.join(shared.hint("merge"), "group", "left"))
-        # The smaller of two similar sets shares enough to be similar to one of its own size.
-        may_be_smaller = is_similar(F.col("shared"), F.col("smallest"), F.col("smallest"), percent)
-        party = F.when(~may_be_smaller, "aloof").otherwise(party)
-
-    lots = groups.select("group", "weight", party.alias("party"), F.xxhash64(party, "family"))
-    lots = lots.toDF("group", "weight", "party", "lot")
-    totals = lots.groupBy("lot").agg(F.sum("weight").alias("total"))
-    lots = lookup(lots, totals, ["lot"], spread_by=["group"], table_fits=fits)
+    # The smaller of two similar sets shares enough to be similar to one of its own size.
+    is_aloof = ~is_similar(F.col("shared"), F.col("smallest"), F.col("smallest"), percent)
+    is_large = 4 * F.col("weight") > block_shingles
+    party = F.when(is_aloof, "aloof").when(is_large, F.col("group").cast("string"))
+    lots = grouped.where(F.col("node").isNotNull()).withColumn("party", party)
     pieces = F.ceil(F.col("total") / block_shingles)
-    block = F.struct(
-        F.floor(F.col("total") / pieces).alias("weight"),
-        F.xxhash64("lot", F.pmod(F.xxhash64("node"), pieces)).alias("name"),
-    )
-    located = lookup(nodes, lots, ["group"], spread_by=["node"], table_fits=fits)
-    return located.select("node", "group", "keys", "party", block.alias("block"))
-
-
-def _shingles_shared(members: DataFrame) -> DataFrame:
-    """How many of each `group`'s different shingles are `shared` with another of these groups."""
-    held = members.select("group", F.explode("shingles").alias("shingle")).distinct()
-    holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
-    votes = held.select("group", F.lit(1)).union(holders.where("n = 1").select("group", F.lit(-1)))
-    return votes.toDF("group", "vote").groupBy("group").agg(F.sum("vote").alias("shared"))
+    piece = F.xxhash64("party", "family", F.pmod(F.xxhash64("node"), pieces))
+    block = F.struct(F.floor(F.col("total") / pieces).alias("weight"), piece.alias("name"))
+    weighed = with_group_totals(lots, ["party", "family"], ["node"], total=(F.sum, set_weight()))
+    return weighed.select("node", "group", "keys", "party", "total", block.alias("block"))
 
 
 def _block_pairs(nodes: DataFrame) -> DataFrame:
     """The blocks `left` and `right` between which, or within which, a comparison is still open.
 
-    A key's largest party stands on one side of the join only, so its blocks never meet each other.
+    A key's heaviest party stands on one side of the join only, so its blocks never meet each other.
     """
-    places = nodes.select(F.explode("keys").alias("key"), "party", "block")
-    held = materialize_as_table(places.groupBy(*places.columns).count())
-    fits = fits_broadcast(held)
-    parties = held.where(F.col("party").isNotNull()).groupBy("key", "party").count()
-    most_blocks = F.max(F.struct("count", "party"))["party"]
-    largest = parties.groupBy("key").agg(most_blocks.alias("largest"))
-    others = materialize_as_table(
-        lookup(held, largest, ["key"], spread_by=["block"], table_fits=fits)
-        .where(F.col("party").isNull() | (F.col("party") != F.col("largest")))
-        .select("key", F.col("party").alias("other_party"), F.col("block").alias("other"))
-    )
+    places = nodes.select(F.explode("keys").alias("key"), "party", "total", "block")
+    counts = places.groupBy(*places.columns).count()
+    heaviest = F.max, F.when(F.col("party").isNotNull(), F.struct("total", "party"))
+    held = materialize_as_table(with_group_totals(counts, ["key"], ["block"], heaviest=heaviest))
+    lighter = held.where(F.col("party").isNull() | (F.col("party") != F.col("heaviest.party")))
+    others = lighter.select("key", "party", "block").toDF("key", "other_party", "other")
     return (
-        lookup(held, others, ["key"], "inner", spread_by=["block"], table_fits=fits)
+        lookup(held, others, ["key"], "inner", spread_by=["block"])
         .where(F.coalesce(F.col("party") != F.col("other_party"), F.lit(True)))
         .where((F.col("block") != F.col("other")) | (F.col("count") > 1))
         .select(F.least("block", "other"), F.greatest("block", "other"))

@@ -112,8 +112,8 @@ def test_each_star_step_equals_its_definition(spark):
     large = {(n, min(near)) for node, near in around.items() for n in near if n > node}
     small = {(n, min(near)) for node, near in around.items() for n in near if min(near) < n <= node}
     frame = spark.createDataFrame(list(links), "high long, low long")
-    assert tuples_of(large_star(frame, fits=False)) == sorted(large)
-    assert tuples_of(small_star(frame, fits=False)) == sorted(small)
+    assert set(tuples_of(large_star(frame))) == large
+    assert set(tuples_of(small_star(frame))) == small
 
 
 def test_stars_connect_long_paths_busy_nodes_loops_and_repeats(spark):
