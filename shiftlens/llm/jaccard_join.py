@@ -1,40 +1,44 @@
 """An exact self-join of documents on the Jaccard index of their word shingles.
 
 Texts that share a PartEnum signature are candidates, and their sets decide. Candidates are never
-listed as pairs. Texts are packed into blocks of bounded size, and a task compares two blocks that
-share a signature. To find groups, each text is first compared with one hub only; the texts that
-join the same hub need no comparison with each other, however many they are.
+listed as pairs, but compared block against block; see `tiles`. To find groups, each text is first
+compared with one hub only. The texts that join the same hub need no comparison with each other,
+however many they are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from shiftlens.llm.bloom import build_filter, might_contain
 from shiftlens.llm.partenum import PartEnum, signed_sets
+from shiftlens.llm.stars import star_components
 from shiftlens.llm.texts import WORD, text_key, whole_text
-from shiftlens.llm.words import dense_codes, offsets_of, places_in_runs
-from shiftlens.operators.graphs import connected_components
-from shiftlens.operators.grouping import keep_first
+from shiftlens.llm.tiles import (
+    BLOCK_SHINGLES,
+    LINKS,
+    Sets,
+    Tile,
+    compare_in_tiles,
+    is_similar,
+    set_weight,
+    tile_links,
+)
+from shiftlens.operators.grouping import keep_first, with_group_totals
 from shiftlens.operators.joins import lookup
 from shiftlens.workspace import materialize_as_table, short_lived_shuffles
 
-# A block holds about this many shingles. Each text counts for some more, which bounds their number.
-BLOCK_SHINGLES = 2**17
-_TEXT_OVERHEAD = 256
-
 # New hubs are chosen again only if the last ones took in this share of the texts left over.
 _WORTHWHILE_SHARE = 0.2
 
 _CROWD = ["hub", "joined"]
-_LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
 _LINK_COUNTS = pa.schema({"node": pa.int64(), "links": pa.int64()})
 
 
@@ -74,19 +78,24 @@ def drop_near_duplicates(
     """Keep, with all its columns, exactly one row of each group of `near_duplicate_groups`.
 
     It is the row with the smallest id. Null ids come last, and a hash of the content breaks ties.
+    Rows that a bounded Bloom filter shows to be alone in their group are not shuffled.
     """
     rows = _keyed_ids(docs, id_column, text_column)
     groups = _groups_of_texts(rows, _sets(docs, text_column, scheme), scheme, BLOCK_SHINGLES)
-    has_words = whole_text(text_column).rlike(WORD)
-    packed = docs.where(has_words).select(
+    is_chosen = (F.col("key") == F.col("first.key")).alias("is_chosen")
+    contested = materialize_as_table(groups.where("group_size > 1").select("key", is_chosen))
+    key = text_key(text_column)
+    may_lose = might_contain(build_filter(contested, F.xxhash64("key")), F.xxhash64(key))
+    may_lose &= whole_text(text_column).rlike(WORD)
+    packed = docs.where(may_lose).select(
         F.struct("*").alias("row"),
-        text_key(text_column).alias("key"),
+        key.alias("key"),
         F.col(id_column).alias("id"),
         F.xxhash64(F.struct("*").cast("string")).alias("content"),
     )
     one_per_text = keep_first(packed, ["key"], [F.asc_nulls_last("id"), "content"])
-    chosen = groups.where(F.col("key") == F.col("first.key")).select("key")
-    return one_per_text.join(chosen, "key", "semi").select("row.*").union(docs.where(~has_words))
+    winners = one_per_text.join(contested.where("NOT is_chosen").hint("merge"), "key", "anti")
+    return winners.select("row.*").union(docs.where(~may_lose))
 
 
 def similar_pairs(
@@ -104,7 +113,7 @@ def similar_pairs(
     """
     sets = _sets(docs, text_column, scheme)
     placed = _hubs(sets).withColumn("joined", F.lit(False))
-    links = _compare_blocks(sets, placed, scheme, block_shingles, every_link=True)
+    links = _compare(sets, placed, scheme, block_shingles, partial(_tile_links, every_link=True))
     firsts = docs.groupBy(text_key(text_column).alias("key")).agg(F.min(id_column).alias("id"))
     names = materialize_as_table(firsts.join(sets, "key").select("node", "id"))
     for end, other in (("src", "dst"), ("dst", "src")):
@@ -134,8 +143,7 @@ def link_counts(
     sets = _sets(docs, text_column, scheme)
     texts = sets.join(copies, "key")
     placed = _hubs(sets).withColumn("joined", F.lit(False))
-    tiles = _tiles(texts, placed, block_shingles, carry=["copies"])
-    to_others = _map_tiles(tiles, partial(_tile_link_counts, scheme=scheme), _LINK_COUNTS)
+    to_others = _compare(texts, placed, scheme, block_shingles, _tile_link_counts, _LINK_COUNTS)
     totals = to_others.groupBy("node").agg(F.sum("links").alias("links"))
     to_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
     counts = materialize_as_table(
@@ -175,8 +183,8 @@ def _sets(docs: DataFrame, text_column: str, scheme: PartEnum) -> DataFrame:
         return materialize_as_table(signed_sets(docs, text_column, scheme))
 
 
-def _candidates(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.where(F.col("shingles").isNotNull()).select("node", "shingles", *columns)
+def _candidates(sets: DataFrame) -> DataFrame:
+    return sets.where(F.col("signatures").isNotNull()).drop("key", "n_shingles")
 
 
 def _groups_of_texts(
@@ -184,38 +192,31 @@ def _groups_of_texts(
 ) -> DataFrame:
     """Per text `key`: `n_shingles`, its group's `group_size`, and the `first` row's id and key."""
     placed = gather_at_hubs(sets, scheme, block_shingles)
-    to_hubs = placed.where("joined").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    others = _compare_blocks(sets, placed, scheme, block_shingles, every_link=False)
-    components = connected_components(to_hubs.union(others.select("src", "dst")))
-    texts = materialize_as_table(
+    others = _compare(sets, placed, scheme, block_shingles, _tile_links).select("src", "dst")
+    components = star_components(others.union(placed.where("joined").select("node", "hub")))
+    texts = (
         rows.groupBy("key")
         .agg(F.min("id").alias("id"), F.count("*").alias("rows"))
         .join(sets.select("key", "node", "n_shingles"), "key")
         .join(components, "node", "left")
         .select("key", "id", "rows", "n_shingles", F.coalesce("component", "node").alias("group"))
     )
-    groups = texts.groupBy("group").agg(
-        F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key")).alias("first"),
-        F.sum("rows").alias("group_size"),
-    )
-    return lookup(texts.drop("id"), groups, ["group"], spread_by=["key"], table_fits=False)
+    first = F.min, F.struct(F.isnull("id").alias("unnamed"), "id", "key")
+    groups = with_group_totals(texts, ["group"], ["key"], first=first, group_size=(F.sum, "rows"))
+    return groups.drop("id")
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
     """Give each `node` that shares a signature the lowest node that it shares one with as `hub`."""
     held = sets.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-    lowest = (
-        held.groupBy("signature")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    offers = lookup(held, lowest, ["signature"], "inner", spread_by=["node"], table_fits=False)
+    totals = {"hub": (F.min, "node"), "holders": (F.sum, F.lit(1))}
+    offers = with_group_totals(held, ["signature"], ["node"], **totals).where("holders > 1")
     return materialize_as_table(offers.groupBy("node", "n_shingles").agg(F.min("hub").alias("hub")))
 
 
 def _join_hubs(sets: DataFrame, hubs: DataFrame, scheme: PartEnum) -> DataFrame:
     """Add `joined`: whether the node is similar to its hub."""
-    shingles = _candidates(sets)
+    shingles = _candidates(sets).select("node", "shingles")
     both = lookup(
         hubs.join(shingles, "node"),
         shingles.toDF("hub", "hub_shingles"),
@@ -224,160 +225,48 @@ def _join_hubs(sets: DataFrame, hubs: DataFrame, scheme: PartEnum) -> DataFrame:
         table_fits=False,
     )
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    joined = scheme.similar(shared, F.col("n_shingles"), F.size("hub_shingles"))
+    joined = is_similar(shared, F.col("n_shingles"), F.size("hub_shingles"), scheme.percent)
     return materialize_as_table(both.select(*hubs.columns, joined.alias("joined")))
 
 
-def _compare_blocks(
-    sets: DataFrame, placed: DataFrame, scheme: PartEnum, block_shingles: int, *, every_link: bool
-) -> DataFrame:
-    """The links between nodes that have not joined the same hub.
-
-    Without `every_link`, a pair of blocks gives only as many links as connect what is similar.
-    """
-    compare = partial(_tile_links, scheme=scheme, every_link=every_link)
-    return _map_tiles(_tiles(sets, placed, block_shingles), compare, _LINKS)
-
-
-def _tiles(
-    sets: DataFrame, placed: DataFrame, block_shingles: int, carry: Sequence[str] = ()
-) -> DataFrame:
-    """A row for each pair of blocks to compare: its `members`, the first `left_count` of one block.
-
-    A member has its node, group, shingles and signatures, and the columns of `sets` to `carry`.
-    """
-    candidates = _candidates(sets, "signatures", *carry)
-    members = materialize_as_table(candidates.join(_blocks(placed, block_shingles), "node"))
-    packed = members.groupBy("block").agg(
-        F.collect_list(F.struct("group", *candidates.columns))
-    )
-    tiles = (
-        _block_pairs(members)
-        .join(packed.toDF("left", "left_members").hint("merge"), "left")
-        .join(packed.toDF("right", "right_members").hint("merge"), "right")
-    )
-    is_one_block = F.col("left") == F.col("right")
-    both = F.concat("left_members", "right_members")
-    return tiles.select(
-        F.when(is_one_block, F.col("left_members")).otherwise(both).alias("members"),
-        F.size("left_members").alias("left_count"),
-    )
-
-
-def _map_tiles(
-    tiles: DataFrame, function: Callable[[pa.StructArray, int], Iterator[tuple]], fields: pa.Schema
-) -> DataFrame:
-    """`function` takes a tile's members and left count, and yields columns of `fields`."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile, left_count in zip(batch["members"], batch["left_count"].to_pylist()):
-                if found := list(function(tile.values, left_count)):
-                    yield pa.record_batch(list(map(np.concatenate, zip(*found))), schema=fields)
-
-    return tiles.mapInArrow(apply, from_arrow_schema(fields))
-
-
 def _crowds(placed: DataFrame) -> DataFrame:
     """A crowd is the `nodes` of one hub that joined it, or those that did not."""
-    weight = F.col("n_shingles") + _TEXT_OVERHEAD
-    return placed.groupBy(*_CROWD).agg(F.count("*").alias("nodes"), F.sum(weight).alias("total"))
-
+    sizes = F.count("*").alias("nodes"), F.sum(set_weight()).alias("total")
+    return placed.groupBy(*_CROWD).agg(*sizes)
 
-def _blocks(placed: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each `node` a `block`, and as `group` the hub that it joined or else itself.
 
-    A block is a piece of a crowd. Its name is led by its weight, so that the lighter of two blocks
-    sorts first and is the one that is shuffled to the other.
-    """
-    pieces = F.ceil(F.col("total") / block_shingles)
-    block = F.struct(
-        F.floor(F.col("total") / pieces).alias("weight"),
-        *_CROWD,
-        F.pmod(F.xxhash64("node"), pieces).alias("piece"),
+def _compare(
+    sets: DataFrame,
+    placed: DataFrame,
+    scheme: PartEnum,
+    block_shingles: int,
+    compare: Callable[..., Iterator[tuple]],
+    fields: pa.Schema = LINKS,
+) -> DataFrame:
+    """Let `compare` see all nodes that share a signature and have not joined the same hub."""
+    candidates = _candidates(sets)
+    keyed = placed.join(candidates, "node").select(
+        "node",
+        "n_shingles",
+        F.col("signatures").alias("keys"),
+        F.when(F.col("joined"), F.col("hub")).otherwise(F.col("node")).alias("group"),
+        F.col("hub").alias("family"),
     )
-    group = F.when(F.col("joined"), F.col("hub")).otherwise(F.col("node"))
-    weighed = lookup(placed, _crowds(placed), _CROWD, spread_by=["node"], table_fits=False)
-    return weighed.select("node", block.alias("block"), group.alias("group"))
-
+    keyed, compare = materialize_as_table(keyed), partial(compare, percent=scheme.percent)
+    return compare_in_tiles(keyed, candidates, scheme.percent, block_shingles, compare, fields)
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """The blocks `left` and `right` between which, or within which, a comparison is still open.
 
-    Crowds are paired first, so the blocks of a crowd that joined its hub never meet each other.
-    """
-    crowd = F.struct("block.hub", "block.joined").alias("crowd")
-    held = materialize_as_table(
-        members.select(F.explode("signatures").alias("signature"), crowd, "block")
-        .groupBy("signature", "crowd", "block")
-        .count()
-    )
-    crowds = held.select("signature", F.col("crowd").alias("other")).distinct()
-    wanted = (
-        held.select("signature", "crowd", F.col("block").alias("left"))
-        .join(crowds, "signature")
-        .where((F.col("crowd") != F.col("other")) | ~F.col("crowd.joined"))
-    )
-    within = (F.col("left") == F.col("right")) & (F.col("right_holders") > 1)
-    return (
-        wanted.join(held.toDF("signature", "other", "right", "right_holders"), crowds.columns)
-        .where((F.col("left") < F.col("right")) | within)
-        .select("left", "right")
-        .distinct()
-    )
+def _tile_links(tile: Tile, percent: int, every_link: bool = False) -> Iterator[tuple]:
+    signatures = Sets(tile.members.field("signatures"))
+    return tile_links(tile, percent, lambda *sides: signatures.overlaps(*sides) > 0, every_link)
 
 
-def _tile_links(
-    members: pa.StructArray, left_count: int, scheme: PartEnum, every_link: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Compare the first `left_count` members with the rest or, if that is all, with each other."""
-    nodes, groups = members.field("node").to_numpy(), members.field("group").to_numpy().copy()
-    signatures, shingles = _Sets(members.field("signatures")), _Sets(members.field("shingles"))
-    for one in range(left_count):
-        others = np.arange(left_count if left_count < len(nodes) else one + 1, len(nodes))
-        others = others[groups[others] != groups[one]]
-        others = others[signatures.overlaps(one, others) > 0]
-        shared = shingles.overlaps(one, others)
-        size, sizes = shingles.sizes[one], shingles.sizes[others]
-        found = np.flatnonzero(scheme.similar(shared, size, sizes))
-        if not len(found):
-            continue
-        if not every_link:
-            reached, firsts = np.unique(groups[others[found]], return_index=True)
-            groups[np.isin(groups, reached)] = groups[one]
-            found = found[firsts]
-        jaccard = shared / (size + sizes - shared)
-        yield np.full(len(found), nodes[one]), nodes[others[found]], jaccard[found]
-
-
-def _tile_link_counts(
-    members: pa.StructArray, left_count: int, scheme: PartEnum
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tile_link_counts(tile: Tile, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tile's linked nodes, each with the number of rows that its partners stand for."""
-    nodes, firsts = np.unique(members.field("node").to_numpy(), return_index=True)
-    copies, links = members.field("copies").to_numpy()[firsts], np.zeros(len(nodes), np.int64)
-    for sources, targets, _ in _tile_links(members, left_count, scheme, every_link=True):
+    nodes, firsts = np.unique(tile.members.field("node").to_numpy(), return_index=True)
+    copies, links = tile.members.field("copies").to_numpy()[firsts], np.zeros(len(nodes), np.int64)
+    for sources, targets, _ in _tile_links(tile, percent, every_link=True):
         one, others = nodes.searchsorted(sources[0]), nodes.searchsorted(targets)
         links[one] += copies[others].sum()
         links[others] += copies[one]
     yield nodes[links > 0], links[links > 0]
-
-
-class _Sets:
-    """Non-empty sets of hashes, arranged so that one can be intersected with many at once."""
-
-    def __init__(self, lists: pa.ListArray):
-        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
-        self._starts = offsets_of(self.sizes)
-        self._codes = dense_codes(lists.flatten().to_numpy())
-        self._marked = np.zeros(len(self._codes), bool)
-
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many values set `one` has in common with each of the sets `others`."""
-        own = self._codes[self._starts[one] : self._starts[one + 1]]
-        sizes = self.sizes[others]
-        theirs = self._codes[np.repeat(self._starts[others], sizes) + places_in_runs(sizes)]
-        self._marked[own] = True
-        common = self._marked[theirs]
-        self._marked[own] = False
-        return np.add.reduceat(common, offsets_of(sizes)[:-1], dtype=np.int64)

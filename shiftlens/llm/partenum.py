@@ -83,10 +83,6 @@ class PartEnum:
         if self.shingle_words < 1 or self.cells_per_part < 2 or not 0 < self.percent <= 100:
             raise ValueError(f"{self} needs a word, two cells and a percentage from 1 to 100")
 
-    def similar(self, shared, size, other_size):
-        """Whether two sets with `shared` common shingles are similar, for arrays or columns."""
-        return 100 * shared >= self.percent * (size + other_size - shared)
-
     def shingle_sets(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         """Each text's different shingle hashes in ascending order."""
         for portion in in_portions(texts.chunks):

@@ -20,7 +20,7 @@ def data_folder(spark, folder, rows, items) -> str:
 def test_only_clean_text_is_encoded(spark, tmp_path):
     rng = random.Random(1)
     clean, framed, copied, leaky, keyed, unnamed = (prose(rng, 200) for _ in range(6))
-    item = prose(rng, 30)
+    item, long = prose(rng, 30), prose(rng, 150_000)
     rows = [
         (1, clean),
         (1, clean),
@@ -34,6 +34,7 @@ def test_only_clean_text_is_encoded(spark, tmp_path):
         (8, " | ".join(prose(rng, 100).split())),
         (9, None),
         (10, ""),
+        (11, long),
         (None, unnamed),
     ]
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, [(1, item)]))
@@ -44,6 +45,7 @@ def test_only_clean_text_is_encoded(spark, tmp_path):
         (2, framed),
         (3, copied),
         (7, f'{keyed} token = "[SECRET]".'),
+        (11, long),
     ]
 
 
@@ -51,6 +53,8 @@ def test_a_changed_text_gets_its_new_length(spark):
     body = prose(random.Random(2), 40)
     docs = spark.createDataFrame([(1, f"{body}\nRead more", 0)], ["doc_id", "text", "n_chars"])
     assert corpus_pipeline.apply_quality_rules(spark, docs, "").collect() == [(1, body, len(body))]
+    named_alike = docs.withColumn("n_chars", docs["n_chars"].cast("string"))
+    assert corpus_pipeline.apply_quality_rules(spark, named_alike, "").collect() == [(1, body, "0")]
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -21,33 +19,14 @@ from shiftlens.llm.jaccard_join import (
 )
 from shiftlens.llm.partenum import PartEnum, rarest_shared, signed_sets
 from shiftlens.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, run_near_duplicate_groups
-from shiftlens.sources.tables import table_path
 from shiftlens.workspace import materialize_as_table
-from tests.llm.corpus import assert_columns_untouched, documents, edited, prose
+from tests.llm.all_pairs import all_links, lowest_reached, shingles, texts_with_copies
+from tests.llm.corpus import assert_columns_untouched, documents, prose, statement_result
 from tests.support.compare import assert_same_rows, assert_same_table, tuples_of
 
 
-def shingles(text: str | None, n: int = 5) -> frozenset:
-    words = (text or "").encode().lower().split()
-    starts = range(max(len(words) - n + 1, 1)) if words else ()
-    return frozenset(tuple(words[start : start + n]) for start in starts)
-
-
-def all_links(texts: dict[int, str], n: int = 5, percent: int = 75) -> list[tuple]:
-    sets = {doc_id: found for doc_id, text in texts.items() if (found := shingles(text, n))}
-    return [
-        (one, other, len(a & b) / len(a | b))
-        for (one, a), (other, b) in combinations(sorted(sets.items()), 2)
-        if 100 * len(a & b) >= percent * len(a | b)
-    ]
-
-
 def all_groups(texts: dict[int, str]) -> list[dict]:
-    labels = {doc_id: doc_id for doc_id in texts}
-    for one, other, _ in all_links(texts):
-        low, high = sorted((labels[one], labels[other]))
-        if low != high:
-            labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
+    labels = lowest_reached(texts, all_links(texts))
     sizes = Counter(labels.values())
     return [
         {
@@ -62,18 +41,7 @@ def all_groups(texts: dict[int, str]) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str]:
-    """Pairs of all sizes, a crowd of edited copies, a drifting chain, boilerplate and odd texts."""
-    rng = random.Random(1)
-    found = [None, None, "", " \n", "Two Words", "two\twords", "words two", "É", "é", "x " * 99]
-    for size in (6, 12, 20, 35, 36, 37, 67, 70, 130, 260, 30_000):
-        original = prose(rng, size)
-        found += [original, original.upper(), edited(rng, original, size // 40 + 1)]
-        found.append(" ".join(original.split()[: 4 + (size - 4) * 3 // 4]))
-    crowd, chain, template = prose(rng, 120), prose(rng, 150), prose(rng, 60)
-    found += [crowd] * 20 + [edited(rng, crowd, rng.randint(1, 7)) for _ in range(120)]
-    found += [chain := edited(rng, chain, 3) for _ in range(25)]
-    found += [f"{template} {prose(rng, rng.randint(1, 40))}" for _ in range(60)]
-    return dict(zip(rng.sample(range(-50, 5000), len(found)), found))
+    return texts_with_copies()
 
 
 @settings(deadline=None, max_examples=300)
@@ -101,9 +69,7 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
 
 
 def test_groups_of_the_sample_documents_equal_their_statement(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
-        expected = database.sql(NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
+    expected = statement_result(NEAR_DUPLICATE_GROUPS_SQL, sample_dir)
     assert_same_table(run_near_duplicate_groups(spark, sample_dir).toArrow(), expected)
 
 
