@@ -77,14 +77,18 @@ def absence_by_contract(shifts: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def run_absence_cover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_absence_cover_counts(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Count the absences that are covered, those that are not, and all other shifts."""
-    return absence_cover_counts(load_shifts(spark, data_dir))
+    return absence_cover_counts(load_shifts(spark, data_dir, days))
 
 
-def run_shifts_by_segment_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_shifts_by_segment_seller(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Count each planned seller's required shifts per segment, with the overall total."""
-    counts = shifts_by_segment_seller(load_shifts(spark, data_dir))
+    counts = shifts_by_segment_seller(load_shifts(spark, data_dir, days))
     return with_total(counts, "shifts", "all_shifts")
 
 
@@ -94,9 +98,11 @@ def run_sort_by_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("segment", "planned_seller")
 
 
-def run_absences_by_segment_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_absences_by_segment_seller(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Count each planned seller's absences per segment and reason."""
-    return absences_by_segment_seller(load_shifts(spark, data_dir))
+    return absences_by_segment_seller(load_shifts(spark, data_dir, days))
 
 
 def run_absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,14 +154,16 @@ def run_coverage_of_period(
     return coverage_by_segment(load_shifts(spark, data_dir, days))
 
 
-def run_coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_coverage_totals(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
     """Total the coverage report and reconcile it with the shifts that have a segment."""
-    return coverage_totals(load_shifts(spark, data_dir))
+    return coverage_totals(load_shifts(spark, data_dir, days))
 
 
-def run_coverage_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_coverage_weekly_trend(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Follow each segment's share of unplanned shifts from week to week."""
-    return coverage_weekly_trend(load_shifts(spark, data_dir))
+    return coverage_weekly_trend(load_shifts(spark, data_dir, days))
 
 
 def run_coverage_cube(
@@ -172,9 +174,11 @@ def run_coverage_cube(
     return publish(coverage_cube(load_shifts(spark, data_dir)), folder, "coverage_cube")
 
 
-def run_segment_priority_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_segment_priority_test(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Test whether being left unplanned depends on the outlet's priority segment."""
-    return segment_priority_test(load_shifts(spark, data_dir))
+    return segment_priority_test(load_shifts(spark, data_dir, days))
 
 
 def run_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

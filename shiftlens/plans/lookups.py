@@ -49,9 +49,9 @@ def run_filter_by_date(
     return load_shifts(spark, data_dir, day).select(*SHIFT_LISTING)
 
 
-def run_filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_filter_required(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
     """List the shifts that need a seller."""
-    return load_shifts(spark, data_dir).where(is_required()).select(*SHIFT_LISTING)
+    return load_shifts(spark, data_dir, days).where(is_required()).select(*SHIFT_LISTING)
 
 
 def run_filter_by_assigned_flag(
@@ -63,7 +63,7 @@ def run_filter_by_assigned_flag(
 
 
 def run_filter_unplanned(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
-    """List the required shifts for which nobody is planned, on all days or the given ones."""
+    """List the required shifts for which nobody is planned."""
     return unplanned_shifts(load_shifts(spark, data_dir, days)).select(
         "row_id",
         "source_file",

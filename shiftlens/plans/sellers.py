@@ -175,6 +175,8 @@ def run_seller_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_weekly_hours(load_shifts(spark, data_dir))
 
 
-def run_double_booked_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_double_booked_sellers(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Find sellers who are due at two or more outlets in the same shift."""
-    return double_booked_sellers(load_shifts(spark, data_dir))
+    return double_booked_sellers(load_shifts(spark, data_dir, days))

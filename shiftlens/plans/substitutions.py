@@ -80,14 +80,18 @@ def fill_open_shifts(shifts: DataFrame) -> DataFrame:
     )
 
 
-def run_substitution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_substitution_counts(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Count who replaced whom, and why, on required shifts."""
-    return substitution_counts(load_shifts(spark, data_dir))
+    return substitution_counts(load_shifts(spark, data_dir, days))
 
 
-def run_substitution_counts_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_substitution_counts_by_outlet(
+    spark: SparkSession, data_dir: str, days: str | None = None
+) -> DataFrame:
     """Count substitutions per outlet and shift, over all shifts and over required ones."""
-    return substitution_counts_by_outlet(load_shifts(spark, data_dir))
+    return substitution_counts_by_outlet(load_shifts(spark, data_dir, days))
 
 
 def run_first_n_groups(

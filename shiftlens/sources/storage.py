@@ -46,6 +46,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The few paths that fit a pattern with wildcards. Nothing below them is listed."""
+    file_system, location = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def folder_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """Stream what lies directly inside a folder of any size.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shiftlens.functions.dates import Period, parse_date
 from shiftlens.schemas import TABLES, ddl
-from shiftlens.sources.storage import claim_table, qualified
+from shiftlens.sources.storage import claim_table, matching_paths, qualified
 
 # The row groups of a clustered table are this small, since a lookup reads at least one per file.
 CLUSTERED_ROW_GROUP_BYTES = 8 * 2**20
@@ -24,26 +24,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `schemas.TABLES` with its declared schema."""
-    return _without_folder_columns(_scan(spark, data_dir, name), name)
+    table = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    # A table that is stored in subfolders gets their names as further columns.
+    return table.drop(*table.columns[len(TABLES[name]) :])
 
 
 def read_shifts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Read the raw shifts whose date is readable and in `period`, or all without one.
 
-    Where shifts are stored by week, no file of another week is opened. In any file, row groups are
-    skipped by the date's text, which sorts as the date does.
+    Where shifts are stored by week, no file of another week is opened or even listed. In any file,
+    row groups are skipped by the date's text, which sorts as the date does.
     """
-    shifts, written = _scan(spark, data_dir, "shifts"), F.col("shift_date")
-    if period is not None:
-        if "week" in shifts.columns:
-            shifts = shifts.where(period.whole_weeks().contains(F.col("week").try_cast("date")))
-        first, last = period.first.isoformat(), period.last.isoformat()
-        shifts = shifts.where(
-            written.startswith(os.path.commonprefix([first, last]))
-            & written.between(first, f"{last} 24")
-            & parse_date(written).isNotNull()
-        )
-    return _without_folder_columns(shifts, "shifts")
+    if period is None:
+        return read_table(spark, data_dir, "shifts")
+    written, first, last = F.col("shift_date"), period.first.isoformat(), period.last.isoformat()
+    return _scan_weeks(spark, table_path(data_dir, "shifts"), period.whole_weeks()).where(
+        written.startswith(os.path.commonprefix([first, last]))
+        & written.between(first, f"{last} 24:00:00")
+        & parse_date(written).isNotNull()
+    )
 
 
 def parquet_writer(
@@ -112,10 +111,13 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-
-
-def _without_folder_columns(table: DataFrame, name: str) -> DataFrame:
-    """A table that is stored in subfolders gets their names as further columns."""
-    return table.drop(*table.columns[len(TABLES[name]) :])
+def _scan_weeks(spark: SparkSession, path: str, weeks: Period) -> DataFrame:
+    """The shifts of the weeks that start in a period, or all if they are not stored by week."""
+    columns, patterns = TABLES["shifts"], (f"{path}/week=*", f"{path}/batch=*/week=*")
+    folders = [folder for pattern in patterns for folder in matching_paths(spark, pattern)]
+    if not folders:
+        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+    first, last = weeks.first.isoformat(), weeks.last.isoformat()
+    wanted = [folder for folder in folders if first <= folder.rpartition("=")[2] <= last]
+    reader = spark.read.schema(ddl({**columns, "week": "date"})).option("basePath", path)
+    return reader.parquet(*wanted).where(weeks.contains(F.col("week"))).select(*columns)

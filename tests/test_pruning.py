@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from datetime import date
 
 import pytest
 
+from shiftlens.catalog import find_queries
 from shiftlens.functions.dates import Period
 from shiftlens.plans import coverage, data_folder, lookups
 from shiftlens.sources import tables
@@ -39,7 +41,7 @@ def test_one_day_opens_only_the_files_of_its_week(spark, four_weeks, capsys):
     lookup = lookups.run_filter_by_date(spark, four_weeks, day(9))
     lookup.explain("formatted")
     assert re.search(rf"PartitionFilters: .*week.*{day(7)}", capsys.readouterr().out)
-    assert run_scan(lookup) == (4, 24, 1)
+    assert run_scan(lookup) == (4, 24, 1) and len(lookup.inputFiles()) == 1
     assert run_scan(lookups.run_filter_by_date(spark, four_weeks, day(70))) == (0, 0, 0)
 
 
@@ -52,6 +54,17 @@ def test_a_period_opens_the_weeks_that_it_touches(spark, four_weeks):
     assert tuples_of(report) == [("A", 8, 8, 1.0, 0)]
 
 
+def test_every_report_that_takes_days_lists_no_other_week(spark, four_weeks, monkeypatch):
+    # A stored intermediate result would hide the files that it came from.
+    monkeypatch.setattr(coverage, "materialize", lambda df: df)
+    queries = find_queries().values()
+    reports = [query for query in queries if "days" in inspect.signature(query).parameters]
+    assert len(reports) > 10
+    for report in reports:
+        (file,) = report(spark, four_weeks, days=f"{day(8)}..{day(13)}").inputFiles()
+        assert f"week={day(7)}" in file
+
+
 def test_one_outlet_skips_most_row_groups(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "CLUSTERED_ROW_GROUP_BYTES", 4096)
     unordered = weekly_workbook(0, (n * 37 % 200 for n in range(200)))
