@@ -46,10 +46,11 @@ OUTLET_MEASURES = ("area_m2", "footfall", "balance")
 DERIVED_COLUMNS = ("weekday_letter", "is_required", "is_assigned")
 ENRICHED_DATA_COLUMNS = (*SHIFT_COLUMNS, *DERIVED_COLUMNS)
 
-# The enriched columns whose values repeat together: of a roster line, the calendar, and the staff.
+# The enriched columns whose values repeat together: of a roster line, calendar, hours and staff.
 ENRICHED_COLUMN_GROUPS = (
     (*OUTLET_COLUMNS, "is_assigned"),
-    ("shift", "shift_date", "weekday_letter", "is_required", "start_time", "end_time"),
+    ("shift", "shift_date", "weekday_letter", "is_required"),
+    ("start_time", "end_time"),
     ("planned_seller", "absence_code", "substitute_seller", "segment"),
 )
 
