@@ -86,7 +86,7 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
         top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
         level = materialize_as_table(top.mapInArrow(list_entries, schema))
     else:
-        # A store's listing is one cursor, and only Hadoop's drivers let it be followed by pages.
+        # A store's listing is one cursor, and only Hadoop's connectors let it be followed by pages.
         pages = _pages(storage.folder_entries(spark, folder), "", STORE_PAGE_ROWS)
         tables = (spark.createDataFrame(pa.table(page), schema).coalesce(1) for page in pages)
         level = materialize_parts(spark, tables, schema)

@@ -55,7 +55,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def folder_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """Stream what lies directly inside a folder of any size.
 
-    The drivers for HDFS, S3 and Azure fetch the next page of names only as the last is used up.
+    The connectors for HDFS, S3 and Azure fetch the next page of names only as the last is used up.
     """
     file_system, location = _resolve(spark, folder)
     cursor = file_system.listStatusIterator(location)
