@@ -57,6 +57,9 @@ def with_group_totals(
     argument. A group is cut into pieces by a hash of `spread_by`. One row of each piece carries the
     piece's totals to a meeting of its group, and the result back. That is three shuffles but no
     join, job or second reading of `df`, so it suits narrow rows. Null keys compare equal.
+
+    `spread_by` must tell a group's different rows apart, so that a task that is run again picks the
+    same carrier.
     """
     pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = Window.partitionBy(*keys, "_piece")
@@ -65,7 +68,7 @@ def with_group_totals(
     def merged(window: WindowSpec) -> dict[str, Column]:
         return {name: total(name).over(window) for name, (total, _) in totals.items()}
 
-    carries = F.row_number().over(piece.orderBy("_piece")) == 1
+    carries = F.row_number().over(piece.orderBy(*spread_by)) == 1
     own = {name: F.when(carries, total(of).over(piece)) for name, (total, of) in totals.items()}
     return (
         df.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(pieces)))
