@@ -23,7 +23,7 @@ def star_components(edges: DataFrame) -> DataFrame:
     ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     links = edges.select(*ends).where("high != low")
     while True:
-        links = materialize_as_table(small_star(large_star(links).distinct()).distinct())
+        links = materialize_as_table(small_star(large_star(links)).distinct())
         if _are_stars(links):
             return links.toDF("node", "component")
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shiftlens.llm.texts import limit_arrow_batches
 from shiftlens.llm.words import dense_codes, offsets_of, places_in_runs
 from shiftlens.operators.grouping import with_group_totals
-from shiftlens.operators.joins import lookup
+from shiftlens.operators.joins import hot_keys, lookup, with_every_salt, with_one_salt
 from shiftlens.workspace import materialize_as_table
 
 # A block holds about this many shingles. Each set counts for some more, which bounds their number.
@@ -80,10 +80,11 @@ def plan_tiles(
         .groupBy("block")
         .agg(F.collect_list(F.struct("group", *sets.columns)))
     )
-    tiles = materialize_as_table(_block_pairs(nodes))
+    tiles = pairs = materialize_as_table(_block_pairs(nodes))
     for side, other in (("left", "right"), ("right", "left")):
-        blocks = packed.toDF(side, f"{side}_members")
-        tiles = lookup(tiles, blocks, [side], spread_by=[other], table_fits=False)
+        hot = hot_keys(pairs, [side])
+        blocks = with_every_salt(packed.toDF(side, f"{side}_members"), hot, [side]).hint("merge")
+        tiles = with_one_salt(tiles, hot, [side], [other]).join(blocks, [side, "_salt"])
     is_one_block, both = F.col("left") == F.col("right"), F.concat("left_members", "right_members")
     return tiles.select(
         F.when(is_one_block, F.col("left_members")).otherwise(both).alias("members"),
