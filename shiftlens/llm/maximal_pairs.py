@@ -28,17 +28,22 @@ def touching_pairs(codes: np.ndarray, min_span: int) -> Iterator[Pair]:
     least_depth = (min_span + 1) // 2
     suffixes, joins_next = _left_diverse(codes, left, least_depth)
     depths = _common_lengths(codes, suffixes, joins_next)
-    open_intervals: list[tuple[int, _ClassLists]] = []
-    for position, word, depth_to_next in zip(suffixes.tolist(), left[suffixes].tolist(), depths):
-        child = _ClassLists(word, position)
-        while open_intervals and open_intervals[-1][0] >= depth_to_next:
-            depth, parent = open_intervals.pop()
-            smaller, child = (child, parent) if child.size < parent.size else (parent, child)
-            for first, second in child.absorb(smaller, depth):
+    left_words = left.tolist()
+    # The path from the root can be as long as the text, so a lone suffix is only its position.
+    open_depths: list[int] = []
+    open_parts: list[_ClassLists | int] = []
+    for part, depth_to_next in zip(suffixes.tolist(), depths):
+        while open_depths and open_depths[-1] >= depth_to_next:
+            depth = open_depths.pop()
+            smaller, part = sorted((part, open_parts.pop()), key=_size)
+            part = _ClassLists(part, left_words) if isinstance(part, int) else part
+            added = [smaller] if isinstance(smaller, int) else smaller.positions()
+            for first, second in part.absorb(added, depth):
                 if min_span - depth <= second - first <= depth:
                     yield first, second - first, depth
         if depth_to_next:
-            open_intervals.append((depth_to_next, child))
+            open_depths.append(depth_to_next)
+            open_parts.append(part)
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
@@ -63,43 +68,50 @@ class _ClassLists:
     however many words the whole interval has. The smaller of two is always merged into the larger.
     """
 
-    __slots__ = ("size", "_zone_bits", "_zones")
+    __slots__ = ("size", "_left_words", "_zone_bits", "_zones")
 
-    def __init__(self, left_word: int, position: int):
-        self.size, self._zone_bits = 1, 0
-        self._zones = {position: {left_word: [position]}}
+    def __init__(self, position: int, left_words: list[int]):
+        self.size, self._left_words, self._zone_bits = 1, left_words, 0
+        self._zones = {position: {left_words[position]: [position]}}
 
-    def absorb(self, other: _ClassLists, depth: int) -> list[tuple[int, int]]:
-        """Take in `other`, and pair each of its positions with the nearest of other left words."""
+    def positions(self) -> list[int]:
+        """All positions in ascending order."""
+        return sorted(at for zone in self._zones.values() for own in zone.values() for at in own)
+
+    def absorb(self, added: list[int], depth: int) -> list[tuple[int, int]]:
+        """Take in another child's positions, and pair each with the nearest of other left words."""
         if depth.bit_length() != self._zone_bits:
-            own = self._entries()
-            self._zones, self._zone_bits, self.size = {}, depth.bit_length(), 0
-            self._add(own)
-        pairs, entries = [], other._entries()
-        for position, left_word in entries:
+            self._narrow_zones(depth.bit_length())
+        pairs = []
+        for position in added:
             zone = position >> self._zone_bits
             for classes in filter(None, map(self._zones.get, (zone - 1, zone, zone + 1))):
                 for word, positions in classes.items():
-                    if word != left_word:
+                    if word != self._left_words[position]:
                         at = bisect(positions, position)
                         pairs += [(before, position) for before in positions[max(at - 1, 0) : at]]
                         pairs += [(position, after) for after in positions[at : at + 1]]
-        self._add(entries)
+        for position in added:
+            classes = self._zones.setdefault(position >> self._zone_bits, {})
+            insort(classes.setdefault(self._left_words[position], []), position)
+        self.size += len(added)
         return pairs
 
-    def _entries(self) -> list[tuple[int, int]]:
-        return sorted(
-            (position, word)
-            for classes in self._zones.values()
-            for word, positions in classes.items()
-            for position in positions
-        )
-
-    def _add(self, entries: list[tuple[int, int]]) -> None:
-        for position, word in entries:
-            classes = self._zones.setdefault(position >> self._zone_bits, {})
-            insort(classes.setdefault(word, []), position)
-        self.size += len(entries)
+    def _narrow_zones(self, bits: int) -> None:
+        """Intervals get shallower towards the root, so lists are only ever cut, never joined."""
+        zones: dict[int, dict[int, list[int]]] = {}
+        for classes in self._zones.values():
+            for word, positions in classes.items():
+                start = 0
+                while start < len(positions):
+                    zone = positions[start] >> bits
+                    stop = bisect(positions, ((zone + 1) << bits) - 1, start)
+                    zones.setdefault(zone, {})[word], start = positions[start:stop], stop
+        self._zones, self._zone_bits = zones, bits
+
+
+def _size(part: _ClassLists | int) -> int:
+    return 1 if isinstance(part, int) else part.size
 
 
 def _left_diverse(codes: np.ndarray, left: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
