@@ -163,8 +163,12 @@ class Sets:
 
 
 def _with_shingles_shared(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add a row per `group` with how many of its different shingles are `shared` with another."""
-    members = sets.join(nodes.select("node", "group").hint("merge"), "node")
+    """Add a row per `group` with how many of its different shingles are `shared` with another.
+
+    Only nodes that hold a crowded key are counted, so only they can be aloof.
+    """
+    crowded = nodes.where(F.col("holders") > _CROWD).select("node", "group")
+    members = sets.join(crowded.hint("merge"), "node")
     held = members.select("group", F.explode("shingles").alias("shingle")).distinct()
     holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
     votes = held.select("group", F.lit(1)).union(holders.where("n = 1").select("group", F.lit(-1)))
@@ -189,7 +193,8 @@ def _in_blocks(nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame
         shared=(F.max, "shared" if "shared" in nodes.columns else "n_shingles"),
     )
     # The smaller of two similar sets shares enough to be similar to one of its own size.
-    is_aloof = ~is_similar(F.col("shared"), F.col("smallest"), F.col("smallest"), percent)
+    may_be_smaller = is_similar(F.col("shared"), F.col("smallest"), F.col("smallest"), percent)
+    is_aloof = (F.col("holders") > _CROWD) & ~may_be_smaller
     is_large = 4 * F.col("weight") > block_shingles
     party = F.when(is_aloof, "aloof").when(is_large, F.col("group").cast("string"))
     lots = grouped.where(F.col("node").isNotNull()).withColumn("party", party)
