@@ -17,7 +17,8 @@ from shiftlens.plans.history import ShiftHistory
 from shiftlens.plans.incremental import IncrementalIngest
 from shiftlens.plans.sync import FolderSync
 from shiftlens.session import build_session, local_session
-from shiftlens.sources.tables import read_table
+from shiftlens.sources.loads import pinned
+from shiftlens.sources.tables import read_published, read_table
 from shiftlens.sources.workbooks import read_drop_folder
 from shiftlens.streaming.feeds import DropFolderFeed
 from shiftlens.streaming.ingest import WorkbookIngest
@@ -86,6 +87,16 @@ def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
     return folder.log()
 
 
+def _versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the loads of a data folder; a query reads any of them as DATA_DIR@v<version>."""
+    return data_folder.GrowingDataFolder(spark, args.data_dir).versions()
+
+
+def _show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a Parquet table that a job has published."""
+    return read_published(spark, args.output_dir, args.table, args.release)
+
+
 def _reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish all standing reports from the CSV files of earlier ingests."""
     return staged_csv_to_reports(spark, args.input_dir, args.output_dir)
@@ -115,7 +126,7 @@ def _index(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the enriched shifts that are new or changed in a data folder since the last run."""
-    return refresh_dashboard(spark, args.data_dir, args.output_dir)
+    return refresh_dashboard(spark, pinned(spark, args.data_dir), args.output_dir)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -141,7 +152,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
         if name not in defaults:
             raise SystemExit(f"{args.name} has no option {name}; it takes {sorted(defaults)}")
         options[name] = _like(defaults[name], value)
-    return query(spark, args.data_dir, **options)
+    return query(spark, pinned(spark, args.data_dir), **options)
 
 
 def _like(default: object, value: str) -> object:
@@ -182,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     add("reports", _reports, *folders)
     add("index", _index, "data_dir", "output_dir")
     add("refresh", _refresh, "data_dir", "output_dir")
+    add("versions", _versions, "data_dir")
+    show = add("show", _show, "output_dir", "table")
+    show.add_argument("--release", type=int, help="read this release and not the current one")
     extend = add("extend", _extend, *folders)
     extend.add_argument("--history", metavar="CSV_DIR", help="first load these staged CSV files")
     coverage = add("coverage", _coverage, *folders)

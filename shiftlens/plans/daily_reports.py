@@ -26,7 +26,7 @@ from shiftlens.profiling.columns import describe_as_text
 from shiftlens.profiling.roster import shift_frequencies
 from shiftlens.schemas import SHIFT_COLUMNS
 from shiftlens.sources.csv_tables import write_csv
-from shiftlens.sources.tables import publish
+from shiftlens.sources.tables import publish_together
 from shiftlens.workspace import materialize_as_table
 
 REPORT_KEYS = ("segment", *OUTLET_SUBSTITUTION)
@@ -84,15 +84,17 @@ def report_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
 def staged_csv_to_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the `standing_reports` of a tree of staged files, and return their stored figures.
 
-    Beside them go `malformed_records`, `quality_report`, `absences_at_unassigned` and the CSV
-    export of the enriched shifts. Each replaces that of an earlier run. The files are parsed and
-    the shifts enriched once, and each report then reads only its own columns.
+    With `quality_report` and `absences_at_unassigned` they are one release of `reports`, which
+    replaces that of an earlier run as a whole. Beside it go `malformed_records` and the CSV export
+    of the enriched shifts. The files are parsed and the shifts enriched once, and each report then
+    reads only its own columns.
     """
     tables = enrich_staged_csv(spark, input_dir, output_dir)
     shifts = materialize_as_table(tables.shifts)
-    write_csv(shifts, output_dir, EXPORT_NAME)
-    quality = describe_as_text(shift_frequencies(shifts))
-    publish(quality.drop("scope"), output_dir, "quality_report")
-    publish(shifts.where(is_absent() & ~is_assigned()), output_dir, "absences_at_unassigned")
-    reports = standing_reports(tables._replace(shifts=shifts))
-    return report_figures({name: publish(rows, output_dir, name) for name, rows in reports.items()})
+    with publish_together(spark, output_dir, "reports") as store:
+        store(describe_as_text(shift_frequencies(shifts)).drop("scope"), "quality_report")
+        store(shifts.where(is_absent() & ~is_assigned()), "absences_at_unassigned")
+        reports = standing_reports(tables._replace(shifts=shifts))
+        stored = {name: store(rows, name) for name, rows in reports.items()}
+        write_csv(shifts, output_dir, EXPORT_NAME)
+    return report_figures(stored)

@@ -18,12 +18,13 @@ from shiftlens.plans.audits import check_staged_files
 from shiftlens.plans.enrich import enrich_shifts
 from shiftlens.plans.ingest import decode_for_staging, sheet_tables
 from shiftlens.plans.workbook_scans import load_workbooks
-from shiftlens.schemas import TABLES
-from shiftlens.sources import staged_csv, workbooks
-from shiftlens.sources.batches import BatchTable, week_name
+from shiftlens.schemas import TABLES, ddl
+from shiftlens.sources import staged_csv, storage, workbooks
+from shiftlens.sources.batches import week_name
 from shiftlens.sources.csv_records import split_files
 from shiftlens.sources.files import read_files
-from shiftlens.sources.tables import publish, read_table
+from shiftlens.sources.loads import LOADED_TABLES, Snapshot, next_load, snapshot, snapshots
+from shiftlens.sources.tables import parquet_writer, publish, table_path
 from shiftlens.workspace import cached, materialize, materialize_as_table, output_folder
 
 # The status of a workbook that is not opened because staged shifts name it as their source.
@@ -32,6 +33,7 @@ IN_HISTORY = "in_history"
 # Shifts lie in a folder per week, and within a file in the order of their outlets.
 _LAYOUTS = {"shifts": ("week", ("outlet_code", "row_id"))}
 _ORIGIN = {"file_path": "string", "load_no": "int"}
+_LOG, _MALFORMED = "log", "malformed_records"
 _LOG_COLUMNS = {**_ORIGIN, "status": "string", "reason": "string"}
 _MALFORMED_COLUMNS = {"file_path": "string", "expected_fields": "int", "cells": "array<string>"}
 
@@ -45,16 +47,14 @@ def build_data_folder(
     """Replace the `shifts`, `assignments` and `sellers` of `data_dir` by those of `files`.
 
     `arrivals` gives each `file_path` its `received_at`. Numbers are typed, but text is not yet
-    cleaned, and shifts are stored by week and outlet. Publishes `rejected_files`, and returns the
-    shape check of the new tables.
+    cleaned, and shifts are stored by week and outlet. Reports see the earlier tables until all
+    three are complete. Publishes `rejected_files`, and returns the shape check of the new tables.
     """
-    stored = {}
     with cached(decode_for_staging(files, layout)) as pages:
+        tables, entries = _workbook_rows(pages, layout), workbooks.file_statuses(pages)
+        built = _add_load(Snapshot(files.sparkSession, data_dir), tables, arrivals, entries)
         publish(workbooks.rejected_files(pages), data_dir, "rejected_files")
-        for name, rows in _workbook_rows(pages, layout).items():
-            table = _ready_to_store(name, rows, arrivals).select(*_stored_columns(name))
-            publish(table, data_dir, f"{name}.parquet", *_LAYOUTS.get(name, ()))
-            stored[name] = read_table(files.sparkSession, data_dir, name)
+    stored = {name: built.read(name, TABLES[name]) for name in LOADED_TABLES}
     return check_staged_files(**stored, blocks=layout.roster.blocks)
 
 
@@ -69,20 +69,16 @@ def load_drop_folder(
 class GrowingDataFolder:
     """A data folder that starts from the staged CSV history and takes in workbooks week by week.
 
-    A load opens only files that the log lacks, and never rewrites earlier rows or their ids. It
-    writes one batch to each table and last to the log. If it stops before that, the next load
-    replaces its rows; run that before any report. Loads must not overlap.
+    A load opens only files that the log lacks, and never rewrites earlier rows or their ids. Its
+    rows and its log entries appear in one step, so one that stops leaves no trace in any report and
+    can simply be run again. The folder may also start from `build_data_folder`. Loads must not
+    overlap.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, layout: WorkbookLayout = DEFAULT_LAYOUT):
         self._spark = spark
+        self._data_dir = data_dir
         self._layout = layout
-        self._log = BatchTable(spark, data_dir, "load_log", _LOG_COLUMNS)
-        self._malformed = BatchTable(spark, data_dir, "malformed_records", _MALFORMED_COLUMNS)
-        self._tables = {}
-        for name in staged_csv.KINDS:
-            columns, order = {**_stored_columns(name), **_ORIGIN}, _LAYOUTS.get(name, ())
-            self._tables[name] = BatchTable(spark, data_dir, f"{name}.parquet", columns, *order)
 
     def load_history(self, csv_dir: str, load_no: int | None = None) -> None:
         """Add the new staged CSV files below `csv_dir`. The workbooks they name count as loaded.
@@ -111,7 +107,8 @@ class GrowingDataFolder:
                 self._not_logged(named.distinct()).withColumn("status", F.lit(IN_HISTORY))
             )
             entries = entries.withColumn("reason", F.lit(None).cast("string"))
-            self._store(tables, new, staged_csv.malformed_records(pages), entries, load_no)
+            malformed = staged_csv.malformed_records(pages)
+            _add_load(self._now(), tables, new, entries, malformed, load_no)
 
     def load_workbooks(self, input_dir: str, load_no: int | None = None) -> None:
         """Add the new workbooks of `input_dir`.
@@ -124,19 +121,36 @@ class GrowingDataFolder:
             return
         with cached(decode_for_staging(read_files(new, input_dir), self._layout)) as pages:
             tables, entries = _workbook_rows(pages, self._layout), workbooks.file_statuses(pages)
-            self._store(tables, new, self._malformed.read([]), entries, load_no)
+            _add_load(self._now(), tables, new, entries, load_no=load_no)
 
     def table(self, name: str) -> DataFrame:
         """A table's rows from all finished loads, each with its `file_path` and `load_no`."""
-        return self._tables[name].read(self._log.batches())
+        return self._now().read(name, _stored_columns(name))
 
     def log(self) -> DataFrame:
         """Every file that was loaded, rejected or named by the history, with its load."""
-        return self._log.read()
+        return self._now().read(_LOG, _LOG_COLUMNS)
 
     def malformed_records(self) -> DataFrame:
         """The CSV records that were set aside, with their file."""
-        return self._malformed.read(self._log.batches())
+        return self._now().read(_MALFORMED, _MALFORMED_COLUMNS)
+
+    def versions(self) -> DataFrame:
+        """Each finished load: its `version`, whether it began anew, and its files by outcome.
+
+        Any query reads the folder as that load left it under the name `<data_dir>@v<version>`.
+        """
+        states = snapshots(self._spark, self._data_dir)
+        is_full = {state.loads[-1]: len(state.loads) == 1 for state in states}
+        every_load = Snapshot(self._spark, self._data_dir, tuple(is_full))
+        log = every_load.read(_LOG, {"status": "string", "load": "int"}).toDF("status", "version")
+        no_fault = (workbooks.OK, workbooks.IGNORED, IN_HISTORY)
+        counts = log.groupBy("version").agg(
+            F.count_if(F.col("status") == workbooks.OK).alias("loaded_files"),
+            F.count_if(~F.col("status").isin(*no_fault)).alias("rejected_files"),
+        )
+        versions = self._spark.createDataFrame([*is_full.items()], "version int, is_full boolean")
+        return versions.join(counts, "version", "left").fillna(0).orderBy("version")
 
     def contents(self) -> DataFrame:
         """Count each table's rows per file, and shifts also per week and segment and by flag."""
@@ -156,24 +170,11 @@ class GrowingDataFolder:
         sides = (per_file(name, self.table(name)) for name in ("assignments", "sellers"))
         return union_by_name([shifts, *(side.agg(row_count) for side in sides)])
 
+    def _now(self) -> Snapshot:
+        return snapshot(self._spark, self._data_dir)
+
     def _not_logged(self, files: DataFrame) -> DataFrame:
-        return files.join(self._log.read(), "file_path", "left_anti")
-
-    def _store(
-        self,
-        tables: Mapping[str, DataFrame],
-        arrivals: DataFrame,
-        malformed: DataFrame,
-        entries: DataFrame,
-        load_no: int | None,
-    ) -> None:
-        batch = self._log.next_batch()
-        load = F.lit(batch - 1 if load_no is None else load_no)
-        for name, rows in tables.items():
-            ready = _ready_to_store(name, rows, arrivals, first_id=(batch - 1) * _IDS_PER_LOAD)
-            self._tables[name].write(ready.withColumn("load_no", load), batch)
-        self._malformed.write(malformed, batch)
-        self._log.write(entries.withColumn("load_no", load), batch)
+        return files.join(self.log(), "file_path", "left_anti")
 
 
 def run_build_data_folder(
@@ -184,8 +185,35 @@ def run_build_data_folder(
     return build_data_folder(files, files, output_folder(spark, output_dir, "build_data_folder"))
 
 
+def _add_load(
+    base: Snapshot,
+    tables: Mapping[str, DataFrame],
+    arrivals: DataFrame,
+    entries: DataFrame,
+    malformed: DataFrame | None = None,
+    load_no: int | None = None,
+) -> Snapshot:
+    """Make the data folder hold `base` and one more load, which is logged with `entries`."""
+    for path in (table_path(base.data_dir, name) for name in tables):
+        if storage.exists(base.spark, path):
+            raise FileExistsError(f"A load would hide the plain table {path}")
+    if malformed is None:
+        malformed = base.spark.createDataFrame([], ddl(_MALFORMED_COLUMNS)).limit(0)
+    load = F.lit(len(base.loads) if load_no is None else load_no)
+    with next_load(base) as state:
+        for name, rows in tables.items():
+            ready = _ready_to_store(name, rows, arrivals, len(base.loads) * _IDS_PER_LOAD)
+            stored = ready.withColumn("load_no", load).select(*_stored_columns(name))
+            parquet_writer(stored, *_LAYOUTS.get(name, ())).save(state.folders(name)[-1])
+        malformed.select(*_MALFORMED_COLUMNS).write.parquet(state.folders(_MALFORMED)[-1])
+        log = entries.withColumn("load_no", load).select(*_LOG_COLUMNS)
+        log.write.parquet(state.folders(_LOG)[-1])
+    return state
+
+
 def _stored_columns(name: str) -> dict[str, str]:
-    return {**TABLES[name], "week": "string"} if name in _LAYOUTS else dict(TABLES[name])
+    week = {"week": "string"} if name in _LAYOUTS else {}
+    return {**TABLES[name], **week, **_ORIGIN}
 
 
 def _workbook_rows(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFrame]:
@@ -200,9 +228,7 @@ def _workbook_rows(pages: DataFrame, layout: WorkbookLayout) -> dict[str, DataFr
     return tables
 
 
-def _ready_to_store(
-    name: str, rows: DataFrame, arrivals: DataFrame, first_id: int = 0
-) -> DataFrame:
+def _ready_to_store(name: str, rows: DataFrame, arrivals: DataFrame, first_id: int) -> DataFrame:
     """Add `received_at`, a `row_id` that rises with arrival, file and `place`, and any `week`.
 
     Each file is given a range of ids, so only the list of files is sorted and never the rows.

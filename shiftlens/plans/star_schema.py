@@ -15,9 +15,11 @@ from shiftlens.plans.enrich import flag_assigned, load_assignments, load_sellers
 from shiftlens.plans.outlets import outlet_master
 from shiftlens.plans.sellers import seller_history
 from shiftlens.schemas import SHIFT_KEY
-from shiftlens.sources.tables import publish, register
+from shiftlens.sources.tables import publish_together, published_folder, register
 from shiftlens.workspace import materialize, output_folder
 
+MODEL_NAME = "star_schema"
+
 # The key of the member that each dimension has for facts without a match.
 UNKNOWN = 0
 
@@ -105,17 +107,23 @@ def check_star_schema(star: StarSchema, expected_rows: int) -> None:
 def publish_star_schema(
     shifts: DataFrame, assignments: DataFrame, sellers: DataFrame, output_dir: str, prefix: str = ""
 ) -> StarSchema:
-    """Replace and check the model's tables, and register each under `prefix` and its name."""
-    outlets = dimension(outlet_master(shifts, assignments), ["outlet_code"], "outlet_key")
-    outlets = publish(outlets, output_dir, "outlet_dimension")
-    versions = dimension(seller_history(sellers), ["seller_code", "version_no"], "seller_key")
-    versions = publish(versions, output_dir, "seller_dimension")
-    facts = shift_facts(flag_assigned(shifts, assignments), outlets, versions)
-    star = StarSchema(publish(facts, output_dir, "shift_facts"), outlets, versions)
-    check_star_schema(star, shifts.count())
+    """Write and check the model's tables, and register each under `prefix` and its name.
+
+    Keys are numbered anew by each run, so the three tables are one release. It replaces the earlier
+    one only if it passes the check. The catalog's three names then follow one after the other.
+    """
+    spark = shifts.sparkSession
+    with publish_together(spark, output_dir, MODEL_NAME) as store:
+        outlets = dimension(outlet_master(shifts, assignments), ["outlet_code"], "outlet_key")
+        outlets = store(outlets, "outlet_dimension")
+        versions = dimension(seller_history(sellers), ["seller_code", "version_no"], "seller_key")
+        versions = store(versions, "seller_dimension")
+        facts = shift_facts(flag_assigned(shifts, assignments), outlets, versions)
+        star = StarSchema(store(facts, "shift_facts"), outlets, versions)
+        check_star_schema(star, shifts.count())
+    folder = published_folder(spark, output_dir, MODEL_NAME)
     for name, table in star._asdict().items():
-        path = f"{output_dir}/{name}"
-        register(shifts.sparkSession, prefix + name, path, table.schema, "parquet")
+        register(spark, prefix + name, f"{folder}/{name}", table.schema, "parquet")
     return star
 
 

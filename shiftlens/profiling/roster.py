@@ -20,7 +20,7 @@ from shiftlens.schemas import (
     SHIFT_COLUMNS,
     SHIFT_KEY,
 )
-from shiftlens.sources.tables import publish
+from shiftlens.sources.tables import publish_together
 from shiftlens.workspace import materialize, output_folder
 
 NUMERIC_COLUMNS = (*OUTLET_MEASURES, "is_required", "is_assigned")
@@ -58,14 +58,15 @@ def shift_frequencies(
 
 
 def publish_profile(enriched: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the tables `columns`, `numeric`, `alerts` and `overview`, and return the last."""
+    """Publish `columns`, `numeric`, `alerts` and `overview` as `profile`, and return the last."""
     scopes = roster_scopes()
     frequencies = materialize(shift_frequencies(enriched, scopes=scopes))
     measures = frequencies.where(frequencies.column_name.isin(*NUMERIC_COLUMNS))
-    publish(columns.column_profile(frequencies), output_dir, "columns")
-    publish(numeric.numeric_profile(measures), output_dir, "numeric")
-    publish(columns.alerts(frequencies), output_dir, "alerts")
-    return publish(rows.overview(enriched, ENRICHED_DATA_COLUMNS, scopes), output_dir, "overview")
+    with publish_together(enriched.sparkSession, output_dir, "profile") as store:
+        store(columns.column_profile(frequencies), "columns")
+        store(numeric.numeric_profile(measures), "numeric")
+        store(columns.alerts(frequencies), "alerts")
+        return store(rows.overview(enriched, ENRICHED_DATA_COLUMNS, scopes), "overview")
 
 
 def run_profile_report(

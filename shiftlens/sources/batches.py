@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shiftlens.sources import storage
 from shiftlens.sources.tables import parquet_writer
 
 _PREFIX = "batch="
+_COMPLETE = "/_SUCCESS"
 
 # A week of a log is compacted when it has this many pieces and gets another.
 MAX_PIECES = 4
@@ -34,7 +36,8 @@ class BatchTable:
     """A table with one folder per batch.
 
     A batch counts once Spark has left its `_SUCCESS` marker, so readers never see half of one.
-    Writing a batch number again replaces that batch, which makes a repeated step harmless.
+    Each write of a batch goes to a new subfolder, and the last complete one is the batch. That
+    makes a repeated step harmless, even if it stops too, and no file is ever removed.
     """
 
     spark: SparkSession
@@ -54,8 +57,9 @@ class BatchTable:
         storage.claim_table(self.spark, self.folder, self.name, "batched")
         writer = parquet_writer(df.select(*self.columns), self.partition_by, self.cluster_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").save(self._batch_path(batch))
-        return self.read([batch])
+        folder = self._attempt_path(batch, max(self._attempts(batch), default=0) + 1)
+        writer.save(folder)
+        return self._read([folder])
 
     def batches(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those below `before`.
@@ -84,24 +88,34 @@ class BatchTable:
 
     def read_pieces(self, pieces: Iterable[tuple[int, str]]) -> DataFrame:
         """The rows of the given pairs of a batch and a partition, without listing any others."""
-        folders = (f"{self._batch_path(n)}/{self.partition_by}={name}" for n, name in pieces)
+        batch_path = cache(self._batch_path)
+        folders = (f"{batch_path(n)}/{self.partition_by}={name}" for n, name in pieces)
         return self._read([folder for folder in folders if storage.exists(self.spark, folder)])
 
     def read_last_partitions(self) -> DataFrame:
         """Each partition from the last batch that has it, for batches that replace partitions."""
         newest = {
-            name: f"{self._batch_path(batch)}/{name}"
-            for batch in self.batches()
-            for name in storage.child_names(self.spark, self._batch_path(batch))
+            name: f"{folder}/{name}"
+            for folder in map(self._batch_path, self.batches())
+            for name in storage.child_names(self.spark, folder)
             if name.startswith(f"{self.partition_by}=")
         }
         return self._read(list(newest.values()))
 
     def _batch_path(self, batch: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch}"
+        if not (complete := self._attempts(batch, _COMPLETE)):
+            raise FileNotFoundError(f"{self.path} has no complete batch {batch}")
+        return self._attempt_path(batch, max(complete))
 
     def _is_complete(self, batch: int) -> bool:
-        return storage.exists(self.spark, f"{self._batch_path(batch)}/_SUCCESS")
+        return bool(self._attempts(batch, _COMPLETE))
+
+    def _attempt_path(self, batch: int, attempt: int | str) -> str:
+        return f"{self.path}/{_PREFIX}{batch}/attempt={attempt}"
+
+    def _attempts(self, batch: int, holding: str = "") -> list[int]:
+        found = storage.matching_paths(self.spark, self._attempt_path(batch, "*") + holding)
+        return [int(path.removesuffix(holding).rpartition("=")[2]) for path in found]
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:

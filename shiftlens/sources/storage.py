@@ -106,8 +106,8 @@ def read_marker(spark: SparkSession, folder: str, name: str) -> str | None:
 def claim_table(spark: SparkSession, folder: str, name: str, kind: str) -> str:
     """Reserve `name` in `folder` for a table of `kind`, and return its path.
 
-    Writing a table replaces what lies there, so anything but an earlier table of this library
-    and of the same kind is refused.
+    Nothing is written among other people's files, so anything there but an earlier table of this
+    library and of the same kind is refused.
     """
     path, marker = f"{folder}/{name}", f"{name}.kind"
     if read_marker(spark, folder, marker) != kind:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os.path
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,25 @@ from pyspark.sql.types import StructType
 
 from shiftlens.functions.dates import Period, parse_date
 from shiftlens.schemas import TABLES, ddl
-from shiftlens.sources.storage import claim_table, matching_paths, qualified
+from shiftlens.sources.loads import LOADED_TABLES, Snapshot, snapshot
+from shiftlens.sources.releases import Releases
+from shiftlens.sources.storage import matching_paths, qualified
 
 # The row groups of a clustered table are this small, since a lookup reads at least one per file.
 CLUSTERED_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where table `name` lies in a data folder, as one file or as a folder of parts."""
+    """Where plain table `name` lies in a data folder, as one file or as a folder of parts."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in `schemas.TABLES` with its declared schema."""
-    table = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-    # A table that is stored in subfolders gets their names as further columns.
-    return table.drop(*table.columns[len(TABLES[name]) :])
+    """Read one of the tables in `schemas.TABLES` with its declared schema.
+
+    Of a table that loads have filled, these are the rows of the folder's `snapshot`.
+    """
+    return _scan(snapshot(spark, data_dir), name)
 
 
 def read_shifts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
@@ -38,7 +42,7 @@ def read_shifts(spark: SparkSession, data_dir: str, period: Period | None = None
     if period is None:
         return read_table(spark, data_dir, "shifts")
     written, first, last = F.col("shift_date"), period.first.isoformat(), period.last.isoformat()
-    return _scan_weeks(spark, table_path(data_dir, "shifts"), period.whole_weeks()).where(
+    return _scan_weeks(snapshot(spark, data_dir), period.whole_weeks()).where(
         written.startswith(os.path.commonprefix([first, last]))
         & written.between(first, f"{last} 24:00:00")
         & parse_date(written).isNotNull()
@@ -66,21 +70,42 @@ def parquet_writer(
     return writer.partitionBy(folders) if folders else writer
 
 
-def publish(
-    df: DataFrame,
-    output_dir: str,
-    name: str,
-    partition_by: str | None = None,
-    cluster_by: Sequence[str] = (),
-) -> DataFrame:
-    """Write `df` as Parquet table `name` of `output_dir`, replacing an earlier one.
+def publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write `df` as the next release of Parquet table `name` of `output_dir`.
 
-    Returns the stored table, so that later steps do not compute `df` again.
+    Readers get the earlier release until this one is complete, and for good if it fails. Returns
+    the stored table, so that later steps do not compute `df` again.
     """
-    path = claim_table(df.sparkSession, output_dir, name, "Parquet")
-    writer = parquet_writer(df, partition_by, cluster_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with _releases(df.sparkSession, output_dir, name).publish() as release:
+        return _store(df, release.path)
+
+
+@contextmanager
+def publish_together(
+    spark: SparkSession, output_dir: str, group: str
+) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Publish tables that must agree with each other as one release, named `<group>/<table>`.
+
+    Gives a function that stores a DataFrame under a name and returns the stored table. The block
+    may check those tables: readers switch to all of them when it ends, and to none if it fails.
+    """
+    with _releases(spark, output_dir, group).publish() as release:
+        yield lambda df, name: _store(df, f"{release.path}/{name}")
+
+
+def published_folder(
+    spark: SparkSession, output_dir: str, name: str, release: int | None = None
+) -> str:
+    """Where the parts of a published table lie, by default those of its current release."""
+    group, slash, table = name.partition("/")
+    return _releases(spark, output_dir, group).get(release).path + slash + table
+
+
+def read_published(
+    spark: SparkSession, output_dir: str, name: str, release: int | None = None
+) -> DataFrame:
+    """Read what `publish` or `publish_together` wrote. Later releases do not disturb the read."""
+    return spark.read.parquet(published_folder(spark, output_dir, name, release))
 
 
 def register(
@@ -111,13 +136,33 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _scan_weeks(spark: SparkSession, path: str, weeks: Period) -> DataFrame:
+def _releases(spark: SparkSession, output_dir: str, name: str) -> Releases:
+    return Releases(spark, output_dir, name, "Parquet")
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _scan(state: Snapshot, name: str) -> DataFrame:
+    columns = TABLES[name]
+    if state.loads and name in LOADED_TABLES:
+        return state.read(name, columns)
+    table = state.spark.read.schema(ddl(columns)).parquet(table_path(state.data_dir, name))
+    # A table that is stored in subfolders gets their names as further columns.
+    return table.drop(*table.columns[len(columns) :])
+
+
+def _scan_weeks(state: Snapshot, weeks: Period) -> DataFrame:
     """The shifts of the weeks that start in a period, or all if they are not stored by week."""
-    columns, patterns = TABLES["shifts"], (f"{path}/week=*", f"{path}/batch=*/week=*")
-    folders = [folder for pattern in patterns for folder in matching_paths(spark, pattern)]
+    spark, columns = state.spark, TABLES["shifts"]
+    root = state.root("shifts") if state.loads else table_path(state.data_dir, "shifts")
+    parts = state.pattern("shifts") if state.loads else root
+    folders = matching_paths(spark, f"{parts}/week=*")
     if not folders:
-        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+        return _scan(state, "shifts")
     first, last = weeks.first.isoformat(), weeks.last.isoformat()
     wanted = [folder for folder in folders if first <= folder.rpartition("=")[2] <= last]
-    reader = spark.read.schema(ddl({**columns, "week": "date"})).option("basePath", path)
+    reader = spark.read.schema(ddl({**columns, "week": "date"})).option("basePath", root)
     return reader.parquet(*wanted).where(weeks.contains(F.col("week"))).select(*columns)

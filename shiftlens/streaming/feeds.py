@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftlens.schemas import TABLES, ddl
 from shiftlens.sources import storage
 from shiftlens.sources.files import read_files
+from shiftlens.sources.loads import LOADED_TABLES, snapshot
 from shiftlens.sources.tables import table_path
 from shiftlens.sources.workbooks import list_workbooks
 
@@ -23,11 +24,19 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream a table of a data folder with its declared schema, picking up new part files."""
+    """Stream a table of a data folder with its declared schema, picking up new part files.
+
+    Of a table that loads fill, the stream has the loads that were finished when it was made, and so
+    never the rows of a stopped one. A job gets later loads by catching up with a new stream. After
+    a load that replaces all rows, it needs a new output folder.
+    """
     options = {**_ANY_AGE, "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True}
     reader = spark.readStream.schema(ddl(TABLES[name])).options(**options)
+    state = snapshot(spark, data_dir)
+    if state.loads and name in LOADED_TABLES:
+        return reader.parquet(state.pattern(name))
     # A plain path must be a folder, while a pattern also matches a table that is a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(state.data_dir, f"{{{name}}}"))
 
 
 class DropFolderFeed:

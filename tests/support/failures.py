@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 
+from shiftlens.sources import storage
 from shiftlens.sources.batches import BatchTable
 
 STOP = "stopped by the test"
@@ -21,9 +22,24 @@ def stop_while_writing(table_name: str):
     def interrupted(table: BatchTable, df, batch: int):
         stored = write(table, df, batch)
         if table.name == table_name:
-            Path(table.path, f"batch={batch}", "_SUCCESS").unlink()
+            max(Path(table.path, f"batch={batch}").glob("*/_SUCCESS")).unlink()
             raise RuntimeError(STOP)
         return stored
 
     with mock.patch.object(BatchTable, "write", interrupted), pytest.raises(Exception, match=STOP):
         yield
+
+
+@contextmanager
+def stop_before_publishing(name: str):
+    """Expect the block to stop when it has written a release of `name` but not yet its marker."""
+    add_marker = storage.add_marker
+
+    def interrupted(spark, folder: str, marker: str, text: str):
+        if Path(folder).name == name and marker.startswith("published/"):
+            raise RuntimeError(STOP)
+        add_marker(spark, folder, marker, text)
+
+    with mock.patch.object(storage, "add_marker", interrupted):
+        with pytest.raises(RuntimeError, match=STOP):
+            yield

@@ -17,6 +17,7 @@ from shiftlens.plans.export import export_shifts
 from shiftlens.sources import csv_records, staged_csv
 from shiftlens.sources.csv_tables import csv_folder, read_csv, write_csv
 from shiftlens.sources.files import list_folder
+from shiftlens.sources.tables import read_published
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.failures import STOP
 from tests.support.odd_data import AWKWARD_TEXTS, MISSING
@@ -84,7 +85,7 @@ def test_malformed_records_are_set_aside_with_their_file(spark, tmp_path):
     shifts = staged_files.scan_csv(spark, folder, str(tmp_path))
 
     assert tuples_of(shifts, "row_index", "shift", "absence_code") == [(0, '5" pipe', None)]
-    assert tuples_of(spark.read.parquet(str(tmp_path / "malformed_records"))) == [
+    assert tuples_of(read_published(spark, str(tmp_path), "malformed_records")) == [
         ("A1/shifts.csv", 3, ["1", "a", "b", "c"]),
         ("A1/shifts.csv", 3, ["2", "cut\noff"]),
     ]
@@ -106,7 +107,7 @@ def test_a_scan_of_two_columns_stores_no_others_but_sets_malformed_records_aside
         ("A2/shifts.csv", None, "B", None),
         ("A3/shifts.csv", None, None, None),
     ]
-    malformed = spark.read.parquet(str(tmp_path / "malformed_records"))
+    malformed = read_published(spark, str(tmp_path), "malformed_records")
     assert tuples_of(malformed) == [("A1/shifts.csv", 4, ["1", "short", "one"])]
     with pytest.raises(ValueError, match="no column wage"):
         staged_files.scan_csv(spark, folder, str(tmp_path), columns=["wage"])

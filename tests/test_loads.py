@@ -12,9 +12,10 @@ from shiftlens.plans.coverage import run_coverage_by_segment
 from shiftlens.plans.daily_reports import staged_csv_to_reports
 from shiftlens.plans.data_folder import GrowingDataFolder
 from shiftlens.sources.staged_csv import SHIFT_LABELS
+from shiftlens.sources.tables import published_folder
 from shiftlens.streaming.coverage import run_stream_daily_coverage
 from tests.support.compare import tuples_of
-from tests.support.failures import stop_while_writing
+from tests.support.failures import stop_before_publishing, stop_while_writing
 from tests.support.rows import write_files
 from tests.support.workbook_files import roster_line, weekly_sheets, workbook
 
@@ -43,7 +44,7 @@ def test_a_growing_data_folder_gives_the_report_of_a_full_load(spark, tmp_path):
     # Were the logged files opened again, their statuses would swap.
     later = {"a.xlsx": b"", "empty.xlsx": roster(1), "b.xlsx": roster(2)}
     drop = write_files(tmp_path / "drop", later)
-    with stop_while_writing("load_log"):
+    with stop_before_publishing("loads"):
         folder.load_workbooks(drop)
     folder.load_workbooks(drop)
     written = sorted(Path(data_dir).rglob("*"))
@@ -115,5 +116,8 @@ def test_the_daily_run_publishes_its_reports_from_staged_files(spark, tmp_path):
         ("anti_join_unassigned_outlets", None, 5, "shift_rows", 2),
         ("seller_versions", None, None, "rows_after", 1),
     } <= set(tuples_of(figures, "report", "segment", "outlet_code", "measure", "value"))
-    beside = {"malformed_records", "quality_report", "absences_at_unassigned", "enriched_shifts"}
+    beside = {"malformed_records", "enriched_shifts"}
     assert beside <= {path.name for path in (tmp_path / "out").iterdir()}
+    release = Path(published_folder(spark, str(tmp_path / "out"), "reports"))
+    among = {"coverage_by_segment", "quality_report", "absences_at_unassigned"}
+    assert among <= {path.name for path in release.iterdir()}

@@ -73,7 +73,7 @@ def test_one_outlet_skips_most_row_groups(spark, tmp_path, monkeypatch):
     scan = run_scan(lookups.run_filter_by_outlet(spark, str(tmp_path), 120))
     assert scan.returned_rows == 13 and scan.read_rows < 13 * 200 / 8
 
-    (file,) = tmp_path.glob(f"shifts.parquet/week={day(0)}/*.parquet")
+    (file,) = tmp_path.glob(f"loads/shifts/*/week={day(0)}/*.parquet")
     stored = [row.outlet_code for row in spark.read.parquet(str(file)).collect()]
     assert stored == sorted(stored)
 

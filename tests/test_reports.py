@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shiftlens.plans import absences, coverage, enrich, outlets, reconcile, sellers, sheet_grids
 from shiftlens.profiling import columns, numeric, relations, roster
 from shiftlens.profiling.frequencies import value_frequencies
+from shiftlens.sources.tables import read_published
 from tests.support.compare import assert_same_rows, spec_rows, tuples_of
 from tests.support.rows import MONDAY, day, prepared_shifts, stored_rows, table, write_tables
 from tests.support.workbook_files import roster_header, roster_line
@@ -109,7 +110,7 @@ def test_unusable_grids_are_named_and_the_number_of_blocks_is_a_choice(spark, tm
     shifts = sheet_grids.run_unpivot_column_blocks(spark, data_dir, data_dir, blocks=14)
 
     assert tuples_of(shifts.groupBy("source_file").count()) == [("wide", 14)]
-    assert tuples_of(spark.read.parquet(f"{data_dir}/rejected_files")) == [
+    assert tuples_of(read_published(spark, data_dir, "rejected_files")) == [
         ("no captions", "headerless", 124),
         ("usual", "too_narrow", 116),
     ]
@@ -155,10 +156,10 @@ def test_higher_moments_need_enough_different_values(spark, values, defined):
         (
             roster.run_profile_report,
             {
-                "overview": "profile_overview",
-                "columns": "profile_columns",
-                "numeric": "profile_numeric",
-                "alerts": "profile_alerts",
+                "profile/overview": "profile_overview",
+                "profile/columns": "profile_columns",
+                "profile/numeric": "profile_numeric",
+                "profile/alerts": "profile_alerts",
             },
         ),
         (
@@ -177,12 +178,12 @@ def test_published_tables_replace_the_earlier_ones(spark, odd_dir, tmp_path, que
     for data_dir in (earlier_dir, odd_dir):
         query(spark, data_dir, str(tmp_path))
     for name, same_as in published.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), spec_rows(same_as, odd_dir))
+        assert_same_rows(read_published(spark, str(tmp_path), name), spec_rows(same_as, odd_dir))
 
 
 def test_seller_dedup_reports_its_counts_and_removes_nothing_twice(spark, odd_dir, tmp_path):
     versions = sellers.run_dedup_keep_first(spark, odd_dir, str(tmp_path))
-    before, after = spark.read.parquet(str(tmp_path / "row_counts")).first()
+    before, after = read_published(spark, str(tmp_path), "row_counts").first()
     assert before == len(stored_rows(odd_dir, "sellers")) > after
     assert after == versions.count() == sellers.first_seller_versions(versions).count()
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import count
 
 from shiftlens.plans.side_sheets import run_dedup_sellers_all_columns
+from shiftlens.sources.tables import read_published
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.plain_readers import MARKERS, plain_workbooks
 from tests.support.rows import write_tables
@@ -67,4 +68,4 @@ def test_unknown_columns_count_and_their_order_does_not(spark, tmp_path):
         ("b.xlsx", 1, "Zona.1", "y", 1),
         ("b.xlsx", 1, "Zona.2", "x", 1),
     ]
-    assert tuples_of(spark.read.parquet(f"{data_dir}/row_counts")) == [(5, 4, 5)]
+    assert tuples_of(read_published(spark, data_dir, "row_counts")) == [(5, 4, 5)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftlens.plans import activity
 from shiftlens.profiling import roster, sketches
 from shiftlens.schemas import ENRICHED_DATA_COLUMNS, OUTLET_MEASURES
+from shiftlens.sources.tables import read_published
 from tests.support.compare import spec_rows, tuples_of
 
 
@@ -101,5 +102,5 @@ def test_active_sellers_come_from_the_stored_summaries(spark, data_dir, shifts,
     for segment, week, *figures in found:
         weeks = [workers.get((segment, week - timedelta(weeks=back)), []) for back in range(4)]
         assert figures == [len(weeks[0]), about(len({*weeks[0]})), about(len(set().union(*weeks)))]
-    stored = spark.read.parquet(str(tmp_path / "weekly_summaries"))
+    stored = read_published(spark, str(tmp_path), "weekly_summaries")
     assert stored.count() == len(workers)

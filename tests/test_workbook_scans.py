@@ -7,6 +7,7 @@ from dataclasses import replace
 from shiftlens.layout import DEFAULT_LAYOUT, OUTLET_LABELS, RosterSheet
 from shiftlens.plans import workbook_scans
 from shiftlens.sources import workbooks
+from shiftlens.sources.tables import read_published
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.plain_readers import plain_shifts, plain_workbooks
 from tests.support.rows import ROSTER_SHEET, table, write_files
@@ -32,7 +33,7 @@ def test_every_file_gets_its_status(spark, data_dir, tmp_path):
     ]
     statuses = workbook_scans.run_validate_workbooks(spark, data_dir, str(tmp_path))
     assert_same_rows(statuses, expected)
-    rejected = spark.read.parquet(str(tmp_path / "rejected_files"))
+    rejected = read_published(spark, str(tmp_path), "rejected_files")
     assert tuples_of(rejected, "file_path", "status") == sorted(
         (book.path, book.status) for book in books if book.status not in ("ok", "ignored")
     )
@@ -89,7 +90,7 @@ def test_rejected_files_are_named_with_a_reason(spark, tmp_path):
     shifts = workbook_scans.workbook_to_shifts(file_table(spark, files), str(tmp_path))
 
     assert tuples_of(shifts.groupBy("source_file").count()) == [("good.xlsx", 13)]
-    assert tuples_of(spark.read.parquet(str(tmp_path / "rejected_files"))) == [
+    assert tuples_of(read_published(spark, str(tmp_path), "rejected_files")) == [
         ("narrow.xlsx", "too_narrow", "the roster has 108 of 116 columns"),
         ("one.xlsx", "missing_sheet", "no sheet Inf Asig Vend-Pv, GESCOM"),
         ("unlabelled.xlsx", "bad_header", "no label Código punto de venta"),
@@ -131,5 +132,5 @@ def test_a_file_damaged_near_its_end_gives_no_cells(spark, tmp_path):
     cells = workbook_scans.scan_workbook_cells(spark, folder, str(output))
 
     assert tuples_of(cells) == [("sound.xlsx", "first", 0, 0, "x")]
-    unreadable = spark.read.parquet(str(output / "unreadable_files"))
+    unreadable = read_published(spark, str(output), "unreadable_files")
     assert tuples_of(unreadable, "file_path") == [("damaged.xlsx",)]
