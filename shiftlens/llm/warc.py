@@ -43,6 +43,10 @@ _MAX_HEADER_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 512
 
+# Copies are dropped before the shuffle if they make up more than one part in this many of all
+# bytes. Fewer groups than this can do so, which bounds the broadcast of their keys.
+_COSTLY_GROUPS = 2**16
+
 _FILES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "records": pa.int64()})
 _CHUNKS = pa.schema(
     {
@@ -77,6 +81,9 @@ def archive_pages(
     header. A very long payload is stored whole, and travels in rows of `chunk_bytes`. Rows that
     agree in all three columns are one capture and give one record. No rows give no files, and other
     columns are ignored.
+
+    A payload or a row with many copies is thinned out where it is read, so that it is shuffled
+    about once. The writer drops the few copies of the others.
     """
     content = text_key(payload_column)
     captures = pages.select(
@@ -88,23 +95,31 @@ def archive_pages(
     )
     size = F.length("payload").cast("long")
     measured = captures.withColumns({"payload_bytes": size, "sha1": F.unhex(F.sha1("payload"))})
-    headers = materialize_as_table(measured.drop("payload"))
+    described = measured.drop("payload")
+    headers = materialize_as_table(described.groupBy(*described.columns).count())
 
+    weight = F.col("count") * (F.col("payload_bytes") + _ROW_BYTES)
+    costly_bytes = (headers.agg(F.sum(weight)).first()[0] or 0) // _COSTLY_GROUPS
     capture = F.struct(F.isnull("source_id").alias("unnamed"), "source_id", "record_id")
     originals = materialize_as_table(
         headers.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min(capture)["record_id"].alias("original"), F.count("*").alias("captures"))
+        .agg(
+            F.min(capture)["record_id"].alias("original"),
+            F.count("*").alias("captures"),
+            (F.sum(weight) > costly_bytes).alias("is_costly"),
+        )
         .where(F.col("captures") > 1)
     )
+    much_revisited = originals.where("is_costly").select("content", "original")
+    needed = captures.join(F.broadcast(much_revisited), "content", "left").where(
+        F.nullif("original", "record_id").isNull()
+    )
+    much_repeated = headers.where((F.col("count") > 1) & (weight > costly_bytes))
+    chunks = _chunks_of(needed, much_repeated.select("record_id"), chunk_bytes)
+
     headers = lookup(headers, originals, ["content"], spread_by=["record_id"])
     headers = headers.withColumn("refers_to", F.nullif("original", "record_id"))
-
-    numbers = F.sequence(F.lit(0), F.greatest(F.ceil(size / chunk_bytes) - 1, F.lit(0)))
-    first_byte = (F.col("chunk_no") * chunk_bytes + 1).cast("int")
-    chunks = captures.withColumn("chunk_no", F.explode(numbers)).select(
-        "record_id", "chunk_no", F.substring("payload", first_byte, chunk_bytes).alias("chunk")
-    )
     return write_archives(headers, chunks, folder)
 
 
@@ -149,7 +164,7 @@ def write_archives(
         file_system.move(unfinished, f"{root}/{name}")
         yield pa.record_batch([[name], [size], [written]], schema=_FILES)
 
-    # A revisit's chunks are not written, but they too reach its task and are sorted there.
+    # A revisit needs no chunks, but any that it has reach its task and are sorted there.
     total = headers.agg(F.sum(F.col("payload_bytes") + _ROW_BYTES)).first()[0] or 0
     files = max(total // archive_bytes + 1, spark.sparkContext.defaultParallelism)
     source_id = F.col("source_id").cast("string").alias("source_id")
@@ -225,6 +240,23 @@ def index_records(chunks: DataFrame) -> DataFrame:
     return everything.withColumn("digest_ok", digest_ok).drop("original", "declared")
 
 
+def _chunks_of(captures: DataFrame, repeated: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut payloads into chunk rows. Each task passes those of the few `repeated` ids on once."""
+
+    def cut(rows: DataFrame) -> DataFrame:
+        last = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0))
+        first_byte = (F.col("chunk_no") * chunk_bytes + 1).cast("int")
+        return rows.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
+            "record_id", "chunk_no", F.substring("payload", first_byte, chunk_bytes).alias("chunk")
+        )
+
+    if repeated.isEmpty():
+        return cut(captures)
+    ids = F.broadcast(repeated)
+    once = cut(captures.join(ids, "record_id", "semi")).distinct()
+    return cut(captures.join(ids, "record_id", "anti")).union(once)
+
+
 def _record_id(*identity: Column) -> Column:
     """A name-based UUID, so that a repeated task gives a capture the same id."""
     named = (value.alias(str(place)) for place, value in enumerate(identity))

@@ -8,11 +8,13 @@ import hashlib
 import random
 import zlib
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from shiftlens.llm import warc
 from shiftlens.llm.queries import read_corpus_table, run_archived_pages
 from shiftlens.llm.warc import archive_pages, index_records, read_chunks, write_archives
 from tests.llm.corpus import pages, prose
@@ -148,6 +150,26 @@ def test_the_payloads_of_many_revisits_are_spread_over_tasks(spark, tmp_path):
     assert sum(records) == len(rows) and max(records) < 20
 
 
+@pytest.mark.parametrize(("costly_groups", "chunk_rows"), [(2**16, 4), (10, 6), (1, 704)])
+def test_frequent_copies_are_dropped_before_the_shuffle(
+    spark, tmp_path, monkeypatch, costly_groups, chunk_rows
+):
+    monkeypatch.setattr(warc, "_COSTLY_GROUPS", costly_groups)
+    revisited = [(n, "http://example.org/", "x" * 1500) for n in range(200)]
+    repeated = [(200, None, "y" * 900)] * 301
+    rare = [(201, None, "z"), (201, None, "z"), (202, None, "z")]
+    table = pages(spark, revisited + repeated + rare)
+    with mock.patch.object(warc, "write_archives", wraps=write_archives) as write:
+        files = archive_pages(table, str(tmp_path), chunk_bytes=1000)
+    assert write.call_args.args[1].count() == chunk_rows
+
+    index = index_records(read_chunks(files, str(tmp_path)))
+    expected = [(str(n), "0" if n else None, digest(b"x" * 1500)) for n in range(200)]
+    expected += [("200", None, digest(b"y" * 900)), ("201", None, digest(b"z"))]
+    expected += [("202", "201", digest(b"z"))]
+    assert tuples_of(index, "source_id", "refers_to", "payload_digest") == sorted(expected)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     files = archive_pages(pages(spark, []), str(tmp_path))
     assert index_records(read_chunks(files, str(tmp_path))).isEmpty()
