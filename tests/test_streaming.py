@@ -151,13 +151,14 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_history(
         return read(table, folders)
 
     table_name = "shifts" if job_class is CurrentCoverage else "sheet_rows"
+    stream = stream_table(spark, str(tmp_path), table_name, batch_bytes=1)
     with (
         mock.patch.object(job, "store", store),
         mock.patch.object(batches, "MAX_PIECES", 2),
         mock.patch.object(BatchTable, "_read", noted_read),
         mock.patch.object(batches.storage, "child_names", return_value=[]) as listings,
     ):
-        job.start(stream_table(spark, str(tmp_path), table_name, batch_bytes=1)).awaitTermination()
+        job.start(stream).awaitTermination()
 
     counts = list(map(len, folders_read))
     assert counts[1:3] == counts[3:5] == counts[5:7] and listings.call_count <= 1
