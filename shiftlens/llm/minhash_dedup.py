@@ -16,11 +16,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.llm.bloom import build_filter, might_contain
 from shiftlens.llm.minhash import MinHash
 from shiftlens.llm.stars import star_components
-from shiftlens.llm.texts import map_texts
+from shiftlens.llm.texts import in_portions, map_texts, whole_text
 from shiftlens.llm.tiles import BLOCK_SHINGLES, Tile, compare_in_tiles, is_similar, tile_links
 from shiftlens.llm.words import shingle_sets
 from shiftlens.operators.grouping import keep_first, with_group_totals
@@ -132,14 +133,23 @@ def _shared_buckets(held: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataF
 
 
 def _whole_sets(texts: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each candidate `node` with its `signature` and `shingles`. No other text is split again."""
+    """Each candidate `node` with its `signature` and `shingles`. No other text is split again.
 
-    def build(portion: pa.Array) -> dict:
-        sets = list(shingle_sets(portion, scheme.shingle_words))
-        return {"digest": list(map(_digest, sets)), "shingles": [s.view(np.int64) for s in sets]}
-
-    wanted = texts.where(might_contain(build_filter(candidates, F.col("mark")), _mark()))
-    built = wanted.select(map_texts(build, "text", _SET).alias("set")).select("set.*")
+    One function both probes and builds. As two, they would give every task a second Python worker,
+    which stays in the executor's memory after the job.
+    """
+    wanted = build_filter(candidates, F.col("mark"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = (rows["text"].filter(wanted.passes(rows["mark"].to_numpy())) for rows in batches)
+        for portion in in_portions(passed):
+            sets = list(shingle_sets(portion, scheme.shingle_words))
+            columns = [list(map(_digest, sets)), [one.view(np.int64) for one in sets]]
+            yield pa.record_batch(columns, schema=_SET)
+        pa.default_memory_pool().release_unused()
+
+    marked = texts.select(_mark().alias("mark"), whole_text("text").alias("text"))
+    built = marked.mapInArrow(build, from_arrow_schema(_SET))
     signed = candidates.select("digest", "node", "signature").hint("merge")
     return keep_first(built, ["digest"], ["digest"]).join(signed, "digest").drop("digest")
 
