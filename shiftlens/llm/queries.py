@@ -269,7 +269,10 @@ def run_shuffled_shards(
 
 
 def run_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets of the known forms, and list the spans of all its secrets."""
+    """Count each document's secrets of the known forms, and list the spans of all its secrets.
+
+    The span of a known form is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -280,7 +283,8 @@ def run_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     known = [form.kind for form in KNOWN_FORMS]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -74,16 +74,20 @@ def find_secrets(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Give each row its id and its `spans`: structs of `kind`, `start` and exclusive `end`.
 
     Places count code points from 0. Spans are ordered by start and then as the kinds are listed,
     `random` last. Those of one kind are leftmost and do not overlap; those of different kinds may.
+    A span covers the secret alone, or with `whole_matches` all that its pattern matched, such as
+    an assignment from the name on.
 
     A null or empty text has no spans, and long texts are scanned whole. Repeated rows and null ids
     each get their own row, no rows give none, and other columns are ignored.
     """
-    return docs.select(id_column, _spans(docs, text_column, rules, F.length).alias("spans"))
+    spans = _spans(docs, text_column, rules, F.length, whole_matches)
+    return docs.select(id_column, spans.alias("spans"))
 
 
 def redact_secrets(
@@ -134,7 +138,13 @@ def discovery_levels(tokens: DataFrame, rate: float) -> dict[str, int]:
     return dict(levels.collect())
 
 
-def _spans(docs: DataFrame, text_column: str, rules: SecretRules, measure: Measure) -> Column:
+def _spans(
+    docs: DataFrame,
+    text_column: str,
+    rules: SecretRules,
+    measure: Measure,
+    whole_matches: bool = False,
+) -> Column:
     """Calibrate the battery on all different tokens of `docs`, and express a row's spans."""
     whole, *pieces = (
         Pattern("random", f"[{symbols}]{{{rules.min_token_length},}}")
@@ -171,7 +181,10 @@ def _spans(docs: DataFrame, text_column: str, rules: SecretRules, measure: Measu
 
     def all_spans(text: Column) -> Column:
         candidates = F.flatten(F.transform(_matches(text, whole, measure), with_pieces))
-        found = [(_matches(text, form, measure), form.kind) for form in rules.patterns]
+        found = [
+            (_matches(text, form, measure, whole=whole_matches), form.kind)
+            for form in rules.patterns
+        ]
         found.append((_merged(F.filter(candidates, is_key)), whole.kind))
         spans = F.concat(*(labelled(*kind, place) for place, kind in enumerate(found)))
         fields = ("kind", "start", "end")
@@ -207,8 +220,10 @@ def _values(text: Column, pattern: Pattern) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group)
 
 
-def _matches(text: Column, pattern: Pattern, measure: Measure, offset: Column | int = 0) -> Column:
-    """The `value`, `start` and `end` of each of the pattern's secrets in a text at `offset`.
+def _matches(
+    text: Column, pattern: Pattern, measure: Measure, offset: Column | int = 0, whole: bool = False
+) -> Column:
+    """The `value`, `start` and `end` of each secret, or its `whole` match, in a text at `offset`.
 
     Spark does not say where its matches are. Each ends after all matches and gaps up to it.
     """
@@ -221,8 +236,8 @@ def _matches(text: Column, pattern: Pattern, measure: Measure, offset: Column |
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
         matches = _values(text, pattern._replace(group=0)) if pattern.group else values
         steps = F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match))
-        found = F.zip_with(values, running_sums(steps), located)
-        long_enough = F.filter(found, lambda match: F.length(match["value"]) >= pattern.min_length)
+        found = F.zip_with(matches if whole else values, running_sums(steps), located)
+        long_enough = F.filter(found, lambda _, at: F.length(values[at]) >= pattern.min_length)
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
 
     return let(_values(text, pattern), locate)

@@ -48,7 +48,7 @@ ALPHABETS = (
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(PLAIN_FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -78,6 +78,15 @@ def test_known_forms_are_located_as_plain_regular_expressions_do(spark, tmp_path
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_listed_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    docs = documents(spark, enumerate(['é token = "0123456789abcdef"', "password = tooShort123"]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    long, short = sorted(run_secret_spans(spark, str(tmp_path)).collect())
+    assert (long.spans, short.spans) == ("assign:2:27,hex:11:27", "")
+    assert long.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert find_secrets(docs).first().spans == [("assign", 11, 27), ("hex", 11, 27)]
+
+
 def test_p_values_of_random_tokens_are_calibrated_at_every_length(spark):
     rng = random.Random(2)
     for length in (20, 100):
