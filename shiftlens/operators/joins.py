@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftlens.operators.grouping import bit_set
-from shiftlens.workspace import materialize
+from shiftlens.operators.grouping import bit_set, sum_or_zero
+from shiftlens.operators.tasks import task_count
+from shiftlens.workspace import materialize, materialize_as_table
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -22,6 +23,9 @@ _FIELD_BYTES = 8
 # A hot key is cut into pieces so small that this many make an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# A task may pass so many rows through a hash join for each that it may hold.
+_STREAMED_PER_HELD_ROW = 8
+
 
 def join_on(
     left: DataFrame,
@@ -84,6 +88,36 @@ def lookup(
     return joined.drop("_salt")
 
 
+def lookup_combinations(
+    rows: DataFrame,
+    on: Sequence[str],
+    describe: Callable[[DataFrame], DataFrame],
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Do several lookups by different columns of `on`, with one shuffle of `rows` and no sort.
+
+    `describe` gets each combination of those columns once, nulls included, and adds columns to it.
+    The result is joined back by hash, in so many tasks that each holds a bounded share of it.
+    Hot combinations are split as in `lookup`. `rows` is read twice, once during this call.
+    """
+    counts = materialize_as_table(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    held, streamed = counts.agg(F.count("*"), sum_or_zero("_rows")).first()
+    tasks = task_count(rows.sparkSession, held + streamed // _STREAMED_PER_HELD_ROW)
+    pieces = F.ceil(F.col("_rows") / (streamed // (tasks * _PIECES_PER_PARTITION) + 1))
+    hot = counts.select(*on, pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    table = describe(counts.select(*on))
+
+    def dealt(salted: DataFrame) -> DataFrame:
+        # Within a struct, null equals null.
+        keyed = salted.withColumn("_key", F.struct(*on, "_salt")).drop(*on, "_salt")
+        return keyed.repartition(tasks, "_key")
+
+    described = dealt(with_every_salt(table, hot, on)).hint("shuffle_hash")
+    joined = join_on(dealt(with_one_salt(rows, hot, on, spread_by)), described, ["_key"], "left")
+    return joined.select("*", "_key.*").select(*rows.columns, *table.drop(*on).columns)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Keys too large for one piece of a partition, with the number of `_pieces` that each needs.
 

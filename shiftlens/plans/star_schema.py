@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.operators.grouping import counts_side_by_side
-from shiftlens.operators.joins import fits_broadcast, lookup
+from shiftlens.operators.joins import fits_broadcast, lookup, lookup_combinations
 from shiftlens.operators.ordering import running_totals
 from shiftlens.plans.enrich import flag_assigned, load_assignments, load_sellers, load_shifts
 from shiftlens.plans.outlets import outlet_master
@@ -35,6 +35,7 @@ FACT_COLUMNS = (
 )
 
 _ROLES = ("planned", "substitute")
+_CODES = ["outlet_code", *(f"{role}_seller" for role in _ROLES)]
 _SELLER_DETAILS = {
     "seller_key": "key",
     "version_no": "version",
@@ -68,25 +69,32 @@ def shift_facts(enriched: DataFrame, outlets: DataFrame, sellers: DataFrame) ->
     """Give each shift the keys of its outlet and of its two sellers as they stood on its date.
 
     A seller's versions, one a week at most, travel as one row. So no join multiplies the shifts.
+    The dimensions meet each combination of outlet and sellers, and the shifts are shuffled once.
     """
 
     def holds(version: Column) -> Column:
         day, valid_to = F.col("shift_date"), version["valid_to"]
         return (version["valid_from"] <= day) & (valid_to.isNull() | (day < valid_to))
 
-    outlet_keys = outlets.select("outlet_code", "outlet_key")
-    facts = lookup(enriched.select(*FACT_COLUMNS), outlet_keys, ["outlet_code"], spread_by=_BY_ROW)
-    facts = facts.fillna(UNKNOWN, "outlet_key")
-    versions = F.collect_list(F.struct("valid_from", "valid_to", "seller_key"))
-    timelines = materialize(sellers.groupBy("seller_code").agg(versions))
-    fits = fits_broadcast(timelines)
-    key = F.coalesce(F.get(F.filter("versions", holds), 0)["seller_key"], F.lit(UNKNOWN))
+    def with_members(codes: DataFrame) -> DataFrame:
+        outlet_keys = outlets.select("outlet_code", "outlet_key")
+        found = lookup(codes, outlet_keys, ["outlet_code"], spread_by=_CODES)
+        versions = F.collect_list(F.struct("valid_from", "valid_to", "seller_key"))
+        timelines = materialize(sellers.groupBy("seller_code").agg(versions))
+        fits = fits_broadcast(timelines)
+        for role in _ROLES:
+            code = f"{role}_seller"
+            timeline = timelines.toDF(code, f"{role}_versions")
+            found = lookup(found, timeline, [code], spread_by=_CODES, table_fits=fits)
+        return found
+
+    shifts = enriched.select(*FACT_COLUMNS)
+    facts = lookup_combinations(shifts, _CODES, with_members, spread_by=_BY_ROW)
+    keys = {"outlet_key": F.col("outlet_key")}
     for role in _ROLES:
-        code = f"{role}_seller"
-        timeline = timelines.toDF(code, "versions")
-        facts = lookup(facts, timeline, [code], spread_by=_BY_ROW, table_fits=fits)
-        facts = facts.withColumn(f"{role}_key", key).drop("versions")
-    return facts
+        keys[f"{role}_key"] = F.get(F.filter(f"{role}_versions", holds), 0)["seller_key"]
+    known = (F.coalesce(key, F.lit(UNKNOWN)).alias(name) for name, key in keys.items())
+    return facts.select(*FACT_COLUMNS, *known)
 
 
 def check_star_schema(star: StarSchema, expected_rows: int) -> None:
@@ -129,14 +137,19 @@ def publish_star_schema(
 
 def facts_with_details(star: StarSchema) -> DataFrame:
     """Each fact with its outlet's description and its sellers' contract and status."""
-    facts = star.shift_facts
     outlets = star.outlet_dimension.select("outlet_key", "outlet_name", "outlet_type", "agency")
     sellers = star.seller_dimension.select(*_SELLER_DETAILS)
     details = [outlets] + [
         sellers.toDF(*(f"{role}_{name}" for name in _SELLER_DETAILS.values())) for role in _ROLES
     ]
-    for members in details:
-        facts = lookup(facts, members, members.columns[:1], spread_by=_BY_ROW)
+    keys = [members.columns[0] for members in details]
+
+    def with_details(found: DataFrame) -> DataFrame:
+        for members in details:
+            found = lookup(found, members, members.columns[:1], spread_by=keys)
+        return found
+
+    facts = lookup_combinations(star.shift_facts, keys, with_details, spread_by=_BY_ROW)
     return facts.select(*FACT_COLUMNS, *(name for members in details for name in members.columns))
 
 

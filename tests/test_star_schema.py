@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlens.plans import star_schema
+from shiftlens.plans.enrich import load_shifts
 from tests.support.compare import assert_same_rows, rows_of, spec_rows
 
 ROLES = ("planned", "substitute")
@@ -59,3 +62,15 @@ def test_a_broken_model_is_refused(spark, outlet_keys, seller_keys, shifts, mess
     )
     with pytest.raises(star_schema.StarSchemaError, match=message):
         star_schema.check_star_schema(star, shifts)
+
+
+def test_facts_meet_large_dimensions_in_one_shuffle_and_no_sort(
+    spark, odd_dir, no_broadcast, capsys
+):
+    read_back = star_schema.run_publish_star_schema(spark, odd_dir, prefix="large_")
+    dimensions = (spark.table(f"large_{name}_dimension") for name in ("outlet", "seller"))
+    shifts = load_shifts(spark, odd_dir).withColumn("is_assigned", F.lit(1))
+    for facts in (star_schema.shift_facts(shifts, *dimensions), read_back):
+        facts.explain("formatted")
+        plan = capsys.readouterr().out
+        assert re.findall(r"\) (Exchange|Sort)\nInput .*row_id", plan) == ["Exchange"]
