@@ -7,8 +7,12 @@ get tens of millions of rows, far more than it can sort or hash in memory.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftlens.operators.grouping import sum_or_zero
 
 # So many narrow rows take one or two hundred megabytes in a sort or a hash table.
 ROWS_PER_TASK = 500_000
@@ -17,3 +21,26 @@ ROWS_PER_TASK = 500_000
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use all cores and to give none more than `ROWS_PER_TASK` on average."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def reduce_in_bounded_tasks(
+    rows: DataFrame,
+    key: str,
+    step: Callable[[DataFrame], DataFrame],
+    *,
+    ranges_of: Sequence[str] = (),
+) -> DataFrame:
+    """Apply `step`, an aggregation or pick whose groups are mostly tiny and lie within one `key`.
+
+    Before a shuffle such a step would hold a whole file split and save nothing. So the rows are
+    dealt out first, by `key` or else in `ranges_of` some of the step's grouping columns. Only a key
+    that alone would overfill a task is left for the step to reduce where it is read. There are
+    fewer such keys than tasks. Counting is a job that runs during this call.
+    """
+    overfills = F.col(key).isNotNull() & (F.col("count") > ROWS_PER_TASK)
+    counts = F.collect_list(F.when(overfills, F.col(key))), sum_or_zero("count")
+    crowded, total = rows.groupBy(key).count().agg(*counts).first()
+    is_crowded = F.col(key).isNotNull() & F.col(key).isin(crowded)
+    rest, tasks = rows.where(~is_crowded), task_count(rows.sparkSession, total)
+    rest = rest.repartitionByRange(tasks, *ranges_of) if ranges_of else rest.repartition(tasks, key)
+    return step(rest).union(step(rows.where(is_crowded))) if crowded else step(rest)

@@ -11,6 +11,7 @@ from shiftlens.functions import staffing, text
 from shiftlens.functions.dates import SECONDS_PER_DAY, clock_seconds, file_week, week_start
 from shiftlens.operators.grouping import bit_set, keep_first, keep_latest, sum_or_zero
 from shiftlens.operators.reshape import complete_rows, map_columns
+from shiftlens.operators.tasks import reduce_in_bounded_tasks
 from shiftlens.operators.timelines import trim_overlaps
 from shiftlens.plans.enrich import load_sellers, load_shifts
 from shiftlens.schemas import SELLER_COLUMNS, SHIFT_KEY
@@ -127,20 +128,27 @@ def seller_weekly_hours(shifts: DataFrame) -> DataFrame:
 def double_booked_sellers(shifts: DataFrame) -> DataFrame:
     """The sellers who are due at several outlets in the same shift."""
     booking = ["seller_code", "shift_date", "shift"]
-    return (
+
+    def clashes(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*booking, "outlet_code")
+            .agg(F.bool_or("stands_in").alias("stands_in"))
+            .groupBy(*booking)
+            .agg(
+                F.count("*").alias("outlets"),
+                F.count_if("stands_in").alias("as_substitute"),
+                F.min("outlet_code").alias("first_outlet"),
+                F.max("outlet_code").alias("last_outlet"),
+            )
+            .where(F.col("outlets") > 1)
+        )
+
+    due = (
         shifts.withColumn("seller_code", staffing.worker())
         .dropna(subset=["seller_code", *SHIFT_KEY])
-        .groupBy(*booking, "outlet_code")
-        .agg(F.bool_or(staffing.has_substitute()).alias("stands_in"))
-        .groupBy(*booking)
-        .agg(
-            F.count("*").alias("outlets"),
-            F.count_if("stands_in").alias("as_substitute"),
-            F.min("outlet_code").alias("first_outlet"),
-            F.max("outlet_code").alias("last_outlet"),
-        )
-        .where(F.col("outlets") > 1)
+        .select(*booking, "outlet_code", staffing.has_substitute().alias("stands_in"))
     )
+    return reduce_in_bounded_tasks(due, "seller_code", clashes)
 
 
 def run_dedup_keep_first(
