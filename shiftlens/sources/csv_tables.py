@@ -13,6 +13,10 @@ from shiftlens.sources.tables import register
 # A file with quoted line breaks is read by one task, so no file may grow without bound.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# Shifts repeat their outlet's description, and as plain text take some forty times their stored
+# size. Since a part is read whole anyway, gzip costs no parallelism.
+COMPRESSION = "gzip"
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -31,14 +35,16 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, output_dir: str, name: str) -> int:
+def write_csv(df: DataFrame, output_dir: str, name: str, compression: str = COMPRESSION) -> int:
     """Publish `df` as the next release of CSV table `name` of `output_dir`, and give its number.
 
     A release is a folder of UTF-8 parts, each with a header and none with an index column. Readers
-    get the earlier release until this one is complete, and for good if it fails.
+    get the earlier release until this one is complete, and for good if it fails. Parts end in
+    `.csv.gz`, or in `.csv` with `compression="none"`; both are read back alike.
     """
+    options = {**_DIALECT, "maxRecordsPerFile": MAX_RECORDS_PER_FILE, "compression": compression}
     with _releases(df.sparkSession, output_dir, name).publish() as release:
-        df.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(release.path)
+        df.write.options(**options).csv(release.path)
     return release.number
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -162,8 +163,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), "texts", table.schema), rows_of(table))
 
     records = []
-    for part in Path(csv_folder(spark, str(tmp_path), "texts")).glob("*.csv"):
-        header, *body = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
+    for part in Path(csv_folder(spark, str(tmp_path), "texts")).glob("*.csv.gz"):
+        content = gzip.decompress(part.read_bytes()).decode()
+        header, *body = csv.reader(io.StringIO(content, newline=""))
         assert header == ["first", "last"]
         records += body
     assert sorted(records) == sorted([text or ""] * 2 for text in texts)
