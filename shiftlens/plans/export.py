@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.plans.enrich import load_enriched
-from shiftlens.sources.csv_tables import read_csv, register_csv, write_csv
+from shiftlens.sources.csv_tables import COMPRESSION, read_csv, register_csv, write_csv
 from shiftlens.workspace import output_folder
 
 EXPORT_NAME = "enriched_shifts"
 
 
-def export_shifts(enriched: DataFrame, output_dir: str, table: str = EXPORT_NAME) -> DataFrame:
+def export_shifts(
+    enriched: DataFrame, output_dir: str, table: str = EXPORT_NAME, compression: str = COMPRESSION
+) -> DataFrame:
     """Publish a new CSV export in `output_dir`, switch `table` over to it, and return that table.
 
-    Until then, and if the export fails, the dashboard goes on reading the earlier one.
+    Until then, and if the export fails, the dashboard goes on reading the earlier one. For a tool
+    that opens the parts itself and cannot read gzip, pass `compression="none"`.
     """
-    write_csv(enriched, output_dir, EXPORT_NAME)
+    write_csv(enriched, output_dir, EXPORT_NAME, compression)
     return register_csv(enriched.sparkSession, output_dir, EXPORT_NAME, enriched.schema, table)
 
 
 def run_export_enriched_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = EXPORT_NAME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = EXPORT_NAME,
+    compression: str = COMPRESSION,
 ) -> DataFrame:
     """Export all enriched shifts as CSV and expose them as a table for a dashboard."""
     folder = output_folder(spark, output_dir, "export_enriched_csv")
-    return export_shifts(load_enriched(spark, data_dir), folder, table)
+    return export_shifts(load_enriched(spark, data_dir), folder, table, compression)
 
 
 def run_sink_enriched_csv(

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shiftlens.plans import ingest
+from shiftlens.plans import export, ingest
 from tests.support.compare import tuples_of
 from tests.support.rows import write_tables
 
@@ -28,3 +28,11 @@ def test_staged_tables_are_compressed(spark, roster_dir, tmp_path):
     summary = ingest.run_sink_staging_csv(spark, roster_dir, str(tmp_path))
     assert tuples_of(summary, "table_name", "row_count") == [("shifts", SHIFTS)]
     assert 0 < stored_bytes(tmp_path) < TEXT_BYTES / 5
+
+
+def test_the_dashboard_reads_compressed_and_plain_exports_alike(spark, roster_dir, tmp_path):
+    small, plain = tmp_path / "small", tmp_path / "plain"
+    rows = tuples_of(export.run_export_enriched_csv(spark, roster_dir, str(small), "sized"))
+    table = export.run_export_enriched_csv(spark, roster_dir, str(plain), "sized", "none")
+    assert len(rows) == SHIFTS and tuples_of(table) == rows
+    assert 0 < 5 * stored_bytes(small) < TEXT_BYTES < stored_bytes(plain)
