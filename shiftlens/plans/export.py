@@ -37,12 +37,15 @@ def run_export_enriched_csv(
 
 
 def run_sink_enriched_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str = COMPRESSION,
 ) -> DataFrame:
     """Export the enriched shifts without a catalog, and give control totals per workbook."""
     folder = output_folder(spark, output_dir, "sink_enriched_csv")
     enriched = load_enriched(spark, data_dir)
-    write_csv(enriched, folder, EXPORT_NAME)
+    write_csv(enriched, folder, EXPORT_NAME, compression)
     exported = read_csv(spark, folder, EXPORT_NAME, enriched.schema)
     return exported.groupBy("source_file").agg(
         F.count("*").alias("shifts"),

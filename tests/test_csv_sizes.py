@@ -36,3 +36,13 @@ def test_the_dashboard_reads_compressed_and_plain_exports_alike(spark, roster_di
     table = export.run_export_enriched_csv(spark, roster_dir, str(plain), "sized", "none")
     assert len(rows) == SHIFTS and tuples_of(table) == rows
     assert 0 < 5 * stored_bytes(small) < TEXT_BYTES < stored_bytes(plain)
+
+
+def test_control_totals_do_not_depend_on_compression(spark, roster_dir, tmp_path):
+    small, plain = tmp_path / "small", tmp_path / "plain"
+    for totals in (
+        export.run_sink_enriched_csv(spark, roster_dir, str(small)),
+        export.run_sink_enriched_csv(spark, roster_dir, str(plain), "none"),
+    ):
+        assert tuples_of(totals, "shifts", "required_shifts") == [(SHIFTS, SHIFTS)]
+    assert 0 < 5 * stored_bytes(small) < TEXT_BYTES < stored_bytes(plain)
