@@ -69,10 +69,10 @@ class MinHash:
             np.minimum.reduceat(np.multiply(values, multiplier, out=hashed), starts, out=row)
         return scramble(minima.T.astype(np.uint64, order="C")).astype(np.uint8)
 
-    def bucket(self, signature: str, band: str) -> Column:
+    def bucket(self, signature: str, band: Column) -> Column:
         """The hash that all signatures have which are equal to this one in the given band."""
         length = self.band_length
-        return F.xxhash64(band, F.substring(signature, F.col(band) * length + 1, length))
+        return F.xxhash64(band, F.substring(signature, band * length + 1, length))
 
     def bands(self) -> Column:
         """The numbers of all bands."""

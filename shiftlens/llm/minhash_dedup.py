@@ -1,14 +1,16 @@
 """Near-duplicate detection by MinHash: bands propose, signatures screen, and whole sets decide.
 
 The corpus is read twice and no text is shuffled. The first pass signs every text, and equal sets
-become one node. The second builds the sets of only those nodes that share a bucket. A bucket's
-pairs are never listed. Each node is first compared with one hub, which connects a group of copies
-of any size in linear work; then `tiles` compares what still shares a bucket but is not connected.
+become one node. The second builds the sets of only those nodes that share a bucket with one whose
+signature agrees. A bucket's pairs are never listed. Each node is first compared with one hub, which
+connects a group of copies of any size in linear work; then `tiles` compares what still shares a
+bucket but is not connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,20 +20,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shiftlens.llm.bloom import build_filter, might_contain
+from shiftlens.llm.bloom import build_filter
 from shiftlens.llm.minhash import MinHash
 from shiftlens.llm.stars import star_components
-from shiftlens.llm.texts import in_portions, map_texts, whole_text
+from shiftlens.llm.texts import in_portions, map_batches, map_texts, whole_text
 from shiftlens.llm.tiles import BLOCK_SHINGLES, Tile, compare_in_tiles, is_similar, tile_links
-from shiftlens.llm.words import shingle_sets
-from shiftlens.operators.grouping import keep_first, with_group_totals
+from shiftlens.llm.words import offsets_of, shingle_sets
+from shiftlens.operators.grouping import keep_first, sum_or_zero, with_group_totals
 from shiftlens.operators.joins import lookup
-from shiftlens.workspace import materialize_as_table, short_lived_shuffles
+from shiftlens.workspace import materialize_as_table, materialize_parts, short_lived_shuffles
 
 # A digest is 128 bits that stand for a set. An empty set has none, and no signature.
 _SKETCH = pa.schema({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 _SET = pa.schema({"digest": pa.binary(), "shingles": pa.list_(pa.int64())})
 
+# The signatures of a bucket with up to this many nodes are gathered in one row and compared there.
+_SCREENED_NODES = 4096
+
+# A wave of that screen shuffles so many signatures for each node, or the minimum if that is more.
+_WAVE_SIGNATURES_PER_NODE = 2
+_MIN_WAVE_SIGNATURES = 2**19
+
 
 def near_duplicate_components(
     docs: DataFrame,
@@ -98,10 +107,7 @@ def _candidates(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     the one nearest to their original. The hub leads most of a node's buckets, and the family is
     named after the heaviest of their leaders.
     """
-    banded = nodes.withColumn("band", F.explode(scheme.bands()))
-    held = banded.select("node", scheme.bucket("signature", "band").alias("bucket"))
-    shared = materialize_as_table(_shared_buckets(held, nodes, scheme))
-    passed = held.where(might_contain(build_filter(shared, F.col("bucket")), F.col("bucket")))
+    passed = _screened_buckets(nodes, scheme)
     sized = with_group_totals(passed, ["bucket"], ["node"], size=(F.sum, F.lit(1)))
     weight = F.sum("size").over(Window.partitionBy("node")).alias("weight")
     weighed = sized.where("size > 1").select("node", "bucket", weight)
@@ -117,19 +123,101 @@ def _candidates(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     )
 
 
-def _shared_buckets(held: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each `bucket` of three or more nodes, and one for each couple whose signatures agree.
+def _screened_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each `node` with each `bucket` in which its signature may agree with another.
+
+    Texts that only have a passage in common meet in ever more buckets as a corpus grows. They are
+    settled here, before any set is built, in waves of bands that each free their shuffle files.
+    A bucket that is too large for one row keeps all its nodes, for hubs and tiles to compare.
+    """
+    shared = materialize_as_table(_shared_buckets(nodes, scheme))
+    kinds = F.col("size") <= _SCREENED_NODES, F.col("size") > _SCREENED_NODES
+    small, large = (build_filter(shared.where(kind), F.col("bucket")) for kind in kinds)
+    sizes = (sum_or_zero(F.when(kind, F.col("size"))) for kind in kinds)
+    in_small, in_large = shared.agg(*sizes).first()
+    per_wave = max(_WAVE_SIGNATURES_PER_NODE * nodes.count(), _MIN_WAVE_SIGNATURES)
+    waves = max(math.ceil(in_small / per_wave), 1)
+
+    def is_small(buckets: np.ndarray) -> np.ndarray:
+        return small.passes(buckets) & ~large.passes(buckets)
+
+    def screen(wave: int) -> DataFrame:
+        bands = F.filter(scheme.bands(), lambda band: band % waves == wave)
+        return _with_partners(_in_buckets(nodes, scheme, bands, is_small), scheme)
+
+    unscreened = _in_buckets(nodes, scheme, scheme.bands(), large.passes).drop("signature")
+    kept = materialize_parts(nodes.sparkSession, map(screen, range(waves)), unscreened.schema)
+    return kept.union(unscreened) if in_large else kept
 
-    Buckets that form by accident mostly hold two nodes, and are settled here without their sets.
+
+def _in_buckets(
+    nodes: DataFrame, scheme: MinHash, bands: Column, passes: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each `node` and its `signature`, once for each `bucket` of its `bands` that `passes`.
+
+    Spark queues every row that waits for Python's answer, on disk if need be, and with such short
+    answers that is a whole partition. So a node is probed as one row, and only then repeated.
     """
-    extent = F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high")
-    buckets = materialize_as_table(held.groupBy("bucket").agg(*extent).where("size > 1"))
-    couples = buckets.where("size = 2").groupBy("low", "high").agg(F.min("bucket").alias("bucket"))
-    for end in ("low", "high"):
-        signed = nodes.select("node", "signature").toDF(end, f"{end}_signature")
-        couples = couples.join(signed.hint("merge"), end)
-    agreeing = couples.where(scheme.agree("low_signature", "high_signature"))
-    return agreeing.select("bucket").union(buckets.where("size > 2").select("bucket"))
+
+    def probe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield _kept_of(lists, lists.flatten(), passes(lists.flatten().to_numpy()))
+
+    buckets = F.transform(bands, lambda band: scheme.bucket("signature", band))
+    passed = map_batches(probe, buckets, pa.list_(pa.int64())).alias("passed")
+    probed = nodes.select("node", "signature", passed)
+    return probed.select("node", "signature", F.explode("passed").alias("bucket"))
+
+
+def _shared_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each `bucket` of several nodes with its `size`; of those with the same nodes, only one."""
+    content = {
+        "size": F.count("*"),
+        "lowest": F.min("node"),
+        "checksum": F.bit_xor(F.xxhash64("node")),
+    }
+    banded = nodes.withColumn("band", F.explode(scheme.bands()))
+    held = banded.select("node", scheme.bucket("signature", F.col("band")).alias("bucket"))
+    # Nearly all buckets hold one node, so summing before the shuffle would only widen its rows.
+    dealt = held.repartition("bucket")
+    buckets = dealt.groupBy("bucket").agg(*(value.alias(name) for name, value in content.items()))
+    different = buckets.where("size > 1").groupBy(*content).agg(F.min("bucket").alias("bucket"))
+    return different.select("bucket", "size")
+
+
+def _with_partners(held: DataFrame, scheme: MinHash) -> DataFrame:
+    """The `node` and `bucket` of the rows whose `signature` agrees with another of their bucket."""
+    hashes, min_agreement = scheme.hashes, scheme.min_agreement
+
+    def partnered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for buckets in batches:
+            members, bounds = buckets.flatten(), offsets_of(buckets.value_lengths().to_numpy())
+            packed = b"".join(members.field("signature").to_pylist())
+            minima = np.split(np.frombuffer(packed, np.uint8).reshape(-1, hashes), bounds[1:-1])
+            kept = np.concatenate([_has_partner(rows, min_agreement) for rows in minima])
+            yield _kept_of(buckets, members.field("node"), kept)
+
+    members = F.collect_list(F.struct("node", "signature")).alias("members")
+    nodes = map_batches(partnered, F.col("members"), pa.list_(pa.int64())).alias("nodes")
+    screened = held.groupBy("bucket").agg(members).select(nodes, "bucket")
+    return screened.select(F.explode("nodes").alias("node"), "bucket")
+
+
+def _has_partner(minima: np.ndarray, min_agreement: int) -> np.ndarray:
+    """Mark the signatures that agree with another. One that has been found need not search."""
+    found = np.zeros(len(minima), bool)
+    for one, signature in enumerate(minima):
+        if not found[one]:
+            agrees = (minima == signature).sum(axis=1, dtype=np.int32) >= min_agreement
+            if np.count_nonzero(agrees) > 1:
+                found |= agrees
+    return found
+
+
+def _kept_of(lists: pa.Array, values: pa.Array, kept: np.ndarray) -> pa.Array:
+    """For each list, the `kept` ones of its `values`, which lie end to end as its elements do."""
+    offsets = offsets_of(kept)[offsets_of(lists.value_lengths().to_numpy())]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.filter(kept))
 
 
 def _whole_sets(texts: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:

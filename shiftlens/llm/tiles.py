@@ -4,11 +4,16 @@ Sets are packed into blocks of bounded size, and a task compares a tile: two blo
 key. Two things keep the number of tiles down. Sets of one `group` are known to be connected, and
 are not compared with each other. And where many groups share a key, as pages made from one template
 do, those with too many shingles of their own are *aloof*: no two of them can be similar.
+
+Each tile needs a copy of a block. Where there are many, they are compared in waves, so that the
+disk in use follows the size of the sets and not the number of tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.llm.texts import limit_arrow_batches
 from shiftlens.llm.words import dense_codes, offsets_of, places_in_runs
-from shiftlens.operators.grouping import with_group_totals
+from shiftlens.operators.grouping import sum_or_zero, with_group_totals
 from shiftlens.operators.joins import hot_keys, lookup, with_every_salt, with_one_salt
-from shiftlens.workspace import materialize_as_table
+from shiftlens.workspace import materialize_as_table, materialize_parts, short_lived_shuffles
 
 # A block holds about this many shingles. Each set counts for some more, which bounds their number.
 BLOCK_SHINGLES = 2**17
@@ -30,6 +35,10 @@ _SET_OVERHEAD = 256
 # Up to this many sets for a key, comparing them all costs less than counting their shingles.
 _CROWD = 128
 
+# A wave sends so many copies of all blocks to its tiles, or the minimum of full blocks if more.
+_WAVE_COPIES = 2
+_MIN_WAVE_BLOCKS = 512
+
 LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "jaccard": pa.float64()})
 
 # Given one member of a tile and several others, says which of those are worth comparing with it.
@@ -53,14 +62,15 @@ def set_weight() -> Column:
     return F.col("n_shingles") + _SET_OVERHEAD
 
 
-def plan_tiles(
+def plan_waves(
     placed: DataFrame, sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame | None:
+) -> list[DataFrame]:
     """The tiles in which all nodes of different groups meet that share a key and may be similar.
 
     `placed` gives each `node` its `keys`, `n_shingles`, `group` and a `family`: nodes of one family
     should have most keys in common, and are packed together. A member has its group and all columns
-    of `sets`, which are at least `node` and `shingles`. Returns None if nothing is left to compare.
+    of `sets`, which are at least `node` and `shingles`. Each tile is in one of the waves, and there
+    is no wave if nothing is left to compare.
     """
     held = placed.withColumn("key", F.explode("keys")).drop("keys")
     extent = {"low": (F.min, "group"), "high": (F.max, "group"), "holders": (F.sum, F.lit(1))}
@@ -72,24 +82,27 @@ def plan_tiles(
     )
     most_holders = nodes.agg(F.max("holders")).first()[0]
     if most_holders is None:
-        return None
+        return []
     counted = _with_shingles_shared(nodes, sets) if most_holders > _CROWD else nodes
     nodes = materialize_as_table(_in_blocks(counted, percent, block_shingles))
-    packed = (
-        sets.join(nodes.select("node", "group", "block").hint("merge"), "node")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("group", *sets.columns)))
-    )
-    tiles = pairs = materialize_as_table(_block_pairs(nodes))
-    for side, other in (("left", "right"), ("right", "left")):
-        hot = hot_keys(pairs, [side])
-        blocks = with_every_salt(packed.toDF(side, f"{side}_members"), hot, [side]).hint("merge")
-        tiles = with_one_salt(tiles, hot, [side], [other]).join(blocks, [side, "_salt"])
-    is_one_block, both = F.col("left") == F.col("right"), F.concat("left_members", "right_members")
-    return tiles.select(
-        F.when(is_one_block, F.col("left_members")).otherwise(both).alias("members"),
-        F.size("left_members").alias("left_count"),
-    )
+    members = sets.join(nodes.select("node", "group", "block").hint("merge"), "node")
+    members = members.select("block", "group", *sets.columns)
+    pairs = materialize_as_table(_block_pairs(nodes))
+    held = nodes.agg(sum_or_zero(set_weight())).scalar()
+    per_wave = F.greatest(_WAVE_COPIES * held, F.lit(_MIN_WAVE_BLOCKS * block_shingles))
+    waves = math.ceil(pairs.agg(sum_or_zero("left.weight") / per_wave).first()[0])
+    if waves <= 1:
+        return [_tiles(pairs, members)]
+    members, wave = materialize_as_table(members), F.pmod(F.xxhash64("left", "right"), F.lit(waves))
+    return [_tiles(pairs.where(wave == number), members) for number in range(waves)]
+
+
+def plan_tiles(
+    placed: DataFrame, sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame | None:
+    """All tiles of `plan_waves` as one table, or None if nothing is left to compare."""
+    waves = plan_waves(placed, sets, percent, block_shingles)
+    return reduce(DataFrame.union, waves) if waves else None
 
 
 def compare_in_tiles(
@@ -100,7 +113,7 @@ def compare_in_tiles(
     compare: Callable[[Tile], Iterator[tuple]],
     fields: pa.Schema = LINKS,
 ) -> DataFrame:
-    """Store what `compare` yields, as columns of `fields`, for each tile of `plan_tiles`."""
+    """Store what `compare` yields, as columns of `fields`, for each tile of `plan_waves`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +121,14 @@ def compare_in_tiles(
                 if found := list(compare(Tile(members.values, left_count))):
                     yield pa.record_batch(list(map(np.concatenate, zip(*found))), schema=fields)
 
-    tiles = plan_tiles(placed, sets, percent, block_shingles)
-    if tiles is None:
-        return sets.sparkSession.createDataFrame([], from_arrow_schema(fields)).limit(0)
-    limit_arrow_batches(sets.sparkSession)
-    return materialize_as_table(tiles.mapInArrow(apply, from_arrow_schema(fields)))
+    spark, schema = sets.sparkSession, from_arrow_schema(fields)
+    waves = plan_waves(placed, sets, percent, block_shingles)
+    if not waves:
+        return spark.createDataFrame([], schema).limit(0)
+    limit_arrow_batches(spark)
+    found = (tiles.mapInArrow(apply, schema) for tiles in waves)
+    with short_lived_shuffles(spark):
+        return materialize_parts(spark, found, schema)
 
 
 def tile_links(
@@ -162,6 +178,21 @@ class Sets:
         return np.add.reduceat(common, offsets_of(sizes)[:-1], dtype=np.int64)
 
 
+def _tiles(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pack `members` into their blocks, and give each pair of blocks the members of both."""
+    member = F.struct(*members.drop("block").columns)
+    tiles, packed = pairs, members.groupBy("block").agg(F.collect_list(member))
+    for side, other in (("left", "right"), ("right", "left")):
+        hot = hot_keys(pairs, [side])
+        blocks = with_every_salt(packed.toDF(side, f"{side}_members"), hot, [side]).hint("merge")
+        tiles = with_one_salt(tiles, hot, [side], [other]).join(blocks, [side, "_salt"])
+    is_one_block, both = F.col("left") == F.col("right"), F.concat("left_members", "right_members")
+    return tiles.select(
+        F.when(is_one_block, F.col("left_members")).otherwise(both).alias("members"),
+        F.size("left_members").alias("left_count"),
+    )
+
+
 def _with_shingles_shared(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Add a row per `group` with how many of its different shingles are `shared` with another.
 
@@ -202,7 +233,8 @@ def _in_blocks(nodes: DataFrame, percent: int, block_shingles: int) -> DataFrame
     piece = F.xxhash64("party", "family", F.pmod(F.xxhash64("node"), pieces))
     block = F.struct(F.floor(F.col("total") / pieces).alias("weight"), piece.alias("name"))
     weighed = with_group_totals(lots, ["party", "family"], ["node"], total=(F.sum, set_weight()))
-    return weighed.select("node", "group", "keys", "party", "total", block.alias("block"))
+    kept = "node", "n_shingles", "group", "keys", "party", "total"
+    return weighed.select(*kept, block.alias("block"))
 
 
 def _block_pairs(nodes: DataFrame) -> DataFrame:

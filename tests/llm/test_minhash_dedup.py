@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from shiftlens.llm import minhash_dedup
 from shiftlens.llm.minhash import MinHash
 from shiftlens.llm.minhash_dedup import near_duplicate_components
 from shiftlens.llm.queries import WORD_PAIR_COMPONENTS_SQL, run_minhash_components
@@ -81,6 +84,45 @@ def test_only_pairs_that_share_a_band_are_linked(spark):
     assert 35 < len(linked) < 80 and linked < set(all_components(texts, careless))
 
 
+def test_a_signature_waits_for_python_once_and_not_once_per_band(spark, monkeypatch, capsys):
+    monkeypatch.setattr(minhash_dedup, "_SCREENED_NODES", 2)
+    screen = mock.Mock(wraps=minhash_dedup._with_partners)
+    monkeypatch.setattr(minhash_dedup, "_with_partners", screen)
+    rows = [(node, bytes(WORD_PAIRS.hashes)) for node in range(3)]
+    nodes = spark.createDataFrame(rows, "node long, signature binary")
+    places = minhash_dedup._screened_buckets(nodes, WORD_PAIRS)
+    for probed in (places, screen.call_args.args[0]):
+        probed.explain("formatted")
+        steps = re.findall(r"(?m)^\(\d+\) (ArrowEvalPython|Generate)", capsys.readouterr().out)
+        assert steps == ["ArrowEvalPython", "Generate"]
+    assert tuples_of(places, "node") == [(0,), (1,), (2,)]
+
+
+def test_no_set_is_built_for_texts_that_only_have_a_passage_in_common(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 100)
+    texts = {n: f"{passage} {prose(rng, 50)}" for n in range(200)}
+    texts[200] = texts[0] + " more"
+    with mock.patch.object(minhash_dedup, "_join_hubs", wraps=minhash_dedup._join_hubs) as join:
+        found = near_duplicate_components(documents(spark, texts.items()), WORD_PAIRS)
+    _, sets, _ = join.call_args.args
+    assert sets.count() == 2
+    assert tuples_of(found) == all_components(texts, WORD_PAIRS)
+
+
+def test_waves_and_buckets_too_large_to_screen_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "_SCREENED_NODES", 20)
+    monkeypatch.setattr(minhash_dedup, "_MIN_WAVE_SIGNATURES", 1)
+    rng = random.Random(8)
+    originals = [prose(rng, 100)] * 120 + [prose(rng, 100) for _ in range(4)] * 15
+    texts = {n: edited(rng, text, rng.randint(2, 9)) for n, text in enumerate(originals)}
+    screen = mock.Mock(wraps=minhash_dedup._with_partners)
+    monkeypatch.setattr(minhash_dedup, "_with_partners", screen)
+    found = near_duplicate_components(documents(spark, texts.items()), WORD_PAIRS)
+    assert screen.call_count > 1
+    assert tuples_of(found) == all_components(texts, WORD_PAIRS)
+
+
 def test_null_and_repeated_ids_link_nothing(spark):
     rng = random.Random(4)
     one, other, third = (prose(rng, 80) for _ in range(3))
