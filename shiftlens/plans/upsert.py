@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions.dates import week_start
 from shiftlens.functions.staffing import has_shift_key
 from shiftlens.operators.grouping import keep_latest
+from shiftlens.operators.tasks import reduce_in_bounded_tasks
 from shiftlens.plans.enrich import clean_shifts
 from shiftlens.plans.sheet_grids import SHORT_SHIFT_COLUMNS, unpivot_rosters
 from shiftlens.schemas import LINEAGE, SHIFT_FIELDS, SHIFT_KEY
 from shiftlens.sources.batches import BatchTable
 from shiftlens.sources.tables import read_table
-from shiftlens.workspace import materialize, output_folder
+from shiftlens.workspace import materialize_as_table, output_folder
 
 _VERSION_COLUMNS = {
     "outlet_code": "bigint",
@@ -29,6 +32,10 @@ _VERSION_COLUMNS = {
 # The greatest version wins. The fields come last only to settle exact ties the same way each time.
 _PRECEDENCE = ("received_at", "source_file", "source_row", "slot", "_is_incoming", *SHIFT_FIELDS)
 
+# In ranges of these columns the shifts of a roster line stay together, where they compress well,
+# and a task writes to few weeks.
+_ORDER = ("week", *SHIFT_KEY)
+
 
 class LatestRoster:
     """One row per outlet, shift and date, stored in `output_dir` and partitioned by week.
@@ -46,7 +53,7 @@ class LatestRoster:
     def merge(self, raw: DataFrame, origin: str) -> None:
         """Clean raw shifts and keep those newer than the stored ones, labelled with `origin`.
 
-        `raw` is read three times, so materialize it first if it is costly to compute.
+        `raw` is read several times, so materialize it first if it is costly to compute.
         """
         rows = clean_shifts(raw).withColumn("origin", F.lit(origin)).select(*_VERSION_COLUMNS)
         self._set_aside.write(rows.where(~has_shift_key()), self._set_aside.next_batch())
@@ -59,7 +66,9 @@ class LatestRoster:
             weeks = [row.week for row in versions.select("week").distinct().collect()]
             stored = self._shifts.read_last_partitions().where(F.col("week").isin(weeks))
             versions = versions.unionByName(stored.withColumn("_is_incoming", F.lit(False)))
-        self._shifts.write(keep_latest(versions, SHIFT_KEY, _PRECEDENCE), self._shifts.next_batch())
+        pick = partial(keep_latest, keys=_ORDER, order=_PRECEDENCE)
+        latest = reduce_in_bounded_tasks(versions, "outlet_code", pick, ranges_of=_ORDER)
+        self._shifts.write(latest, self._shifts.next_batch())
 
     def shifts(self) -> DataFrame:
         """The latest version of every shift."""
@@ -78,5 +87,6 @@ def run_upsert_resent_rosters(
     roster = LatestRoster(spark, folder)
     roster.merge(read_table(spark, data_dir, "shifts"), origin="stored")
     resent = unpivot_rosters(read_table(spark, data_dir, "sheet_rows"), folder)
-    roster.merge(materialize(resent.select(*SHORT_SHIFT_COLUMNS, "received_at")), origin="batch")
+    batch = materialize_as_table(resent.select(*SHORT_SHIFT_COLUMNS, "received_at"))
+    roster.merge(batch, origin="batch")
     return roster.shifts().drop("slot", "received_at")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftlens.operators import tasks
 from shiftlens.plans.upsert import LatestRoster
 from tests.support.compare import tuples_of
 from tests.support.failures import stop_while_writing
@@ -67,3 +69,17 @@ def test_a_stopped_merge_is_invisible_and_can_be_run_again(spark, roster):
 
     roster.merge(table(spark, "shifts", BATCH), "batch")
     assert versions(roster) == MERGED
+
+
+def test_a_large_merge_sorts_bounded_ranges_and_reduces_a_busy_outlet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    rows = [{"outlet_code": n // 4, "shift_date": day(7 * (n % 4))} for n in range(800)]
+    rows += [{"outlet_code": 999}] * 200
+    roster = LatestRoster(spark, str(tmp_path))
+    roster.merge(table(spark, "shifts", rows), "stored")
+
+    expected = [*((n // 4, n) for n in range(800)), (999, 999)]
+    assert tuples_of(roster.shifts(), "outlet_code", "source_row") == expected
+    files = roster.shifts().groupBy(F.input_file_name()).agg(F.collect_list("outlet_code"))
+    for _, outlets in files.collect():
+        assert max(outlets) - min(outlets) < len(outlets) <= 100
